@@ -1,5 +1,6 @@
 """Checking, parsing and multiplying figures. A bad value gives null or false, never an error."""
 
+import re
 import sys
 
 from pyspark.sql import Column
@@ -29,6 +30,17 @@ def is_positive(value: ColumnOrName) -> Column:
     return (value > 0) & (value <= sys.float_info.max)
 
 
+def is_near_limit(value: Column, decimal_type: str) -> Column:
+    """Whether a double is at least half as large as a decimal type allows. Anything less is sure to fit."""
+    precision, scale = map(int, re.findall(r"\d+", decimal_type))
+    return F.abs(value) >= 0.5 * 10 ** (precision - scale)
+
+
+def is_too_large(value: Column, decimal_type: str) -> Column:
+    """Whether a double does not fit a decimal type once rounded. Converting is slow, so only close calls are."""
+    return is_near_limit(value, decimal_type) & value.try_cast(decimal_type).isNull()
+
+
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer from plain digits. A cast alone would also accept padding."""
     return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))

@@ -18,7 +18,7 @@ _END = "_end_of_text"
 
 def parse_object(text: ColumnOrName, members: str) -> Column:
     """A struct of the members declared in DDL. A member of the wrong type is null and harms no other."""
-    return _parse(text, f"struct<{members}, {_END} string>").dropFields(_END)
+    return _using(_parse(text, f"struct<{members}, {_END} string>"), lambda parsed: parsed.dropFields(_END))
 
 
 def parse_members(text: ColumnOrName) -> Column:

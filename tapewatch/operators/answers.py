@@ -13,7 +13,6 @@ from typing import NamedTuple, Protocol
 
 import pandas as pd
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tapewatch.operators.briefing import PROMPT_REQUEST
 from tapewatch.primitives.tasks import runs_in_tasks

@@ -1,40 +1,42 @@
 """Holding rows to a table's column rules, as a database would on insert, but without failing the job."""
 
-from collections.abc import Collection
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.columns import any_of, first_that_applies
-from tapewatch.functions.numbers import exact_notional, is_finite
+from tapewatch.functions.numbers import exact_notional, is_finite, is_near_limit, is_too_large
+from tapewatch.functions.statistics import turnover
 from tapewatch.functions.text import stable_id
 from tapewatch.functions.times import from_epoch_ms
 from tapewatch.operators.trades import TRADE_KEY
-from tapewatch.schemas import AMOUNT, RAW_TRADES, Layout
+from tapewatch.schemas import AMOUNT, MONEY, RAW_TRADES, Layout
 
 
-def with_reject_reason(rows: DataFrame, layout: Layout, derived: Collection[str] = ()) -> DataFrame:
+def with_reject_reason(rows: DataFrame, layout: Layout, overflows: Mapping[str, Column] | None = None) -> DataFrame:
     """Fill absent columns with their defaults and add `reject_reason`, null for a row that can be stored.
 
-    The reasons are `null_value`, `too_long`, `not_finite` and `overflow`; the first that applies is named.
-    A `derived` column was computed from others, so a null there means that it overflowed. Given values stay
-    as they are, so that a refused row can be kept as it came.
+    The reasons are `null_value`, `too_long`, `not_finite` and `overflow`; the first that applies is named. A column
+    that is computed from others is not checked itself: `overflows` says when it does not fit. Given values stay as
+    they are, so that a refused row can be kept as it came.
     """
+    overflows = overflows or {}
     given = dict(rows.dtypes)
     absent = (field for field in layout.fields if field.name not in given)
     filled = rows.withColumns({field.name: F.expr(field.default or "NULL").cast(field.type) for field in absent})
 
-    problems = {"null_value": [], "too_long": [], "not_finite": [], "overflow": []}
-    for field in layout.fields:
+    problems = {"null_value": [], "too_long": [], "not_finite": [], "overflow": list(overflows.values())}
+    for field in layout.without(*overflows).fields:
         value = F.col(field.name)
-        given_type = given.get(field.name, field.type)
         if field.required:
-            problems["overflow" if field.name in derived else "null_value"].append(value.isNull())
+            problems["null_value"].append(value.isNull())
         if field.max_length:
             problems["too_long"].append(F.length(value) > field.max_length)
-        if given_type in ("double", "float"):
+        if given.get(field.name) == "double" and field.type.startswith("decimal"):
             problems["not_finite"].append(~is_finite(value))
-        if given_type != field.type:
+            problems["overflow"].append(is_too_large(value, field.type))
+        elif given.get(field.name, field.type) != field.type:
             problems["overflow"].append(value.isNotNull() & value.try_cast(field.type).isNull())
     reason = first_that_applies({name: any_of(checks) for name, checks in problems.items()})
     return filled.withColumn("reject_reason", reason)
@@ -60,4 +62,9 @@ def check_for_archive(trades: DataFrame, layout: Layout = RAW_TRADES) -> DataFra
         "notional_value": exact_notional(F.col("price").try_cast(AMOUNT), F.col("quantity").try_cast(AMOUNT)),
         "trade_time_iso": from_epoch_ms("trade_time_ms"),
     }
-    return with_reject_reason(trades.withColumns(derived), layout, derived)
+    overflows = {
+        "notional_value": is_near_limit(turnover(), MONEY) & F.col("notional_value").isNull(),
+        "trade_time_iso": F.col("trade_time_iso").isNull(),
+    }
+    stored = {name: overflow for name, overflow in overflows.items() if name in layout.columns}
+    return with_reject_reason(trades.withColumns(derived), layout, stored)

@@ -63,21 +63,22 @@ def order_sweeps(events: DataFrame, min_levels: int = 5) -> DataFrame:
     """The aggressive orders that were filled at `min_levels` or more prices, and how far they moved the price."""
     aggressor = F.when(F.col("is_buyer_maker"), F.col("seller_order_id")).otherwise(F.col("buyer_order_id"))
     fill = F.struct(*TAPE_ORDER, "price")
+    measures = {
+        "fills": F.count("*"),
+        "price_levels": F.count_distinct("price"),
+        "quantity": F.sum("quantity"),
+        "first_ms": F.min("trade_time_ms"),
+        "first_price": F.min(fill)["price"],
+        "last_price": F.max(fill)["price"],
+    }
     return (
         first_sent(events.where(has_positive_figures() & F.col("is_buyer_maker").isNotNull()))
         .withColumns({"side": aggressor_side(), "order_id": aggressor})
         .where(F.col("order_id").isNotNull())
-        .groupBy(*ORDER_KEY)
-        .agg(
-            F.count("*").alias("fills"),
-            F.count_distinct("price").alias("price_levels"),
-            F.sum("quantity").alias("quantity"),
-            F.min("trade_time_ms").alias("first_ms"),
-            F.min(fill)["price"].alias("first_price"),
-            F.max(fill)["price"].alias("last_price"),
-        )
+        .groupBy("order_id", "symbol", "side")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
         .where(F.col("price_levels") >= min_levels)
-        .withColumn("move_bps", change_bps("first_price", "last_price"))
+        .select(*ORDER_KEY, *measures, change_bps("first_price", "last_price").alias("move_bps"))
     )
 
 

@@ -2,15 +2,15 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import as_double, change_bps, ratio
 from tapewatch.functions.statistics import exceeds, sample_stddev, vwap, zscore
 from tapewatch.functions.times import slot_of_ms
 from tapewatch.operators.trades import TRADE_KEY, WINDOW_KEY, priced
-from tapewatch.primitives.groups import join_summary
-from tapewatch.primitives.ordered import exact_quantiles
+from tapewatch.primitives.groups import by_group_size, join_summary
+from tapewatch.primitives.ordered import sliced_quantiles
 from tapewatch.settings import WINDOW_SECONDS
 from tapewatch.sources.scratch import materialize
 
@@ -96,36 +96,52 @@ def robust_scores(
     archive: DataFrame, threshold: float = 3.5, min_trades: int = 5, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:
     """The trades far from their window's median, measured in median deviations, which outliers cannot inflate."""
-    trades = _windowed(archive, window_seconds)
-    busy = (
-        trades.groupBy(*WINDOW_KEY)
-        .agg(F.count("*").alias("trades"), F.min("price").alias("low"))
-        .where(F.col("trades") >= min_trades)
-    )
-    # Measuring from the window's lowest price keeps a tick exact when it becomes a double.
-    trades = materialize(
-        join_summary(trades, busy, WINDOW_KEY).select(
-            *TRADE_KEY, "window_start", "price", "low", as_double(F.col("price") - F.col("low")).alias("offset")
-        )
-    )
-    medians = materialize(exact_quantiles(trades, WINDOW_KEY, "offset", {"median_offset": 0.5}))
-    deviation = F.col("offset") - F.col("median_offset")
-    centred = join_summary(trades, medians, WINDOW_KEY).withColumn("distance", F.abs(deviation))
-    spreads = exact_quantiles(centred, WINDOW_KEY, "distance", {"median_deviation": 0.5})
+    trades = _windowed(archive, window_seconds).select(*TRADE_KEY, "window_start", "price")
+    score = _NORMAL_QUARTILE * ratio(F.col("offset") - F.col("median_offset"), "median_deviation")
     return (
-        join_summary(centred, spreads, WINDOW_KEY)
+        by_group_size(trades, WINDOW_KEY, small=_with_medians_in_memory, large=_with_medians_in_slices)
+        .where((F.col("trades") >= min_trades) & exceeds(score, threshold))
         .select(
-            *TRADE_KEY,
-            "window_start",
-            "price",
+            *trades.columns,
             (F.col("low") + F.col("median_offset")).alias("median_price"),
             "median_deviation",
-            (_NORMAL_QUARTILE * ratio(deviation, "median_deviation")).alias("robust_zscore"),
+            score.alias("robust_zscore"),
         )
-        .where(exceeds("robust_zscore", threshold))
     )
 
 
+def _with_medians_in_memory(trades: DataFrame) -> DataFrame:
+    window = Window.partitionBy("window_start", "symbol")
+    return (
+        trades.withColumns({"trades": F.count("*").over(window), "low": F.min("price").over(window)})
+        .withColumn("offset", _offset())
+        .withColumn("median_offset", F.median("offset").over(window))
+        .withColumn("median_deviation", F.median(_distance_from_median()).over(window))
+    )
+
+
+def _with_medians_in_slices(trades: DataFrame) -> DataFrame:
+    windows = trades.groupBy(*WINDOW_KEY).agg(F.count("*").alias("trades"), F.min("price").alias("low"))
+
+    def measured(summary: DataFrame) -> DataFrame:
+        return join_summary(trades, summary, WINDOW_KEY).withColumn("offset", _offset())
+
+    for name, value in (("median_offset", F.col("offset")), ("median_deviation", _distance_from_median())):
+        windows = materialize(windows)
+        medians = sliced_quantiles(measured(windows).withColumn("value", value), WINDOW_KEY, "value", {name: 0.5})
+        windows = windows.join(medians, list(WINDOW_KEY))
+    return measured(materialize(windows))
+
+
+def _offset() -> Column:
+    """A price measured from its window's lowest, which keeps a single tick exact when it becomes a double."""
+    return as_double(F.col("price") - F.col("low"))
+
+
+def _distance_from_median() -> Column:
+    return F.abs(F.col("offset") - F.col("median_offset"))
+
+
 def sigma_clipped_baselines(
     archive: DataFrame, threshold: float = 3.0, max_rounds: int = 5, window_seconds: int = WINDOW_SECONDS
 ) -> DataFrame:

@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import ratio
 from tapewatch.functions.times import MINUTE, slot_of_ms
-from tapewatch.operators.trades import TAPE_ORDER, TRADE_KEY, WINDOW_KEY, bought, price_range_bps, priced, window_summary
+from tapewatch.operators.trades import (
+    TAPE_ORDER,
+    TRADE_KEY,
+    WINDOW_KEY,
+    bought,
+    price_range_bps,
+    priced,
+    window_summary,
+)
 from tapewatch.primitives.measures import greatest
 from tapewatch.primitives.ordered import accumulate
 from tapewatch.schemas import SUBTOTAL_AMOUNT, TOTAL_AMOUNT

@@ -1,6 +1,7 @@
 WITH shown AS (
     SELECT question_id, s.*
-    FROM analyst_questions q LEFT JOIN (${stored_signals}) s ON coalesce(q.symbol, '') = '' OR s.symbol = upper(q.symbol)
+    FROM analyst_questions q LEFT JOIN (${stored_signals}) s
+        ON coalesce(q.symbol, '') = '' OR s.symbol = upper(q.symbol)
     QUALIFY row_number() OVER (PARTITION BY question_id ORDER BY computed_at DESC, id DESC) <= 10
 )
 SELECT question_id, count(id)::INT AS signal_count,

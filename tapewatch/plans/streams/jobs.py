@@ -81,6 +81,6 @@ def stream_signal_latency(
 ) -> DataFrame:
     """Match the signal stream to the trade stream, to measure time to verdict and find signals without a trade."""
     job = SignalLatencyJob(output_folder(spark, output_dir))
-    recordings = (Recording.read(spark, data_dir, layout) for layout in (job.SIGNALS, job.TRADES))
-    replay(job.start, job.folder, *recordings, legs=legs)
+    signals, trades = (Recording.read(spark, data_dir, layout) for layout in (job.SIGNALS, job.TRADES))
+    replay(job.start, job.folder, signals, trades.since(job.oldest_match(signals.rows)), legs=legs)
     return job.latencies()

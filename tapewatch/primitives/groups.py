@@ -1,22 +1,35 @@
-"""Picking rows from groups, and joining groups to their summaries."""
+"""Picking rows from groups, joining groups to their summaries, and telling large groups from small ones."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.columns import ColumnOrName
 
+# The session setting for the most rows of one group that a single task may be given to sort.
+MAX_GROUP_ROWS = "spark.tapewatch.maxGroupRows"
+_DEFAULT_MAX_GROUP_ROWS = "100000"
+
+_MAX_LISTED_GROUPS = 1_000
+
+Transformation = Callable[[DataFrame], DataFrame]
+
+
+def group_window(keys: Sequence[str]) -> WindowSpec:
+    """A window over each group. Its hash goes first, because a sort is fast only while the first keys differ."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], limit: int, rank: str
 ) -> DataFrame:
     """The first `limit` rows of each key in `order`, numbered from 1 in the column `rank`.
 
-    For limits up to 1,000 Spark also applies the limit before the shuffle, so each task sends at most
-    `limit` rows of a key, however many it has.
+    For limits up to 1,000 Spark also applies the limit before the shuffle, so each task sends at most `limit` rows
+    of a key, however many it has.
     """
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    position = F.row_number().over(group_window(keys).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= limit)
 
 
@@ -28,11 +41,27 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its group's row in `summary`. A null key is a group like any other.
 
-    A summary grows with the data, so there is no broadcast hint: adaptive execution broadcasts it if its
-    measured size allows, and otherwise splits the partitions of hot groups. It can only split a join that
-    has shuffles of its own on both sides. With plain equality the join would share the shuffle of the
-    aggregation that made the summary; comparing null-safely keeps the two apart.
+    A summary grows with the data, so there is no broadcast hint: adaptive execution broadcasts it if its measured
+    size allows, and otherwise splits the partitions of hot groups. It can only split a join that has shuffles of
+    its own on both sides. With plain equality the join would share the shuffle of the aggregation that made the
+    summary; comparing null-safely keeps the two apart.
     """
     aliases = {key: f"_summary_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], small: Transformation, large: Transformation) -> DataFrame:
+    """Apply `small` to the groups that one task can hold and `large`, which must work for any group, to the rest.
+
+    The groups are counted right away. If there are too many large ones to list, all rows go to `large`.
+    """
+    max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, _DEFAULT_MAX_GROUP_ROWS))
+    group = F.xxhash64(*keys)
+    oversized = rows.groupBy(group).count().where(F.col("count") > max_rows).limit(_MAX_LISTED_GROUPS + 1).collect()
+    if not oversized:
+        return small(rows)
+    if len(oversized) > _MAX_LISTED_GROUPS:
+        return large(rows)
+    is_large = group.isin([group_hash for group_hash, _ in oversized])
+    return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))

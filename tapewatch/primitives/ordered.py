@@ -1,21 +1,22 @@
 """Running totals, row numbers and quantiles over ordered groups of any size.
 
-`Window.partitionBy(key).orderBy(...)` sorts all of a key in one task, and one symbol can be a third of a
-table. Here the rows are range-partitioned on key and order instead, which leaves small groups whole and cuts
-large ones into even slices. Each slice is then windowed on its own, starting from the subtotals of the slices
-before it.
+`Window.partitionBy(key).orderBy(...)` sorts all of a key in one task, and one symbol can be a third of a table.
+So only groups that were counted and found small are windowed whole. The others are range-partitioned on key and
+order, which cuts them into even slices, and each slice starts from the subtotals of the slices before it.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.columns import ColumnOrName
-from tapewatch.primitives.groups import join_summary
+from tapewatch.primitives.groups import by_group_size, group_window
 from tapewatch.primitives.measures import Measure, total
 from tapewatch.sources.scratch import materialize
 
+Measures = Mapping[str, Measure]
+
 _SLICE = "_slice"
 _IS_ROW = "_is_row"
 _EVERYTHING = "_everything"
@@ -25,62 +26,24 @@ def accumulate(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
-    before: Mapping[str, Measure],
-    overall: Mapping[str, Measure] | None = None,
+    before: Measures,
+    overall: Measures | None = None,
 ) -> DataFrame:
     """Add a column per measure: over the key's earlier rows (`before`) or all its rows (`overall`).
 
-    `order` should tell all rows of a key apart, since ties are neither ordered nor split. The slices are
-    written to scratch space right away, because their bounds come from a sample and must not change.
+    `order` should tell all rows of a key apart, since ties are neither ordered nor split.
     """
+    overall = overall or {}
     if not keys:
         whole = rows.withColumn(_EVERYTHING, F.lit(0))
-        return accumulate(whole, [_EVERYTHING], order, before, overall).drop(_EVERYTHING)
-
-    overall = overall or {}
-    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
-    values = {name: measure.value for name, measure in {**before, **overall}.items()}
-    sliced = sliced.withColumns({**values, _IS_ROW: F.lit(True)})
-    openings = _opening_rows(sliced, keys, before, overall)
-
-    piece = Window.partitionBy(*keys, _SLICE).orderBy(_IS_ROW, *order)
-    earlier = piece.rowsBetween(Window.unboundedPreceding, -1)
-    entire = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    results = {name: measure.aggregate(name).over(earlier) for name, measure in before.items()}
-    for name, measure in overall.items():
-        of_all_slices = F.first(F.when(~F.col(_IS_ROW), F.col(name))).over(entire)
-        results[name] = F.coalesce(of_all_slices, measure.aggregate(name).over(entire))
-    return (
-        sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumns(results)
-        .where(_IS_ROW)
-        .drop(_SLICE, _IS_ROW)
-    )
-
-
-def _opening_rows(
-    sliced: DataFrame, keys: Sequence[str], before: Mapping[str, Measure], overall: Mapping[str, Measure]
-) -> DataFrame:
-    """For each key that may reach beyond a slice, one row that sums up its other slices.
-
-    Only a slice's first and last key can, so there are at most two such rows per slice.
-    """
-    key = F.struct(*keys)
-    edges = sliced.groupBy(_SLICE).agg(F.array(F.min(key), F.max(key)).alias("ends")).select(F.inline("ends"))
-    subtotals = (
-        join_summary(sliced, F.broadcast(edges), keys, "left_semi")
-        .groupBy(*keys, _SLICE)
-        .agg(*(measure.aggregate(name).alias(name) for name, measure in {**before, **overall}.items()))
-    )
-    slices = Window.partitionBy(*keys).orderBy(_SLICE)
-    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
-    entire = slices.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return subtotals.select(
-        *keys,
-        _SLICE,
-        F.lit(False).alias(_IS_ROW),
-        *(measure.aggregate(name).over(earlier).alias(name) for name, measure in before.items()),
-        *(measure.aggregate(name).over(entire).alias(name) for name, measure in overall.items()),
+        return _accumulate_slices(whole, [_EVERYTHING], order, before, overall).drop(_EVERYTHING)
+
+    group = group_window(keys).orderBy(*order)
+    return by_group_size(
+        rows,
+        keys,
+        small=lambda part: _with_values(part, before, overall).withColumns(_over(group, before, overall)),
+        large=lambda part: _accumulate_slices(part, keys, order, before, overall),
     )
 
 
@@ -93,15 +56,21 @@ def number_rows(
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]
-) -> DataFrame:
-    """One row per key that has a value, with a column per quantile, interpolated at position q * (n - 1).
+def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """One row per key that has a value, with a column per quantile, interpolated at position q * (n - 1)."""
+    in_memory = [F.percentile(value, fraction).alias(name) for name, fraction in quantiles.items()]
+    return by_group_size(
+        rows.where(F.col(value).isNotNull()),
+        keys,
+        small=lambda part: part.groupBy(*keys).agg(*in_memory),
+        large=lambda part: sliced_quantiles(part, keys, value, quantiles),
+    )
 
-    Unlike the `percentile` aggregate, this never holds a group's distinct values in memory.
-    """
-    levels = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count("*").alias("_copies"))
-    ranked = accumulate(levels, keys, [value], {"_below": total("_copies")}, {"_size": total("_copies")})
+
+def sliced_quantiles(rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, float]) -> DataFrame:
+    """`exact_quantiles` for groups that are known to be large and to have no null value."""
+    levels = rows.groupBy(*keys, value).agg(F.count("*").alias("_copies"))
+    ranked = _accumulate_slices(levels, keys, [value], {"_below": total("_copies")}, {"_size": total("_copies")})
     last_position = F.coalesce("_below", F.lit(0)) + F.col("_copies") - 1
 
     def quantile(fraction: float) -> Column:
@@ -110,4 +79,40 @@ def exact_quantiles(
         upper = F.min(F.when(last_position >= F.ceil(position), F.col(value)))
         return lower + (upper - lower) * F.max(position % 1)
 
-    return ranked.groupBy(*keys).agg(*(quantile(q).alias(name) for name, q in quantiles.items()))
+    return ranked.groupBy(*keys).agg(*(quantile(fraction).alias(name) for name, fraction in quantiles.items()))
+
+
+def _accumulate_slices(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], before: Measures, overall: Measures
+) -> DataFrame:
+    """Open each slice of a key with an extra row that sums up its other slices, then window the slices."""
+    # The slices are read twice, and their bounds come from a sample, so they are fixed by writing them.
+    sliced = materialize(rows.repartitionByRange(*keys, *order).withColumn(_SLICE, F.spark_partition_id()))
+    sliced = _with_values(sliced, before, overall)
+    openings = (
+        sliced.groupBy(*keys, _SLICE)
+        .agg(*(measure.aggregate(name).alias(name) for name, measure in {**before, **overall}.items()))
+        .withColumns(_over(Window.partitionBy(*keys).orderBy(_SLICE), before, overall))
+    )
+    piece = Window.partitionBy(_SLICE, *keys).orderBy(_IS_ROW, *order)
+    from_opening = {name: F.first(name).over(piece.rowsBetween(Window.unboundedPreceding, -1)) for name in overall}
+    return (
+        sliced.withColumn(_IS_ROW, F.lit(True))
+        .unionByName(openings.withColumn(_IS_ROW, F.lit(False)), allowMissingColumns=True)
+        .withColumns({**_over(piece, before, {}), **from_opening})
+        .where(_IS_ROW)
+        .drop(_SLICE, _IS_ROW)
+    )
+
+
+def _with_values(rows: DataFrame, before: Measures, overall: Measures) -> DataFrame:
+    return rows.withColumns({name: measure.value for name, measure in {**before, **overall}.items()})
+
+
+def _over(ordered: WindowSpec, before: Measures, overall: Measures) -> dict[str, Column]:
+    earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    entire = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return {
+        **{name: measure.aggregate(name).over(earlier) for name, measure in before.items()},
+        **{name: measure.aggregate(name).over(entire) for name, measure in overall.items()},
+    }

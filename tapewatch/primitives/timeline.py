@@ -20,18 +20,11 @@ def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str,
 
     `state` is a struct column of `events` that begins with the event's time and whatever breaks ties.
     """
-    instants = (
-        events.select(*keys, time, state)
-        .unionByName(probes.select(*keys, time, F.lit(True).alias("_asked")), allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.max(state).alias(state), F.max("_asked").alias("_asked"))
-    )
-    answers = (
-        accumulate(instants, keys, [time], {"_earlier": greatest(state)})
-        .where("_asked")
-        .select(*keys, time, F.coalesce(state, "_earlier").alias(state))
-    )
-    return join_summary(probes, answers, [*keys, time])
+    instants = events.groupBy(time, *keys).agg(F.max(state).alias(state))
+    timeline = probes.withColumn("_is_probe", F.lit(True)).unionByName(instants, allowMissingColumns=True)
+    # An event has no probe flag, so it sorts before the probes of its instant.
+    order = [time, "_is_probe", *probes.drop(*keys, time).columns]
+    return accumulate(timeline, keys, order, {state: greatest(state)}).where("_is_probe").drop("_is_probe")
 
 
 def within_reach(events: DataFrame, probes: DataFrame, keys: Sequence[str], time: str, span: int) -> DataFrame:

@@ -36,7 +36,7 @@ class DedupJob:
         first_seen = (
             records.where(all_present(*TRADE_KEY))
             .withColumn("batch_time", batch_time)
-            .groupBy(*TRADE_KEY)
+            .groupBy("trade_id", "symbol")
             .agg(F.min(F.struct("batch_time", "ingested_at", "record_id", *_FIGURES)).alias("first"))
             .select(*TRADE_KEY, "first.*")
             .where(F.col("batch_time") == batch_time)

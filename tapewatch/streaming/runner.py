@@ -24,6 +24,10 @@ _STREAM_OPTIONS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows in the state would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A stream-to-stream join keeps one store per partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
     # Sessions are merged before the shuffle, or every row of a busy symbol would go to one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
@@ -40,6 +44,10 @@ class Recording(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str, layout: Layout) -> "Recording":
         return cls(read_table(spark, data_dir, layout), layout.clock)
 
+    def since(self, start: Column) -> "Recording":
+        """The recording from a start position on."""
+        return Recording(self.rows.where(F.col(self.clock) >= start), self.clock)
+
 
 class Inbox:
     """A folder that a recording is delivered to in `legs` consecutive periods.

@@ -1,11 +1,16 @@
 """Judging each trade on arrival against its symbol's most recent prices, without waiting for a window."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.numbers import is_positive
-from tapewatch.functions.statistics import exceeds, severity, zscore
+from tapewatch.functions.statistics import exceeds, severity
 from tapewatch.functions.times import slot_number
 from tapewatch.operators.trades import TRADE_KEY
 from tapewatch.primitives.groups import top_per_key
@@ -19,21 +24,23 @@ from tapewatch.streaming.runner import start_query
 
 _ARRIVAL_ORDER = ("ingested_at", "record_id")
 
-# A symbol's records are judged in blocks of this many baselines, so only one record in 20 is needed twice.
-_BASELINES_PER_BLOCK = 20
-
 
 class RunningBaselineJob:
     """Emits the records priced far from the `baseline_size` records of their symbol that arrived before them.
 
     Each symbol's last records are carried from batch to batch in a table. Keyed state would do the same, but
-    would send all of a busy symbol's trades through one task.
+    would send all of a busy symbol's trades through one task. Here a task judges `block_records` at a time.
     """
 
     INPUT = TRADE_EVENTS.only("record_id", *TRADE_KEY, "price", "ingested_at")
 
     def __init__(
-        self, folder: Folder, rule: ScoringRule = DEFAULT_RULE, baseline_size: int = 100, min_baseline: int = 20
+        self,
+        folder: Folder,
+        rule: ScoringRule = DEFAULT_RULE,
+        baseline_size: int = 100,
+        min_baseline: int = 20,
+        block_records: int = 10_000,
     ):
         self.folder = folder
         self.anomalies = BatchTable(folder / "anomalies")
@@ -41,6 +48,7 @@ class RunningBaselineJob:
         self._rule = rule
         self._baseline_size = baseline_size
         self._min_baseline = min_baseline
+        self._block_records = block_records
 
     def start(self, trades: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         usable = trades.where(F.col("symbol").isNotNull() & is_positive("price")).select(*self.INPUT.columns)
@@ -64,23 +72,47 @@ class RunningBaselineJob:
 
     def _judge(self, records: DataFrame) -> DataFrame:
         """Cut each symbol into blocks of records, and lend the end of each block to the next as its baseline."""
-        block_size = _BASELINES_PER_BLOCK * self._baseline_size
-        own_block = slot_number("position", block_size)
-        borrower = slot_number(F.col("position") + self._baseline_size, block_size)
-        baseline = Window.partitionBy("symbol", "block").orderBy("position").rowsBetween(-self._baseline_size, -1)
-        moments = {
-            "baseline_count": F.least(F.col("position") - 1, F.lit(self._baseline_size)).cast("int"),
-            "baseline_mean": F.avg("price").over(baseline),
-            "baseline_stddev": F.stddev_samp("price").over(baseline),
-        }
-        score = F.col("price_zscore")
-        return (
+        own_block = slot_number("position", self._block_records)
+        last_borrower = slot_number(F.col("position") + self._baseline_size, self._block_records)
+        shown = ["record_id", *TRADE_KEY, "price"]
+        blocks = (
             number_rows(records, ["symbol"], _ARRIVAL_ORDER, "position")
-            .withColumn("block", F.explode(F.sequence(own_block, borrower)))
-            .withColumns(moments)
-            .where(F.col("is_new") & (F.col("block") == own_block) & (F.col("baseline_count") >= self._min_baseline))
-            .withColumn("price_zscore", zscore("price", "baseline_mean", "baseline_stddev"))
-            .where(exceeds(score, self._rule.alert_threshold))
-            .select("record_id", *TRADE_KEY, "price", "baseline_count", "baseline_mean", score)
-            .withColumn("severity", severity(score, self._rule))
+            .withColumn("block", F.explode(F.sequence(own_block, last_borrower)))
+            .select(*shown, "block", "position", (F.col("is_new") & (F.col("block") == own_block)).alias("is_due"))
+        )
+        schema = f"{self.INPUT.only(*shown).ddl}, baseline_count int, baseline_mean double, price_zscore double"
+        find = _outlier_finder(self._baseline_size, self._min_baseline, self._rule.alert_threshold)
+        return (
+            blocks.groupBy("symbol", "block")
+            .applyInArrow(find, schema)
+            .where(exceeds("price_zscore", self._rule.alert_threshold))
+            .withColumn("severity", severity("price_zscore", self._rule))
+        )
+
+
+def _outlier_finder(size: int, min_size: int, threshold: float) -> Callable[[pa.Table], pa.Table]:
+    """A sliding frame in SQL would aggregate each baseline row by row. This does a whole block as one matrix."""
+
+    def find(block: pa.Table) -> pa.Table:
+        block = block.sort_by("position")
+        prices = block["price"].to_numpy()
+        counts = np.minimum(np.arange(len(prices), dtype=np.int32), size)
+        judged = np.flatnonzero(block["is_due"].to_numpy() & (counts >= max(min_size, 2)))
+        counts, previous = counts[judged], prices[judged - 1]
+
+        # Measured from the previous price, a baseline of equal prices has a deviation of exactly 0.
+        padded = np.concatenate([np.full(size, np.nan), prices])
+        offsets = sliding_window_view(padded, size)[judged] - previous[:, None]
+        mean = np.nansum(offsets, axis=1) / counts
+        stddev = np.sqrt(np.nansum((offsets - mean[:, None]) ** 2, axis=1) / (counts - 1))
+        scores = (prices[judged] - previous - mean) / np.where(stddev > 0, stddev, np.inf)
+        return (
+            block.take(judged)
+            .drop_columns(["block", "position", "is_due"])
+            .append_column("baseline_count", pa.array(counts))
+            .append_column("baseline_mean", pa.array(previous + mean))
+            .append_column("price_zscore", pa.array(scores))
+            .filter(np.abs(scores) > threshold)
         )
+
+    return find

@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from tapewatch.functions.statistics import turnover
 from tapewatch.functions.times import US_PER_SECOND, plus_seconds
@@ -43,10 +44,11 @@ class SessionJob(ABC):
         The state is only read, so the job can still resume. It names each measure after its function.
         """
         closed = self.closed_sessions()
-        state = self.folder.spark.read.load((self.folder / CHECKPOINT).path, "statestore").select("value.*")
-        types = dict(closed.dtypes)
-        names = {(function, types[name]): name for name, (function, _) in self._measures().items()}
-        still_open = state.toDF(*(names.get(column, column[0]) for column in state.dtypes))
+        state = self.folder.spark.read.load((self.folder / CHECKPOINT).path, "statestore")
+        names = {(function, closed.schema[name].dataType): name for name, (function, _) in self._measures().items()}
+        saved = state.schema["value"].dataType
+        renamed = [StructField(names.get((part.name, part.dataType), part.name), part.dataType) for part in saved]
+        still_open = state.select(F.col("value").cast(StructType(renamed))).select("value.*")
         return closed.unionByName(still_open.select(*closed.columns))
 
     def _aggregate(self, rows: DataFrame, session: Column) -> DataFrame:

@@ -1,11 +1,11 @@
 """Matching the signal stream to the trade stream, to measure the time from arrival to verdict."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.columns import all_present
-from tapewatch.functions.times import micros_between
+from tapewatch.functions.times import micros_between, plus_seconds
 from tapewatch.operators.trades import TRADE_KEY
 from tapewatch.schemas import SIGNAL_EVENTS, TRADE_EVENTS
 from tapewatch.sources.files import Folder
@@ -28,6 +28,11 @@ class SignalLatencyJob:
         self._max_latency_seconds = max_latency_seconds
         self._disorder = f"{disorder_seconds} seconds"
 
+    def oldest_match(self, signals: DataFrame) -> Column:
+        """Where to start the trade stream for recorded signals: no trade that arrived earlier can match one."""
+        first_signal = signals.agg(F.unix_micros(F.min("computed_at"))).first()[0]
+        return plus_seconds(F.timestamp_micros(F.lit(first_signal).cast("bigint")), -self._max_latency_seconds)
+
     def start(self, signals: DataFrame, trades: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         has_key = all_present(*TRADE_KEY)
         # A signal without a key matches nothing. Its record id stands in, so that such signals are spread out.

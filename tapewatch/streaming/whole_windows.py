@@ -1,7 +1,6 @@
 """Scoring streamed trades against their whole window, once no more trades can come for it."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.times import plus_seconds, slot_of_ms

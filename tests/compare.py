@@ -34,7 +34,7 @@ def assert_matches_definition(name: str, result: DataFrame, data_dir: str | Path
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _plain(actual), _plain(expected)
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema == expected.schema
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert all(_same(got[name], wanted[name]) for name in got), f"\n{got}\n{wanted}"
     assert actual.num_rows == expected.num_rows
