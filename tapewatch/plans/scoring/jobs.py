@@ -114,12 +114,14 @@ def score_stream_restart(
     folder = output_folder(spark, output_dir)
     recording = Recording.read(spark, data_dir, TRADE_MESSAGES)
     signals, anomalies = FileTopic(folder / SIGNAL_TOPIC), risk_signal_table(folder)
-    rehearse_outage(folder, recording, signals, anomalies, rule)
+    job = rehearse_outage(folder, recording, signals, anomalies, rule)
 
     def tagged(messages: DataFrame, kind: str) -> DataFrame:
         return messages.select(slot_of("appended_at", BATCH_SECONDS).alias("batch_start"), F.lit(kind).alias("kind"))
 
-    flagged = anomalies.read().join(recording.rows, F.col("source_id") == F.col("message_id"))
+    # An anomaly that the table cannot hold is accounted for by the table's quarantine.
+    kept = anomalies.read().select("source_id").union(job.unstorable_anomalies.read().select("source_id"))
+    flagged = kept.join(recording.rows, F.col("source_id") == F.col("message_id"))
     messages, published, stored = (F.count_if(F.col("kind") == kind) for kind in ("message", "signal", "anomaly"))
     return (
         tagged(recording.rows, "message")

@@ -43,11 +43,12 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
     A summary grows with the data, so there is no broadcast hint: adaptive execution broadcasts it if its measured
     size allows, and otherwise splits the partitions of hot groups. It can only split a join that has shuffles of
-    its own on both sides. With plain equality the join would share the shuffle of the aggregation that made the
-    summary; comparing null-safely keeps the two apart.
+    its own on both sides. On the keys alone, the join would share the shuffle of the aggregation that made the
+    summary; comparing their hash as well keeps the two apart.
     """
     aliases = {key: f"_summary_{key}" for key in keys}
-    same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    same_group = [F.xxhash64(*keys) == F.xxhash64(*aliases.values())]
+    same_group += [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import RLock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +18,8 @@ _DEFAULTS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_OPTIONS_LOCK = RLock()
+
 
 def build_session(
     name: str = "tapewatch", master: str | None = None, options: Mapping[str, str] | None = None
@@ -28,15 +31,16 @@ def build_session(
 
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set SQL options for the length of a block, then put back what was there."""
-    previous = {name: spark.conf.get(name, None) for name in options}
-    try:
-        for name, value in options.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in previous.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+    """Set SQL options for the length of a block, then put back what was there. Threads take turns."""
+    with _OPTIONS_LOCK:
+        previous = {name: spark.conf.get(name, None) for name in options}
+        try:
+            for name, value in options.items():
                 spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in previous.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -1,36 +1,48 @@
 """The compliance stores as tables of a relational database."""
 
+import os
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapewatch.schemas import Layout
 
+# The environment variables that hold the credentials, which keeps them off the command line.
+_CREDENTIALS = {"user": "JDBC_USER", "password": "JDBC_PASSWORD"}
+
+
+def credentials_from_environment() -> dict[str, str]:
+    return {option: os.environ[variable] for option, variable in _CREDENTIALS.items() if variable in os.environ}
+
 
 @dataclass(frozen=True)
 class JdbcTable:
     """A database table with a layout's name and columns, whose `id` the database assigns.
 
-    `options` go to Spark's JDBC source as they are, for credentials and the like. At most `connections`
+    `options` go to Spark's JDBC source as they are, and by default hold the credentials. At most `connections`
     tasks talk to the database at once.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     layout: Layout
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    options: Mapping[str, str] = field(default_factory=credentials_from_environment, repr=False)
     connections: int = 8
 
     def table_options(self) -> dict[str, str]:
         return {"url": self.url, "dbtable": self.layout.name, "numPartitions": str(self.connections), **self.options}
 
     def read(self) -> DataFrame:
-        """The whole table, read in parallel by ranges of `id`."""
-        id_range = f"SELECT min(id) AS lowest, max(id) AS highest FROM {self.layout.name}"
-        lowest, highest = self.spark.read.load(format="jdbc", url=self.url, query=id_range, **self.options).first()
-        ranges = {"partitionColumn": "id", "lowerBound": lowest or 0, "upperBound": highest or 0}
-        return self.spark.read.load(format="jdbc", **self.table_options(), **ranges).select(*self.layout.columns)
+        """The table in the layout's types, read in parallel by ranges of its first column if that is an id."""
+        options = self.table_options()
+        key = self.layout.fields[0]
+        if key.type == "bigint":
+            query = f"SELECT min({key.name}) AS lowest, max({key.name}) AS highest FROM {self.layout.name}"
+            lowest, highest = self.spark.read.load(format="jdbc", url=self.url, query=query, **self.options).first()
+            options.update(partitionColumn=key.name, lowerBound=str(lowest or 0), upperBound=str(highest or 0))
+        return self.spark.read.load(format="jdbc", **options).to(StructType.fromDDL(self.layout.ddl))
 
     def write(self, rows: DataFrame, number: int) -> None:
         """Insert one batch. Tasks commit separately, so a batch that is retried may be inserted twice."""

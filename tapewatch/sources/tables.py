@@ -2,23 +2,29 @@
 
 import logging
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.schemas import Layout
+from tapewatch.sources.jdbc import JdbcTable
 
 log = logging.getLogger(__name__)
 
 
 def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    """Read a table with its declared schema."""
+    """Read a table with its declared schema. `data_dir` may also be the JDBC URL of a database that has it."""
+    if data_dir.startswith("jdbc:"):
+        return JdbcTable(spark, data_dir, layout).read()
     return spark.read.schema(layout.ddl).parquet(f"{data_dir}/{layout.name}.parquet").select(*layout.columns)
 
 
 def read_if_available(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame | None:
-    """Read a table that a job can do without; None if it cannot be found."""
+    """Read a table that a job can do without; None if it cannot be found or opened."""
     try:
-        return read_table(spark, data_dir, layout)
-    except AnalysisException as error:
-        log.warning("table %s is unavailable: %s", layout.name, error.getCondition())
+        table = read_table(spark, data_dir, layout)
+        table.isEmpty()
+    except (PySparkException, Py4JJavaError) as error:
+        log.warning("table %s is unavailable: %s", layout.name, error)
         return None
+    return table

@@ -23,7 +23,7 @@ class _UnreachableTopic:
 
 def rehearse_outage(
     folder: Folder, messages: Recording, signals: Topic, anomalies: AnomalySink, rule: ScoringRule = DEFAULT_RULE
-) -> None:
+) -> ScoringJob:
     """Score a recording in three legs, with the signal topic down during the second.
 
     That batch stores its anomalies but is not committed, and the job stops with the third leg unread. After the
@@ -40,3 +40,4 @@ def rehearse_outage(
         log.warning("the job stopped as planned and is restarted: %s", _OUTAGE)
     job.start(inbox.deliver(2)).awaitTermination()
     job.finish()
+    return job

@@ -5,9 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from tapewatch.plans.catalog import sql_definition
 
 TOLERANCE = 1e-7
 
@@ -25,13 +22,6 @@ def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_matches_definition(name: str, result: DataFrame, data_dir: str | Path) -> int:
-    """Fail unless the result has the definition's columns, types and rows. Returns the number of rows."""
-    actual = result.drop(*CLOCK_COLUMNS.get(name, [])).toArrow()
-    assert_same_table(actual, run_sql(data_dir, sql_definition(name)))
-    return actual.num_rows
-
-
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     actual, expected = _plain(actual), _plain(expected)
     assert actual.schema == expected.schema
