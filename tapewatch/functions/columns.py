@@ -36,7 +36,8 @@ def all_that_apply(cases: Mapping[str, Column]) -> Column:
 def evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Add a column that is computed once per row, however many filters and projections use it.
 
-    Filter pushdown copies an ordinary column's expression into every predicate that mentions it. It stops at
-    a generator, so the value is passed through a one-element one.
+    Filter pushdown copies an ordinary column's expression into every predicate that mentions it, but stops at a
+    generator. The lambda keeps the expression out of the stage's generated method, which would otherwise grow too
+    large for the JVM to compile well.
     """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+    return rows.select("*", F.explode(F.transform(F.array(F.lit(0)), lambda _: costly)).alias(name))

@@ -71,20 +71,23 @@ def answer_prompts(
     prompts: DataFrame,
     connect: Callable[[], LanguageModel] = RuleBasedResponder,
     max_tokens: int = 1_000,
+    tasks: int | None = None,
     calls_per_task: int = 4,
     attempts: int = 3,
     first_wait_seconds: float = 1.0,
 ) -> DataFrame:
     """One reply per `question_id`, with its token counts. Store the result: evaluating it again asks again.
 
-    A failed call is retried after a wait that doubles each time. If all attempts fail, the row has an `error`
-    instead of an answer and the job goes on.
+    At most `tasks` * `calls_per_task` calls are under way at once. A failed one is retried after a wait that doubles
+    each time. If all attempts fail, the row has an `error` instead of an answer and the job goes on.
     """
     if attempts < 1:
         raise ValueError(f"attempts must be at least 1, got {attempts}")
     waits = [0.0] + [first_wait_seconds * 2**retry for retry in range(attempts - 1)]
     ask = partial(_answer_batches, connect=connect, max_tokens=max_tokens, threads=calls_per_task, waits=waits)
-    return prompts.select("question_id", "prompt").mapInPandas(ask, ANSWER_SCHEMA)
+    # The calls take the time and not the bytes, so even a small file of questions is spread over all cores.
+    tasks = tasks or prompts.sparkSession.sparkContext.defaultParallelism
+    return prompts.select("question_id", "prompt").repartition(tasks, "question_id").mapInPandas(ask, ANSWER_SCHEMA)
 
 
 @runs_in_tasks

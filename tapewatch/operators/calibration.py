@@ -11,7 +11,7 @@ from tapewatch.functions.statistics import exceeds, sample_stddev, zscore
 from tapewatch.functions.times import HOUR, MS_PER_SECOND, floor_to, slot_of, utc_date_of_ms
 from tapewatch.operators.scoring import group_statistics, price_zscore, score_trades, with_window
 from tapewatch.operators.trades import TRADE_KEY, WINDOW_KEY, distinct_records, has_finite_figures
-from tapewatch.primitives.groups import join_summary
+from tapewatch.primitives.groups import broadcast_if_small, join_summary
 from tapewatch.primitives.ordered import number_rows
 from tapewatch.settings import DEFAULT_RULE, ScoringRule
 from tapewatch.sources.scratch import materialize
@@ -54,7 +54,7 @@ def threshold_backtest(
     suspicious = windows.where(exceeds("peak", min(thresholds))).withColumn("slot", F.explode(slots))
     trades = archive.select("symbol", "price", floor_to("trade_time_ms", slot_ms).alias("slot"))
     flagged = (
-        trades.join(suspicious, ["symbol", "slot"])
+        trades.join(broadcast_if_small(suspicious), ["symbol", "slot"])
         .withColumn("threshold", each_threshold)
         .where(exceeds(price_zscore(), F.col("threshold")))
         .groupBy(*setting)
@@ -125,9 +125,10 @@ def late_trade_scores(events: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> Da
 def restate_signals(signals: DataFrame, archive: DataFrame, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
     """Put each stored signal, which saw one batch, beside what its whole window in the archive shows."""
     trades = with_window(archive, rule.window_seconds)
-    windows = group_statistics(trades, WINDOW_KEY).join(signals, list(WINDOW_KEY), "left_semi")
+    signalled = signals.select(*WINDOW_KEY).distinct()
+    windows = materialize(group_statistics(trades, WINDOW_KEY).join(signalled, list(WINDOW_KEY), "left_semi"))
     restated = (
-        join_summary(trades, windows, WINDOW_KEY)
+        join_summary(trades, broadcast_if_small(windows), WINDOW_KEY)
         .groupBy(*WINDOW_KEY)
         .agg(
             F.count("*").alias("archive_trades"),

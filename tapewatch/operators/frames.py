@@ -127,12 +127,12 @@ def _with_trade_fields(frames: DataFrame, values: dict[str, Column]) -> DataFram
         parse_number(values["q"]).alias("quantity"),
         parse_integer(values["T"]).alias("trade_time_ms"),
         parse_boolean(values["m"]).alias("is_buyer_maker"),
+        parse_integer(values["b"]).alias("buyer_order_id"),
+        parse_integer(values["a"]).alias("seller_order_id"),
     )
     derived = {
         "event_type": F.lit("trade"),
         "notional_value": F.col("price") * F.col("quantity"),
-        "buyer_order_id": parse_integer(values["b"]),
-        "seller_order_id": parse_integer(values["a"]),
         "trade_time_iso": from_epoch_ms("trade_time_ms"),
         "ingested_at": F.col("received_at"),
     }

@@ -1,4 +1,4 @@
-"""The lists that reviewers work from: the newest signals, alerts and audit events.
+"""The lists that compliance officers work from: the newest signals, alerts and audit events.
 
 Many rows share a time, so `id` breaks ties and a list is the same on every run. `list_rank` counts from 1.
 """

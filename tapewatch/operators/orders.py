@@ -96,7 +96,7 @@ def linked_order_groups(events: DataFrame, min_orders: int = 3) -> DataFrame:
     # A trade counts for both of its orders, but for their group only through the lower one.
     orders = (
         links.withColumn("node", F.explode(F.array_distinct(F.array("left", "right"))))
-        .groupBy("scope", "node")
+        .groupBy("node", "scope")
         .agg(
             F.count("*").alias("trades"),
             F.count_if(F.col("node") == F.col("left")).alias("trades_as_lower"),
@@ -105,8 +105,8 @@ def linked_order_groups(events: DataFrame, min_orders: int = 3) -> DataFrame:
         )
     )
     return (
-        orders.join(connected_components(links.drop("trade_time_ms")), ["scope", "node"])
-        .groupBy(F.col("scope").alias("symbol"), "component")
+        orders.join(connected_components(links.drop("trade_time_ms")), ["node", "scope"])
+        .groupBy("component", F.col("scope").alias("symbol"))
         .agg(
             F.min("node").alias("group_id"),
             F.count("*").alias("order_count"),

@@ -9,7 +9,7 @@ from tapewatch.functions.numbers import as_double, change_bps, ratio
 from tapewatch.functions.statistics import exceeds, sample_stddev, vwap, zscore
 from tapewatch.functions.times import slot_of_ms
 from tapewatch.operators.trades import TRADE_KEY, WINDOW_KEY, priced
-from tapewatch.primitives.groups import by_group_size, join_summary
+from tapewatch.primitives.groups import broadcast_if_small, by_group_size, join_summary
 from tapewatch.primitives.ordered import sliced_quantiles
 from tapewatch.settings import WINDOW_SECONDS
 from tapewatch.sources.scratch import materialize
@@ -26,7 +26,7 @@ def vwap_deviations(archive: DataFrame, limit_bps: float = 50.0, window_seconds:
     )
     wide = exceeds(change_bps("vwap", "low"), limit_bps) | exceeds(change_bps("vwap", "high"), limit_bps)
     return (
-        join_summary(trades, windows.where(wide), WINDOW_KEY)
+        join_summary(trades, broadcast_if_small(materialize(windows.where(wide))), WINDOW_KEY)
         .withColumn("deviation_bps", change_bps("vwap", "price"))
         .where(exceeds("deviation_bps", limit_bps))
         .select(*TRADE_KEY, "window_start", "price", "vwap", "deviation_bps", "window_trades")
@@ -53,8 +53,8 @@ def leave_one_out_scores(archive: DataFrame, window_seconds: int = WINDOW_SECOND
             F.max(origin).alias("origin"),
         )
 
-    windows = (
-        join_summary(trades, extremes, WINDOW_KEY)
+    windows = materialize(
+        join_summary(trades, broadcast_if_small(extremes), WINDOW_KEY)
         .groupBy(*WINDOW_KEY)
         .agg(
             moments(F.lit(True), low).alias("all"),
@@ -80,7 +80,7 @@ def leave_one_out_scores(archive: DataFrame, window_seconds: int = WINDOW_SECOND
     peers = F.col("peers")
     peer_stddev = F.sqrt(F.try_divide(peers["squares"], peers["count"] - 1))
     return (
-        join_summary(trades, windows, WINDOW_KEY)
+        join_summary(trades, broadcast_if_small(windows), WINDOW_KEY)
         .withColumn("peers", others)
         .select(
             *TRADE_KEY,
@@ -150,41 +150,39 @@ def sigma_clipped_baselines(
     A window's extremes tell whether it has anything to remove, so each pass only carries on with the few
     windows that are still changing.
     """
-    price = F.col("price")
-    mean, stddev = F.col("clean_mean"), F.col("clean_stddev")
-    unsettled = (F.col("rounds") < max_rounds) & (
-        exceeds(zscore("low", mean, stddev), threshold) | exceeds(zscore("high", mean, stddev), threshold)
-    )
+    price, mean, stddev = F.col("price"), F.col("clean_mean"), F.col("clean_stddev")
+
+    def is_outlier(value: Column) -> Column:
+        return exceeds(zscore(value, mean, stddev), threshold)
 
-    def baselines(trades: DataFrame) -> DataFrame:
-        return trades.groupBy(*WINDOW_KEY, "rounds").agg(
-            F.coalesce(F.max("trade_count"), F.count("*")).alias("trade_count"),
-            F.count("*").alias("remaining"),
+    def baselines(trades: DataFrame, rounds: Column, trade_count: Column) -> DataFrame:
+        return trades.groupBy(*WINDOW_KEY, rounds.alias("rounds")).agg(
+            trade_count.alias("trade_count"),
+            (trade_count - F.count("*")).alias("removed_trades"),
             F.avg(price).alias("clean_mean"),
             sample_stddev(price).alias("clean_stddev"),
             vwap().alias("clean_vwap"),
             *_price_extremes(),
         )
 
-    figures = [*WINDOW_KEY, as_double(price).alias("price"), as_double("quantity").alias("quantity")]
-    unknown_count = F.lit(None).cast("bigint").alias("trade_count")
-    stages = [_windowed(archive, window_seconds).select(*figures, F.lit(0).alias("rounds"), unknown_count)]
+    unsettled = (F.col("rounds") < max_rounds) & (is_outlier(F.col("low")) | is_outlier(F.col("high")))
+    figures = [*WINDOW_KEY, as_double(price), as_double("quantity")]
+    trades = _windowed(archive, window_seconds).select(*figures)
+    stages = [materialize(baselines(trades, F.lit(0), F.count("*")))]
+    changing = broadcast_if_small(stages[0].where(unsettled))
     for _ in range(max_rounds):
-        survivors = materialize(
-            join_summary(stages[-1].select(*figures), baselines(stages[-1]).where(unsettled), WINDOW_KEY)
-            .where(~exceeds(zscore(price, mean, stddev), threshold))
+        trades = materialize(
+            join_summary(trades.select(*figures), changing, WINDOW_KEY)
+            .where(~is_outlier(price))
             .select(*figures, (F.col("rounds") + 1).alias("rounds"), "trade_count")
         )
-        if survivors.isEmpty():
+        if trades.isEmpty():
             break
-        stages.append(survivors)
+        stages.append(baselines(trades, F.col("rounds"), F.max("trade_count")))
+        changing = stages[-1].where(unsettled)
 
-    removed = (F.col("trade_count") - F.col("remaining")).alias("removed_trades")
-    return (
-        baselines(reduce(DataFrame.unionByName, stages))
-        .where(~unsettled)
-        .select(*WINDOW_KEY, "trade_count", removed, "rounds", mean, stddev, "clean_vwap")
-    )
+    settled = reduce(DataFrame.unionByName, stages).where(~unsettled)
+    return settled.select(*WINDOW_KEY, "trade_count", "removed_trades", "rounds", mean, stddev, "clean_vwap")
 
 
 def _windowed(archive: DataFrame, seconds: int) -> DataFrame:

@@ -23,20 +23,26 @@ from tapewatch.operators.listings import newest_first
 from tapewatch.operators.trades import distinct_records
 from tapewatch.primitives.ordered import exact_quantiles
 from tapewatch.schemas import TOTAL_MONEY
-from tapewatch.settings import REVIEW_QUEUES
+from tapewatch.settings import REVIEW_QUEUES, SUMMARY_HORIZON
 
 
-def compliance_summary(alerts: DataFrame, horizon: int | None = 1_000) -> DataFrame:
+def summary_conditions() -> dict[str, Column]:
+    """Which alerts each figure of the executive summary counts."""
+    status = F.col("status")
+    return {
+        "total_alerts": F.lit(True),
+        "open": status == "OPEN",
+        "under_review": status == "UNDER_REVIEW",
+        "fintrac_reportable": F.col("fintrac_reportable"),
+        "str_filed": status == "STR_FILED",
+    }
+
+
+def compliance_summary(alerts: DataFrame, horizon: int | None = SUMMARY_HORIZON) -> DataFrame:
     """One row of counts by status and reportability over the newest `horizon` alerts, or over all if None."""
     if horizon is not None:
         alerts = alerts.orderBy(*newest_first("created_at")).limit(horizon)
-    return alerts.agg(
-        F.count("*").alias("total_alerts"),
-        _count_status("OPEN").alias("open"),
-        _count_status("UNDER_REVIEW").alias("under_review"),
-        F.count_if("fintrac_reportable").alias("fintrac_reportable"),
-        _count_status("STR_FILED").alias("str_filed"),
-    )
+    return alerts.agg(*(F.count_if(condition).alias(name) for name, condition in summary_conditions().items()))
 
 
 def compliance_rollup(alerts: DataFrame) -> DataFrame:

@@ -1,20 +1,34 @@
 """Answering a whole table of read requests, each as of the moment at which it was made."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import US_PER_SECOND, micros_between, slot_number
 from tapewatch.operators.audit import alert_query_action
 from tapewatch.operators.live_values import cache_entries, latest_entry
+from tapewatch.operators.reports import summary_conditions
 from tapewatch.primitives.groups import join_summary
 from tapewatch.primitives.measures import total
 from tapewatch.primitives.ordered import accumulate
 from tapewatch.primitives.timeline import as_of
-from tapewatch.settings import ALERT_LIST, CACHE_TTL_SECONDS, SIGNAL_LIST, ListLimit
+from tapewatch.settings import (
+    ALERT_LIST,
+    AUDIT_LIST,
+    CACHE_TTL_SECONDS,
+    HEADLINE_SYMBOLS,
+    SIGNAL_LIST,
+    SUMMARY_HORIZON,
+    ListLimit,
+)
 
 LATEST_VWAP = "/risk/vwap"
 SIGNAL_HISTORY = "/risk/signals"
+DASHBOARD = "/risk/dashboard"
 ALERT_HISTORY = "/compliance/alerts"
+AUDIT_HISTORY = "/compliance/audit"
+SUMMARY = "/compliance/summary"
 
 # The scope of a request that names no symbol or status.
 EVERYTHING = ""
@@ -44,6 +58,38 @@ def look_up_symbols(requests: DataFrame, signals: DataFrame, ttl_seconds: int =
     )
 
 
+def serve_dashboard_requests(
+    requests: DataFrame, signals: DataFrame, symbols: Sequence[str] = HEADLINE_SYMBOLS
+) -> DataFrame:
+    """For each request and each of `symbols`: the live values, and the count of anomalous signals so far."""
+    requests = requests.select("request_id", "requested_at")
+    anomalies = signals.where("is_anomalous").groupBy(F.col("computed_at").alias("at")).count()
+    counts = _counts_before(requests, anomalies, [], {"active_alerts": F.col("count")}).dropna(subset="request_id")
+    live = look_up_symbols(requests.withColumn("symbol", F.explode(F.lit(list(symbols)))), signals)
+    return live.join(counts, "request_id").select("request_id", "symbol", "vwap", "zscore", "active_alerts")
+
+
+def serve_summary_requests(requests: DataFrame, alerts: DataFrame, horizon: int = SUMMARY_HORIZON) -> DataFrame:
+    """For each request, the summary of the newest `horizon` alerts that existed then, by their present status.
+
+    That is the running count at the request, less the running count `horizon` alerts earlier.
+    """
+    counted = {name: condition.cast("int") for name, condition in summary_conditions().items()}
+    entries = alerts.withColumns(counted).select(F.col("created_at").alias("at"), "id", *counted)
+    timeline = _counts_before(requests, entries, ["id"], {name: F.col(name) for name in counted})
+    too_old = timeline.dropna(subset="id").select(F.col("total_alerts").alias("cut"), F.struct(*counted).alias("old"))
+    asked = timeline.dropna(subset="request_id").withColumn("cut", F.col("total_alerts") - horizon)
+    return asked.join(too_old, "cut", "left").select(
+        "request_id", *((F.col(name) - F.coalesce(f"old.{name}", F.lit(0))).alias(name) for name in counted)
+    )
+
+
+def serve_audit_requests(requests: DataFrame, audit_log: DataFrame) -> DataFrame:
+    """For each request, the ids of the newest audit events."""
+    served = _serve(requests, audit_log, None, "created_at", AUDIT_LIST)
+    return served.select("request_id", "outcome", "row_count", F.col("ids").alias("event_ids"))
+
+
 def serve_signal_requests(requests: DataFrame, signals: DataFrame) -> DataFrame:
     """For each request, the ids of the newest stored signals of its symbol."""
     served = _serve(requests, signals, "symbol", "computed_at", SIGNAL_LIST)
@@ -56,36 +102,41 @@ def serve_alert_requests(requests: DataFrame, alerts: DataFrame) -> DataFrame:
     return served.select("request_id", "outcome", "row_count", "ids", alert_query_action().alias("audit_action"))
 
 
-def _serve(requests: DataFrame, stored: DataFrame, filter_column: str, clock: str, limits: ListLimit) -> DataFrame:
-    """Add `outcome`, `ids` and `row_count` to requests, without pairing them with the rows that they select.
+def _counts_before(
+    requests: DataFrame, entries: DataFrame, tie_breaks: Sequence[str], counts: Mapping[str, Column]
+) -> DataFrame:
+    """Requests and entries on one timeline, each with the `counts` of the entries before it.
 
-    Requests and stored rows share one timeline per scope, on which a running count tells each request how
-    many rows existed. The ids are packed into overlapping pages, so that any answer is a slice of one page.
+    If the entries have a `scope`, each scope has its own timeline.
     """
-    own_scope = F.nullif(filter_column, F.lit(EVERYTHING))
-    scopes = F.array_compact(F.array(F.lit(EVERYTHING), own_scope))
-    entries = stored.select(F.explode(scopes).alias("scope"), F.col(clock).alias("at"), "id")
-    asks = requests.select(
-        requested_scope(filter_column).alias("scope"),
-        F.col("requested_at").alias("at"),
-        "request_id",
-        filter_column,
-        "row_limit",
-    )
-    # Stored rows have no request id, so they sort before the requests of the same instant.
-    timeline = accumulate(
-        entries.unionByName(asks, allowMissingColumns=True),
-        ["scope"],
-        ["at", "request_id", "id"],
-        {"older": total(F.col("id").isNotNull().cast("int"))},
-    ).fillna({"older": 0})
+    asks = requests.withColumnRenamed("requested_at", "at").drop("endpoint")
+    scope = ["scope"] if "scope" in entries.columns else []
+    # Entries have no request id, so they sort before the requests of the same instant.
+    order = ["at", "request_id", *tie_breaks]
+    totals = {name: total(count) for name, count in counts.items()}
+    return accumulate(entries.unionByName(asks, allowMissingColumns=True), scope, order, totals).fillna(0, list(counts))
 
+
+def _serve(requests: DataFrame, stored: DataFrame, filter_by: str | None, clock: str, limits: ListLimit) -> DataFrame:
+    """Add `outcome`, `ids` and `row_count` to requests, without pairing them with the rows that they select.
+
+    A running count tells each request how many rows of its scope existed. The ids are packed into overlapping
+    pages, so that any answer is a slice of one page.
+    """
+    entries = stored.select(F.col(clock).alias("at"), "id")
+    if filter_by:
+        scopes = F.array_distinct(F.array_compact(F.array(F.lit(EVERYTHING), filter_by)))
+        entries = stored.select(F.col(clock).alias("at"), "id", F.explode(scopes).alias("scope"))
+        requests = requests.withColumn("scope", requested_scope(filter_by))
+    timeline = _counts_before(requests, entries, ["id"], {"older": F.col("id").isNotNull().cast("int")})
+
+    page_key = ["scope", "page"] if filter_by else ["page"]
     page_size = limits.maximum
     own_page = slot_number("older", page_size)
     pages = (
         timeline.where(F.col("id").isNotNull())
-        .select("scope", "older", "id", F.explode(F.array(own_page, own_page + 1)).alias("page"))
-        .groupBy("scope", "page")
+        .withColumn("page", F.explode(F.array(own_page, own_page + 1)))
+        .groupBy(*page_key)
         .agg(
             F.sort_array(F.collect_list(F.struct("older", "id")), asc=False)["id"].alias("page_ids"),
             (F.max("older") + 1).alias("page_end"),
@@ -98,7 +149,7 @@ def _serve(requests: DataFrame, stored: DataFrame, filter_column: str, clock: st
     too_new = (F.col("page_end") - F.col("older")).cast("int")
     ids = F.coalesce(F.slice("page_ids", too_new + 1, limit), F.array().cast("array<bigint>"))
     return (
-        join_summary(placed, pages, ["scope", "page"], "left")
+        join_summary(placed, pages, page_key, "left")
         .withColumns({"outcome": F.when(is_valid, "ok").otherwise("refused"), "ids": F.when(is_valid, ids)})
         .withColumn("row_count", F.array_size("ids"))
     )

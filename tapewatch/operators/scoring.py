@@ -14,7 +14,7 @@ from tapewatch.functions.statistics import exceeds, sample_stddev, severity, vwa
 from tapewatch.functions.text import stable_id
 from tapewatch.functions.times import iso_text, plus_seconds, slot_of_ms, utc_text
 from tapewatch.operators.trades import WINDOW_KEY, distinct_records
-from tapewatch.primitives.groups import join_summary
+from tapewatch.primitives.groups import broadcast_if_small, join_summary
 from tapewatch.settings import DEFAULT_RULE, WINDOW_SECONDS, ScoringRule
 
 STATISTICS = ("vwap", "price_mean", "price_stddev", "volume_mean", "volume_stddev", "total_volume", "trade_count")
@@ -62,7 +62,7 @@ def with_statistics(trades: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> Data
     statistics = group_statistics(trades, keys).select(
         *keys, *(F.when(has_symbol, F.col(name)).alias(name) for name in STATISTICS)
     )
-    return join_summary(trades, statistics, keys)
+    return join_summary(trades, broadcast_if_small(statistics), keys)
 
 
 def price_zscore() -> Column:

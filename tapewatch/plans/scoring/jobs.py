@@ -120,7 +120,9 @@ def score_stream_restart(
         return messages.select(slot_of("appended_at", BATCH_SECONDS).alias("batch_start"), F.lit(kind).alias("kind"))
 
     # An anomaly that the table cannot hold is accounted for by the table's quarantine.
-    kept = anomalies.read().select("source_id").union(job.unstorable_anomalies.read().select("source_id"))
+    kept = anomalies.read().select("source_id")
+    if job.unstorable_anomalies.numbers():
+        kept = kept.union(job.unstorable_anomalies.read().select("source_id"))
     flagged = kept.join(recording.rows, F.col("source_id") == F.col("message_id"))
     messages, published, stored = (F.count_if(F.col("kind") == kind) for kind in ("message", "signal", "anomaly"))
     return (

@@ -63,6 +63,24 @@ def serve_alert_requests(spark: SparkSession, data_dir: str, output_dir: str | N
     return requests.serve_alert_requests(calls, read_table(spark, data_dir, AML_ALERTS))
 
 
+def serve_audit_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every audit-trail request with the newest events that existed when it was made."""
+    calls = requests.calls_to(read_table(spark, data_dir, API_REQUESTS), requests.AUDIT_HISTORY)
+    return requests.serve_audit_requests(calls, read_table(spark, data_dir, AUDIT_LOG))
+
+
+def serve_dashboard_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every dashboard request with the headline symbols' live values and the alert count of that moment."""
+    calls = requests.calls_to(read_table(spark, data_dir, API_REQUESTS), requests.DASHBOARD)
+    return requests.serve_dashboard_requests(calls, read_table(spark, data_dir, SIGNAL_EVENTS))
+
+
+def serve_summary_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every summary request with the counts over the newest 1,000 alerts that existed when it was made."""
+    calls = requests.calls_to(read_table(spark, data_dir, API_REQUESTS), requests.SUMMARY)
+    return requests.serve_summary_requests(calls, read_table(spark, data_dir, AML_ALERTS))
+
+
 def recent_signals(
     spark: SparkSession, data_dir: str, symbol: str | None = None, limit: int = SIGNAL_LIST.default
 ) -> DataFrame:

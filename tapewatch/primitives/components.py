@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.primitives.groups import join_summary
+from tapewatch.functions.statistics import varies
+from tapewatch.primitives.groups import broadcast_if_small
 from tapewatch.primitives.tasks import runs_in_tasks
 from tapewatch.sources.scratch import materialize
 
-_NODE = ["scope", "node"]
+_NODE = ["node", "scope"]
 
 
 def connected_components(edges: DataFrame, piece_edges: int = 1_000_000) -> DataFrame:
@@ -35,21 +36,23 @@ def connected_components(edges: DataFrame, piece_edges: int = 1_000_000) -> Data
                 contract, "scope string, node bigint, root bigint"
             )
         )
-        labels = members.groupBy(*_NODE).agg(F.min("root").alias("component"), F.max("root").alias("other"))
-        passes.append(labels.drop("other"))
-        edges = materialize(
-            join_summary(members, labels.where(F.col("other") != F.col("component")), _NODE)
+        roots = [F.min("root").alias("component"), varies("root").alias("is_shared")]
+        labels = materialize(members.groupBy(*_NODE).agg(*roots))
+        passes.append(labels.drop("is_shared"))
+        shared = labels.where("is_shared")
+        if shared.isEmpty():
+            break
+        edges = (
+            members.join(broadcast_if_small(shared), _NODE)
             .where(F.col("root") != F.col("component"))
             .select("scope", F.col("component").alias("left"), F.col("root").alias("right"))
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
     labels = passes.pop()
     for finer in reversed(passes):
         merged = labels.select("scope", F.col("node").alias("component"), F.col("component").alias("merged"))
-        labels = finer.join(merged, ["scope", "component"], "left").select(
+        labels = finer.join(broadcast_if_small(merged), ["component", "scope"], "left").select(
             *_NODE, F.coalesce("merged", "component").alias("component")
         )
     return labels

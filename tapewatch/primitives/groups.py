@@ -4,12 +4,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructType
 
 from tapewatch.functions.columns import ColumnOrName
 
-# The session setting for the most rows of one group that a single task may be given to sort.
+# Session settings: the most rows of one group that a single task may sort, and the largest summary to broadcast.
 MAX_GROUP_ROWS = "spark.tapewatch.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = "100000"
+MAX_BROADCAST_BYTES = "spark.tapewatch.maxBroadcastBytes"
+_DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 128 * 2**20}
 
 _MAX_LISTED_GROUPS = 1_000
 
@@ -17,8 +19,8 @@ Transformation = Callable[[DataFrame], DataFrame]
 
 
 def group_window(keys: Sequence[str]) -> WindowSpec:
-    """A window over each group. Its hash goes first, because a sort is fast only while the first keys differ."""
-    return Window.partitionBy(F.xxhash64(*keys), *keys)
+    """A window over each group. The finest key goes first, because a sort is fast only while its first keys differ."""
+    return Window.partitionBy(*reversed(keys))
 
 
 def top_per_key(
@@ -41,10 +43,9 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Give each row the columns of its group's row in `summary`. A null key is a group like any other.
 
-    A summary grows with the data, so there is no broadcast hint: adaptive execution broadcasts it if its measured
-    size allows, and otherwise splits the partitions of hot groups. It can only split a join that has shuffles of
-    its own on both sides. On the keys alone, the join would share the shuffle of the aggregation that made the
-    summary; comparing their hash as well keeps the two apart.
+    Unless the summary is broadcast, adaptive execution splits the partitions of hot groups. It can only split a join
+    that has shuffles of its own on both sides. On the keys alone, the join would share the shuffle of the
+    aggregation that made the summary; comparing their hash as well keeps the two apart.
     """
     aliases = {key: f"_summary_{key}" for key in keys}
     same_group = [F.xxhash64(*keys) == F.xxhash64(*aliases.values())]
@@ -52,12 +53,24 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Measure a summary of numbers and text right away, and mark it for broadcast if it is within the limit.
+
+    Joining it then needs no shuffle of the rows. Left to itself, Spark would start that shuffle before it knows the
+    summary's size. Measuring is cheap, because the numbers do not have to be computed.
+    """
+    row_bytes = _fixed_bytes(summary.schema)
+    text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in summary.dtypes if kind == "string")
+    size = summary.agg(F.sum(sum(text_bytes, F.lit(row_bytes)))).first()[0] or 0
+    return F.broadcast(summary) if size <= _limit(summary, MAX_BROADCAST_BYTES) else summary
+
+
 def by_group_size(rows: DataFrame, keys: Sequence[str], small: Transformation, large: Transformation) -> DataFrame:
     """Apply `small` to the groups that one task can hold and `large`, which must work for any group, to the rest.
 
     The groups are counted right away. If there are too many large ones to list, all rows go to `large`.
     """
-    max_rows = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS, _DEFAULT_MAX_GROUP_ROWS))
+    max_rows = _limit(rows, MAX_GROUP_ROWS)
     group = F.xxhash64(*keys)
     oversized = rows.groupBy(group).count().where(F.col("count") > max_rows).limit(_MAX_LISTED_GROUPS + 1).collect()
     if not oversized:
@@ -66,3 +79,15 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], small: Transformation, l
         return large(rows)
     is_large = group.isin([group_hash for group_hash, _ in oversized])
     return small(rows.where(~is_large)).unionByName(large(rows.where(is_large)))
+
+
+def _limit(rows: DataFrame, setting: str) -> int:
+    return int(rows.sparkSession.conf.get(setting, str(_DEFAULT_LIMITS[setting])))
+
+
+def _fixed_bytes(data_type: DataType) -> int:
+    if isinstance(data_type, StructType):
+        return 16 + sum(_fixed_bytes(field.dataType) for field in data_type)
+    if isinstance(data_type, (ArrayType, MapType)):
+        raise TypeError(f"cannot measure a column of type {data_type.simpleString()}")
+    return 24 if isinstance(data_type, DecimalType) else 8

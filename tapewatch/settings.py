@@ -6,6 +6,9 @@ WINDOW_SECONDS = 30
 CACHE_TTL_SECONDS = 300
 ALLOWED_LATENESS_SECONDS = 600
 
+# How many of the newest alerts the executive summary covers.
+SUMMARY_HORIZON = 1_000
+
 TRADE_TOPIC = "raw-trades"
 SIGNAL_TOPIC = "market-risk-signals"
 

@@ -4,36 +4,55 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store."""
+    """A folder on local disk, HDFS or an object store. Only one that `create_own` made can be moved or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._file_system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_own = False
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def is_local(self) -> bool:
+        return self._file_system.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
-    def create(self) -> None:
-        self._file_system.mkdirs(self._location)
-
     def names(self) -> list[str]:
         """The names of the entries directly inside; none if the folder is absent."""
         if not self.exists():
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._location)]
 
-    def rename(self, target: "Folder") -> None:
-        if target.exists() or not self._file_system.rename(self._location, target._location):
-            raise OSError(f"could not rename {self.path} to {target.path}")
+    def create(self) -> None:
+        self._file_system.mkdirs(self._location)
 
-    def create_temporary(self) -> None:
-        """Create the folder, which must be new, and have it removed when the application exits."""
+    def create_own(self) -> None:
+        """Create the folder, which must not exist yet."""
         if self.exists():
             raise FileExistsError(self.path)
         self.create()
+        self._is_own = True
+
+    def move_to(self, target: "Folder") -> None:
+        self._require_own()
+        if target.exists() or not self._file_system.rename(self._location, target._location):
+            raise OSError(f"could not rename {self.path} to {target.path}")
+        self._is_own, target._is_own = False, True
+
+    def remove(self) -> None:
+        self._require_own()
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._require_own()
         self._file_system.deleteOnExit(self._location)
+
+    def _require_own(self) -> None:
+        if not self._is_own:
+            raise PermissionError(f"{self.path} was not created in this run")

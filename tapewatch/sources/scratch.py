@@ -3,6 +3,7 @@
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +12,34 @@ from tapewatch.sources.files import Folder
 
 _SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder] | None] = ContextVar("scratch folders", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> Folder:
-    """A new, empty folder that all executors can reach. It lasts until the application exits."""
+    """A new, empty folder that all executors can reach. It lasts until its scope or the application ends."""
     folder = Folder(spark, f"{_shared_folder(spark)}/tapewatch-{uuid4().hex}")
-    folder.create_temporary()
+    folder.create_own()
+    scope = _made_in_scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block when it ends, so that a stream does not pile them up."""
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 def output_folder(spark: SparkSession, path: str | None) -> Folder:
     """Where a job keeps what it writes: `path`, or scratch space if the caller only wants the result."""
     return Folder(spark, path) if path else scratch_folder(spark)

@@ -1,12 +1,14 @@
 """Outputs on plain files that stay right when a job is repeated or interrupted.
 
-None of them rewrites or removes a file, so earlier results remain as evidence. Each expects one writer at a
-time.
+None of them rewrites a file or removes what another run wrote, so earlier results remain as evidence. Each expects
+one writer at a time.
 """
 
 import logging
+from collections import deque
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 from uuid import uuid4
 
@@ -34,7 +36,7 @@ def write_all(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
     All are attempted even if one fails. Then the first failure is raised.
     """
     with ThreadPoolExecutor(len(writes)) as pool:
-        attempts = [pool.submit(inheritable_thread_target(spark)(write)) for write in writes]
+        attempts = [pool.submit(copy_context().run, inheritable_thread_target(spark)(write)) for write in writes]
     failures = [attempt.exception() for attempt in attempts if attempt.exception()]
     for failure in failures:
         log.error("a write failed: %s", failure)
@@ -100,20 +102,25 @@ class BatchTable:
     def next_number(self) -> int:
         return max(self.numbers(), default=-1) + 1
 
-    def write(self, rows: DataFrame, number: int) -> None:
-        """Store `rows` as the given batch, unless an earlier attempt already has."""
-        target = self.folder / f"{BATCH}={number}"
-        if not target.exists():
-            staging = self.folder / f"_staging-{uuid4().hex}"
-            rows.write.format(self._format).save(staging.path)
-            staging.rename(target)
+    def has(self, number: int) -> bool:
+        return self._batch(number).exists()
+
+    def write(self, rows: DataFrame, number: int) -> Folder | None:
+        """Store `rows` as the given batch and return its folder, unless an earlier attempt has stored it."""
+        if self.has(number):
+            return None
+        staging, target = self.folder / f"_staging-{uuid4().hex}", self._batch(number)
+        staging.create_own()
+        rows.write.save(staging.path, self._format, mode="append")
+        staging.move_to(target)
+        return target
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self._load(self.folder if self.numbers() else None).drop(BATCH)
 
     def read_batch(self, number: int) -> DataFrame:
-        return self._load(self.folder / f"{BATCH}={number}")
+        return self._load(self._batch(number))
 
     def read_latest(self, before: int | None = None) -> DataFrame:
         """The rows of the newest batch, or of the newest one numbered below `before`."""
@@ -141,6 +148,9 @@ class BatchTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.load(self.folder.path, self._format, self.schema)
 
+    def _batch(self, number: int) -> Folder:
+        return self.folder / f"{BATCH}={number}"
+
     def _load(self, folder: Folder | None) -> DataFrame:
         if folder is not None:
             return self.folder.spark.read.load(folder.path, self._format, self.schema)
@@ -149,6 +159,25 @@ class BatchTable:
         return empty_table(self.folder.spark, self.schema)
 
 
+class StateTable(BatchTable):
+    """Rows that a streaming job carries from batch to batch. It clears away its own outdated versions."""
+
+    # A retried batch needs the version before it. The others give readers time to finish.
+    _VERSIONS_KEPT = 10
+
+    def __init__(self, folder: Folder, schema: StructType | str):
+        super().__init__(folder, schema)
+        self._written: deque[Folder] = deque()
+
+    def write(self, rows: DataFrame, number: int) -> Folder | None:
+        version = super().write(rows, number)
+        if version:
+            self._written.append(version)
+        if len(self._written) > self._VERSIONS_KEPT:
+            self._written.popleft().remove()
+        return version
+
+
 def replace(folder: Folder, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
     """Make `rows` the current version of the output in `folder`, and return them as stored.
 

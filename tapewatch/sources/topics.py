@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.strict_json import encode_object
 from tapewatch.functions.times import MS_PER_SECOND
-from tapewatch.primitives.groups import join_summary
+from tapewatch.primitives.groups import broadcast_if_small, join_summary
 from tapewatch.schemas import TRADE_MESSAGES
 from tapewatch.sources.files import Folder
 from tapewatch.sources.stores import BatchTable
@@ -94,8 +94,8 @@ class FileTopic:
             .agg(F.count("*").alias("messages"), F.max("row_index").alias("last_row"))
             .select(*run, (F.sum("messages").over(up_to_file) - F.col("last_row")).alias("offset"))
         )
-        position = F.col("offset") + F.col("row_index")
-        return join_summary(messages, offsets, run).select(*TRADE_MESSAGES.columns, position.alias("key_position"))
+        position = (F.col("offset") + F.col("row_index")).alias("key_position")
+        return join_summary(messages, broadcast_if_small(offsets), run).select(*TRADE_MESSAGES.columns, position)
 
 
 @dataclass(frozen=True)

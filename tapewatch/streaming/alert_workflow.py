@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.operators.workflow import apply_actions, has_known_status
 from tapewatch.schemas import ALERT_ACTIONS, AML_ALERTS
 from tapewatch.sources.files import Folder
+from tapewatch.sources.scratch import scratch_scope
 from tapewatch.sources.stores import BatchTable, write_all
 from tapewatch.streaming.runner import start_query
 
@@ -44,7 +45,7 @@ class AlertWorkflowJob:
 
         def upsert() -> None:
             self._ledger.write(usable, batch_id)
-            touched = self._ledger.read_batch(batch_id).select("alert_id")
+            touched = self._ledger.read_batch(batch_id).select("alert_id").distinct()
             updated = apply_actions(
                 originals.join(touched, "alert_id", "left_semi"),
                 self._ledger.read().join(touched, "alert_id", "left_semi"),
@@ -52,4 +53,5 @@ class AlertWorkflowJob:
             self._alerts.write(updated.where(F.col("actions_applied") > 0), _ORIGINALS + 1 + batch_id)
 
         refused = unknown_status.unionByName(unknown_alert)
-        write_all(actions.sparkSession, upsert, lambda: self.quarantine.write(refused, batch_id))
+        with scratch_scope():
+            write_all(actions.sparkSession, upsert, lambda: self.quarantine.write(refused, batch_id))

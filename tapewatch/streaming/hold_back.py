@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.sources.files import Folder
-from tapewatch.sources.stores import BatchTable, write_all
+from tapewatch.sources.stores import StateTable, write_all
 
 
 class HoldBack:
@@ -23,7 +23,7 @@ class HoldBack:
     def __init__(
         self, folder: Folder, schema: str, arrival: str, due_at: Column, emit: Callable[[DataFrame, int], None]
     ):
-        self._waiting = BatchTable(folder, schema)
+        self._waiting = StateTable(folder, schema)
         self._arrival = arrival
         self._due_at = due_at
         self._emit = emit

@@ -33,6 +33,10 @@ _STREAM_OPTIONS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 
+_RENAMING_CHECKPOINT_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 class Recording(NamedTuple):
     """A table, and the timestamp column that says when each row arrived."""
@@ -73,13 +77,13 @@ def start_query(writer: DataStreamWriter, folder: Folder, trigger_seconds: int |
     It runs every `trigger_seconds`, or without them takes what input there is and stops.
     """
     trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
-    with session_options(folder.spark, _STREAM_OPTIONS):
+    with session_options(folder.spark, _STREAM_OPTIONS | _single_machine_options(folder)):
         return writer.trigger(**trigger).start(checkpointLocation=(folder / CHECKPOINT).path)
 
 
 def store_stateful_batch(table: BatchTable, batch: DataFrame, batch_id: int) -> None:
     """Write a stateful query's batch once. A repeated one is still computed, because only that saves the state."""
-    if batch_id in table.numbers():
+    if table.has(batch_id):
         batch.write.format("noop").mode("append").save()
     else:
         table.write(batch, batch_id)
@@ -98,6 +102,19 @@ def replay(
         start(*(inbox.deliver(leg) for inbox in inboxes)).awaitTermination()
 
 
+def _single_machine_options(folder: Folder) -> dict[str, str]:
+    context = folder.spark.sparkContext
+    if not (context.master.startswith("local") and folder.is_local):
+        return {}
+    partitions = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+    return {
+        # Each partition has a state store of its own, and they are never coalesced.
+        "spark.sql.shuffle.partitions": str(min(partitions, context.defaultParallelism)),
+        # A local rename is atomic as it is. Hadoop's general way starts several processes for each one.
+        "spark.sql.streaming.checkpointFileManagerClass": _RENAMING_CHECKPOINT_MANAGER,
+    }
+
+
 def _periods(recording: Recording, legs: int) -> list[Column]:
     """Conditions that cut a recording into consecutive periods, half of them before its mean arrival time.
 

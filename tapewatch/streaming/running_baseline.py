@@ -18,8 +18,8 @@ from tapewatch.primitives.ordered import number_rows
 from tapewatch.schemas import TRADE_EVENTS
 from tapewatch.settings import DEFAULT_RULE, ScoringRule
 from tapewatch.sources.files import Folder
-from tapewatch.sources.scratch import cached
-from tapewatch.sources.stores import BatchTable, write_all
+from tapewatch.sources.scratch import cached, scratch_scope
+from tapewatch.sources.stores import BatchTable, StateTable, write_all
 from tapewatch.streaming.runner import start_query
 
 _ARRIVAL_ORDER = ("ingested_at", "record_id")
@@ -44,7 +44,7 @@ class RunningBaselineJob:
     ):
         self.folder = folder
         self.anomalies = BatchTable(folder / "anomalies")
-        self._baselines = BatchTable(folder / "baselines", self.INPUT.ddl)
+        self._baselines = StateTable(folder / "baselines", self.INPUT.ddl)
         self._rule = rule
         self._baseline_size = baseline_size
         self._min_baseline = min_baseline
@@ -61,7 +61,7 @@ class RunningBaselineJob:
             .groupBy(*self.INPUT.columns)
             .agg(F.min("is_new").alias("is_new"))
         )
-        with cached(distinct) as records:
+        with scratch_scope(), cached(distinct) as records:
             latest_first = [F.desc(name) for name in _ARRIVAL_ORDER]
             baselines = top_per_key(records, ["symbol"], latest_first, self._baseline_size, "age")
             write_all(

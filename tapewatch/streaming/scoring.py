@@ -4,7 +4,7 @@ import logging
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,7 +15,7 @@ from tapewatch.operators.scoring import as_risk_signals, as_signals, score_trade
 from tapewatch.schemas import RISK_SIGNALS, TRADE_MESSAGES
 from tapewatch.settings import DEFAULT_RULE, ScoringRule
 from tapewatch.sources.files import Folder
-from tapewatch.sources.scratch import cached
+from tapewatch.sources.scratch import cached, materialize, scratch_scope
 from tapewatch.sources.stores import BatchTable, write_all
 from tapewatch.sources.topics import Topic
 from tapewatch.streaming.hold_back import HoldBack
@@ -79,25 +79,32 @@ class ScoringJob:
 
     def _score(self, messages: DataFrame, step: int) -> None:
         computed_at = F.lit(datetime.now(UTC))
-        with cached(decode_trades(messages).withColumn("reject_reason", why_unscorable())) as decoded:
+        checked = decode_trades(messages).withColumn("reject_reason", why_unscorable())
+        # Only the quarantine needs a message's text once it is decoded.
+        text = F.when(F.col("reject_reason").isNotNull(), F.col("message_value"))
+        with cached(checked.withColumn("message_value", text).drop("event_type", "ingested_at")) as decoded:
+            message_count, unusable_count = decoded.agg(F.count("*"), F.count("reject_reason")).first()
             unusable = refused(decoded).select(*TRADE_MESSAGES.columns, "reject_reason")
-            trades = decoded.where(F.col("reject_reason").isNull()).drop("message_value", "reject_reason")
-            batched = trades.withColumn("batch_start", self._batch_start)
-            with cached(score_trades(batched, self._rule, within=["batch_start"])) as scored:
-                signal_count, anomaly_count = scored.agg(F.count("*"), F.count_if("is_anomalous")).first()
-                writes = [
-                    lambda: self._signals.publish(signal_messages(as_signals(scored, computed_at)), step),
-                    lambda: self.unusable_messages.write(unusable, step),
-                ]
-                if anomaly_count:
-                    writes.append(lambda: self._store_anomalies(scored, computed_at, step))
-                write_all(messages.sparkSession, *writes)
-            log.info("step %d: %d trades, %d signals, %d anomalies", step, decoded.count(), signal_count, anomaly_count)
-
-    def _store_anomalies(self, scored: DataFrame, computed_at: Column, step: int) -> None:
-        checked = with_reject_reason(as_risk_signals(scored, "message_id", computed_at), RISK_SIGNALS)
-        write_all(
-            scored.sparkSession,
-            lambda: self._anomalies.write(accepted(checked, RISK_SIGNALS), step),
-            lambda: self.unstorable_anomalies.write(refused(checked), step),
-        )
+            trades = decoded.where(F.col("reject_reason").isNull()).withColumn("batch_start", self._batch_start)
+            scored = score_trades(trades, self._rule, within=["batch_start"])
+            anomaly_count, _, _ = write_all(
+                messages.sparkSession,
+                lambda: self._store_anomalies(as_risk_signals(scored, "message_id", computed_at), step),
+                lambda: self._signals.publish(signal_messages(as_signals(scored, computed_at)), step),
+                lambda: self.unusable_messages.write(unusable, step),
+            )
+        signal_count = message_count - unusable_count
+        log.info("step %d: %d trades, %d signals, %d anomalies", step, message_count, signal_count, anomaly_count)
+
+    def _store_anomalies(self, anomalies: DataFrame, step: int) -> int:
+        """Write the anomalies, if there are any, and return their number."""
+        with scratch_scope():
+            checked = materialize(with_reject_reason(anomalies, RISK_SIGNALS))
+            count = checked.count()
+            if count:
+                write_all(
+                    checked.sparkSession,
+                    lambda: self._anomalies.write(accepted(checked, RISK_SIGNALS), step),
+                    lambda: self.unstorable_anomalies.write(refused(checked), step),
+                )
+        return count

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.operators.live_values import cache_entries, merge_entries
 from tapewatch.schemas import SIGNAL_EVENTS
 from tapewatch.sources.files import Folder
-from tapewatch.sources.stores import BatchTable
+from tapewatch.sources.stores import StateTable
 from tapewatch.streaming.runner import start_query
 
 _ENTRY = "symbol string, updated_at timestamp, record_id bigint, vwap double, zscore double, anomalies bigint"
@@ -22,7 +22,7 @@ class SignalCacheJob:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._versions = BatchTable(folder / "cache", _ENTRY)
+        self._versions = StateTable(folder / "cache", _ENTRY)
 
     def start(self, signals: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         return start_query(cache_entries(signals).writeStream.foreachBatch(self._upsert), self.folder, trigger_seconds)

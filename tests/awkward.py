@@ -14,6 +14,7 @@ from tests.tables import START_MS, at
 
 SYMBOLS = ["BTCUSDT"] * 8 + ["ETHUSDT"] * 3 + ["SOLUSDT", "btcusdt", "ÉTH😀", "", "X" * 21]
 STATUSES = ["OPEN", "OPEN", "UNDER_REVIEW", "ESCALATED", "STR_FILED", "CLOSED", "open", " OPEN", "", "S" * 21]
+ENDPOINTS = "/risk/vwap /risk/signals /risk/dashboard /compliance/alerts /compliance/audit /compliance/summary".split()
 OFFICERS = ["ada", "Zoe", "émile", "😀", "Ａ"]
 ODD_FIGURES = [0.0, -1.0, math.nan, math.inf, 2.5e12, 999_999_999_999.0, 0.000000005, 1.234567895]
 BROKEN_JSON = [None, "", "  x\n", "{}", "[]", "null", "17", '"text"', '{"data": null}', "{'s': 'BTCUSDT'}"]
@@ -41,7 +42,7 @@ class AwkwardData:
             schemas.AML_ALERTS: [self._alert() for _ in range(450)],
             schemas.ALERT_ACTIONS: [self._action() for _ in range(200)],
             schemas.AUDIT_LOG: [self._audit_event() for _ in range(200)],
-            schemas.API_REQUESTS: [self._request() for _ in range(150)],
+            schemas.API_REQUESTS: [self._request() for _ in range(260)],
             schemas.ANALYST_QUESTIONS: [self._question() for _ in range(30)],
         }
         return {layout.name: self._roughen(layout, rows) for layout, rows in made.items()}
@@ -202,7 +203,7 @@ class AwkwardData:
 
     def _request(self) -> dict:
         return {
-            "endpoint": self.pick(["/risk/vwap", "/risk/signals", "/compliance/alerts", "/risk/vwap/"]),
+            "endpoint": self.pick([*ENDPOINTS, "/risk/vwap/"]),
             "symbol": self.pick([None, "éth😀", " BTCUSDT", *SYMBOLS[7:]]),
             "status": self.pick([None, *STATUSES]),
             "row_limit": self.pick([None, -1, 0, 1, 200, 201, 500, 501]),

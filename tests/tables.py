@@ -71,6 +71,11 @@ def values(result: DataFrame, *columns: str) -> list:
     return tuples if len(columns) > 1 else [cell for (cell,) in tuples]
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text. Once the result has been computed, it shows what adaptive execution chose."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def _default(field: Field, number: int) -> object:
     if field.name in _DEFAULTS:
         return _DEFAULTS[field.name]

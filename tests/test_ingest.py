@@ -11,8 +11,9 @@ from tapewatch.schemas import EXCHANGE_FRAMES, TRADE_MESSAGES, WATCHLIST
 from tapewatch.settings import TRADE_TOPIC
 from tapewatch.sources.files import Folder
 from tapewatch.sources.stores import BatchTable
+from tapewatch.sources.tables import read_table
 from tapewatch.sources.topics import FileTopic
-from tests.tables import at, table, values, write_tables
+from tests.tables import at, physical_plan, table, values, write_tables
 
 TRADE = {"E": 1741478400130, "s": "BTCUSDT", "t": 7, "p": "58000.50", "q": "0.250", "T": 1741478400123, "m": True}
 BITCOIN_ONLY = [{"symbol": "BTCUSDT", "review_threshold": 200}]
@@ -79,6 +80,12 @@ def test_a_wrongly_typed_member_harms_no_other(spark):
     assert values(decoded, *fields) == [(True, "17", None, None, 3.0, None, None)]
 
 
+def test_a_message_is_parsed_once_however_its_fields_are_used(spark, tmp_path):
+    messages = read_table(spark, write_tables(tmp_path, trade_messages=[{}]), TRADE_MESSAGES)
+    plan = physical_plan(decode_trades(messages).where("is_decoded AND price > 0 AND symbol = 'BTCUSDT'"))
+    assert plan.count("from_json") == 1
+
+
 def test_ingest_keeps_arrival_order_and_quarantines_only_malformed_frames(spark, tmp_path):
     frames = [{"payload": frame(t=number), "received_at": at(-number)} for number in range(1, 21)]
     frames += [{"payload": payload} for payload in ("pong", " ", frame(s="UNLISTED"))]

@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from tapewatch.primitives.chains import follow_chains
 from tapewatch.primitives.components import connected_components
-from tapewatch.primitives.groups import MAX_GROUP_ROWS, by_group_size, join_summary
+from tapewatch.primitives.groups import (
+    MAX_BROADCAST_BYTES,
+    MAX_GROUP_ROWS,
+    broadcast_if_small,
+    by_group_size,
+    join_summary,
+    top_per_key,
+)
 from tapewatch.primitives.measures import greatest, least, total
 from tapewatch.primitives.ordered import accumulate, exact_quantiles, number_rows
 from tapewatch.primitives.timeline import as_of, trailing_top, trailing_totals
 from tapewatch.session import session_options
-from tests.tables import values
+from tests.tables import physical_plan, values
 
 _random = Random(7)
 EVENTS = [
@@ -124,6 +131,18 @@ def test_only_large_groups_take_the_long_way(spark, events):
     assert set(values(routed, "key", "way")) == {("hot", "large"), ("cold", "small"), (None, "small")}
 
 
+@pytest.mark.parametrize(("limit", "join"), [("1000", "BroadcastHashJoin"), ("50", "SortMergeJoin")])
+def test_a_summary_is_broadcast_only_within_the_limit(spark, events, limit, join):
+    with session_options(spark, {MAX_BROADCAST_BYTES: limit, "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = join_summary(events, broadcast_if_small(events.groupBy("key").count()), ["key"])
+        assert len(joined.collect()) == len(EVENTS)
+    assert join in physical_plan(joined)
+
+
+def test_a_hot_key_is_cut_to_its_top_rows_before_the_shuffle(events):
+    assert "row_number(), 3, Partial" in physical_plan(top_per_key(events, ["key"], ["id"], 3, "rank"))
+
+
 def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(spark):
     rows = spark.range(0, 60_000, numPartitions=8).select("id", F.greatest("id", F.lit(50_000)).alias("key"))
     tiny_limits = {
@@ -132,6 +151,6 @@ def test_a_hot_group_is_split_when_its_summary_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
     }
     with session_options(spark, tiny_limits):
-        joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"))
-        assert joined.collect()[0][0] == 50_001**2 + 9_999
-    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        joined = join_summary(rows, rows.groupBy("key").count(), ["key"]).agg(F.sum("count"), F.sum("id"))
+        assert joined.collect() == [(50_001**2 + 9_999, sum(range(60_000)))]
+    assert "skew=true" in physical_plan(joined)

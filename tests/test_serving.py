@@ -4,7 +4,7 @@ from tapewatch.operators import listings, reports
 from tapewatch.plans.serving import jobs
 from tapewatch.schemas import AML_ALERTS, AUDIT_LOG, RISK_SIGNALS
 from tapewatch.sources.tables import read_table
-from tests.tables import at, table, values, write_tables
+from tests.tables import at, physical_plan, table, values, write_tables
 
 
 @pytest.mark.parametrize(
@@ -33,6 +33,11 @@ def test_the_typed_symbol_is_upper_cased_but_the_stored_one_is_not(spark):
     assert listings.recent_signals(signals, limit=0).count() == 0
 
 
+def test_a_list_filters_at_the_scan_and_never_sorts_the_table(spark, test_data):
+    plan = physical_plan(jobs.recent_signals(spark, str(test_data / "sf0.001"), symbol="btcusdt"))
+    assert "EqualTo(symbol,BTCUSDT)" in plan and "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
 def test_the_summary_covers_only_the_newest_alerts(spark):
     alerts = table(spark, AML_ALERTS, [{"status": "OPEN", "created_at": at(0)}, {"created_at": at(1)}])
     assert values(reports.compliance_summary(alerts, horizon=1), "total_alerts", "open") == [(1, 0)]

@@ -14,8 +14,8 @@ from tapewatch.schemas import AML_ALERTS, AUDIT_LOG, COMPLIANCE_STORES, RAW_TRAD
 from tapewatch.session import session_options
 from tapewatch.sources.compliance_store import ComplianceStore
 from tapewatch.sources.files import Folder
-from tapewatch.sources.scratch import materialize, scratch_folder
-from tapewatch.sources.stores import BatchTable, replace, write_all
+from tapewatch.sources.scratch import materialize, scratch_folder, scratch_scope
+from tapewatch.sources.stores import BatchTable, StateTable, replace, write_all
 from tapewatch.sources.tables import read_table
 from tests.tables import at, table, values, write_tables
 
@@ -48,6 +48,26 @@ def test_scratch_tables_go_to_the_shared_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in materialize(session.range(3)).inputFiles())
 
 
+def test_a_scope_removes_the_scratch_tables_of_all_its_threads(spark):
+    kept = scratch_folder(spark)
+    with scratch_scope():
+        made = [scratch_folder(spark), *write_all(spark, lambda: scratch_folder(spark))]
+    assert [folder.exists() for folder in (kept, *made)] == [True, False, False]
+
+
+def test_a_folder_that_was_only_named_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove()
+
+
+def test_a_state_table_clears_away_only_its_own_outdated_versions(spark, output):
+    StateTable(output, "id bigint").write(spark.range(1), 0)
+    resumed = StateTable(output, "id bigint")
+    for number in range(13):
+        resumed.write(spark.range(1, numPartitions=1), number)
+    assert resumed.numbers() == [0, *range(3, 13)]
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
