@@ -1,8 +1,10 @@
 """The command line: list the jobs, run one over a data folder, or run ingest and scoring continuously."""
 
 import argparse
+import dataclasses
 import inspect
 import logging
+import os
 import pkgutil
 from collections.abc import Sequence
 
@@ -18,6 +20,8 @@ from tapewatch.sources.topics import FileTopic, Intake, KafkaTopic, Topic
 from tapewatch.streaming.ingest import IngestJob
 from tapewatch.streaming.scoring import BATCH_SECONDS, ScoringJob, risk_signal_table
 
+_THRESHOLD_VARIABLES = {"alert_threshold": "ZSCORE_ALERT_THRESHOLD", "critical_threshold": "ZSCORE_CRITICAL_THRESHOLD"}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -75,8 +79,15 @@ def _topic(spark: SparkSession, options: argparse.Namespace, name: str) -> Topic
     return FileTopic(Folder(spark, options.topics_dir) / name)
 
 
+def _rule_flags(options: argparse.Namespace) -> dict[str, float]:
+    flags = {field.name: getattr(options, field.name) for field in dataclasses.fields(ScoringRule)}
+    return {name: value for name, value in flags.items() if value is not None}
+
+
 def _rule(options: argparse.Namespace) -> ScoringRule:
-    return ScoringRule(options.window_seconds, options.alert_threshold, options.critical_threshold)
+    """The scoring rule. A flag takes precedence over the environment, and that over the default."""
+    deployed = {name: float(os.environ[key]) for name, key in _THRESHOLD_VARIABLES.items() if key in os.environ}
+    return ScoringRule(**deployed | _rule_flags(options))
 
 
 def _job_settings(job: Job, options: argparse.Namespace) -> dict[str, object]:
@@ -89,7 +100,7 @@ def _job_settings(job: Job, options: argparse.Namespace) -> dict[str, object]:
     texts = dict(setting.partition("=")[::2] for setting in options.set)
     if options.output_dir:
         texts["output_dir"] = options.output_dir
-    settings: dict[str, object] = {} if _rule(options) == DEFAULT_RULE else {"rule": _rule(options)}
+    settings: dict[str, object] = {"rule": _rule(options)} if "rule" in defaults or _rule_flags(options) else {}
     unknown = sorted({*texts, *settings} - set(defaults))
     if unknown:
         raise ValueError(f"{options.job} has no setting {unknown[0]}; it has: {', '.join(defaults) or 'none'}")
@@ -102,9 +113,10 @@ def _job_settings(job: Job, options: argparse.Namespace) -> dict[str, object]:
 
 def _parser() -> argparse.ArgumentParser:
     rule = argparse.ArgumentParser(add_help=False)
-    rule.add_argument("--window-seconds", type=int, default=DEFAULT_RULE.window_seconds)
-    rule.add_argument("--alert-threshold", type=float, default=DEFAULT_RULE.alert_threshold)
-    rule.add_argument("--critical-threshold", type=float, default=DEFAULT_RULE.critical_threshold)
+    rule.add_argument("--window-seconds", type=int, help=f"by default {DEFAULT_RULE.window_seconds}")
+    for name, variable in _THRESHOLD_VARIABLES.items():
+        default = f"by default ${variable}, or else {getattr(DEFAULT_RULE, name)}"
+        rule.add_argument(f"--{name.replace('_', '-')}", type=float, help=default)
 
     stream = argparse.ArgumentParser(add_help=False)
     transport = stream.add_mutually_exclusive_group(required=True)

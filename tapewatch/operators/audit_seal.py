@@ -1,8 +1,8 @@
 """Sealing the audit trail with a hash chain, so that a later change to any event can be detected.
 
-Events are hashed in parallel, which is nearly all of the work. An hour's seal is one SHA-256 over its events'
-digests in order, which cannot be split: those digests stream through one task in constant memory, while
-different hours are sealed side by side. The chain then has one short row per hour.
+An hour's seal is one SHA-256 over its events' digests in order, which cannot be split. Everything before that runs in
+parallel: hashing the events, and for a busy hour also sorting the digests and joining them into runs. One task then
+only streams an hour's runs through the hash. The chain itself has one short row per hour.
 """
 
 import hashlib
@@ -15,10 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import HOUR, floor_to
+from tapewatch.primitives.groups import by_group_size
 from tapewatch.primitives.tasks import runs_in_tasks
 from tapewatch.schemas import AUDIT_LOG
 
 _CHAIN_START = "0" * 64
+_EVENTS_PER_RUN = 100
 _HOUR_SCHEMA = "hour bigint, events bigint, hour_digest string"
 
 
@@ -33,8 +35,14 @@ def event_digest() -> Column:
 def hash_chain(audit_log: DataFrame) -> DataFrame:
     """Per UTC hour with events: their number, their joint digest, and the digest of all hours up to it."""
     hour = floor_to(F.unix_seconds("created_at"), HOUR)
+    digests = audit_log.select(hour.alias("hour"), "id", event_digest().alias("digests"), F.lit(1).alias("events"))
+
+    def in_runs(busy: DataFrame) -> DataFrame:
+        in_order = busy.repartitionByRange("hour", "id").sortWithinPartitions("hour", "id")
+        return in_order.mapInPandas(_join_runs, digests.schema)
+
     return (
-        audit_log.select(hour.alias("hour"), "id", event_digest().alias("digest"))
+        by_group_size(digests, ["hour"], small=lambda quiet: quiet, large=in_runs)
         .repartition("hour")
         .sortWithinPartitions("hour", "id")
         .mapInPandas(_seal_hours, _HOUR_SCHEMA)
@@ -45,15 +53,22 @@ def hash_chain(audit_log: DataFrame) -> DataFrame:
     )
 
 
+@runs_in_tasks
+def _join_runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        runs = batch.groupby(["hour", batch.index // _EVENTS_PER_RUN])
+        yield runs.agg({"id": "first", "digests": "".join, "events": "sum"}).reset_index("hour")
+
+
 @runs_in_tasks
 def _seal_hours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    runs = (run for batch in batches for run in batch.groupby("hour", sort=False)["digest"])
+    pieces = (piece for batch in batches for piece in batch.groupby("hour", sort=False))
     sealed = []
-    for hour, parts in groupby(runs, key=itemgetter(0)):
+    for hour, parts in groupby(pieces, key=itemgetter(0)):
         seal, events = hashlib.sha256(), 0
-        for _, digests in parts:
-            seal.update("".join(digests).encode())
-            events += len(digests)
+        for _, runs in parts:
+            seal.update("".join(runs["digests"]).encode())
+            events += int(runs["events"].sum())
         sealed.append({"hour": hour, "events": events, "hour_digest": seal.hexdigest()})
     if sealed:
         yield pd.DataFrame(sealed)

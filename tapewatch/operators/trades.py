@@ -65,7 +65,7 @@ def window_summary(archive: DataFrame, seconds: int) -> DataFrame:
     position = F.struct(*TAPE_ORDER)
     return (
         priced(archive)
-        .groupBy("symbol", slot_of_ms("trade_time_ms", seconds).alias("window_start"))
+        .groupBy(slot_of_ms("trade_time_ms", seconds).alias("window_start"), "symbol")
         .agg(
             F.min_by("price", position).alias("open_price"),
             F.max("price").alias("high_price"),

@@ -9,6 +9,7 @@ from tapewatch.primitives.groups import join_summary
 from tapewatch.primitives.measures import greatest, least, total
 from tapewatch.primitives.ordered import accumulate, number_rows
 from tapewatch.settings import ALERT_STATUSES
+from tapewatch.sources.scratch import materialize
 
 _ACTION_ORDER = ("acted_at", "action_id")
 _ALERT_KIND = ("symbol", "alert_type")
@@ -79,7 +80,7 @@ def status_history(actions: DataFrame) -> DataFrame:
     ).fillna({"earlier_actions": 0})
     changes = numbered.where(~F.col("new_status").eqNullSafe(F.col("previous.new_status"))).drop("previous")
     runs = accumulate(
-        changes,
+        materialize(changes),
         ["alert_id"],
         [F.desc("earlier_actions")],
         before={"later_runs": count, "next": least(F.struct("earlier_actions", "acted_at"))},

@@ -53,10 +53,9 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     topic = FileTopic(folder / TRADE_TOPIC)
     recovered = trade_messages(frames.accepted_trades(replayed), "frame_id")
-    unpublished = recovered.join(topic.read(), "message_id", "left_anti")
     write_all(
         spark,
-        lambda: topic.publish(unpublished, topic.batches.next_number(), order=["message_id"], keep_nulls=True),
+        lambda: topic.publish_new(recovered, order=["message_id"], keep_nulls=True),
         lambda: replace(folder / "unrecoverable", frames.dead_letters(replayed)),
     )
     published = read_back(topic.read(), TRADE_RECORD).select(

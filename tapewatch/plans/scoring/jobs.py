@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from tapewatch.functions.numbers import as_double
 from tapewatch.functions.times import slot_of
 from tapewatch.operators import scoring
-from tapewatch.operators.messages import read_back
+from tapewatch.operators.messages import read_back, signal_messages
 from tapewatch.operators.trades import TRADE_KEY, arrived_later_than
 from tapewatch.operators.window_table import WindowTable
 from tapewatch.schemas import RAW_TRADES, RISK_SIGNALS, SIGNAL_RECORD, TRADE_EVENTS, TRADE_MESSAGES
-from tapewatch.settings import DEFAULT_RULE, SIGNAL_TOPIC, WINDOW_SECONDS, ScoringRule
+from tapewatch.settings import DEFAULT_RULE, SIGNAL_TOPIC, ScoringRule
+from tapewatch.sources.compliance_store import SOURCE_ID, ComplianceStore
 from tapewatch.sources.files import Folder
-from tapewatch.sources.scratch import output_folder
+from tapewatch.sources.scratch import materialize, output_folder
 from tapewatch.sources.stores import replace
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.topics import FileTopic
@@ -21,24 +22,23 @@ from tapewatch.streaming.runner import DEFAULT_LEGS, Recording, replay
 from tapewatch.streaming.scoring import BATCH_SECONDS, ScoringJob, risk_signal_table
 
 
-def window_statistics(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+def window_statistics(spark: SparkSession, data_dir: str, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
     """Compute VWAP, price and volume statistics and activity per symbol and window."""
     records = scoring.scorable_records(read_table(spark, data_dir, TRADE_EVENTS))
-    return scoring.window_statistics(records, window_seconds)
+    return scoring.window_statistics(records, rule.window_seconds)
 
 
-def trade_stats_join(spark: SparkSession, data_dir: str, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
+def trade_stats_join(spark: SparkSession, data_dir: str, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
     """Show each landed trade beside its window's statistics, to explain how its scores came about."""
     records = scoring.scorable_records(read_table(spark, data_dir, TRADE_EVENTS), "trade_id")
-    return scoring.with_statistics(scoring.with_window(records, window_seconds))
+    return scoring.with_statistics(scoring.with_window(records, rule.window_seconds))
 
 
 def score_trades_backfill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: ScoringRule = DEFAULT_RULE
 ) -> DataFrame:
     """Score and grade every landed trade against its whole window. A rerun replaces the stored result."""
-    records = scoring.scorable_records(read_table(spark, data_dir, TRADE_EVENTS), "trade_id")
-    scored = scoring.score_trades(records, rule).select(
+    scored = _score_landed(spark, data_dir, rule, "trade_id").select(
         "record_id",
         *TRADE_KEY,
         "price",
@@ -54,6 +54,28 @@ def score_trades_backfill(
     return replace(output_folder(spark, output_dir) / "scored_trades", scored)
 
 
+def signal_publish_json(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: ScoringRule = DEFAULT_RULE
+) -> DataFrame:
+    """Backfill the signal topic from the landed trades, and return its messages. No record is published twice."""
+    topic = FileTopic(output_folder(spark, output_dir) / SIGNAL_TOPIC)
+    scored = _score_landed(spark, data_dir, rule, "trade_id", "notional_value", "trade_time_iso", "ingested_at")
+    signals = scoring.as_signals(scored, F.current_timestamp())
+    messages = signal_messages(signals.withColumnsRenamed({"record_id": "message_id", "ingested_at": "appended_at"}))
+    topic.publish_new(messages)
+    return topic.read().select("message_id", "message_key", "message_value")
+
+
+def risk_signal_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: ScoringRule = DEFAULT_RULE
+) -> DataFrame:
+    """Backfill the risk signal table with the anomalies among the landed trades, each once, and return them."""
+    store = ComplianceStore(output_folder(spark, output_dir))
+    anomalies = scoring.as_risk_signals(_score_landed(spark, data_dir, rule), "record_id", F.current_timestamp())
+    store.insert(RISK_SIGNALS, materialize(anomalies), [SOURCE_ID])
+    return _stored_anomalies(store.read(RISK_SIGNALS).dropna(subset=SOURCE_ID), "record_id").drop("computed_at")
+
+
 def window_statistics_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, late_after_seconds: int = 30
 ) -> DataFrame:
@@ -99,12 +121,10 @@ def score_stream_to_risk_signals(
     rule: ScoringRule = DEFAULT_RULE,
     legs: int = DEFAULT_LEGS,
 ) -> DataFrame:
-    """Score the trade topic as a stream, and return the anomalies that it stored, with decimals as doubles."""
+    """Score the trade topic as a stream, and return the anomalies that it stored."""
     folder = output_folder(spark, output_dir)
     _score_topic(folder, data_dir, rule, BATCH_SECONDS, legs)
-    figures = {field.name: as_double(field.name) for field in RISK_SIGNALS.fields if field.type.startswith("decimal")}
-    stored = risk_signal_table(folder).read().withColumns(figures)
-    return stored.select(F.col("source_id").alias("message_id"), *RISK_SIGNALS.without("id").columns)
+    return _stored_anomalies(risk_signal_table(folder).read(), "message_id")
 
 
 def score_stream_restart(
@@ -120,10 +140,10 @@ def score_stream_restart(
         return messages.select(slot_of("appended_at", BATCH_SECONDS).alias("batch_start"), F.lit(kind).alias("kind"))
 
     # An anomaly that the table cannot hold is accounted for by the table's quarantine.
-    kept = anomalies.read().select("source_id")
+    kept = anomalies.read().select(SOURCE_ID)
     if job.unstorable_anomalies.numbers():
-        kept = kept.union(job.unstorable_anomalies.read().select("source_id"))
-    flagged = kept.join(recording.rows, F.col("source_id") == F.col("message_id"))
+        kept = kept.union(job.unstorable_anomalies.read().select(SOURCE_ID))
+    flagged = kept.join(recording.rows, F.col(SOURCE_ID) == F.col("message_id"))
     messages, published, stored = (F.count_if(F.col("kind") == kind) for kind in ("message", "signal", "anomaly"))
     return (
         tagged(recording.rows, "message")
@@ -139,6 +159,10 @@ def score_stream_restart(
     )
 
 
+def _score_landed(spark: SparkSession, data_dir: str, rule: ScoringRule, *columns: str) -> DataFrame:
+    return scoring.score_trades(scoring.scorable_records(read_table(spark, data_dir, TRADE_EVENTS), *columns), rule)
+
+
 def _score_topic(folder: Folder, data_dir: str, rule: ScoringRule, batch_seconds: int | None, legs: int) -> None:
     job = ScoringJob(folder, FileTopic(folder / SIGNAL_TOPIC), risk_signal_table(folder), rule, batch_seconds)
     replay(job.start, folder, Recording.read(folder.spark, data_dir, TRADE_MESSAGES), legs=legs)
@@ -148,3 +172,9 @@ def _score_topic(folder: Folder, data_dir: str, rule: ScoringRule, batch_seconds
 def _published_signals(folder: Folder) -> DataFrame:
     published = read_back(FileTopic(folder / SIGNAL_TOPIC).read(), SIGNAL_RECORD)
     return published.select("message_id", *SIGNAL_RECORD.columns)
+
+
+def _stored_anomalies(stored: DataFrame, source: str) -> DataFrame:
+    """Stored rows by the id of what they score. The figures were computed as doubles and are shown as such."""
+    figures = {field.name: as_double(field.name) for field in RISK_SIGNALS.fields if field.type.startswith("decimal")}
+    return stored.withColumns(figures).select(F.col(SOURCE_ID).alias(source), *RISK_SIGNALS.without("id").columns)

@@ -139,4 +139,4 @@ def _log_alert_queries(spark: SparkSession, output_dir: str | None, statuses: Se
             }
         )
     )
-    ComplianceStore(output_folder(spark, output_dir)).log(alert_query_events(calls))
+    ComplianceStore(output_folder(spark, output_dir)).log_fresh(alert_query_events(calls))

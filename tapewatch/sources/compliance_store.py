@@ -54,6 +54,10 @@ class ComplianceStore:
         """Append the audit events that are not logged yet."""
         self.append(AUDIT_LOG, events, EVENT_KEY)
 
+    def log_fresh(self, events: DataFrame) -> None:
+        """Append audit events that cannot have been logged before, without searching the log for them."""
+        self._table(AUDIT_LOG).append(events)
+
     def _table(self, layout: Layout) -> AppendTable:
         period = utc_date_of_ms("trade_time_ms").cast("string") if layout == RAW_TRADES else utc_month(layout.clock)
         return AppendTable(self.folder / f"{layout.name}.parquet", f"{layout.ddl}, {SOURCE_ID} bigint", period)

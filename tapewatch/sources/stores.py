@@ -27,7 +27,7 @@ BATCH = "batch"
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return spark.range(0).select(F.lit(None).cast(_struct_type(schema)).alias("row")).select("row.*")
+    return spark.range(0).select(F.lit(None).cast(_struct_type(schema)).alias("row")).select("row.*").limit(0)
 
 
 def write_all(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
@@ -64,14 +64,14 @@ class AppendTable:
             return empty_table(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
 
+    def append(self, rows: DataFrame) -> None:
+        rows = rows.select(*self.schema.names)
+        writer = rows.write if self._period is None else rows.withColumn(PERIOD, self._period).write.partitionBy(PERIOD)
+        writer.mode("append").parquet(self.folder.path)
+
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a repeat only fills in what is missing."""
-        absent = rows.join(self.read().select(*keys), list(keys), "left_anti").select(*self.schema.names)
-        if self._period is None:
-            writer = absent.write
-        else:
-            writer = absent.withColumn(PERIOD, self._period).write.partitionBy(PERIOD)
-        writer.mode("append").parquet(self.folder.path)
+        self.append(rows.join(self.read().select(*keys), list(keys), "left_anti") if self.folder.exists() else rows)
 
 
 def append_new(folder: Folder, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -81,6 +81,11 @@ class FileTopic:
         )
         self.batches.write(encoded.select(*TRADE_MESSAGES.columns), batch)
 
+    def publish_new(self, messages: DataFrame, order: Sequence[str] = (), keep_nulls: bool = False) -> None:
+        """Publish, as the next batch, the messages whose id the topic does not have yet."""
+        unpublished = messages.join(self.read(), "message_id", "left_anti")
+        self.publish(unpublished, self.batches.next_number(), order, keep_nulls)
+
     def read(self) -> DataFrame:
         return self.batches.read()
 

@@ -15,7 +15,7 @@ from tapewatch.sources.tables import read_table
 from tapewatch.sources.topics import FileTopic
 from tests.tables import at, physical_plan, table, values, write_tables
 
-TRADE = {"E": 1741478400130, "s": "BTCUSDT", "t": 7, "p": "58000.50", "q": "0.250", "T": 1741478400123, "m": True}
+TRADE = {"E": 1710000000000, "s": "BTCUSDT", "t": 12345, "p": "67500.50", "q": "0.250", "T": 1710000000123, "m": True}
 BITCOIN_ONLY = [{"symbol": "BTCUSDT", "review_threshold": 200}]
 
 
@@ -32,14 +32,14 @@ def test_a_wrapped_frame_becomes_a_keyed_message_with_all_twelve_fields(spark, t
     assert json.loads(value) == {
         "event_type": "trade",
         "symbol": "BTCUSDT",
-        "trade_id": 7,
-        "price": 58000.5,
+        "trade_id": 12345,
+        "price": 67500.5,
         "quantity": 0.25,
-        "notional_value": 14500.125,
+        "notional_value": 16875.125,
         "buyer_order_id": 11,
         "seller_order_id": None,
-        "trade_time_ms": 1741478400123,
-        "trade_time_iso": "2025-03-09T00:00:00.123000+00:00",
+        "trade_time_ms": 1710000000123,
+        "trade_time_iso": "2024-03-09T16:00:00.123000+00:00",
         "is_buyer_maker": True,
         "ingested_at": "2025-03-09T00:00:01+00:00",
     }
@@ -98,14 +98,14 @@ def test_ingest_keeps_arrival_order_and_quarantines_only_malformed_frames(spark,
 
 
 def test_a_second_replay_of_dead_letters_publishes_nothing_twice(spark, tmp_path):
-    payloads = [frame(), frame(without="T"), frame(p="58,000.5"), frame(p="n/a")]
+    payloads = [frame(), frame(without="T"), frame(p="67,500.5"), frame(p="n/a")]
     data = write_tables(tmp_path, exchange_frames=[{"payload": payload} for payload in payloads])
     output = Folder(spark, str(tmp_path / "out"))
     jobs.dead_letter_replay(spark, data, output.path)
     recovered = jobs.dead_letter_replay(spark, data, output.path)
     assert values(recovered, "frame_id", "price", "trade_time_ms", "time_repaired", "number_repaired") == [
-        (2, 58000.5, TRADE["E"], True, False),
-        (3, 58000.5, TRADE["T"], False, True),
+        (2, 67500.5, TRADE["E"], True, False),
+        (3, 67500.5, TRADE["T"], False, True),
     ]
     still_refused = BatchTable(output / "unrecoverable").read_latest()
     assert values(still_refused, "frame_id", "reject_reason") == [(4, "bad_value")]

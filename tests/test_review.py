@@ -5,6 +5,7 @@ from tapewatch.operators.audit_seal import hash_chain
 from tapewatch.operators.workflow import assign_alerts, fold_repeats
 from tapewatch.plans.audit.jobs import audit_event_append
 from tapewatch.plans.review import jobs
+from tapewatch.primitives.groups import MAX_GROUP_ROWS
 from tapewatch.schemas import AML_ALERTS, AUDIT_LOG
 from tapewatch.session import session_options
 from tapewatch.sources.tables import read_table
@@ -78,7 +79,7 @@ def test_tampering_breaks_the_chain_from_its_hour_on(spark):
         for number in range(10)
     ]
     original = chain(events)
-    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+    with session_options(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2", MAX_GROUP_ROWS: "3"}):
         assert chain(events[::-1]) == original
     events[5].update(actor="a", action="bc")
     assert [before == after for before, after in zip(original, chain(events))] == [True, False, False]

@@ -1,5 +1,7 @@
+import json
 import math
 import statistics
+from datetime import UTC, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -95,6 +97,35 @@ def test_a_rerun_of_the_backfill_replaces_its_result(spark, tmp_path):
     assert values(rescored, "record_id", "severity") == [(1, "HIGH"), (2, "HIGH")]
 
 
+def test_backfilled_signals_are_published_and_stored_once(spark, tmp_path):
+    rows = [{"price": 200}] + [{"price": 100}] * 10 + [{"symbol": None}, {"price": math.inf}]
+    data, output = write_tables(tmp_path, trade_events=rows), str(tmp_path / "out")
+    for _ in range(2):
+        published, stored = jobs.signal_publish_json(spark, data, output), jobs.risk_signal_append(spark, data, output)
+    assert values(stored, "record_id") == [1]
+
+    messages = values(published, "message_id", "message_key", "message_value")
+    assert [message[:2] for message in messages] == [(number, None) for number in range(1, 13)]
+    outlier, anonymous = json.loads(messages[0][2]), json.loads(messages[-1][2])
+    assert datetime.fromisoformat(outlier.pop("computed_at")) <= datetime.now(UTC)
+    assert outlier == {
+        "symbol": "BTCUSDT",
+        "trade_id": 1,
+        "price": 200,
+        "quantity": 1,
+        "notional_value": 100,
+        "vwap": pytest.approx(1200 / 11),
+        "price_zscore": pytest.approx(10 / math.sqrt(11)),
+        "volume_zscore": 0,
+        "is_anomalous": True,
+        "severity": "HIGH",
+        "alert_type": "PRICE_ANOMALY",
+        "window_start": "2025-03-09 00:00:00",
+        "window_end": "2025-03-09 00:00:30",
+    }
+    assert "symbol" not in anonymous and "vwap" not in anonymous
+
+
 def test_the_window_table_equals_one_computation_and_ignores_a_repeated_load(spark, tmp_path):
     def trades(*seconds_and_prices):
         return table(spark, RAW_TRADES, [{"trade_time_ms": ms(t), "price": p} for t, p in seconds_and_prices])
