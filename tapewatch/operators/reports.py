@@ -68,7 +68,7 @@ def compliance_rollup(alerts: DataFrame) -> DataFrame:
 
 
 def reviewer_turnaround(alerts: DataFrame) -> DataFrame:
-    """Per reviewer and UTC week: reviews, outcomes, and the exact median and 90th percentile of time to review.
+    """Per officer and UTC week: reviews, outcomes, and the exact median and 90th percentile of time to review.
 
     Reviews dated before their alert are counted as `misdated` and have no time.
     """

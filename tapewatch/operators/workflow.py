@@ -29,8 +29,8 @@ def valid_actions(actions: DataFrame) -> DataFrame:
 def apply_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     """The alerts after all valid actions that are newer than their last review, and `actions_applied`.
 
-    The last action sets status, reviewer and time. The report reference and the notes come from the last
-    action that has one. The result does not depend on the order in which actions arrived.
+    The last action sets `status`, `reviewed_by` and `reviewed_at`. `report_reference_id` and `notes` come from the
+    last action that has one. The result does not depend on the order in which actions arrived.
     """
     action = F.struct(*_ACTION_ORDER, "new_status", "actor", "report_reference_id", "note")
     timeline = (

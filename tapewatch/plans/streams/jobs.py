@@ -83,4 +83,4 @@ def stream_signal_latency(
     job = SignalLatencyJob(output_folder(spark, output_dir))
     signals, trades = (Recording.read(spark, data_dir, layout) for layout in (job.SIGNALS, job.TRADES))
     replay(job.start, job.folder, signals, trades.since(job.oldest_match(signals.rows)), legs=legs)
-    return job.latencies()
+    return job.final_result(signals.rows)

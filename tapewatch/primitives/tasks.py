@@ -1,14 +1,24 @@
-"""Sending the few Python functions that run inside tasks to the executors."""
+"""Getting work to the executors: enough tasks for costly rows, and the few Python functions that run in them."""
 
 import sys
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 
 Code = TypeVar("Code", bound=Callable)
 
 
+def spread(scanned: DataFrame, id_column: str) -> DataFrame:
+    """Shuffle freshly read rows evenly over all cores, unless there are enough splits to even out by themselves.
+
+    JSON compresses well and parses slowly, so a batch can be little to read and still much to do.
+    """
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, id_column) if scanned.rdd.getNumPartitions() < 2 * cores else scanned
+
+
 def runs_in_tasks(code: Code) -> Code:
     """Ship a function or class with each task, so that executors do not need this package installed.
 

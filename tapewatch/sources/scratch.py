@@ -55,9 +55,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for the length of a block that feeds several outputs from them."""
+    """Compute `rows` now and keep them on the executors for a block that feeds several outputs from them."""
     try:
-        yield rows.persist()
+        rows.persist().count()
+        yield rows
     finally:
         rows.unpersist()
 

@@ -114,6 +114,8 @@ class KafkaTopic:
 
     def source_options(self, intake: Intake) -> dict[str, str]:
         options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        # A busy symbol fills one partition of the topic. This lets several tasks share its offsets.
+        options["minPartitions"] = str(self.spark.sparkContext.defaultParallelism)
         if intake.start_time:
             options["startingTimestamp"] = str(round(intake.start_time.timestamp() * MS_PER_SECOND))
             options["startingOffsetsByTimestampStrategy"] = "latest"

@@ -47,9 +47,8 @@ class DedupJob:
         return start_query(writer, self.folder, trigger_seconds)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
+        # A repeated batch skips both writes. Caching still computes it, and only that saves the state.
         with cached(batch) as records:
-            # A repeated batch skips both writes, but the state is only saved if its rows are computed.
-            records.count()
             write_all(
                 batch.sparkSession,
                 lambda: self.trades.write(records.where(all_present(*TRADE_KEY)), batch_id),

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators.frames import accepted_trades, dead_letters, parse_frames, text_frames
 from tapewatch.operators.messages import trade_messages
+from tapewatch.primitives.tasks import spread
 from tapewatch.sources.files import Folder
 from tapewatch.sources.scratch import cached
 from tapewatch.sources.stores import BatchTable, write_all
@@ -29,7 +30,7 @@ class IngestJob:
         return start_query(text_frames(frames).writeStream.foreachBatch(self._process), self.folder, trigger_seconds)
 
     def _process(self, frames: DataFrame, batch_id: int) -> None:
-        with cached(parse_frames(frames, self._watchlist)) as parsed:
+        with cached(parse_frames(spread(frames, "frame_id"), self._watchlist)) as parsed:
             messages = trade_messages(accepted_trades(parsed), "frame_id")
             malformed = dead_letters(parsed).where(F.col("reject_reason") != "off_watchlist")
             write_all(

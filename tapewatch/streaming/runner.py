@@ -95,7 +95,8 @@ def replay(
     """Play recordings to a job in order of arrival. `start` gets one stream per recording.
 
     The job stops after each leg and resumes from its checkpoint for the next. More legs mean smaller batches
-    and less state. An interrupted replay continues where it stopped when it is called again.
+    and less state. An interrupted replay continues where it stopped when it is called again, so a
+    folder belongs to one recording and one number of legs.
     """
     inboxes = [Inbox(folder, recording, legs) for recording in recordings]
     for leg in range(legs):

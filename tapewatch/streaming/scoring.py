@@ -12,6 +12,7 @@ from tapewatch.functions.times import plus_seconds, slot_of
 from tapewatch.operators.conform import accepted, refused, with_reject_reason
 from tapewatch.operators.messages import decode_trades, signal_messages, why_unscorable
 from tapewatch.operators.scoring import as_risk_signals, as_signals, score_trades
+from tapewatch.primitives.tasks import spread
 from tapewatch.schemas import RISK_SIGNALS, TRADE_MESSAGES
 from tapewatch.settings import DEFAULT_RULE, ScoringRule
 from tapewatch.sources.files import Folder
@@ -79,7 +80,7 @@ class ScoringJob:
 
     def _score(self, messages: DataFrame, step: int) -> None:
         computed_at = F.lit(datetime.now(UTC))
-        checked = decode_trades(messages).withColumn("reject_reason", why_unscorable())
+        checked = decode_trades(spread(messages, "message_id")).withColumn("reject_reason", why_unscorable())
         # Only the quarantine needs a message's text once it is decoded.
         text = F.when(F.col("reject_reason").isNotNull(), F.col("message_value"))
         with cached(checked.withColumn("message_value", text).drop("event_type", "ingested_at")) as decoded:

@@ -9,7 +9,7 @@ from tapewatch.functions.times import micros_between, plus_seconds
 from tapewatch.operators.trades import TRADE_KEY
 from tapewatch.schemas import SIGNAL_EVENTS, TRADE_EVENTS
 from tapewatch.sources.files import Folder
-from tapewatch.streaming.runner import CHECKPOINT, start_query
+from tapewatch.streaming.runner import start_query
 
 
 class SignalLatencyJob:
@@ -63,17 +63,15 @@ class SignalLatencyJob:
         writer = pairs.writeStream.format("parquet").option("path", self._output.path)
         return start_query(writer, self.folder, trigger_seconds)
 
-    def latencies(self) -> DataFrame:
-        """All that was emitted, and the signals that still wait without a match. Read it while the query is stopped."""
-        reader, checkpoint = self.folder.spark.read, (self.folder / CHECKPOINT).path
-        emitted = self.folder.spark.read.parquet(self._output.path)
-        operators = reader.load(checkpoint, "state-metadata")
-        join_id = operators.where(F.col("operatorName") == "symmetricHashJoin").first()["operatorId"]
-        waiting = reader.load(checkpoint, "statestore", operatorId=join_id, joinSide="left").select("value.*")
-        unmatched = waiting.select("signal_record_id", *TRADE_KEY, "severity").join(
-            emitted, "signal_record_id", "left_anti"
-        )
-        return emitted.unionByName(unmatched, allowMissingColumns=True)
+    def emitted(self) -> DataFrame:
+        return self.folder.spark.read.parquet(self._output.path)
+
+    def final_result(self, signals: DataFrame) -> DataFrame:
+        """For an input that has ended: all that was emitted, and those of its `signals` that still await a match."""
+        emitted = self.emitted()
+        delivered = signals.select(F.col("record_id").alias("signal_record_id"), *TRADE_KEY, "severity")
+        waiting = delivered.join(emitted, "signal_record_id", "left_anti").distinct()
+        return emitted.unionByName(waiting, allowMissingColumns=True)
 
     def _once(self, records: DataFrame, clock: str) -> DataFrame:
         return records.withWatermark(clock, self._disorder).dropDuplicates(["record_id", clock])

@@ -29,6 +29,7 @@ def test_kafka_starts_at_the_latest_message_unless_told_otherwise(spark):
     assert topic.source_options(Intake(max_per_trigger=1000)) == {
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": "trades",
+        "minPartitions": str(spark.sparkContext.defaultParallelism),
         "startingOffsets": "latest",
         "maxOffsetsPerTrigger": "1000",
     }

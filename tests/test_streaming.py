@@ -198,16 +198,21 @@ def test_the_running_baseline_reaches_across_batches_and_blocks(folder):
     ]
 
 
-def test_a_signal_finds_a_trade_that_is_delivered_after_it(folder):
+def test_a_signal_waits_for_its_trade_until_none_can_come(folder):
     job = SignalLatencyJob(folder)
 
     def run_both(signals, trades):
         job.start(deliver(folder, SIGNAL_EVENTS, signals), deliver(folder, TRADE_EVENTS, trades)).awaitTermination()
-        return values(job.latencies(), "signal_record_id", "trade_record_id", "latency_us")
+        return values(job.emitted(), "signal_record_id", "trade_record_id", "latency_us")
 
-    signal = {"record_id": 1, "trade_id": 7, "computed_at": at(120)}
-    assert run_both([signal], [trade(5, -1, trade_id=7)]) == [(1, None, None)]
-    assert run_both([signal], [trade(6, 0, trade_id=7)] * 2) == [(1, 6, 120_000_000)]
+    signals = [{"record_id": number, "trade_id": 6 + number, "computed_at": at(120)} for number in (1, 2)]
+    assert run_both(signals, [trade(5, -1, trade_id=7)]) == []
+    if_ended_now = job.final_result(table(folder.spark, SIGNAL_EVENTS, signals))
+    assert values(if_ended_now, "signal_record_id", "trade_record_id") == [(1, None), (2, None)]
+
+    much_later = {"record_id": 3, "trade_id": 99, "computed_at": at(900)}
+    emitted = run_both([*signals, much_later], [trade(6, 0, trade_id=7)] * 2 + [trade(9, 900)])
+    assert emitted == [(1, 6, 120_000_000), (2, None, None)]
 
 
 def test_review_actions_apply_once_and_in_their_own_order(folder):
