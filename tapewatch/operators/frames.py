@@ -71,7 +71,8 @@ def parse_frames(frames: DataFrame, watchlist: DataFrame | None = None) -> DataF
     """Add a trade's fields and `reject_reason`, which is null if the frame holds a usable trade.
 
     The reasons are `binary`, `blank`, `bad_json`, `missing_field`, `bad_value` and, given a watchlist,
-    `off_watchlist`; the first that applies is named. No frame makes the job fail.
+    `off_watchlist`; the first that applies is named. No frame makes the job fail. Only a refused frame keeps its
+    payload, which shrinks what a caller has to cache.
     """
     members = F.col("members")
     trades = _with_trade_fields(unwrap(frames), {key: members[key] for key in (*REQUIRED_KEYS, "b", "a")})
@@ -85,7 +86,8 @@ def parse_frames(frames: DataFrame, watchlist: DataFrame | None = None) -> DataF
     if watchlist is not None:
         trades = trades.join(_listed(watchlist), F.upper("symbol") == F.col("listed_symbol"), "left")
         reasons["off_watchlist"] = F.col("listed_symbol").isNull()
-    return trades.withColumn("reject_reason", first_that_applies(reasons)).drop("members", "listed_symbol")
+    judged = trades.withColumn("reject_reason", first_that_applies(reasons)).drop("members", "listed_symbol")
+    return judged.withColumn("payload", F.when(F.col("reject_reason").isNotNull(), F.col("payload")))
 
 
 def accepted_trades(parsed: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from tapewatch.primitives.groups import first_per_key
 from tapewatch.schemas import COMPLIANCE_STORES, RAW_TRADES, RISK_SIGNALS, TRADE_EVENTS, TRADE_RECORD
 from tapewatch.settings import TRADE_TOPIC
 from tapewatch.sources.compliance_store import SOURCE_ID, ComplianceStore
-from tapewatch.sources.scratch import cached, output_folder
+from tapewatch.sources.scratch import materialize, output_folder
 from tapewatch.sources.stores import replace, write_all
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.topics import FileTopic
@@ -99,10 +99,10 @@ def archive_replay_to_topic(spark: SparkSession, data_dir: str, output_dir: str
 def risk_signal_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the risk signal table without the copies that replayed batches appended, and keep those as evidence."""
     folder = output_folder(spark, output_dir)
-    with cached(mark_replays(read_table(spark, data_dir, RISK_SIGNALS))) as marked:
-        cleaned, _ = write_all(
-            spark,
-            lambda: replace(folder / "cleaned", marked.where(~F.col("is_replay")).drop("is_replay")),
-            lambda: replace(folder / "removed", marked.where("is_replay").select(*RISK_SIGNALS.columns)),
-        )
+    marked = materialize(mark_replays(read_table(spark, data_dir, RISK_SIGNALS)))
+    cleaned, _ = write_all(
+        spark,
+        lambda: replace(folder / "cleaned", marked.where(~F.col("is_replay")).drop("is_replay")),
+        lambda: replace(folder / "removed", marked.where("is_replay").select(*RISK_SIGNALS.columns)),
+    )
     return cleaned

@@ -187,6 +187,19 @@ def test_the_cache_counts_a_batch_once_and_ignores_older_values(folder, monkeypa
     assert values(job.cache(), "symbol", "vwap", "anomalies") == [("BTCUSDT", 2.0, 2)]
 
 
+def test_a_job_that_keeps_running_does_not_pile_up_state_versions(folder):
+    job = SignalCacheJob(folder)
+    query = job.start(deliver(folder, SIGNAL_EVENTS, []), trigger_seconds=1)
+    try:
+        for number in range(11):
+            deliver(folder, SIGNAL_EVENTS, [{"computed_at": at(number), "vwap": number, "is_anomalous": True}])
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.cache(), "vwap", "anomalies") == [(10, 11)]
+    assert len((folder / "cache").names()) == 10
+
+
 def test_the_running_baseline_reaches_across_batches_and_blocks(folder):
     job = RunningBaselineJob(folder, baseline_size=3, min_baseline=3, block_records=2)
     records = [trade(number, number, price=price) for number, price in enumerate([500, 1, 2, 3, 8, 8, 8, 99, 900])]
