@@ -15,7 +15,12 @@ def as_column(value: ColumnOrName) -> Column:
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions, F.lit(False))
+    """True where a condition holds. The conditions are paired off, so that many do not nest deeply."""
+    conditions = list(conditions)
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    middle = len(conditions) // 2
+    return any_of(conditions[:middle]) | any_of(conditions[middle:])
 
 
 def all_present(*values: ColumnOrName) -> Column:

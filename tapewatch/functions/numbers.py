@@ -55,6 +55,13 @@ def parse_boolean(text: Column) -> Column:
     return F.when(text == "true", True).when(text == "false", False)
 
 
+def difference(minuend: ColumnOrName, subtrahend: ColumnOrName) -> Column:
+    """One 64-bit integer less another, or the nearest such integer if that overflows."""
+    minuend, subtrahend = as_column(minuend), as_column(subtrahend)
+    limit = F.when(minuend > subtrahend, 2**63 - 1).when(minuend < subtrahend, -(2**63))
+    return F.coalesce(F.try_subtract(minuend, subtrahend), limit)
+
+
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient as a double, null if the denominator is 0. Dividing decimals would cut the scale instead."""
     return F.try_divide(as_double(numerator), as_double(denominator))

@@ -11,6 +11,9 @@ from tapewatch.settings import ScoringRule
 # prices scores 3. Its last bits depend on the order of summation, and must not decide the verdict.
 _ROUNDING_NOISE = 1e-9
 
+# Squares overflow from about 1e154 on. Beside such a value, one below 1e100 makes no difference to a double.
+_HUGE, _NEGLIGIBLE, _SHRINK = 1e140, 1e100, 2.0**-600
+
 
 def turnover() -> Column:
     """A trade's price times its quantity, as a double."""
@@ -31,10 +34,14 @@ def sample_stddev(value: ColumnOrName) -> Column:
     """Aggregate: the sample standard deviation; null for one value and exactly 0 for equal ones.
 
     Merging partial results leaves equal values with a deviation of a few last bits, and dividing by that
-    would turn rounding noise into z-scores.
+    would turn rounding noise into z-scores. A group with a huge value is measured at a smaller scale, or that one
+    value would overflow the deviation and hide itself.
     """
     value = as_double(value)
-    return F.stddev_samp(value) * varies(value).cast("double")
+    shrunk = F.when(F.abs(value) < _NEGLIGIBLE, 0.0).otherwise(value * _SHRINK)
+    is_huge = (F.max(value) > _HUGE) | (F.min(value) < -_HUGE)
+    deviation = F.when(is_huge, F.stddev_samp(shrunk) / _SHRINK).otherwise(F.stddev_samp(value))
+    return deviation * varies(value).cast("double")
 
 
 def zscore(value: ColumnOrName, mean: ColumnOrName, stddev: ColumnOrName) -> Column:

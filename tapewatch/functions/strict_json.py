@@ -5,20 +5,42 @@ text is parsed as the first element of an array whose second element is an end m
 reached if the text is one complete value, and the text cannot supply it because it is the text's own hash.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapewatch.functions.columns import ColumnOrName
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "_end_of_text"
 
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
-def parse_object(text: ColumnOrName, members: str) -> Column:
-    """A struct of the members declared in DDL. A member of the wrong type is null and harms no other."""
-    return _using(_parse(text, f"struct<{members}, {_END} string>"), lambda parsed: parsed.dropFields(_END))
+# The parser refuses a number of over 1,000 characters. This finds the next one, skipping strings and shorter numbers.
+_LONGEST_NUMBER = 1_000
+_OVERLONG_NUMBER = (
+    r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|'
+    rf"[\d.eE+-]{{1,{_LONGEST_NUMBER}}}+(?![\d.eE+-]))*+)({_NUMBER})(?!\s*:)"
+)
+
+
+def parse_object(text: ColumnOrName, members: str, non_finite: bool = False) -> Column:
+    """A struct of the members declared in DDL. A member of the wrong type is null and harms no other.
+
+    `non_finite` admits NaN and the infinities as Spark writes them, which JSON does not have.
+    """
+    parsed = _parse(text, f"struct<{members}, {_END} string>", non_finite)
+    return _using(parsed, lambda complete: complete.dropFields(_END))
+
+
+def keep_number_text(text: ColumnOrName, members: Sequence[str]) -> Column:
+    """JSON text with those numbers in quotes that the parser would not keep as they are written.
+
+    It would respell the numbers of `members`, which are to be read as text, and refuse any overlong one.
+    """
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(members)})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
+    is_long = F.octet_length(text) > _LONGEST_NUMBER
+    return F.when(is_long, F.regexp_replace(quoted, _OVERLONG_NUMBER, '$1"$2"')).otherwise(quoted)
 
 
 def parse_members(text: ColumnOrName) -> Column:
@@ -40,14 +62,15 @@ def encode_object(record: ColumnOrName, keep_nulls: bool) -> Column:
     return F.to_json(record, {"ignoreNullFields": str(not keep_nulls).lower()})
 
 
-def _parse(text: ColumnOrName, element_type: str) -> Column:
+def _parse(text: ColumnOrName, element_type: str, non_finite: bool = False) -> Column:
     marker = F.xxhash64(text).cast("string")
     framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"'), marker, F.lit('"}]'))
 
     def first_if_complete(elements: Column) -> Column:
         return F.when((F.size(elements) == 2) & (F.get(elements, 1)[_END] == marker), F.get(elements, 0))
 
-    return _using(F.from_json(framed, f"array<{element_type}>", _STRICT), first_if_complete)
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": str(non_finite).lower()}
+    return _using(F.from_json(framed, f"array<{element_type}>", options), first_if_complete)
 
 
 def _using(value: Column, body: Callable[[Column], Column]) -> Column:

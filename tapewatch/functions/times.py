@@ -14,6 +14,8 @@ US_PER_SECOND = 1_000_000
 # Beyond this many milliseconds from the epoch, a timestamp's 64-bit microseconds are about to overflow.
 _TIMESTAMP_LIMIT_MS = 9 * 10**15
 
+_ISO_WITH_OFFSET = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)\z"
+
 
 def floor_to(value: ColumnOrName, width: int | Column) -> Column:
     """The greatest multiple of `width` that is not above the integer `value`."""
@@ -23,7 +25,8 @@ def floor_to(value: ColumnOrName, width: int | Column) -> Column:
 
 def slot_number(value: ColumnOrName, width: int) -> Column:
     """Exact integer division, rounding down."""
-    return F.call_function("div", floor_to(value, width), F.lit(width))
+    value = as_column(value)
+    return F.call_function("div", value, F.lit(width)) - (value % width < 0).cast("int")
 
 
 def from_epoch_ms(ms: ColumnOrName) -> Column:
@@ -76,3 +79,9 @@ def iso_text(instant: ColumnOrName, separator: str = "T") -> Column:
     micros = F.pmod(F.unix_micros(instant), F.lit(US_PER_SECOND))
     fraction = F.when(micros == 0, "").otherwise(F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0")))
     return F.concat(F.replace(utc_text(instant), F.lit(" "), F.lit(separator)), fraction, F.lit("+00:00"))
+
+
+def parse_iso(text: ColumnOrName) -> Column:
+    """The instant of an ISO 8601 time with an offset, or null. A cast alone would take dates and local times too."""
+    text = as_column(text)
+    return F.when(text.rlike(_ISO_WITH_OFFSET), text.try_cast("timestamp"))

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.columns import evaluate_once, first_that_applies
-from tapewatch.functions.strict_json import parse_object
-from tapewatch.functions.times import from_epoch_ms, iso_text
+from tapewatch.functions.columns import all_present, evaluate_once, first_that_applies
+from tapewatch.functions.strict_json import keep_number_text, parse_object
+from tapewatch.functions.times import from_epoch_ms, iso_text, parse_iso
 from tapewatch.operators.trades import has_finite_figures
-from tapewatch.schemas import SIGNAL_RECORD, TRADE_RECORD, Layout
+from tapewatch.schemas import SIGNAL_EVENTS, SIGNAL_RECORD, TRADE_RECORD, Layout
 
 # Scoring has no use for the order ids.
 DECODED_TRADE = TRADE_RECORD.only(
@@ -57,8 +57,29 @@ def decode_trades(messages: DataFrame) -> DataFrame:
     A value that is not exactly one JSON object is not decoded and gives only nulls. A member of the wrong
     type is null and leaves the others as they are.
     """
-    parsed = evaluate_once(messages, "trade", parse_object("message_value", DECODED_TRADE.ddl))
-    return parsed.select(*messages.columns, F.col("trade").isNotNull().alias("is_decoded"), "trade.*")
+    return _decode(messages, DECODED_TRADE)
+
+
+def as_trade_events(messages: DataFrame) -> DataFrame:
+    """Add the columns of `trade_events` and `reject_reason`. Without a valid time of arrival, the broker's is taken."""
+    return _decode(messages, TRADE_RECORD).withColumns(
+        {
+            "record_id": F.col("message_id"),
+            "ingested_at": F.coalesce(parse_iso("ingested_at"), "appended_at"),
+            "reject_reason": F.when(~F.col("is_decoded"), "bad_json"),
+        }
+    )
+
+
+def as_signal_events(messages: DataFrame) -> DataFrame:
+    """Add the columns of `signal_events` and `reject_reason`. A member that was omitted becomes null."""
+    required = (field.name for field in SIGNAL_EVENTS.fields if field.required)
+    reason = first_that_applies({"bad_json": ~F.col("is_decoded"), "missing_field": ~all_present(*required)})
+    return (
+        _decode(messages, SIGNAL_RECORD, non_finite=True)
+        .withColumns({"record_id": F.col("message_id"), "computed_at": parse_iso("computed_at")})
+        .withColumn("reject_reason", reason)
+    )
 
 
 def why_unscorable() -> Column:
@@ -78,3 +99,10 @@ def read_back(messages: DataFrame, record: Layout) -> DataFrame:
     return messages.withColumn("record", F.from_json("message_value", record.ddl)).select(
         *messages.columns, "record.*"
     )
+
+
+def _decode(messages: DataFrame, record: Layout, non_finite: bool = False) -> DataFrame:
+    text = keep_number_text("message_value", [field.name for field in record.fields if field.type == "string"])
+    parsed = messages.withColumn("json", text)
+    parsed = evaluate_once(parsed, "record", parse_object("json", record.ddl, non_finite))
+    return parsed.select(*messages.columns, F.col("record").isNotNull().alias("is_decoded"), "record.*")
