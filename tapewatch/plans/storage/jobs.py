@@ -5,24 +5,21 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.functions.times import HOUR, slot_number, utc_date_of_ms
 from tapewatch.operators.conform import accepted, check_for_archive, refused
 from tapewatch.operators.messages import read_back, trade_messages
 from tapewatch.operators.signal_history import mark_replays
 from tapewatch.operators.trades import TAPE_ORDER, TRADE_KEY
-from tapewatch.primitives.groups import first_per_key
-from tapewatch.schemas import COMPLIANCE_STORES, RAW_TRADES, RISK_SIGNALS, TRADE_EVENTS, TRADE_RECORD
+from tapewatch.primitives.groups import join_summary
+from tapewatch.schemas import COMPLIANCE_STORES, RAW_TRADES, RISK_SIGNALS, TOTAL_AMOUNT, TOTAL_MONEY, TRADE_RECORD
 from tapewatch.settings import TRADE_TOPIC
-from tapewatch.sources.compliance_store import SOURCE_ID, ComplianceStore
+from tapewatch.sources.compaction import DEFAULT_FILE_BYTES
+from tapewatch.sources.compliance_store import ARCHIVE_INPUT, SOURCE_ID, ComplianceStore
 from tapewatch.sources.scratch import materialize, output_folder
 from tapewatch.sources.stores import replace, write_all
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.topics import FileTopic
 
-# What the archive takes from a landed trade. It derives its other columns.
-_ARCHIVE_INPUT = TRADE_EVENTS.only(
-    "record_id", *TRADE_KEY, "price", "quantity", "is_buyer_maker", "trade_time_ms", "ingested_at"
-)
-
 
 def store_bootstrap(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, environment: str = "development", runs: int = 2
@@ -59,11 +56,11 @@ def schema_conform(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Check landed trades against the archive's column rules; round the valid ones and give the others a reason."""
     folder = output_folder(spark, output_dir)
     rules = RAW_TRADES.without("id", "trade_time_iso")
-    checked = check_for_archive(read_table(spark, data_dir, _ARCHIVE_INPUT).distinct(), rules)
+    checked = check_for_archive(read_table(spark, data_dir, ARCHIVE_INPUT).distinct(), rules)
     valid, rejected = write_all(
         spark,
         lambda: replace(folder / "valid", accepted(checked, rules).select("record_id", *rules.columns)),
-        lambda: replace(folder / "rejected", refused(checked).select(*_ARCHIVE_INPUT.columns, "reject_reason")),
+        lambda: replace(folder / "rejected", refused(checked).select(*ARCHIVE_INPUT.columns, "reject_reason")),
     )
     return valid.select("record_id", *TRADE_KEY, "price", "quantity", "notional_value").unionByName(
         rejected.select("record_id", *TRADE_KEY, "reject_reason"), allowMissingColumns=True
@@ -71,29 +68,62 @@ def schema_conform(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def archive_trades_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge landed trades into a copy of the archive, so that it holds each trade once. The first to arrive wins."""
+    """Merge landed trades into a copy of the archive, so that it holds each trade once. The first to arrive wins.
+
+    With the data folder as `output_dir` no copy is made, and the merge reads only the stored keys in its own range.
+    """
     store = ComplianceStore(output_folder(spark, output_dir))
-    checked = check_for_archive(read_table(spark, data_dir, _ARCHIVE_INPUT))
-    unstorable = refused(checked).select(*_ARCHIVE_INPUT.columns, "reject_reason").distinct()
-    write_all(
-        spark,
-        lambda: store.append(RAW_TRADES, read_table(spark, data_dir, RAW_TRADES), TRADE_KEY),
-        lambda: store.quarantine(TRADE_EVENTS.name, unstorable, ["record_id"]),
-    )
-    earliest = first_per_key(accepted(checked, RAW_TRADES), TRADE_KEY, ["ingested_at", "record_id"])
-    store.append(RAW_TRADES, earliest.withColumnRenamed("record_id", SOURCE_ID), TRADE_KEY)
+    if store.folder.path != data_dir.rstrip("/"):
+        store.append(RAW_TRADES, read_table(spark, data_dir, RAW_TRADES), TRADE_KEY)
+    store.archive(read_table(spark, data_dir, ARCHIVE_INPUT))
     is_new = F.col(SOURCE_ID).isNotNull()
     return store.read(RAW_TRADES).select(*RAW_TRADES.without("id").columns, is_new.alias("is_new"))
 
 
+def archive_compaction(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, file_bytes: int = DEFAULT_FILE_BYTES
+) -> DataFrame:
+    """Rewrite the archive's small files into few per day, and return a manifest that accounts for every trade.
+
+    If the output folder has no archive yet, that of the data folder is imported first, by hourly loads.
+    """
+    store = ComplianceStore(output_folder(spark, output_dir))
+    archive, load = store.table(RAW_TRADES), slot_number(F.unix_seconds("ingested_at"), HOUR)
+    if not archive.folder.exists():
+        imported = read_table(spark, data_dir, RAW_TRADES).withColumn(SOURCE_ID, F.lit(None).cast("bigint"))
+        archive.import_loads(imported, load)
+    trade_date = utc_date_of_ms("trade_time_ms").alias("trade_date")
+
+    def files(name: str) -> DataFrame:
+        holders = archive.read().select(trade_date, F.input_file_name().alias("file"))
+        return holders.groupBy("trade_date").agg(F.count_distinct("file").alias(name))
+
+    before = materialize(files("files_before"))
+    store.compact_archive(file_bytes)
+    manifest = (
+        archive.read()
+        .groupBy(trade_date, "symbol")
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_distinct(load).alias("loads"),
+            F.min("trade_id").alias("min_trade_id"),
+            F.max("trade_id").alias("max_trade_id"),
+            F.min("trade_time_ms").alias("first_ms"),
+            F.max("trade_time_ms").alias("last_ms"),
+            F.sum("quantity").cast(TOTAL_AMOUNT).alias("total_volume"),
+            F.sum("notional_value").cast(TOTAL_MONEY).alias("notional"),
+        )
+    )
+    return join_summary(join_summary(manifest, before, ["trade_date"]), files("files_after"), ["trade_date"])
+
+
 def archive_replay_to_topic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the archive as keyed messages in trade order, so that history can be rescored. A rerun replaces them."""
     topic = FileTopic(output_folder(spark, output_dir) / TRADE_TOPIC)
-    version = topic.batches.next_number()
     messages = trade_messages(read_table(spark, data_dir, RAW_TRADES), "id")
-    topic.publish(messages, version, order=TAPE_ORDER, keep_nulls=True)
+    topic.republish(messages, order=TAPE_ORDER, keep_nulls=True)
     shown = TRADE_RECORD.without("symbol", "buyer_order_id", "seller_order_id")
-    return read_back(topic.read_in_order(version), shown).select("message_key", "key_position", *shown.columns)
+    return read_back(topic.read_in_order(0), shown).select("message_key", "key_position", *shown.columns)
 
 
 def risk_signal_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

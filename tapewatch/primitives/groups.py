@@ -2,11 +2,11 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, DecimalType, MapType, StructType
 
-from tapewatch.functions.columns import ColumnOrName
+from tapewatch.functions.columns import ColumnOrName, any_of
 
 # Session settings: the most rows of one group that a single task may sort, and the largest summary to broadcast.
 MAX_GROUP_ROWS = "spark.tapewatch.maxGroupRows"
@@ -14,6 +14,7 @@ MAX_BROADCAST_BYTES = "spark.tapewatch.maxBroadcastBytes"
 _DEFAULT_LIMITS = {MAX_GROUP_ROWS: 100_000, MAX_BROADCAST_BYTES: 128 * 2**20}
 
 _MAX_LISTED_GROUPS = 1_000
+_MAX_FILTER_TERMS = 256
 
 Transformation = Callable[[DataFrame], DataFrame]
 
@@ -57,7 +58,7 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     """Measure a summary of numbers and text right away, and mark it for broadcast if it is within the limit.
 
     Joining it then needs no shuffle of the rows. Left to itself, Spark would start that shuffle before it knows the
-    summary's size. Measuring is cheap, because the numbers do not have to be computed.
+    summary's size. Measuring groups the summary's input once more, so it is for summaries of a plain scan.
     """
     row_bytes = _fixed_bytes(summary.schema)
     text_bytes = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in summary.dtypes if kind == "string")
@@ -65,6 +66,20 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     return F.broadcast(summary) if size <= _limit(summary, MAX_BROADCAST_BYTES) else summary
 
 
+def key_filter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A condition that a scan can prune by, and that every key of `rows` without a null meets. It reads them now.
+
+    It gives the range of the last key for each value of the first, or the range of the first if that has too many.
+    """
+    first, last = F.col(keys[0]), F.col(keys[-1])
+    spans = rows.dropna(subset=list(keys)).groupBy(first).agg(F.min(last), F.max(last))
+    listed = spans.limit(_MAX_FILTER_TERMS + 1).toArrow()
+    if len(listed) > _MAX_FILTER_TERMS:
+        return first.between(*rows.agg(F.min(first), F.max(first)).toArrow().to_pylist()[0].values())
+    spans = zip(*(column.to_pylist() for column in listed.columns))
+    return any_of(last.between(lowest, highest) & (first == value) for value, lowest, highest in spans)
+
+
 def by_group_size(rows: DataFrame, keys: Sequence[str], small: Transformation, large: Transformation) -> DataFrame:
     """Apply `small` to the groups that one task can hold and `large`, which must work for any group, to the rest.
 

@@ -7,13 +7,24 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.times import utc_date_of_ms, utc_month
 from tapewatch.operators.audit import EVENT_KEY, system_init_event
-from tapewatch.operators.conform import accepted, refused, with_reject_reason
-from tapewatch.schemas import AUDIT_LOG, COMPLIANCE_STORES, RAW_TRADES, Layout
+from tapewatch.operators.conform import accepted, check_for_archive, refused, with_reject_reason
+from tapewatch.operators.trades import TAPE_ORDER, TRADE_KEY
+from tapewatch.primitives.groups import first_per_key
+from tapewatch.schemas import AUDIT_LOG, COMPLIANCE_STORES, RAW_TRADES, TRADE_EVENTS, Layout
+from tapewatch.sources.compaction import DEFAULT_FILE_BYTES, compact
 from tapewatch.sources.files import Folder
 from tapewatch.sources.stores import AppendTable, append_new, write_all
 
 SOURCE_ID = "source_id"
 
+# An alert that was opened here is known by its trade.
+ALERT_KEY = ("symbol", SOURCE_ID)
+
+# What the archive takes from a landed trade. It derives its other columns.
+ARCHIVE_INPUT = TRADE_EVENTS.only(
+    "record_id", *TRADE_KEY, "price", "quantity", "is_buyer_maker", "trade_time_ms", "ingested_at"
+)
+
 
 class ComplianceStore:
     """Four append-only tables. The folder can be given to any job as its data folder.
@@ -28,17 +39,18 @@ class ComplianceStore:
     def bootstrap(self, environment: str) -> None:
         """Create the tables that are absent and log that, unless it is logged already."""
         spark = self.folder.spark
-        write_all(spark, *(self._table(layout).create for layout in COMPLIANCE_STORES))
+        write_all(spark, *(self.table(layout).create for layout in COMPLIANCE_STORES))
         self.log(system_init_event(spark, environment))
 
-    def read(self, layout: Layout) -> DataFrame:
-        return self._table(layout).read()
+    def read(self, layout: Layout, periods: tuple[str, str] | None = None) -> DataFrame:
+        """A whole table, or only the files of the days (`yyyy-MM-dd`) or months (`yyyy-MM`) from one to another."""
+        return self.table(layout).read(periods)
 
     def append(self, layout: Layout, rows: DataFrame, keys: Sequence[str] = ("id",)) -> None:
         """Add those of `rows`, already in the layout's types, whose key is new."""
         if SOURCE_ID not in rows.columns:
             rows = rows.withColumn(SOURCE_ID, F.lit(None).cast("bigint"))
-        self._table(layout).append_new(rows, keys)
+        self.table(layout).append_new(rows, keys)
 
     def insert(self, layout: Layout, rows: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
         """Check `rows` against the layout and add the new ones. Returns the quarantine of refused rows."""
@@ -46,6 +58,26 @@ class ComplianceStore:
         self.append(layout, accepted(checked, layout), keys)
         return self.quarantine(layout.name, refused(checked), keys)
 
+    def archive(self, landed: DataFrame) -> None:
+        """Add each landed trade that the archive lacks, as it first arrived, and quarantine what it cannot hold."""
+        checked = check_for_archive(landed.select(*ARCHIVE_INPUT.columns))
+        earliest = first_per_key(accepted(checked, RAW_TRADES), TRADE_KEY, ["ingested_at", "record_id"])
+        unstorable = refused(checked).select(*ARCHIVE_INPUT.columns, "reject_reason").distinct()
+        write_all(
+            landed.sparkSession,
+            lambda: self.append(RAW_TRADES, earliest.withColumnRenamed("record_id", SOURCE_ID), TRADE_KEY),
+            lambda: self.quarantine(TRADE_EVENTS.name, unstorable, ["record_id"]),
+        )
+
+    def compact_archive(self, file_bytes: int = DEFAULT_FILE_BYTES) -> list[str]:
+        """Rewrite the days that have received trades into few files, by symbol and time, and name their folders."""
+        return compact(self.table(RAW_TRADES), ["symbol", *TAPE_ORDER], file_bytes)
+
+    def unarchived(self) -> DataFrame:
+        """The landed trades that the archive could not hold, with the reason."""
+        schema = f"{ARCHIVE_INPUT.ddl}, reject_reason string"
+        return AppendTable(self.folder / "quarantine" / TRADE_EVENTS.name, schema).read()
+
     def quarantine(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep rows that cannot be stored, each once, and return all that are kept under `name`."""
         return append_new(self.folder / "quarantine" / name, rows, keys)
@@ -56,8 +88,8 @@ class ComplianceStore:
 
     def log_fresh(self, events: DataFrame) -> None:
         """Append audit events that cannot have been logged before, without searching the log for them."""
-        self._table(AUDIT_LOG).append(events)
+        self.table(AUDIT_LOG).append(events)
 
-    def _table(self, layout: Layout) -> AppendTable:
+    def table(self, layout: Layout) -> AppendTable:
         period = utc_date_of_ms("trade_time_ms").cast("string") if layout == RAW_TRADES else utc_month(layout.clock)
         return AppendTable(self.folder / f"{layout.name}.parquet", f"{layout.ddl}, {SOURCE_ID} bigint", period)

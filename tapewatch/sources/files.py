@@ -1,10 +1,16 @@
 """Folder operations through Hadoop's file system API, so that any URI that Spark can read works."""
 
+import re
+import time
+from collections.abc import Sequence
+from contextlib import closing
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on local disk, HDFS or an object store. Only one that `create_own` made can be moved or removed."""
+    """A folder on local disk, HDFS or an object store. Only one that `create_own` made can be removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -17,8 +23,12 @@ class Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
     @property
-    def is_local(self) -> bool:
-        return self._file_system.getUri().getScheme() == "file"
+    def name(self) -> str:
+        return self._location.getName()
+
+    @property
+    def parent(self) -> "Folder":
+        return Folder(self.spark, self._file_system.makeQualified(self._location).getParent().toString())
 
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
@@ -29,6 +39,34 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._file_system.listStatus(self._location)]
 
+    def data_files(self) -> list[str]:
+        """The names that Spark's readers do not ignore, in the order in which Spark wrote them."""
+        names = (name for name in self.names() if not name.startswith(("_", ".")))
+        return sorted(names, key=lambda name: [int(number) for number in re.findall(r"\d+", name)])
+
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def read_text(self, name: str) -> str:
+        with closing(self._file_system.open(self._entry(name))) as file:
+            return file.readAllBytes().decode()
+
+    def write_text(self, name: str, text: str) -> None:
+        with closing(self._file_system.create(self._entry(name))) as file:
+            file.write(text.encode())
+
+    def hand_over(self, names: Sequence[str], target: "Folder") -> None:
+        """Put files into `target`, which may be this folder, so that a file stream takes them in the order given.
+
+        A stream goes by modification times. An object store cannot set those, but dates a file when it is moved.
+        """
+        times = [status.getModificationTime() for status in self._file_system.listStatus(target._location)]
+        for time_ms, name in enumerate(names, start=max([time.time_ns() // 10**6, *times]) + 1):
+            self._file_system.setTimes(self._entry(name), time_ms, -1)
+            if target.path != self.path and not self._file_system.rename(self._entry(name), target._entry(name)):
+                raise OSError(f"could not move {name} from {self.path} to {target.path}")
+
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
@@ -40,10 +78,10 @@ class Folder:
         self._is_own = True
 
     def move_to(self, target: "Folder") -> None:
-        self._require_own()
+        target.parent.create()
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not rename {self.path} to {target.path}")
-        self._is_own, target._is_own = False, True
+        self._is_own, target._is_own = False, self._is_own
 
     def remove(self) -> None:
         self._require_own()
@@ -53,6 +91,9 @@ class Folder:
         self._require_own()
         self._file_system.deleteOnExit(self._location)
 
+    def _entry(self, name: str) -> JavaObject:
+        return self._location.suffix(f"/{name}")
+
     def _require_own(self) -> None:
         if not self._is_own:
             raise PermissionError(f"{self.path} was not created in this run")

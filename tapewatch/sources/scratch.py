@@ -54,10 +54,15 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute `rows` now and keep them on the executors for a block that feeds several outputs from them."""
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a block that feeds several outputs from them.
+
+    With `fill` they are computed now, so that parallel writes do not each do so.
+    """
     try:
-        rows.persist().count()
+        rows.persist()
+        if fill:
+            rows.count()
         yield rows
     finally:
         rows.unpersist()

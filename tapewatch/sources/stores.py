@@ -6,24 +6,29 @@ one writer at a time.
 
 import logging
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import cached_property
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from tapewatch.primitives.groups import first_per_key
+from tapewatch.primitives.groups import first_per_key, key_filter
 from tapewatch.sources.files import Folder
+from tapewatch.sources.scratch import cached
+from tapewatch.sources.tables import COMPACTED, displaced_partitions, read_files
 
 log = logging.getLogger(__name__)
 
 PERIOD = "period"
 BATCH = "batch"
+SUPERSEDED = "_superseded"
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -45,6 +50,11 @@ def write_all(spark: SparkSession, *writes: Callable[[], Any]) -> list[Any]:
     return [attempt.result() for attempt in attempts]
 
 
+def clustered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows laid out so that their files cover narrow ranges of the keys, and a filter on those skips most."""
+    return rows.repartitionByRange(*keys).sortWithinPartitions(*keys)
+
+
 class AppendTable:
     """A Parquet table that only grows. `period` is the text that it is partitioned by, if any."""
 
@@ -59,19 +69,58 @@ class AppendTable:
             target = self.folder if self._period is None else self.folder / f"{PERIOD}=none"
             empty_table(self.folder.spark, self.schema).write.parquet(target.path)
 
-    def read(self) -> DataFrame:
+    def read(self, periods: tuple[str, str] | None = None) -> DataFrame:
+        """All rows, or only the files of the periods from one to another."""
         if not self.folder.exists():
             return empty_table(self.folder.spark, self.schema)
-        return self.folder.spark.read.schema(self.schema).parquet(self.folder.path).select(*self.schema.names)
-
-    def append(self, rows: DataFrame) -> None:
-        rows = rows.select(*self.schema.names)
-        writer = rows.write if self._period is None else rows.withColumn(PERIOD, self._period).write.partitionBy(PERIOD)
-        writer.mode("append").parquet(self.folder.path)
+        rows = read_files(self.folder, StructType([*self.schema, StructField(PERIOD, StringType())]))
+        return (rows.where(F.col(PERIOD).between(*periods)) if periods else rows).select(*self.schema.names)
+
+    def append(self, rows: DataFrame, order: Sequence[str] = ()) -> None:
+        """Append in few files per period, each sorted by `order`."""
+        self.complete_swaps()
+        rows, partitions = rows.select(*self.schema.names), []
+        if self._period is not None:
+            rows, partitions = rows.withColumn(PERIOD, self._period).hint("rebalance", PERIOD), [PERIOD]
+        if partitions or order:
+            rows = rows.sortWithinPartitions(*partitions, *order)
+        rows.write.partitionBy(partitions).mode("append").parquet(self.folder.path)
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that a repeat only fills in what is missing."""
-        self.append(rows.join(self.read().select(*keys), list(keys), "left_anti") if self.folder.exists() else rows)
+        if not self.folder.exists():
+            return self.append(rows, keys)
+        self.complete_swaps()
+        with cached(rows.select(*self.schema.names), fill=False) as incoming:
+            self.append(self.lacking(incoming, keys), keys)
+
+    def lacking(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The rows whose key is not stored.
+
+        Only stored rows in the ranges of their keys are read, but those of every period, since a row that is sent
+        again may carry another time.
+        """
+        return rows.join(self.read().where(key_filter(rows, keys)).select(*keys), list(keys), "left_anti")
+
+    def import_loads(self, rows: DataFrame, load: Column) -> None:
+        """Start the table with the files that appending each `load` of the rows by itself would have left."""
+        labelled = rows.select(*self.schema.names, self._period.alias(PERIOD), load.alias("load"))
+        with replacing(self.folder) as draft:
+            by_load = draft / "_loads"
+            by_load.create_own()
+            writer = labelled.hint("rebalance", PERIOD, "load").write.partitionBy(PERIOD, "load")
+            writer.mode("append").parquet(by_load.path)
+            for period in by_load.data_files():
+                for number, load_folder in enumerate((by_load / period).data_files()):
+                    source = by_load / f"{period}/{load_folder}"
+                    for name in source.data_files():
+                        (source / name).move_to(draft / f"{period}/load-{number}-{name}")
+            by_load.remove()
+
+    def complete_swaps(self) -> None:
+        """Put in place the periods that an interrupted compaction left waiting."""
+        for name in displaced_partitions(self.folder):
+            (self.folder / COMPACTED / name).move_to(self.folder / name)
 
 
 def append_new(folder: Folder, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,40 +154,59 @@ class BatchTable:
     def has(self, number: int) -> bool:
         return self._batch(number).exists()
 
-    def write(self, rows: DataFrame, number: int) -> Folder | None:
-        """Store `rows` as the given batch and return its folder, unless an earlier attempt has stored it."""
+    def write(self, rows: DataFrame, number: int, seal: Callable[[Folder], None] | None = None) -> Folder | None:
+        """Store `rows` as the given batch and return its folder, unless an earlier attempt has stored it.
+
+        `seal` gets the written folder before readers can see it.
+        """
         if self.has(number):
             return None
-        staging, target = self.folder / f"_staging-{uuid4().hex}", self._batch(number)
-        staging.create_own()
-        rows.write.save(staging.path, self._format, mode="append")
-        staging.move_to(target)
+        target = self._batch(number)
+        with replacing(target) as draft:
+            rows.write.save(draft.path, self._format, mode="append")
+            if seal:
+                seal(draft)
         return target
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        return self._load(self.folder if self.numbers() else None).drop(BATCH)
+        if not self._snapshots.numbers():
+            return self._load(self.folder if self.numbers() else None).drop(BATCH)
+        merged, later = self._since_snapshot()
+        return merged if later is None else merged.unionByName(later.drop(BATCH))
 
     def read_batch(self, number: int) -> DataFrame:
         return self._load(self._batch(number))
 
-    def read_latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the newest batch, or of the newest one numbered below `before`."""
+    def latest_folder(self, before: int | None = None) -> Folder | None:
+        """The folder of the newest batch, or of the newest one numbered below `before`."""
         numbers = [number for number in self.numbers() if before is None or number < before]
-        return self.read_batch(numbers[-1]) if numbers else self._load(None)
+        return self._batch(numbers[-1]) if numbers else None
+
+    def read_latest(self, before: int | None = None) -> DataFrame:
+        return self._load(self.latest_folder(before))
 
     def read_current(self, keys: Sequence[str]) -> DataFrame:
         """Each key's row from the newest batch that has one.
 
-        The first batch is usually the bulk of the table, so it is only probed for the keys changed since.
+        The first batch or the last snapshot is the bulk of the table, so it is only probed for the keys changed since.
         """
-        numbers = self.numbers()
-        if len(numbers) < 2:
+        if len(self.numbers()) < 2:
             return self.read()
-        changes = self._load(self.folder).where(F.col(BATCH) > numbers[0])
+        merged, changes = self._since_snapshot()
+        if changes is None:
+            return merged
         changed = first_per_key(changes, keys, [F.desc(BATCH)]).drop(BATCH)
-        unchanged = self.read_batch(numbers[0]).join(changes.select(*keys), list(keys), "left_anti")
-        return changed.unionByName(unchanged)
+        return changed.unionByName(merged.join(changes.select(*keys), list(keys), "left_anti"))
+
+    def compact(self, order: Sequence[str], keys: Sequence[str] = (), after_batches: int = 50) -> None:
+        """Once that many batches have piled up, merge all into a snapshot, so that readers open only the later ones.
+
+        The snapshot is clustered by `order`. An upserted table names its `keys`, and keeps only their current rows.
+        """
+        numbers, merged_until = self.numbers(), max(self._snapshots.numbers(), default=-1)
+        if sum(number > merged_until for number in numbers) >= after_batches:
+            self._snapshots.write(clustered(self.read_current(keys) if keys else self.read(), order), numbers[-1])
 
     def read_stream(self, max_files_per_trigger: int | None = None) -> DataFrame:
         """All batches, and those yet to be written, as a stream. The schema must be declared."""
@@ -148,6 +216,19 @@ class BatchTable:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
         return reader.load(self.folder.path, self._format, self.schema)
 
+    @cached_property
+    def _snapshots(self) -> "StateTable":
+        return StateTable(self.folder / "_snapshots", self.schema)
+
+    def _since_snapshot(self) -> tuple[DataFrame, DataFrame | None]:
+        """The last snapshot or else the first batch, and the rows of the batches after it with their number."""
+        numbers, snapshots = self.numbers(), self._snapshots.numbers()
+        merged = self._snapshots.read_batch(snapshots[-1]) if snapshots else self.read_batch(numbers[0])
+        later = [self._batch(number).path for number in numbers if number > max(snapshots, default=numbers[0])]
+        if not later:
+            return merged, None
+        return merged, self.folder.spark.read.load(later, self._format, self.schema, basePath=self.folder.path)
+
     def _batch(self, number: int) -> Folder:
         return self.folder / f"{BATCH}={number}"
 
@@ -165,12 +246,12 @@ class StateTable(BatchTable):
     # A retried batch needs the version before it. The others give readers time to finish.
     _VERSIONS_KEPT = 10
 
-    def __init__(self, folder: Folder, schema: StructType | str):
+    def __init__(self, folder: Folder, schema: StructType | str | None):
         super().__init__(folder, schema)
         self._written: deque[Folder] = deque()
 
-    def write(self, rows: DataFrame, number: int) -> Folder | None:
-        version = super().write(rows, number)
+    def write(self, rows: DataFrame, number: int, seal: Callable[[Folder], None] | None = None) -> Folder | None:
+        version = super().write(rows, number, seal)
         if version:
             self._written.append(version)
         if len(self._written) > self._VERSIONS_KEPT:
@@ -179,14 +260,31 @@ class StateTable(BatchTable):
 
 
 def replace(folder: Folder, rows: DataFrame, file_format: str = "parquet") -> DataFrame:
-    """Make `rows` the current version of the output in `folder`, and return them as stored.
-
-    Readers of the latest batch see the earlier version until the new one is complete.
-    """
-    versions = BatchTable(folder, rows.schema, file_format)
-    number = versions.next_number()
-    versions.write(rows, number)
-    return versions.read_batch(number)
+    """Make `rows` all that `folder` holds, and return them as stored."""
+    with replacing(folder) as draft:
+        rows.write.save(draft.path, file_format, mode="append")
+    return folder.spark.read.load(folder.path, file_format, rows.schema)
+
+
+@contextmanager
+def replacing(folder: Folder) -> Iterator[Folder]:
+    """Give a block an empty draft that takes the place of `folder` if the block succeeds."""
+    draft = folder.parent / f"_staging-{uuid4().hex}"
+    draft.create_own()
+    try:
+        yield draft
+    except Exception:
+        draft.remove()
+        raise
+    supersede(folder)
+    draft.move_to(folder)
+
+
+def supersede(folder: Folder) -> None:
+    """Keep what `folder` holds, if it exists, as a numbered version under `_superseded` beside it."""
+    if folder.exists():
+        versions = folder.parent / SUPERSEDED / folder.name
+        folder.move_to(versions / str(max(map(int, versions.data_files()), default=-1) + 1))
 
 
 def _struct_type(schema: StructType | str) -> StructType:

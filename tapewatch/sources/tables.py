@@ -5,18 +5,36 @@ import logging
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tapewatch.schemas import Layout
+from tapewatch.sources.files import Folder
 from tapewatch.sources.jdbc import JdbcTable
 
 log = logging.getLogger(__name__)
 
+# Where the compacted files of a partition wait to take the place of its old ones.
+COMPACTED = "_compacted"
+
 
 def read_table(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
     """Read a table with its declared schema. `data_dir` may also be the JDBC URL of a database that has it."""
     if data_dir.startswith("jdbc:"):
         return JdbcTable(spark, data_dir, layout).read()
-    return spark.read.schema(layout.ddl).parquet(f"{data_dir}/{layout.name}.parquet").select(*layout.columns)
+    return read_files(Folder(spark, f"{data_dir}/{layout.name}.parquet"), layout.ddl).select(*layout.columns)
+
+
+def read_files(table: Folder, schema: StructType | str) -> DataFrame:
+    """Read a Parquet table, including the partitions that an interrupted compaction has not put in place."""
+    rows = table.spark.read.schema(schema).parquet(table.path)
+    for name in displaced_partitions(table):
+        reader = table.spark.read.schema(schema).option("basePath", (table / COMPACTED).path)
+        rows = rows.unionByName(reader.parquet((table / COMPACTED / name).path))
+    return rows
+
+
+def displaced_partitions(table: Folder) -> list[str]:
+    return [name for name in (table / COMPACTED).data_files() if not (table / name).exists()]
 
 
 def read_if_available(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame | None:

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.strict_json import encode_object
 from tapewatch.functions.times import MS_PER_SECOND
-from tapewatch.primitives.groups import broadcast_if_small, join_summary
+from tapewatch.primitives.groups import broadcast_if_small, join_summary, key_filter
 from tapewatch.schemas import TRADE_MESSAGES
 from tapewatch.sources.files import Folder
-from tapewatch.sources.stores import BatchTable
+from tapewatch.sources.stores import BatchTable, replacing
 
 # Producer settings. A dropped trade is a compliance gap, so all in-sync replicas must confirm a message.
 KAFKA_PRODUCER_OPTIONS = {
@@ -72,19 +72,29 @@ class FileTopic:
         return messages.where(F.col("appended_at") >= intake.start_time) if intake.start_time else messages
 
     def publish(self, messages: DataFrame, batch: int, order: Sequence[str] = (), keep_nulls: bool = False) -> None:
-        """A busy key is spread over consecutive files, so its order is that of file names, then rows."""
+        """With `order`, the files cover consecutive ranges of it, and a stream takes them in turn at any intake.
+
+        A key's order is that of file names, then rows.
+        """
         if order:
-            messages = messages.repartitionByRange("message_key", *order)
-            messages = messages.sortWithinPartitions("message_key", *order)
+            messages = messages.repartitionByRange(*order).sortWithinPartitions("message_key", *order)
         encoded = messages.withColumns(
             {"topic_partition": F.lit(0), "message_value": encode_object("record", keep_nulls)}
         )
-        self.batches.write(encoded.select(*TRADE_MESSAGES.columns), batch)
+        stored = encoded.select(*TRADE_MESSAGES.columns)
+        self.batches.write(stored, batch, seal=lambda draft: draft.hand_over(draft.data_files(), draft))
+
+    def republish(self, messages: DataFrame, order: Sequence[str] = (), keep_nulls: bool = False) -> None:
+        """Make these messages all that the topic holds, as batch 0."""
+        with replacing(self.batches.folder) as draft:
+            FileTopic(draft).publish(messages, 0, order, keep_nulls)
 
     def publish_new(self, messages: DataFrame, order: Sequence[str] = (), keep_nulls: bool = False) -> None:
         """Publish, as the next batch, the messages whose id the topic does not have yet."""
-        unpublished = messages.join(self.read(), "message_id", "left_anti")
-        self.publish(unpublished, self.batches.next_number(), order, keep_nulls)
+        if self.batches.numbers():
+            published = self.read().where(key_filter(messages, ["message_id"]))
+            messages = messages.join(published, "message_id", "left_anti")
+        self.publish(messages, self.batches.next_number(), order, keep_nulls)
 
     def read(self) -> DataFrame:
         return self.batches.read()

@@ -45,8 +45,8 @@ def test_the_evidence_export_is_json_and_a_rerun_replaces_it(spark, tmp_path):
         compliance_audit_log=[],
     )
     jobs.str_evidence_export(spark, data, str(tmp_path / "out"))
-    exported = jobs.str_evidence_export(spark, data, str(tmp_path / "out"))
-    [record] = map(json.loads, values(spark.read.text(exported.inputFiles()), "value"))
+    assert jobs.str_evidence_export(spark, data, str(tmp_path / "out")).count() == 1
+    [record] = map(json.loads, values(spark.read.text(f"{tmp_path}/out/evidence"), "value"))
     assert (record["created_at"], record["largest_trade_ids"]) == ("2025-03-09T00:05:00.000001+00:00", [2, 3])
 
 

@@ -4,20 +4,27 @@ from datetime import UTC, datetime
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tapewatch.functions.times import DAY, HOUR
+from tapewatch.operators.trades import TRADE_KEY
 from tapewatch.plans.storage import jobs
-from tapewatch.schemas import AML_ALERTS, AUDIT_LOG, COMPLIANCE_STORES, RAW_TRADES
+from tapewatch.schemas import AML_ALERTS, AUDIT_LOG, COMPLIANCE_STORES, RAW_TRADES, TRADE_EVENTS
 from tapewatch.session import session_options
+from tapewatch.settings import TRADE_TOPIC
+from tapewatch.sources import compaction
 from tapewatch.sources.compliance_store import ComplianceStore
 from tapewatch.sources.files import Folder
 from tapewatch.sources.scratch import materialize, scratch_folder, scratch_scope
 from tapewatch.sources.stores import BatchTable, StateTable, replace, write_all
 from tapewatch.sources.tables import read_table
-from tests.tables import at, table, values, write_tables
+from tapewatch.sources.topics import FileTopic, Intake
+from tapewatch.streaming.runner import start_query
+from tests.tables import at, ms, physical_plan, table, values, write_tables
 
 
 @pytest.fixture
@@ -29,8 +36,9 @@ def test_a_failed_rewrite_leaves_the_earlier_version_in_place(spark, output):
     replace(output, spark.range(2))
     with pytest.raises((PySparkException, Py4JJavaError)):
         replace(output, spark.range(9).where(F.assert_true(F.col("id") < 8).isNull()))
-    assert values(BatchTable(output).read_latest(), "id") == [0, 1]
-    assert values(replace(output, spark.range(1)), "id") == [0]
+    assert values(spark.read.parquet(output.path), "id") == [0, 1]
+    assert values(replace(output, spark.range(1)), "id") == values(spark.read.parquet(output.path), "id") == [0]
+    assert values(spark.read.parquet(f"{output.parent.path}/_superseded/out/0"), "id") == [0, 1]
 
 
 def test_every_write_is_attempted_before_a_failure_is_raised(spark):
@@ -119,11 +127,11 @@ def test_valid_and_rejected_trades_are_written_apart(spark, tmp_path, output):
         {"price": 1e9, "quantity": 1e9},
     ]
     jobs.schema_conform(spark, write_tables(tmp_path, trade_events=events), output.path)
-    assert values(BatchTable(output / "valid").read_latest(), "record_id", "price", "notional_value") == [
+    assert values(spark.read.parquet(f"{output.path}/valid"), "record_id", "price", "notional_value") == [
         (1, Decimal("67500.5"), Decimal("16875.13")),
         (2, Decimal("-1.00000001"), 0),
     ]
-    rejected = values(BatchTable(output / "rejected").read_latest(), "record_id", "reject_reason")
+    rejected = values(spark.read.parquet(f"{output.path}/rejected"), "record_id", "reject_reason")
     assert rejected == [(3, "null_value"), (4, "too_long"), (5, "not_finite"), (6, "overflow"), (7, "overflow")]
 
 
@@ -148,10 +156,99 @@ def test_a_rerun_of_the_archive_replay_replaces_its_messages(spark, tmp_path, ou
     jobs.archive_replay_to_topic(spark, data, output.path)
     replayed = jobs.archive_replay_to_topic(spark, data, output.path)
     assert values(replayed, "key_position", "trade_id") == [(1, 8), (2, 9)]
+    topic, streamed = FileTopic(output / TRADE_TOPIC), []
+    writer = topic.read_stream(Intake()).writeStream.foreachBatch(lambda batch, _: streamed.append(batch.count()))
+    start_query(writer, output / "reader", None).awaitTermination()
+    assert topic.read().count() == spark.read.parquet(topic.batches.folder.path).count() == sum(streamed) == 2
 
 
 def test_replayed_signals_are_kept_as_evidence(spark, tmp_path, output):
     signals = [{"vwap": 1, "trade_count": 11, "total_volume": 1, "computed_at": at(time)} for time in (5, 0, 0, 9)]
     cleaned = jobs.risk_signal_dedup(spark, write_tables(tmp_path, risk_signals=signals), output.path)
     assert values(cleaned, "id", "replays") == [(2, 2), (3, 0)]
-    assert values(BatchTable(output / "removed").read_latest(), "id") == [1, 4]
+    assert values(spark.read.parquet(f"{output.path}/removed"), "id") == [1, 4]
+
+
+class TestArchive:
+    TRADES = [
+        {"symbol": "AB"[n % 2], "trade_time_ms": ms(n % 3 * DAY + 60 - n), "ingested_at": at(n % 4 * HOUR)}
+        for n in range(48)
+    ]
+
+    @pytest.fixture
+    def store(self, spark, output):
+        store = ComplianceStore(output)
+        for load in range(2):
+            trades = table(spark, RAW_TRADES, self.TRADES).where(F.col("id") % 5 % 2 == load)
+            store.append(RAW_TRADES, trades.repartition(6), TRADE_KEY)
+        return store
+
+    @staticmethod
+    def files(tmp_path, *columns):
+        paths = sorted(tmp_path.glob("out/raw_trades.parquet/period=*/*.parquet"))
+        return [list(zip(*pq.read_table(path, columns=list(columns)).to_pydict().values())) for path in paths]
+
+    def test_an_append_writes_one_sorted_file_per_day(self, store, tmp_path):
+        files = self.files(tmp_path, *TRADE_KEY)
+        assert len(files) == 2 * 3 and all(rows == sorted(rows) for rows in files)
+
+    def test_a_merge_reads_only_its_range_of_keys_but_of_every_day(self, spark, store):
+        landed = [{"symbol": "A", "trade_id": number, "trade_time_ms": ms(9 * DAY)} for number in (47, 49)]
+        landed = table(spark, TRADE_EVENTS, landed)
+        with session_options(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            plan = physical_plan(store.table(RAW_TRADES).lacking(landed, TRADE_KEY))
+        assert "GreaterThanOrEqual(trade_id,47), LessThanOrEqual(trade_id,49), EqualTo(symbol,A)" in plan
+        store.archive(landed)
+        assert values(store.read(RAW_TRADES), "trade_id") == list(range(1, 50))
+
+    def test_compaction_leaves_one_ordered_file_per_day_and_later_takes_only_changed_days(self, spark, store, tmp_path):
+        before = values(store.read(RAW_TRADES), *RAW_TRADES.columns)
+        assert len(store.compact_archive()) == 3
+        files = self.files(tmp_path, "symbol", "trade_time_ms")
+        assert len(files) == 3 and all(rows == sorted(rows) for rows in files)
+        assert values(read_table(spark, store.folder.path, RAW_TRADES), *RAW_TRADES.columns) == before
+        one_day = store.read(RAW_TRADES, ("2025-03-10", "2025-03-10"))
+        assert one_day.count() == 16 and "PartitionFilters: [isnotnull(period" in physical_plan(one_day)
+
+        assert store.compact_archive() == []
+        store.append(RAW_TRADES, table(spark, RAW_TRADES, [{"id": 99, "trade_time_ms": ms(DAY)}]))
+        assert store.compact_archive() == ["period=2025-03-10"]
+
+    @pytest.mark.parametrize("moves", [1, 2])
+    def test_an_interrupted_compaction_loses_and_repeats_nothing(self, spark, store, monkeypatch, moves):
+        move_to, made = Folder.move_to, []
+
+        def move_then_fail(folder, target):
+            made.append(move_to(folder, target))
+            if len(made) == moves:
+                raise OSError("made-up crash")
+
+        with monkeypatch.context() as patch, pytest.raises(OSError):
+            patch.setattr(Folder, "move_to", move_then_fail)
+            store.compact_archive()
+        assert values(read_table(spark, store.folder.path, RAW_TRADES), "id") == list(range(1, 49))
+        store.append(RAW_TRADES, table(spark, RAW_TRADES, [{"id": 1}, {"id": 49}]))
+        store.compact_archive()
+        assert values(store.read(RAW_TRADES), "id") == list(range(1, 50))
+
+    def test_files_that_do_not_add_up_replace_nothing(self, store, tmp_path, monkeypatch):
+        before = self.files(tmp_path, "id")
+        monkeypatch.setattr(compaction, "_totals", lambda rows: set(rows.inputFiles()))
+        with pytest.raises(RuntimeError, match="do not add up"):
+            store.compact_archive()
+        assert self.files(tmp_path, "id") == before
+
+    def test_the_manifest(self, spark, tmp_path):
+        manifest = jobs.archive_compaction(spark, write_tables(tmp_path, raw_trades=self.TRADES))
+        shown = "trades", "loads", "total_volume", "notional", "files_before", "files_after"
+        assert values(manifest, *shown) == [(8, 2, 8, 800, 4, 1)] * 6
+
+
+def test_a_snapshot_changes_only_how_many_files_a_reader_opens(spark, output):
+    stored = BatchTable(output, "id bigint, version int")
+    for number in range(5):
+        stored.write(spark.range(number, number + 2, numPartitions=1).withColumn("version", F.lit(number)), number)
+        stored.compact(["id"], keys=["id"], after_batches=4)
+    current = BatchTable(output, "id bigint, version int").read_current(["id"])
+    assert values(current, "id", "version") == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 4)]
+    assert all("_snapshots/batch=3" in path or "batch=4" in path for path in current.inputFiles())
