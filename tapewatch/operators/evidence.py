@@ -1,35 +1,46 @@
 """What the market did around an alert, gathered for its review and for a suspicious transaction report."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import change_bps
-from tapewatch.functions.times import MS_PER_SECOND, US_PER_SECOND, from_epoch_ms, micros_between, plus_seconds
+from tapewatch.functions.times import MS_PER_SECOND, US_PER_SECOND, slot_number
 from tapewatch.operators.trades import priced
-from tapewatch.primitives.groups import join_summary, top_per_key
+from tapewatch.primitives.groups import group_window, join_summary
 from tapewatch.primitives.measures import greatest, least, total
 from tapewatch.primitives.timeline import as_of, trailing_top, trailing_totals, within_reach
 from tapewatch.schemas import SUBTOTAL_MONEY, TOTAL_MONEY
+from tapewatch.sources.scratch import materialize
 
 _MARKOUT_SECONDS = {"price_then": 0, "price_after_60s": 60, "price_after_300s": 300}
 _INSTANT = ("symbol", "at")
 
 
 def price_markouts(alerts: DataFrame, archive: DataFrame, max_age_seconds: int = 600) -> DataFrame:
-    """The last traded price at each alert and one and five minutes later; null if that is too old to count."""
+    """The last traded price at each alert and one and five minutes later; null if that is too old to count.
+
+    Only two kinds of trade can set such a price: those within a second of it, and the last of each second before.
+    """
+    max_age = max_age_seconds * US_PER_SECOND
     delay = F.explode(F.lit(list(_MARKOUT_SECONDS.values())))
     probes = alerts.withColumn("delay", delay).select(
-        "id", "symbol", "delay", plus_seconds("created_at", F.col("delay")).alias("at")
+        "id", "symbol", "delay", (F.unix_micros("created_at") + F.col("delay") * US_PER_SECOND).alias("at")
+    )
+    trades = _timed(priced(archive)).select(*_INSTANT, F.struct("at", "trade_id", "price").alias("last_trade"))
+    closes = (
+        trades.groupBy(slot_number("at", US_PER_SECOND), "symbol")
+        .agg(F.max("last_trade").alias("last_trade"))
+        .select("symbol", "last_trade.at", "last_trade")
     )
-    trades = priced(archive).withColumn("at", from_epoch_ms("trade_time_ms")).dropna(subset="at")
-    trades = trades.withColumn("last_trade", F.struct("at", "trade_id", "price"))
-    is_recent = micros_between("last_trade.at", "at") <= max_age_seconds * US_PER_SECOND
+    nearest = within_reach(trades, probes, ["symbol"], "at", US_PER_SECOND)
+    candidates = materialize(nearest.unionByName(within_reach(closes, probes, ["symbol"], "at", max_age)))
+    is_recent = F.col("last_trade.at") >= F.col("at") - max_age
     prices = (
         F.max(F.when(is_recent & (F.col("delay") == seconds), F.col("last_trade.price"))).alias(name)
         for name, seconds in _MARKOUT_SECONDS.items()
     )
     return (
-        as_of(probes, trades, ["symbol"], "at", "last_trade")
+        as_of(probes, candidates, ["symbol"], "at", "last_trade")
         .groupBy("id", "symbol")
         .agg(*prices)
         .withColumn("move_bps", change_bps("price_then", "price_after_300s"))
@@ -50,20 +61,19 @@ def report_evidence(
     """
     period = period_seconds * US_PER_SECOND
     reportable = alerts.where("fintrac_reportable").withColumn("at", F.unix_micros("created_at"))
-    moments = reportable.select(*_INSTANT).distinct()
-    trade_time = F.try_multiply("trade_time_ms", F.lit(US_PER_SECOND // MS_PER_SECOND))
-    trades = within_reach(archive.withColumn("at", trade_time), moments, ["symbol"], "at", period)
+    moments = materialize(reportable.select(*_INSTANT).distinct())
+    in_reach = within_reach(_timed(archive), moments, ["symbol"], "at", period)
+    ticks = materialize(_largest_per_tick(in_reach, largest_trades))
 
-    size = F.struct("notional_value", F.bitwise_not("trade_id"), "trade_id")
-    contenders = top_per_key(trades.withColumn("size", size), _INSTANT, [F.desc("size")], largest_trades, "place")
-    largest = trailing_top(moments, contenders, ["symbol"], "at", period, "size", largest_trades)
+    largest = trailing_top(moments, ticks, ["symbol"], "at", period, "size", largest_trades)
+    traded = ticks.where(F.col("place") == 1).drop("size", "place")
     audit_events = (
         audit_log.join(reportable, "alert_id", "left_semi")
         .groupBy("alert_id")
         .agg(F.sort_array(F.collect_list(F.struct("created_at", "id")))["id"].alias("audit_ids"))
     )
 
-    evidence = join_summary(reportable, _period_totals(moments, trades, signals, period), _INSTANT)
+    evidence = join_summary(reportable, _period_totals(moments, traded, signals, period), _INSTANT)
     evidence = join_summary(join_summary(evidence, largest, _INSTANT), audit_events, ["alert_id"], "left")
     return evidence.select(
         "id",
@@ -80,7 +90,32 @@ def report_evidence(
     )
 
 
-def _period_totals(moments: DataFrame, trades: DataFrame, signals: DataFrame, period: int) -> DataFrame:
+def _timed(trades: DataFrame) -> DataFrame:
+    """Add `at`, the time in microseconds. A trade whose time is beyond those is near no alert."""
+    at = F.try_multiply("trade_time_ms", F.lit(US_PER_SECOND // MS_PER_SECOND))
+    return trades.withColumn("at", at).dropna(subset="at")
+
+
+def _largest_per_tick(trades: DataFrame, limit: int) -> DataFrame:
+    """The `limit` largest trades of each symbol and millisecond, each with the totals of that whole millisecond."""
+    by_size = group_window(_INSTANT).orderBy(F.desc("size"))
+    whole = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        trades.withColumn("size", F.struct("notional_value", F.bitwise_not("trade_id").alias("tie_break"), "trade_id"))
+        .select(
+            *_INSTANT,
+            "size",
+            F.row_number().over(by_size).alias("place"),
+            F.count("*").over(whole).alias("trade_count"),
+            F.sum("notional_value").over(whole).alias("notional"),
+            F.min("price").over(whole).alias("low_price"),
+            F.max("price").over(whole).alias("high_price"),
+        )
+        .where(F.col("place") <= limit)
+    )
+
+
+def _period_totals(moments: DataFrame, traded: DataFrame, signals: DataFrame, period: int) -> DataFrame:
     """Counts, notional and extremes over the period up to each moment."""
     measures = {
         "trade_count": total("trade_count"),
@@ -89,13 +124,6 @@ def _period_totals(moments: DataFrame, trades: DataFrame, signals: DataFrame, pe
         "high_price": greatest("high_price"),
         "signal_count": total("signal_count"),
     }
-    traded = trades.select(
-        *_INSTANT,
-        F.lit(1).alias("trade_count"),
-        F.col("notional_value").alias("notional"),
-        F.col("price").alias("low_price"),
-        F.col("price").alias("high_price"),
-    )
     signalled = signals.select("symbol", F.unix_micros("window_end").alias("at"), F.lit(1).alias("signal_count"))
     ticks = (
         traded.unionByName(signalled, allowMissingColumns=True)

@@ -9,12 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.columns import all_present
 from tapewatch.functions.numbers import as_double, is_finite
 from tapewatch.functions.statistics import exceeds, sample_stddev, severity, vwap, zscore
 from tapewatch.functions.text import stable_id
-from tapewatch.functions.times import iso_text, plus_seconds, slot_of_ms, utc_text
+from tapewatch.functions.times import MS_PER_SECOND, floor_to, iso_text, plus_seconds, slot_number, slot_of_ms, utc_text
 from tapewatch.operators.trades import WINDOW_KEY, distinct_records
-from tapewatch.primitives.groups import broadcast_if_small, join_summary
+from tapewatch.primitives.groups import join_summary, key_filter
 from tapewatch.settings import DEFAULT_RULE, WINDOW_SECONDS, ScoringRule
 
 STATISTICS = ("vwap", "price_mean", "price_stddev", "volume_mean", "volume_stddev", "total_volume", "trade_count")
@@ -51,18 +52,34 @@ def group_statistics(trades: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def window_statistics(trades: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """The statistics of each symbol and window."""
-    statistics = group_statistics(with_window(trades.where(F.col("symbol").isNotNull()), seconds), WINDOW_KEY)
+    """The statistics of each symbol and window. A time that no timestamp can hold names no window."""
+    statistics = group_statistics(with_window(trades, seconds).where(all_present(*WINDOW_KEY)), WINDOW_KEY)
     return statistics.select(*WINDOW_KEY, plus_seconds("window_start", seconds).alias("window_end"), *STATISTICS)
 
 
-def with_statistics(trades: DataFrame, keys: Sequence[str] = WINDOW_KEY) -> DataFrame:
-    """Give each trade its group's statistics. Trades without a symbol have nothing in common and get nulls."""
+def with_statistics(trades: DataFrame, seconds: int = WINDOW_SECONDS, within: Sequence[str] = ()) -> DataFrame:
+    """Give each trade its window, and the statistics of the trades there that share its symbol and `within`.
+
+    Trades without a symbol have nothing in common and get nulls. Windows are told apart by their number, which even
+    a time beyond all timestamps has. Both sides of the join share whatever shuffle made `trades`.
+    """
+    keys = ["_window", "symbol", *within]
+    numbered = trades.withColumn("_window", slot_number("trade_time_ms", seconds * MS_PER_SECOND))
     has_symbol = F.col("symbol").isNotNull()
-    statistics = group_statistics(trades, keys).select(
+    statistics = group_statistics(numbered, keys).select(
         *keys, *(F.when(has_symbol, F.col(name)).alias(name) for name in STATISTICS)
     )
-    return join_summary(trades, broadcast_if_small(statistics), keys)
+    return join_summary(with_window(numbered, seconds), statistics, keys).drop("_window")
+
+
+def sharing_a_window(stored: DataFrame, trades: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """The stored trades in the windows of `trades`. Their span of time is pushed down to the scan."""
+    width = seconds * MS_PER_SECOND
+    start = floor_to("trade_time_ms", width)
+    edges = trades.select("symbol", F.explode(F.array(start, start + width - 1)).alias("trade_time_ms"))
+    in_span = stored.where(key_filter(edges, ["symbol", "trade_time_ms"])).withColumn("_start", start)
+    windows = trades.select("symbol", start.alias("_start")).distinct()
+    return join_summary(in_span, windows, ["symbol", "_start"], "left_semi").drop("_start")
 
 
 def price_zscore() -> Column:
@@ -87,7 +104,7 @@ def score_trades(trades: DataFrame, rule: ScoringRule = DEFAULT_RULE, within: Se
 
     Trades are only compared if they also agree in the columns `within`, such as their batch.
     """
-    compared = with_statistics(with_window(trades, rule.window_seconds), [*WINDOW_KEY, *within])
+    compared = with_statistics(trades, rule.window_seconds, within)
     scores = {"price_zscore": price_zscore(), "volume_zscore": zscore("quantity", "volume_mean", "volume_stddev")}
     return classify(compared.withColumns(scores), rule)
 

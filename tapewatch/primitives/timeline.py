@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import slot_number
-from tapewatch.primitives.groups import join_summary
+from tapewatch.primitives.groups import broadcast_if_small, join_summary
 from tapewatch.primitives.measures import Measure, greatest
 from tapewatch.primitives.ordered import accumulate
+from tapewatch.sources.scratch import materialize
 
 
 def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str, state: str) -> DataFrame:
@@ -31,7 +32,27 @@ def within_reach(events: DataFrame, probes: DataFrame, keys: Sequence[str], time
     """Drop the events of slots that no probe's period touches. It saves work where probes are sparse."""
     slot = slot_number(time, span)
     touched = probes.select(*keys, F.explode(F.array(slot - 1, slot)).alias("_slot")).distinct()
-    return join_summary(events.withColumn("_slot", slot), touched, [*keys, "_slot"], "left_semi").drop("_slot")
+    slotted = events.withColumn("_slot", slot)
+    return join_summary(slotted, broadcast_if_small(touched), [*keys, "_slot"], "left_semi").drop("_slot")
+
+
+def with_predecessor(rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: int) -> DataFrame:
+    """Add `previous`, the `order` columns of the key's row before; null for its first row.
+
+    The first of those columns is an integer, and is cut into slots of `span`. Rows are sorted only inside their slot,
+    and only the last row of each slot is put in order with the rest of its key.
+    """
+    slotted, place = rows.withColumn("_slot", slot_number(order[0], span)), F.struct(*order)
+    slot_ends = materialize(slotted.groupBy("_slot", *keys).agg(F.max(place).alias("_edge")))
+    edges = accumulate(slot_ends, keys, ["_slot"], {"_edge": greatest("_edge")})
+    # An edge has none of the order columns, so it opens its slot.
+    before = F.lag(F.when(F.col(order[0]).isNull(), F.col("_edge")).otherwise(place))
+    return (
+        slotted.unionByName(edges, allowMissingColumns=True)
+        .withColumn("previous", before.over(Window.partitionBy("_slot", *keys).orderBy(*order)))
+        .where(F.col(order[0]).isNotNull())
+        .drop("_slot", "_edge")
+    )
 
 
 def trailing_totals(

@@ -13,7 +13,8 @@ from tapewatch.plans.scoring import jobs
 from tapewatch.schemas import RAW_TRADES, TRADE_EVENTS
 from tapewatch.settings import DEFAULT_RULE, ScoringRule
 from tapewatch.sources.files import Folder
-from tests.tables import at, ms, table, values, write_tables
+from tapewatch.sources.tables import read_table
+from tests.tables import at, ms, physical_plan, table, values, write_tables
 
 
 def score(spark, rows, rule=DEFAULT_RULE):
@@ -95,6 +96,30 @@ def test_a_rerun_of_the_backfill_replaces_its_result(spark, tmp_path):
     jobs.score_trades_backfill(spark, data, str(tmp_path / "out"))
     rescored = jobs.score_trades_backfill(spark, data, str(tmp_path / "out"), ScoringRule(60, 0.5, 1))
     assert values(rescored, "record_id", "severity") == [(1, "HIGH"), (2, "HIGH")]
+    assert values(spark.read.parquet(f"{tmp_path}/out/scored_trades"), "severity") == ["HIGH", "HIGH"]
+
+
+def test_statistics_and_scores_share_one_scan_and_one_shuffle_of_the_records(spark, tmp_path):
+    events = read_table(spark, write_tables(tmp_path, trade_events=[{}, {}]), TRADE_EVENTS)
+    tracker = spark.sparkContext.statusTracker()
+    jobs_before = max(tracker.getJobIdsForGroup(), default=0)
+    scored = score_trades(scorable_records(events))
+    assert max(tracker.getJobIdsForGroup(), default=0) == jobs_before
+    assert len(scored.collect()) == 2
+    final_plan = physical_plan(scored).partition("Initial Plan")[0]
+    assert final_plan.count("FileScan") == final_plan.count("Exchange hashpartitioning(record_id") - 1 == 1
+
+
+def test_a_huge_price_is_flagged_instead_of_blinding_its_window(spark):
+    scored = score(spark, [{"price": 1e200}] + [{"price": 100 + step} for step in range(10)])
+    assert values(scored.where("is_anomalous"), "record_id", "price_zscore") == [(1, pytest.approx(10 / math.sqrt(11)))]
+
+
+def test_times_beyond_all_timestamps_keep_their_windows_apart(spark, tmp_path):
+    times = [2**63 - 1, 2**63 - 2, 2**62, -(2**63)]
+    rows = [{"trade_time_ms": time, "price": price} for price, time in enumerate(times, start=1)]
+    assert values(score(spark, rows), "vwap", "window_start") == [(1.5, None), (1.5, None), (3, None), (4, None)]
+    assert jobs.window_statistics(spark, write_tables(tmp_path, trade_events=rows)).count() == 0
 
 
 def test_backfilled_signals_are_published_and_stored_once(spark, tmp_path):
