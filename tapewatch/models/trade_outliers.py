@@ -9,12 +9,12 @@ small row per symbol.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numbers import change_bps
-from tapewatch.functions.statistics import turnover
-from tapewatch.functions.times import plus_seconds, slot_of
-from tapewatch.operators.scoring import with_statistics, with_window
+from tapewatch.functions.numbers import as_double, difference
+from tapewatch.functions.times import MINUTE, MS_PER_SECOND, plus_seconds, slot_of
+from tapewatch.operators.scoring import price_zscore, with_statistics
 from tapewatch.operators.trades import TRADE_KEY, WINDOW_KEY, priced
 from tapewatch.primitives.groups import join_summary
+from tapewatch.primitives.timeline import with_predecessor
 from tapewatch.schemas import MODEL_SCORE
 from tapewatch.settings import WINDOW_SECONDS
 
@@ -25,14 +25,23 @@ _BIN_WIDTH = 0.1
 
 
 def trade_features(archive: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """Each priced trade with its distance from the window's mean price, its value, and the pace around it."""
-    return with_statistics(with_window(priced(archive), window_seconds)).select(
+    """Each priced trade with its price's distance from its window's mean, its quantity, and the pause before it.
+
+    Of the trades of one millisecond, only the first follows a pause.
+    """
+    trades = priced(archive)
+    ticks = trades.groupBy("trade_time_ms", "symbol").agg(F.min_by("id", F.struct("trade_id", "id")).alias("id"))
+    pauses = with_predecessor(ticks, ["symbol"], ["trade_time_ms"], 10 * MINUTE * MS_PER_SECOND).select(
+        "id", difference("trade_time_ms", "previous.trade_time_ms").alias("pause_ms")
+    )
+    described = with_statistics(trades, window_seconds).join(pauses, "id", "left")
+    return described.select(
         "id",
         *TRADE_KEY,
         "window_start",
-        F.log1p(F.abs(change_bps("price_mean", "price"))).alias("price_feature"),
-        F.log(turnover()).alias("size_feature"),
-        F.log("trade_count").alias("timing_feature"),
+        F.log1p(F.abs(price_zscore())).alias("price_feature"),
+        F.log(as_double("quantity")).alias("size_feature"),
+        F.log1p(F.zeroifnull("pause_ms")).alias("timing_feature"),
     )
 
 

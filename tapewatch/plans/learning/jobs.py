@@ -1,18 +1,17 @@
 """Jobs that fit a model and apply it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numbers import as_double
 from tapewatch.models import trade_outliers
 from tapewatch.models.price_impact import fit_price_impact
 from tapewatch.models.regimes import cluster_windows
 from tapewatch.models.triage import triage
 from tapewatch.models.window_distance import score_windows
-from tapewatch.schemas import AML_ALERTS, RAW_TRADES, RISK_SIGNALS
+from tapewatch.schemas import AML_ALERTS, MODEL_SCORE, RAW_TRADES, RISK_SIGNALS
 from tapewatch.sources.scratch import materialize, output_folder
 from tapewatch.sources.stores import replace
-from tapewatch.sources.tables import read_if_available, read_table
+from tapewatch.sources.tables import read_table
 
 
 def window_anomaly_score(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +38,24 @@ def trade_outlier_model(spark: SparkSession, data_dir: str, output_dir: str | No
     """Train an outlier model on the trades' price, size and timing, and score trades, signals and alerts with it.
 
     It stores the model, the scored trades, and copies of the signal and alert tables with `anomaly_score` filled
-    in. The result lists every row that has a score, with the name of its table.
+    in; a rerun replaces them. The result lists every row of the three tables with its `outcome`: `scored`, `kept` if
+    it had a score already, or without a score `unusable` for a trade and `no_trades` for the others.
     """
-    folder = output_folder(spark, output_dir)
-    features = materialize(trade_outliers.trade_features(read_table(spark, data_dir, RAW_TRADES)))
+    folder, archive = output_folder(spark, output_dir), read_table(spark, data_dir, RAW_TRADES)
+    features = materialize(trade_outliers.trade_features(archive))
     model = replace(folder / "model", trade_outliers.fit_outlier_model(features))
     trades = replace(folder / "scored_trades", trade_outliers.score_outliers(features, model))
 
-    def listed(rows: DataFrame, table: str, *details: str) -> DataFrame:
-        score = as_double("anomaly_score").alias("anomaly_score")
-        return rows.select(F.lit(table).alias("table_name"), "id", "symbol", score, *details)
+    def listed(source: str, given: DataFrame, filled: DataFrame, was_stored: Column, otherwise: str) -> DataFrame:
+        rows = given.select("id", was_stored.alias("was_stored")).join(filled, "id", "left")
+        score = F.col("anomaly_score").cast(MODEL_SCORE)
+        outcome = F.when(F.col("was_stored"), "kept").when(score.isNotNull(), "scored").otherwise(otherwise)
+        return rows.select(F.lit(source).alias("source"), "id", outcome.alias("outcome"), score)
 
-    scores = listed(trades, RAW_TRADES.name, "main_factor")
+    scores = listed(RAW_TRADES.name, archive, trades, F.lit(False), "unusable")
     fillers = {RISK_SIGNALS: trade_outliers.fill_signal_scores, AML_ALERTS: trade_outliers.fill_alert_scores}
     for layout, fill in fillers.items():
-        rows = read_if_available(spark, data_dir, layout)
-        if rows is not None:
-            filled = replace(folder / layout.name, fill(rows, trade_outliers.window_scores(trades)))
-            scores = scores.unionByName(listed(filled, layout.name), allowMissingColumns=True)
-    return scores.dropna(subset="anomaly_score")
+        given = read_table(spark, data_dir, layout)
+        filled = replace(folder / layout.name, fill(given, trade_outliers.window_scores(trades)))
+        scores = scores.unionByName(listed(layout.name, given, filled, F.isnotnull("anomaly_score"), "no_trades"))
+    return scores

@@ -96,7 +96,7 @@ class TestTradeOutliers:
         planted = [
             {"trade_id": -1, "trade_time_ms": ms(1_000), "price": 100.3},
             {"trade_id": -2, "trade_time_ms": ms(2_000), "quantity": 80},
-            *({"trade_id": -3 - n, "trade_time_ms": ms(9_000)} for n in range(60)),
+            {"trade_id": -3, "trade_time_ms": ms(9_000)},
         ]
         odd = [{"trade_id": -100, "symbol": "NEW"}, {"trade_id": -101, "price": 0}]
         unseen = trade_outliers.trade_features(table(spark, RAW_TRADES, self.ordinary_trades(seed=2) + planted + odd))
@@ -110,13 +110,29 @@ class TestTradeOutliers:
     def test_signals_and_alerts_get_the_score_of_their_window(self, spark, tmp_path):
         data = write_tables(
             tmp_path,
-            raw_trades=[{"quantity": 1}, {"quantity": 50}, {"trade_time_ms": ms(30)}],
+            raw_trades=[{"quantity": 1}, {"quantity": 50}, {"trade_time_ms": ms(30)}, {"price": 0}],
             risk_signals=[{"window_start": at(0)}, {"window_start": at(0), "anomaly_score": 0.125}],
             aml_alerts=[{"created_at": at(31)}, {"created_at": at(999)}],
         )
         result = jobs.trade_outlier_model(spark, data)
-        scores = {row[:2]: row[2] for row in values(result, "table_name", "id", "anomaly_score")}
-        worst = pytest.approx(scores["raw_trades", 2], abs=1e-6)
-        assert scores["raw_trades", 2] > scores["raw_trades", 1]
-        assert (scores["risk_signals", 1], scores["aml_alerts", 1], scores["risk_signals", 2]) == (worst, worst, 0.125)
-        assert ("aml_alerts", 2) not in scores
+        found = {row[:2]: row[2:] for row in values(result, "source", "id", "outcome", "anomaly_score")}
+        assert found["raw_trades", 2][1] > found["raw_trades", 1][1]
+        assert found["risk_signals", 1] == found["aml_alerts", 1] == ("scored", found["raw_trades", 2][1])
+        assert found["risk_signals", 2] == ("kept", 0.125)
+        assert (found["aml_alerts", 2], found["raw_trades", 4]) == (("no_trades", None), ("unusable", None))
+
+    def test_stray_prices_large_sizes_and_long_pauses_each_outrank_the_rest(self, spark, test_data):
+        data = str(test_data / "sf0.1")
+        kinds = """
+            SELECT id, coalesce(abs(price - avg(price) OVER w) > 3 * stddev_samp(price) OVER w, false) AS stray,
+                   quantity > 50 * median(quantity::DOUBLE) OVER s AS large,
+                   coalesce(pause > 20 * avg(pause) OVER s, false) AS paused
+            FROM (SELECT *, trade_time_ms - lag(trade_time_ms) OVER (
+                      PARTITION BY symbol ORDER BY trade_time_ms, trade_id, id) AS pause
+                  FROM raw_trades WHERE price > 0 AND quantity > 0)
+            WINDOW s AS (PARTITION BY symbol), w AS (PARTITION BY symbol, trade_time_ms // 30000)
+        """
+        scores = jobs.trade_outlier_model(spark, data).where("source = 'raw_trades'").toArrow().to_pandas()
+        trades = run_sql(data, kinds).to_pandas().merge(scores, on="id")
+        for kind in ("stray", "large", "paused"):
+            assert area_under_curve(trades["anomaly_score"].astype(float), trades[kind]) > 0.85
