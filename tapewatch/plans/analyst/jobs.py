@@ -11,7 +11,7 @@ from tapewatch.operators.audit import question_events, response_events
 from tapewatch.operators.live_values import build_cache
 from tapewatch.schemas import AML_ALERTS, ANALYST_QUESTIONS, RISK_SIGNALS, SIGNAL_EVENTS
 from tapewatch.sources.compliance_store import ComplianceStore
-from tapewatch.sources.scratch import output_folder
+from tapewatch.sources.scratch import materialize, output_folder
 from tapewatch.sources.stores import AppendTable
 from tapewatch.sources.tables import read_if_available, read_table
 
@@ -53,11 +53,15 @@ def analyst_answers(
 ) -> DataFrame:
     """Send every prompt to a model, keep its answer and token counts, and audit question and reply.
 
-    A question whose reply is stored is not sent again. Without a `model`, a rule-based stand-in replies.
+    A question that has an answer is not sent again. One whose calls all fail is returned with its `error`, noted in
+    `failures`, and asked again by the next run. Without a `model`, a rule-based stand-in replies.
     """
     folder = output_folder(spark, output_dir)
     answers = AppendTable(folder / "answers", ANSWER_SCHEMA)
     unanswered = analyst_prompts(spark, data_dir, folder.path).join(answers.read(), "question_id", "left_anti")
-    answers.append_new(answer_prompts(unanswered, model), ["question_id"])
+    replies = materialize(answer_prompts(unanswered, model))
+    failed = replies.where(F.col("error").isNotNull())
+    answers.append(replies.where(F.col("error").isNull()), ["question_id"])
+    AppendTable(folder / "failures", ANSWER_SCHEMA).append(failed)
     ComplianceStore(folder).log(response_events(answers.read()))
-    return answers.read()
+    return answers.read().unionByName(failed)

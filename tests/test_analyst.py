@@ -74,6 +74,21 @@ def test_a_question_is_answered_and_audited_once(spark, data, tmp_path):
     ]
 
 
+def test_a_question_that_failed_in_an_outage_is_answered_by_the_next_run(spark, data, tmp_path):
+    class UnreachableModel:
+        name = "unreachable"
+
+        def complete(self, instructions, prompt, max_tokens):
+            raise ConnectionError("made-up outage")
+
+    output = str(tmp_path / "out")
+    failed = jobs.analyst_answers(spark, data, output, UnreachableModel)
+    assert values(failed, "answer", "error") == [(None, "ConnectionError: made-up outage")]
+    assert values(jobs.analyst_answers(spark, data, output), "responder", "error") == [("rule-based", None)]
+    assert values(read_table(spark, output, AUDIT_LOG), "actor") == ["compliance-analyst", "rule-based"]
+    assert values(spark.read.parquet(f"{output}/failures"), "responder") == ["unreachable"]
+
+
 def test_failed_calls_are_retried_and_never_stop_the_job(spark):
     class FlakyModel:
         name = "flaky"
