@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one over a data folder, or run ingest and scoring continuously."""
+"""The command line: list the jobs, run one over a data folder, or run the streaming jobs continuously."""
 
 import argparse
 import dataclasses
@@ -8,16 +8,21 @@ import os
 import pkgutil
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.plans.catalog import Job, all_jobs
-from tapewatch.schemas import EXCHANGE_FRAMES, RISK_SIGNALS, WATCHLIST
+from tapewatch.schemas import EXCHANGE_FRAMES, RISK_SIGNALS, SIGNAL_EVENTS, TRADE_EVENTS, WATCHLIST
 from tapewatch.session import build_session
 from tapewatch.settings import DEFAULT_RULE, SIGNAL_TOPIC, TRADE_TOPIC, ScoringRule
+from tapewatch.sources.compaction import DEFAULT_FILE_BYTES
+from tapewatch.sources.compliance_store import ComplianceStore
 from tapewatch.sources.files import Folder
 from tapewatch.sources.jdbc import JdbcTable
 from tapewatch.sources.topics import FileTopic, Intake, KafkaTopic, Topic
+from tapewatch.streaming.hold_back import Partitions
 from tapewatch.streaming.ingest import IngestJob
+from tapewatch.streaming.landing import LandingJob
+from tapewatch.streaming.live_system import LiveSystem
 from tapewatch.streaming.scoring import BATCH_SECONDS, ScoringJob, risk_signal_table
 
 _THRESHOLD_VARIABLES = {"alert_threshold": "ZSCORE_ALERT_THRESHOLD", "critical_threshold": "ZSCORE_CRITICAL_THRESHOLD"}
@@ -51,8 +56,7 @@ def _run_job(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     spark = _session()
-    frames = spark.readStream.schema(EXCHANGE_FRAMES.ddl).parquet(options.frames)
-    watchlist = spark.read.schema(WATCHLIST.ddl).parquet(options.watchlist)
+    frames, watchlist = _feed(spark, options)
     job = IngestJob(Folder(spark, options.output_dir), _topic(spark, options, options.trade_topic), watchlist)
     job.start(frames, options.trigger_seconds).awaitTermination()
 
@@ -62,13 +66,49 @@ def _score(options: argparse.Namespace) -> None:
     folder = Folder(spark, options.output_dir)
     anomalies = JdbcTable(spark, options.jdbc_url, RISK_SIGNALS) if options.jdbc_url else risk_signal_table(folder)
     signals = _topic(spark, options, options.signal_topic)
-    job = ScoringJob(folder, signals, anomalies, rule, options.batch_seconds, options.grace_seconds)
+    partitions = Partitions(options.partitions, options.idle_seconds)
+    job = ScoringJob(folder, signals, anomalies, rule, options.batch_seconds, options.grace_seconds, partitions)
     messages = _topic(spark, options, options.trade_topic).read_stream(Intake(options.start, options.max_per_trigger))
     job.start(messages, None if options.finish else options.trigger_seconds).awaitTermination()
     if options.finish:
         job.finish()
 
 
+def _land(options: argparse.Namespace) -> None:
+    spark = _session()
+    layout, topic = {
+        TRADE_EVENTS.name: (TRADE_EVENTS, options.trade_topic),
+        SIGNAL_EVENTS.name: (SIGNAL_EVENTS, options.signal_topic),
+    }[options.table]
+    messages = _topic(spark, options, topic).read_stream(Intake(options.start, options.max_per_trigger))
+    LandingJob(Folder(spark, options.output_dir), layout).start(messages, options.trigger_seconds).awaitTermination()
+
+
+def _live(options: argparse.Namespace) -> None:
+    rule, spark = _rule(options), _session()
+    frames, watchlist = _feed(spark, options)
+    system = LiveSystem(Folder(spark, options.output_dir), watchlist, rule)
+    if not options.trigger_seconds:
+        return system.catch_up(frames)
+    queries = system.start(frames, options.trigger_seconds)
+    try:
+        spark.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _compact(options: argparse.Namespace) -> None:
+    days = ComplianceStore(Folder(_session(), options.store_dir)).compact_archive(options.file_bytes)
+    print(f"{len(days)} days compacted")
+
+
+def _feed(spark: SparkSession, options: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    """The stream of captured frames, and the watchlist."""
+    frames = spark.readStream.schema(EXCHANGE_FRAMES.ddl).parquet(options.frames)
+    return frames, spark.read.schema(WATCHLIST.ddl).parquet(options.watchlist)
+
+
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
@@ -119,12 +159,23 @@ def _parser() -> argparse.ArgumentParser:
         rule.add_argument(f"--{name.replace('_', '-')}", type=float, help=default)
 
     stream = argparse.ArgumentParser(add_help=False)
-    transport = stream.add_mutually_exclusive_group(required=True)
+    stream.add_argument("--output-dir", required=True, help="the folder for this job's progress and tables")
+    stream.add_argument("--trigger-seconds", type=int, default=30, help="0 takes what input there is and stops")
+
+    topics = argparse.ArgumentParser(add_help=False)
+    transport = topics.add_mutually_exclusive_group(required=True)
     transport.add_argument("--kafka", metavar="SERVERS", help="keep the topics on these Kafka brokers")
     transport.add_argument("--topics-dir", help="keep the topics as files in this folder")
-    stream.add_argument("--trade-topic", default=TRADE_TOPIC)
-    stream.add_argument("--output-dir", required=True, help="this job's own folder, for its progress and tables")
-    stream.add_argument("--trigger-seconds", type=int, default=30, help="0 takes what input there is and stops")
+    topics.add_argument("--trade-topic", default=TRADE_TOPIC)
+    topics.add_argument("--signal-topic", default=SIGNAL_TOPIC)
+
+    intake = argparse.ArgumentParser(add_help=False)
+    intake.add_argument("--start", help="earliest, latest or an ISO time")
+    intake.add_argument("--max-per-trigger", type=int, help="the most messages (Kafka) or files that a trigger takes")
+
+    feed = argparse.ArgumentParser(add_help=False)
+    feed.add_argument("--frames", required=True, help="the folder in which captured frames land as Parquet")
+    feed.add_argument("--watchlist", required=True, help="the watchlist as Parquet")
 
     parser = argparse.ArgumentParser(prog="tapewatch", description="Trade surveillance on PySpark.")
     commands = parser.add_subparsers(required=True)
@@ -139,18 +190,27 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--save", metavar="PATH", help="write the result as Parquet to this new folder")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="without --save, print this many rows")
 
-    ingest = commands.add_parser("ingest", parents=[stream], help="turn arriving frames into trade messages")
+    live = commands.add_parser("live", parents=[stream, feed, rule], help="run all stages from frames to alerts")
+    live.set_defaults(command=_live)
+
+    ingest = commands.add_parser("ingest", parents=[stream, topics, feed], help="turn frames into trade messages")
     ingest.set_defaults(command=_ingest)
-    ingest.add_argument("--frames", required=True, help="the folder in which captured frames land as Parquet")
-    ingest.add_argument("--watchlist", required=True, help="the watchlist as Parquet")
 
-    score = commands.add_parser("score", parents=[stream, rule], help="score arriving trade messages")
+    score = commands.add_parser("score", parents=[stream, topics, intake, rule], help="score arriving trade messages")
     score.set_defaults(command=_score)
-    score.add_argument("--signal-topic", default=SIGNAL_TOPIC)
     score.add_argument("--jdbc-url", help="store anomalies in this database instead of in the job's folder")
-    score.add_argument("--start", help="earliest, latest or an ISO time")
-    score.add_argument("--max-per-trigger", type=int, help="the most messages (Kafka) or files that a trigger takes")
     score.add_argument("--batch-seconds", type=int, default=BATCH_SECONDS, help="0 scores each micro-batch at once")
-    score.add_argument("--grace-seconds", type=int, default=0, help="how long a batch waits for slower partitions")
+    score.add_argument("--grace-seconds", type=int, default=0, help="how far out of order a partition may be")
+    score.add_argument("--partitions", type=int, help="how many the topic has; if given, no others are waited for")
+    score.add_argument("--idle-seconds", type=int, default=Partitions.idle_seconds, help="the longest wait for one")
     score.add_argument("--finish", action="store_true", help="the input has ended: score all of it and stop")
+
+    land = commands.add_parser("land", parents=[stream, topics, intake], help="append a topic to its table")
+    land.set_defaults(command=_land)
+    land.add_argument("table", choices=[TRADE_EVENTS.name, SIGNAL_EVENTS.name])
+
+    compact = commands.add_parser("compact", help="rewrite the small files of a trade archive")
+    compact.set_defaults(command=_compact)
+    compact.add_argument("store_dir", help="the folder that holds raw_trades.parquet")
+    compact.add_argument("--file-bytes", type=int, default=DEFAULT_FILE_BYTES, help="the size to aim for")
     return parser

@@ -18,17 +18,22 @@ ALERT_QUERY = "ALERT_QUERY"
 QUESTION = "AI_COMPLIANCE_QUERY"
 RESPONSE = "AI_COMPLIANCE_RESPONSE"
 STATUS_CHANGE = "ALERT_STATUS_CHANGE"
+ACTION_REFUSED = "ALERT_ACTION_REFUSED"
 
 # The wording of each event's action.
 ALERT_QUERY_ACTION = "Queried alerts status={status} limit={limit}"
 QUESTION_ACTION = "Query: {opening}"
 RESPONSE_ACTION = "Response generated ({tokens} tokens)"
+STATUS_CHANGE_ACTION = "Changed status from {previous_status} to {status}"
+REFUSAL_ACTION = "Refused to change status to {status}: {refusal}"
 _TOKENS_IN_RESPONSE_ACTION = r"\AResponse generated \(([0-9]{1,9}) tokens\)\z"
 
 # An action quotes this many characters of a question. The event's metadata holds all of it.
 _QUOTED_CHARACTERS = 200
 
-# One request or question gives at most one event of each type.
+ACTION_METADATA = "action_id bigint, status string, previous_status string, refusal string"
+
+# One request, question or review action gives at most one event of each type.
 EVENT_KEY = ("event_type", "source_id")
 
 
@@ -90,20 +95,36 @@ def response_events(replies: DataFrame) -> DataFrame:
     )
 
 
+def action_events(actions: DataFrame) -> DataFrame:
+    """One event per judged review action: the change that it made, or its refusal."""
+    is_refused = F.col("refusal").isNotNull()
+    return _events(
+        actions,
+        F.when(is_refused, ACTION_REFUSED).otherwise(STATUS_CHANGE),
+        source_id="action_id",
+        actor=F.coalesce("actor", F.lit("unknown")),
+        action=F.when(is_refused, render(REFUSAL_ACTION)).otherwise(render(STATUS_CHANGE_ACTION)),
+        metadata=encode_object(F.struct("action_id", "status", "previous_status", "refusal"), keep_nulls=True),
+        created_at=F.col("acted_at"),
+        alert_id=F.col("alert_id"),
+    )
+
+
 def _events(
     sources: DataFrame,
-    event_type: str,
+    event_type: str | Column,
     *,
     source_id: str,
     actor: Column,
     action: Column,
     metadata: Column,
     created_at: Column,
+    alert_id: Column | None = None,
 ) -> DataFrame:
     return sources.select(
         stable_id(F.lit(event_type), source_id).alias("id"),
         F.lit(event_type).alias("event_type"),
-        F.lit(None).cast("string").alias("alert_id"),
+        F.lit(alert_id).cast("string").alias("alert_id"),
         actor.alias("actor"),
         action.alias("action"),
         metadata.alias("metadata"),

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.columns import first_that_applies
 from tapewatch.functions.times import DAY, US_PER_SECOND, plus_seconds, slot_number
 from tapewatch.primitives.chains import follow_chains
 from tapewatch.primitives.groups import join_summary
@@ -68,6 +69,33 @@ def apply_actions(alerts: DataFrame, actions: DataFrame) -> DataFrame:
     return alerts.join(changed, "id", "left").withColumns(updates).select(*alerts.columns, "actions_applied")
 
 
+def judge_actions(actions: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Each action once, with its `status`, its alert's `stored_status`, and the reason for its `refusal` if any.
+
+    `alerts` has each `alert_id` once, with `status` and `reviewed_at`. An action that is no newer is stale.
+    """
+    stored = alerts.withColumnRenamed("status", "stored_status").withColumn("exists", F.lit(True))
+    refusals = {
+        "unknown_alert": F.col("exists").isNull(),
+        "unknown_status": ~has_known_status(),
+        "stale": F.col("acted_at") <= F.col("reviewed_at"),
+    }
+    distinct = actions.select("alert_id", *_ACTION_ORDER, "new_status", "actor").distinct()
+    return (
+        join_summary(distinct, stored, ["alert_id"], "left")
+        .withColumns({"status": F.upper("new_status"), "refusal": first_that_applies(refusals)})
+        .drop("new_status", "reviewed_at", "exists")
+    )
+
+
+def with_previous_status(judged: DataFrame, history: DataFrame) -> DataFrame:
+    """Add the status that each accepted action replaced. `history` has all accepted actions of their alerts."""
+    before = {"before": greatest(F.struct(*_ACTION_ORDER, "status"))}
+    preceded = accumulate(history.distinct(), ["alert_id"], _ACTION_ORDER, before).select("action_id", "before")
+    previous = F.when(F.col("refusal").isNull(), F.coalesce("before.status", "stored_status"))
+    return judged.join(preceded, "action_id", "left").withColumn("previous_status", previous).drop("before")
+
+
 def status_history(actions: DataFrame) -> DataFrame:
     """One row per alert and run of consecutive actions with the same status, with the period that it was valid."""
     count = total(F.lit(1))

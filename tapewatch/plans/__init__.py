@@ -1,7 +1,7 @@
 """Runnable jobs, by area. Each reads its tables from a data folder and returns its result as a DataFrame.
 
 A job that writes takes an `output_dir`; without one it writes to scratch space. A streaming job replays its
-table as a stream in `legs` runs, resuming from its checkpoint each time.
+whole table in order of arrival, at most `max_per_trigger` rows at a time, and is restarted once on the way.
 
 Where plain SQL can say what a job returns, `<job>.sql` beside it does so in DuckDB's dialect. That SQL ignores
 scale and is the definition that the tests hold the job to.

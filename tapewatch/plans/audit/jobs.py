@@ -6,10 +6,12 @@ from pyspark.sql import functions as F
 from tapewatch.operators import audit
 from tapewatch.operators.audit_seal import hash_chain
 from tapewatch.operators.requests import ALERT_HISTORY, calls_to
-from tapewatch.schemas import AML_ALERTS, ANALYST_QUESTIONS, API_REQUESTS, AUDIT_LOG
+from tapewatch.schemas import ALERT_ACTIONS, AML_ALERTS, ANALYST_QUESTIONS, API_REQUESTS, AUDIT_LOG
 from tapewatch.sources.compliance_store import SOURCE_ID, ComplianceStore
 from tapewatch.sources.scratch import output_folder
 from tapewatch.sources.tables import read_table
+from tapewatch.streaming.action_audit import ActionAuditJob
+from tapewatch.streaming.runner import MAX_PER_TRIGGER, Recording, replay
 
 
 def audit_event_append(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,6 +29,21 @@ def audit_event_append(spark: SparkSession, data_dir: str, output_dir: str | Non
     return appended.select(*audit.EVENT_KEY, "actor", "action", "metadata", "created_at")
 
 
+def review_action_audit(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
+) -> DataFrame:
+    """Append every review action to a copy of the audit log, with the status it replaced or why it was refused."""
+    store = ComplianceStore(output_folder(spark, output_dir))
+    store.append(AUDIT_LOG, read_table(spark, data_dir, AUDIT_LOG))
+    job = ActionAuditJob(store)
+    job.load(read_table(spark, data_dir, AML_ALERTS))
+    replay(job.start, job.folder, Recording.read(spark, data_dir, ALERT_ACTIONS), max_per_trigger=max_per_trigger)
+    is_action = F.col(SOURCE_ID).isNotNull() & F.col("event_type").isin(audit.STATUS_CHANGE, audit.ACTION_REFUSED)
+    logged = store.read(AUDIT_LOG).where(is_action).withColumn("about", F.from_json("metadata", audit.ACTION_METADATA))
+    details = ("about.status", "about.previous_status", "about.refusal")
+    return logged.select("about.action_id", "event_type", "alert_id", "actor", *details, "created_at")
+
+
 def audit_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find reviewed alerts whose status the audit trail or the filing record does not back up."""
     return audit.coverage_gaps(read_table(spark, data_dir, AML_ALERTS), read_table(spark, data_dir, AUDIT_LOG))

@@ -6,31 +6,63 @@ from pyspark.sql import functions as F
 from tapewatch.operators import frames
 from tapewatch.operators.alerts import open_alerts
 from tapewatch.operators.messages import DECODED_TRADE, decode_trades, read_back, trade_messages
-from tapewatch.operators.scoring import score_trades
+from tapewatch.operators.scoring import score_trades, sharing_a_window
 from tapewatch.operators.trades import TRADE_KEY
-from tapewatch.primitives.groups import first_per_key
+from tapewatch.primitives.groups import first_per_key, key_filter
+from tapewatch.primitives.tasks import spread
 from tapewatch.schemas import EXCHANGE_FRAMES, TRADE_EVENTS, TRADE_MESSAGES, TRADE_RECORD, WATCHLIST
 from tapewatch.settings import DEFAULT_RULE, TRADE_TOPIC, ScoringRule
 from tapewatch.sources.scratch import cached, materialize, output_folder
-from tapewatch.sources.stores import append_new, replace, write_all
+from tapewatch.sources.stores import AppendTable, append_new, replace, write_all
 from tapewatch.sources.tables import read_table
 from tapewatch.sources.topics import FileTopic
 from tapewatch.streaming.ingest import IngestJob
-from tapewatch.streaming.runner import DEFAULT_LEGS, Recording, replay
+from tapewatch.streaming.landing import LandingJob
+from tapewatch.streaming.live_system import LiveSystem
+from tapewatch.streaming.runner import MAX_PER_TRIGGER, Inbox, Recording, replay, replay_topic
 
 
 def ingest_frames_to_topic(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legs: int = DEFAULT_LEGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> DataFrame:
     """Stream frames into normalised trade messages keyed by symbol, and return the messages as published."""
     folder = output_folder(spark, output_dir)
     topic = FileTopic(folder / TRADE_TOPIC)
     job = IngestJob(folder, topic, read_table(spark, data_dir, WATCHLIST))
-    replay(job.start, folder, Recording.read(spark, data_dir, EXCHANGE_FRAMES), legs=legs)
+    replay(job.start, folder, Recording.read(spark, data_dir, EXCHANGE_FRAMES), max_per_trigger=max_per_trigger)
     published = read_back(topic.read(), TRADE_RECORD)
     return published.select(F.col("message_id").alias("frame_id"), "message_key", *TRADE_RECORD.columns)
 
 
+def land_trade_topic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    start: str = "earliest",
+    max_per_trigger: int = MAX_PER_TRIGGER,
+) -> DataFrame:
+    """Land the trade topic as the table `trade_events`, order ids included, and quarantine what is not JSON."""
+    job = LandingJob(output_folder(spark, output_dir), TRADE_EVENTS)
+    replay_topic(job.start, job.folder, Recording.read(spark, data_dir, TRADE_MESSAGES), start, max_per_trigger)
+    return job.table.read()
+
+
+def frames_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rule: ScoringRule = DEFAULT_RULE,
+    max_per_trigger: int = MAX_PER_TRIGGER,
+) -> DataFrame:
+    """Stream frames through both topics to the dashboard, the alerts and the archive, and show what each holds."""
+    folder = output_folder(spark, output_dir)
+    inbox = Inbox(folder, Recording.read(spark, data_dir, EXCHANGE_FRAMES), max_per_trigger=max_per_trigger)
+    system = LiveSystem(folder, read_table(spark, data_dir, WATCHLIST), rule, inbox.files_per_trigger)
+    for run in inbox.deliveries():
+        system.catch_up(*inbox.streams(), has_ended=run == inbox.runs - 1)
+    return system.status()
+
+
 def frame_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every frame that yields no trade message, with the reason, and check that none went missing."""
     captured = read_table(spark, data_dir, EXCHANGE_FRAMES)
@@ -67,18 +99,27 @@ def dead_letter_replay(spark: SparkSession, data_dir: str, output_dir: str | Non
 def frames_to_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: ScoringRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Run the whole chain over captured frames: validate, drop copies, archive, score, and open alerts."""
+    """Run the whole chain over captured frames: validate, drop copies, archive, score, and open alerts.
+
+    A later run on the same folder scores only the windows of trades that have no score yet.
+    """
     folder = output_folder(spark, output_dir)
-    watchlist = read_table(spark, data_dir, WATCHLIST)
-    with cached(frames.parse_frames(read_table(spark, data_dir, EXCHANGE_FRAMES), watchlist)) as parsed:
+    watchlist, captured = read_table(spark, data_dir, WATCHLIST), read_table(spark, data_dir, EXCHANGE_FRAMES)
+    with cached(frames.parse_frames(spread(captured, "frame_id"), watchlist)) as parsed:
         trades = frames.accepted_trades(parsed).withColumn("symbol", F.upper("symbol"))
         archive, _ = write_all(
             spark,
             lambda: append_new(folder / "trades", first_per_key(trades, TRADE_KEY, ["frame_id"]), TRADE_KEY),
             lambda: append_new(folder / "dead_letters", frames.dead_letters(parsed), ["frame_id"]),
         )
-    scored = append_new(folder / "scored_trades", score_trades(archive, rule), TRADE_KEY)
-    opened = open_alerts(scored.where("is_anomalous"), watchlist, "notional_value")
+        scored = score_trades(archive, rule)
+        scores, is_captured = AppendTable(folder / "scored_trades", scored.schema), F.lit(True)
+        if scores.folder.exists():
+            is_captured = key_filter(trades, TRADE_KEY)
+            unscored = materialize(scores.lacking(archive.where(is_captured), TRADE_KEY))
+            scored = score_trades(sharing_a_window(archive, unscored, rule.window_seconds), rule)
+    scores.append_new(scored, TRADE_KEY)
+    opened = open_alerts(scores.read().where(is_captured & F.col("is_anomalous")), watchlist, "notional_value")
     return append_new(folder / "alerts", opened, TRADE_KEY).select(
         *TRADE_KEY,
         "trade_time_ms",

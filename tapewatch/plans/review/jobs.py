@@ -6,20 +6,21 @@ from pyspark.sql import functions as F
 from tapewatch.functions.times import iso_text
 from tapewatch.operators import evidence, reports, signal_history, workflow
 from tapewatch.operators.alerts import alerts_from_signals
+from tapewatch.operators.backlog import backlog_aging
 from tapewatch.schemas import ALERT_ACTIONS, AML_ALERTS, AUDIT_LOG, RAW_TRADES, RISK_SIGNALS, SIGNAL_EVENTS, WATCHLIST
-from tapewatch.sources.compliance_store import SOURCE_ID, ComplianceStore
+from tapewatch.sources.compliance_store import ALERT_KEY, SOURCE_ID, ComplianceStore
 from tapewatch.sources.scratch import output_folder
 from tapewatch.sources.stores import replace
 from tapewatch.sources.tables import read_table
 from tapewatch.streaming.alert_workflow import AlertWorkflowJob
-from tapewatch.streaming.runner import DEFAULT_LEGS, Recording, replay
+from tapewatch.streaming.runner import MAX_PER_TRIGGER, Recording, replay
 
 
 def alert_derive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Open one alert per anomalous trade on the signal topic. A replay opens no second one."""
     store = ComplianceStore(output_folder(spark, output_dir))
     signals, watchlist = read_table(spark, data_dir, SIGNAL_EVENTS), read_table(spark, data_dir, WATCHLIST)
-    store.append(AML_ALERTS, alerts_from_signals(signals, watchlist), ["symbol", SOURCE_ID])
+    store.append(AML_ALERTS, alerts_from_signals(signals, watchlist), ALERT_KEY)
     opened = store.read(AML_ALERTS).where(F.col(SOURCE_ID).isNotNull())
     return opened.select(
         "symbol",
@@ -49,12 +50,12 @@ def alert_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_workflow_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legs: int = DEFAULT_LEGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> DataFrame:
     """Apply the stream of review actions to a copy of the alert table."""
     job = AlertWorkflowJob(output_folder(spark, output_dir))
     job.load(read_table(spark, data_dir, AML_ALERTS))
-    replay(job.start, job.folder, Recording.read(spark, data_dir, ALERT_ACTIONS), legs=legs)
+    replay(job.start, job.folder, Recording.read(spark, data_dir, ALERT_ACTIONS), max_per_trigger=max_per_trigger)
     return job.alerts().select(
         "id", "alert_id", "status", "reviewed_by", "reviewed_at", "report_reference_id", "notes", "actions_applied"
     )
@@ -65,6 +66,11 @@ def alert_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return workflow.status_history(read_table(spark, data_dir, ALERT_ACTIONS))
 
 
+def alert_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track day by day how many alerts await a decision, how old they are and how many are reportable."""
+    return backlog_aging(read_table(spark, data_dir, AML_ALERTS))
+
+
 def alert_price_markout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the market traded at each alert, and one and five minutes later."""
     return evidence.price_markouts(read_table(spark, data_dir, AML_ALERTS), read_table(spark, data_dir, RAW_TRADES))

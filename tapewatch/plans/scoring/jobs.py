@@ -9,16 +9,17 @@ from tapewatch.operators import scoring
 from tapewatch.operators.messages import read_back, signal_messages
 from tapewatch.operators.trades import TRADE_KEY, arrived_later_than
 from tapewatch.operators.window_table import WindowTable
-from tapewatch.schemas import RAW_TRADES, RISK_SIGNALS, SIGNAL_RECORD, TRADE_EVENTS, TRADE_MESSAGES
+from tapewatch.schemas import RAW_TRADES, RISK_SIGNALS, SIGNAL_EVENTS, SIGNAL_RECORD, TRADE_EVENTS, TRADE_MESSAGES
 from tapewatch.settings import DEFAULT_RULE, SIGNAL_TOPIC, ScoringRule
 from tapewatch.sources.compliance_store import SOURCE_ID, ComplianceStore
 from tapewatch.sources.files import Folder
 from tapewatch.sources.scratch import materialize, output_folder
 from tapewatch.sources.stores import replace
 from tapewatch.sources.tables import read_table
-from tapewatch.sources.topics import FileTopic
+from tapewatch.sources.topics import FileTopic, Intake
 from tapewatch.streaming.drill import rehearse_outage
-from tapewatch.streaming.runner import DEFAULT_LEGS, Recording, replay
+from tapewatch.streaming.landing import LandingJob
+from tapewatch.streaming.runner import MAX_PER_TRIGGER, Recording, files_per_trigger, replay_topic
 from tapewatch.streaming.scoring import BATCH_SECONDS, ScoringJob, risk_signal_table
 
 
@@ -31,7 +32,7 @@ def window_statistics(spark: SparkSession, data_dir: str, rule: ScoringRule = DE
 def trade_stats_join(spark: SparkSession, data_dir: str, rule: ScoringRule = DEFAULT_RULE) -> DataFrame:
     """Show each landed trade beside its window's statistics, to explain how its scores came about."""
     records = scoring.scorable_records(read_table(spark, data_dir, TRADE_EVENTS), "trade_id")
-    return scoring.with_statistics(scoring.with_window(records, rule.window_seconds))
+    return scoring.with_statistics(records, rule.window_seconds)
 
 
 def score_trades_backfill(
@@ -93,11 +94,12 @@ def score_stream_to_signal_topic(
     data_dir: str,
     output_dir: str | None = None,
     rule: ScoringRule = DEFAULT_RULE,
-    legs: int = DEFAULT_LEGS,
+    start: str = "earliest",
+    max_per_trigger: int = MAX_PER_TRIGGER,
 ) -> DataFrame:
     """Score the trade topic as a stream, in batches on the broker's clock, and return the published signals."""
     folder = output_folder(spark, output_dir)
-    _score_topic(folder, data_dir, rule, BATCH_SECONDS, legs)
+    _score_topic(folder, data_dir, start, max_per_trigger, rule=rule)
     return _published_signals(folder)
 
 
@@ -106,11 +108,12 @@ def micro_batch_scoring(
     data_dir: str,
     output_dir: str | None = None,
     rule: ScoringRule = DEFAULT_RULE,
-    legs: int = DEFAULT_LEGS,
+    start: str = "earliest",
+    max_per_trigger: int = MAX_PER_TRIGGER,
 ) -> DataFrame:
     """Score each micro-batch of the trade topic as it comes. Nothing waits, but verdicts depend on the cuts."""
     folder = output_folder(spark, output_dir)
-    _score_topic(folder, data_dir, rule, None, legs)
+    _score_topic(folder, data_dir, start, max_per_trigger, rule=rule, batch_seconds=None)
     return _published_signals(folder)
 
 
@@ -119,22 +122,43 @@ def score_stream_to_risk_signals(
     data_dir: str,
     output_dir: str | None = None,
     rule: ScoringRule = DEFAULT_RULE,
-    legs: int = DEFAULT_LEGS,
+    start: str = "earliest",
+    max_per_trigger: int = MAX_PER_TRIGGER,
 ) -> DataFrame:
     """Score the trade topic as a stream, and return the anomalies that it stored."""
     folder = output_folder(spark, output_dir)
-    _score_topic(folder, data_dir, rule, BATCH_SECONDS, legs)
+    _score_topic(folder, data_dir, start, max_per_trigger, rule=rule)
     return _stored_anomalies(risk_signal_table(folder).read(), "message_id")
 
 
+def land_signal_topic(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rule: ScoringRule = DEFAULT_RULE,
+    start: str = "earliest",
+    max_per_trigger: int = MAX_PER_TRIGGER,
+) -> DataFrame:
+    """Score the trade topic, and land the signal topic that this fills as the table `signal_events`."""
+    folder = output_folder(spark, output_dir)
+    _score_topic(folder, data_dir, start, max_per_trigger, rule=rule, dated_by_batch=True)
+    job, intake = LandingJob(folder, SIGNAL_EVENTS), Intake(max_per_trigger=files_per_trigger(max_per_trigger))
+    job.start(FileTopic(folder / SIGNAL_TOPIC).read_stream(intake)).awaitTermination()
+    return job.table.read()
+
+
 def score_stream_restart(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, rule: ScoringRule = DEFAULT_RULE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rule: ScoringRule = DEFAULT_RULE,
+    max_per_trigger: int = MAX_PER_TRIGGER,
 ) -> DataFrame:
     """Take the scoring stream through a failed output and a restart, then account for each batch in both outputs."""
     folder = output_folder(spark, output_dir)
     recording = Recording.read(spark, data_dir, TRADE_MESSAGES)
     signals, anomalies = FileTopic(folder / SIGNAL_TOPIC), risk_signal_table(folder)
-    job = rehearse_outage(folder, recording, signals, anomalies, rule)
+    job = rehearse_outage(folder, recording, signals, anomalies, rule, max_per_trigger)
 
     def tagged(messages: DataFrame, kind: str) -> DataFrame:
         return messages.select(slot_of("appended_at", BATCH_SECONDS).alias("batch_start"), F.lit(kind).alias("kind"))
@@ -163,9 +187,9 @@ def _score_landed(spark: SparkSession, data_dir: str, rule: ScoringRule, *column
     return scoring.score_trades(scoring.scorable_records(read_table(spark, data_dir, TRADE_EVENTS), *columns), rule)
 
 
-def _score_topic(folder: Folder, data_dir: str, rule: ScoringRule, batch_seconds: int | None, legs: int) -> None:
-    job = ScoringJob(folder, FileTopic(folder / SIGNAL_TOPIC), risk_signal_table(folder), rule, batch_seconds)
-    replay(job.start, folder, Recording.read(folder.spark, data_dir, TRADE_MESSAGES), legs=legs)
+def _score_topic(folder: Folder, data_dir: str, start: str, max_per_trigger: int, **settings) -> None:
+    job = ScoringJob(folder, FileTopic(folder / SIGNAL_TOPIC), risk_signal_table(folder), **settings)
+    replay_topic(job.start, folder, Recording.read(folder.spark, data_dir, TRADE_MESSAGES), start, max_per_trigger)
     job.finish()
 
 

@@ -12,24 +12,33 @@ from tapewatch.operators.audit import alert_query_events
 from tapewatch.schemas import AML_ALERTS, API_REQUESTS, AUDIT_LOG, RISK_SIGNALS, SIGNAL_EVENTS, WATCHLIST
 from tapewatch.settings import ALERT_LIST, AUDIT_LIST, CACHE_TTL_SECONDS, REVIEW_QUEUES, SIGNAL_LIST
 from tapewatch.sources.compliance_store import ComplianceStore
-from tapewatch.sources.scratch import output_folder
+from tapewatch.sources.files import Folder
+from tapewatch.sources.scratch import materialize, output_folder
 from tapewatch.sources.tables import read_table
-from tapewatch.streaming.runner import DEFAULT_LEGS, Recording, replay
+from tapewatch.streaming.runner import MAX_PER_TRIGGER, Recording, replay
 from tapewatch.streaming.signal_cache import SignalCacheJob
 
 
-def risk_dashboard(spark: SparkSession, data_dir: str, ttl_seconds: int = CACHE_TTL_SECONDS) -> DataFrame:
-    """Show every monitored symbol's live VWAP and z-score, with the overall count of active alerts."""
-    cache = live_values.build_cache(read_table(spark, data_dir, SIGNAL_EVENTS))
+def risk_dashboard(
+    spark: SparkSession, data_dir: str, ttl_seconds: int = CACHE_TTL_SECONDS, cache_dir: str | None = None
+) -> DataFrame:
+    """Show every monitored symbol's live VWAP and z-score, with the overall count of active alerts.
+
+    Given the folder in which `signal_cache_upsert` keeps its cache, it reads that and no signals.
+    """
+    if cache_dir:
+        cache = SignalCacheJob(Folder(spark, cache_dir)).cache()
+    else:
+        cache = materialize(live_values.build_cache(read_table(spark, data_dir, SIGNAL_EVENTS)))
     return live_values.dashboard(cache, read_table(spark, data_dir, WATCHLIST), ttl_seconds)
 
 
 def signal_cache_upsert(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legs: int = DEFAULT_LEGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> DataFrame:
     """Keep each symbol's latest values and the anomaly counter up to date from the signal stream."""
     job = SignalCacheJob(output_folder(spark, output_dir))
-    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), legs=legs)
+    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), max_per_trigger=max_per_trigger)
     return live_values.cache_contents(job.cache())
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tapewatch.settings import DEFAULT_RULE, ScoringRule
 from tapewatch.sources.scratch import output_folder
 from tapewatch.streaming.dedup import DedupJob
-from tapewatch.streaming.runner import DEFAULT_LEGS, Recording, replay
+from tapewatch.streaming.runner import MAX_PER_TRIGGER, Recording, replay
 from tapewatch.streaming.running_baseline import RunningBaselineJob
 from tapewatch.streaming.sessions import CacheExpiryJob, TradeBurstJob
 from tapewatch.streaming.signal_latency import SignalLatencyJob
@@ -14,11 +14,11 @@ from tapewatch.streaming.whole_windows import WholeWindowJob
 
 
 def stream_trade_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legs: int = DEFAULT_LEGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> DataFrame:
     """Pass on each trade exactly once from a feed that delivers at least once."""
     job = DedupJob(output_folder(spark, output_dir))
-    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), legs=legs)
+    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), max_per_trigger=max_per_trigger)
     return job.trades.read()
 
 
@@ -27,11 +27,11 @@ def stream_whole_window_scores(
     data_dir: str,
     output_dir: str | None = None,
     rule: ScoringRule = DEFAULT_RULE,
-    legs: int = DEFAULT_LEGS,
+    max_per_trigger: int = MAX_PER_TRIGGER,
 ) -> DataFrame:
     """Score streamed trades against their whole window once it has closed, and return the anomalies."""
     job = WholeWindowJob(output_folder(spark, output_dir), rule)
-    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), legs=legs)
+    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), max_per_trigger=max_per_trigger)
     job.finish()
     return job.anomalies.read()
 
@@ -41,46 +41,49 @@ def stream_running_baseline(
     data_dir: str,
     output_dir: str | None = None,
     rule: ScoringRule = DEFAULT_RULE,
-    legs: int = DEFAULT_LEGS,
+    max_per_trigger: int = MAX_PER_TRIGGER,
 ) -> DataFrame:
     """Judge each trade on arrival against its symbol's last 100 prices, and return the anomalies."""
     job = RunningBaselineJob(output_folder(spark, output_dir), rule)
-    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), legs=legs)
+    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), max_per_trigger=max_per_trigger)
     return job.anomalies.read()
 
 
 def stream_sliding_vwap(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legs: int = DEFAULT_LEGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> DataFrame:
     """Keep a five-minute VWAP per symbol on the trade stream, advancing every minute."""
     job = SlidingVwapJob(output_folder(spark, output_dir))
-    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), legs=legs)
+    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), max_per_trigger=max_per_trigger)
     return job.vwaps()
 
 
 def stream_trade_bursts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legs: int = DEFAULT_LEGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> DataFrame:
     """Detect bursts of rapid trading per symbol on the stream, wherever they fall against window boundaries."""
     job = TradeBurstJob(output_folder(spark, output_dir))
-    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), legs=legs)
-    return job.bursts()
+    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), max_per_trigger=max_per_trigger)
+    job.finish()
+    return job.output.read()
 
 
 def stream_cache_expiries(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legs: int = DEFAULT_LEGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> DataFrame:
     """Report each time a symbol's live values expire because no signal came for 300 seconds."""
     job = CacheExpiryJob(output_folder(spark, output_dir))
-    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), legs=legs)
-    return job.expiries()
+    replay(job.start, job.folder, Recording.read(spark, data_dir, job.INPUT), max_per_trigger=max_per_trigger)
+    job.finish()
+    return job.output.read()
 
 
 def stream_signal_latency(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, legs: int = DEFAULT_LEGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> DataFrame:
     """Match the signal stream to the trade stream, to measure time to verdict and find signals without a trade."""
     job = SignalLatencyJob(output_folder(spark, output_dir))
     signals, trades = (Recording.read(spark, data_dir, layout) for layout in (job.SIGNALS, job.TRADES))
-    replay(job.start, job.folder, signals, trades.since(job.oldest_match(signals.rows)), legs=legs)
-    return job.final_result(signals.rows)
+    replay(job.start, job.folder, signals, trades, max_per_trigger=max_per_trigger)
+    job.finish(signals.rows, trades.rows)
+    return job.latencies.read()

@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators.workflow import apply_actions, has_known_status
+from tapewatch.primitives.groups import key_filter
 from tapewatch.schemas import ALERT_ACTIONS, AML_ALERTS
 from tapewatch.sources.files import Folder
 from tapewatch.sources.scratch import scratch_scope
-from tapewatch.sources.stores import BatchTable, write_all
+from tapewatch.sources.stores import BatchTable, clustered, write_all
 from tapewatch.streaming.runner import start_query
 
 _ORIGINALS = 0
@@ -18,7 +19,8 @@ class AlertWorkflowJob:
     """Keeps every action in a ledger, and upserts the alerts that a batch touches.
 
     Those alerts are worked out afresh from their original rows and all their actions. So an action counts once
-    however often it is delivered, and one that arrives late still takes its place in time.
+    however often it is delivered, and one that arrives late still takes its place in time. Both tables are laid out
+    by `alert_id` and compacted as they grow, so a small batch reads only the parts that hold its alerts.
     """
 
     def __init__(self, folder: Folder):
@@ -29,7 +31,8 @@ class AlertWorkflowJob:
 
     def load(self, alerts: DataFrame) -> None:
         """Store the alerts as they were before any action, unless that has been done."""
-        self._alerts.write(alerts.withColumn("actions_applied", F.lit(0).cast("bigint")), _ORIGINALS)
+        originals = alerts.withColumn("actions_applied", F.lit(0).cast("bigint"))
+        self._alerts.write(clustered(originals, ["alert_id"]), _ORIGINALS)
 
     def start(self, actions: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         return start_query(actions.writeStream.foreachBatch(self._process), self.folder, trigger_seconds)
@@ -38,20 +41,23 @@ class AlertWorkflowJob:
         return self._alerts.read_current(["id"])
 
     def _process(self, actions: DataFrame, batch_id: int) -> None:
-        originals = self._alerts.read_batch(_ORIGINALS).drop("actions_applied")
+        is_named = key_filter(actions, ["alert_id"])
+        originals = self._alerts.read_batch(_ORIGINALS).where(is_named).drop("actions_applied")
         usable = actions.where(has_known_status())
         unknown_alert = usable.join(originals, "alert_id", "left_anti").withColumn("reason", F.lit("unknown_alert"))
         unknown_status = actions.where(~has_known_status()).withColumn("reason", F.lit("unknown_status"))
 
         def upsert() -> None:
-            self._ledger.write(usable, batch_id)
+            self._ledger.write(usable.sortWithinPartitions("alert_id"), batch_id)
             touched = self._ledger.read_batch(batch_id).select("alert_id").distinct()
             updated = apply_actions(
                 originals.join(touched, "alert_id", "left_semi"),
-                self._ledger.read().join(touched, "alert_id", "left_semi"),
+                self._ledger.read().where(is_named).join(touched, "alert_id", "left_semi"),
             )
             self._alerts.write(updated.where(F.col("actions_applied") > 0), _ORIGINALS + 1 + batch_id)
 
         refused = unknown_status.unionByName(unknown_alert)
         with scratch_scope():
             write_all(actions.sparkSession, upsert, lambda: self.quarantine.write(refused, batch_id))
+        self._ledger.compact(["alert_id"])
+        self._alerts.compact(["alert_id"], keys=["id"])

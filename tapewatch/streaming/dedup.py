@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.functions.columns import all_present
 from tapewatch.operators.trades import TRADE_KEY
+from tapewatch.primitives.groups import first_per_key
 from tapewatch.schemas import TRADE_EVENTS
 from tapewatch.sources.files import Folder
 from tapewatch.sources.scratch import cached
@@ -18,9 +19,9 @@ _FIGURES = ("price", "quantity", "trade_time_ms", "is_buyer_maker")
 class DedupJob:
     """Appends the first record of each symbol and trade id to `trades`, and records without one to `keyless`.
 
-    `dropDuplicates` would keep an arbitrary one of the copies in a batch, and copies can differ. So the state
-    holds each trade's earliest record, which is passed on in the batch that first sees the trade. It is kept
-    for good, because a copy may come at any time.
+    `dropDuplicates` would keep an arbitrary one of the copies in a batch, and copies can differ. So it is given only
+    the keys, and names those that a batch is the first to see; their earliest records are then picked from that
+    batch. The keys are kept for good, because a copy may come at any time.
     """
 
     INPUT = TRADE_EVENTS.only("record_id", *TRADE_KEY, *_FIGURES, "ingested_at")
@@ -31,26 +32,18 @@ class DedupJob:
         self.keyless = BatchTable(folder / "keyless")
 
     def start(self, records: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
-        # In a stream this is the time of the batch, which stays the same when the batch is run again.
-        batch_time = F.current_timestamp()
-        first_seen = (
-            records.where(all_present(*TRADE_KEY))
-            .withColumn("batch_time", batch_time)
-            .groupBy("trade_id", "symbol")
-            .agg(F.min(F.struct("batch_time", "ingested_at", "record_id", *_FIGURES)).alias("first"))
-            .select(*TRADE_KEY, "first.*")
-            .where(F.col("batch_time") == batch_time)
-            .select(*TRADE_KEY, "record_id", *_FIGURES, "ingested_at")
-        )
-        keyless = records.where(~all_present(*TRADE_KEY)).select(*first_seen.columns)
-        writer = first_seen.unionByName(keyless).writeStream.outputMode("update").foreachBatch(self._write)
+        records = records.select(*TRADE_KEY, "record_id", *_FIGURES, "ingested_at")
+        new_keys = records.where(all_present(*TRADE_KEY)).select(*TRADE_KEY).dropDuplicates()
+        writer = records.unionByName(new_keys, allowMissingColumns=True).writeStream.foreachBatch(self._write)
         return start_query(writer, self.folder, trigger_seconds)
 
     def _write(self, batch: DataFrame, batch_id: int) -> None:
         # A repeated batch skips both writes. Caching still computes it, and only that saves the state.
-        with cached(batch) as records:
+        with cached(batch) as rows:
+            is_record = F.col("record_id").isNotNull()
+            unseen = rows.where(is_record).join(rows.where(~is_record), list(TRADE_KEY), "left_semi")
             write_all(
                 batch.sparkSession,
-                lambda: self.trades.write(records.where(all_present(*TRADE_KEY)), batch_id),
-                lambda: self.keyless.write(records.where(~all_present(*TRADE_KEY)), batch_id),
+                lambda: self.trades.write(first_per_key(unseen, TRADE_KEY, ["ingested_at", "record_id"]), batch_id),
+                lambda: self.keyless.write(rows.where(~all_present(*TRADE_KEY)), batch_id),
             )

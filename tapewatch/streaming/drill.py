@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from tapewatch.settings import DEFAULT_RULE, ScoringRule
 from tapewatch.sources.files import Folder
 from tapewatch.sources.topics import Topic
-from tapewatch.streaming.runner import Inbox, Recording
+from tapewatch.streaming.runner import MAX_PER_TRIGGER, Inbox, Recording
 from tapewatch.streaming.scoring import AnomalySink, ScoringJob
 
 log = logging.getLogger(__name__)
@@ -22,22 +22,26 @@ class _UnreachableTopic:
 
 
 def rehearse_outage(
-    folder: Folder, messages: Recording, signals: Topic, anomalies: AnomalySink, rule: ScoringRule = DEFAULT_RULE
+    folder: Folder,
+    messages: Recording,
+    signals: Topic,
+    anomalies: AnomalySink,
+    rule: ScoringRule = DEFAULT_RULE,
+    max_per_trigger: int = MAX_PER_TRIGGER,
 ) -> ScoringJob:
-    """Score a recording in three legs, with the signal topic down during the second.
+    """Score a recording in three runs, with the signal topic down during the second.
 
-    That batch stores its anomalies but is not committed, and the job stops with the third leg unread. After the
-    restart, both outputs must hold what an undisturbed run would have written.
+    The first batch of that run stores its anomalies but is not committed, and the job stops with the rest unread.
+    After the restart, both outputs must hold what an undisturbed run would have written.
     """
-    inbox = Inbox(folder, messages, legs=3)
-    job = ScoringJob(folder, signals, anomalies, rule)
-    job.start(inbox.deliver(0)).awaitTermination()
-    try:
-        ScoringJob(folder, _UnreachableTopic(), anomalies, rule).start(inbox.deliver(1)).awaitTermination()
-    except StreamingQueryException as failure:
-        if _OUTAGE not in str(failure):
-            raise
-        log.warning("the job stopped as planned and is restarted: %s", _OUTAGE)
-    job.start(inbox.deliver(2)).awaitTermination()
+    inbox = Inbox(folder, messages, max_per_trigger=max_per_trigger, runs=3)
+    job, cut_off = (ScoringJob(folder, topic, anomalies, rule) for topic in (signals, _UnreachableTopic()))
+    for run in inbox.deliveries():
+        try:
+            (cut_off if run == 1 else job).start(*inbox.streams()).awaitTermination()
+        except StreamingQueryException as failure:
+            if _OUTAGE not in str(failure):
+                raise
+            log.warning("the job stopped as planned and is restarted: %s", _OUTAGE)
     job.finish()
     return job

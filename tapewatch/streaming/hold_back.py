@@ -4,49 +4,109 @@ The waiting rows are kept as a table. In the state store they would be one list
 symbol would have to fit one task.
 """
 
+import json
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tapewatch.functions.times import US_PER_SECOND
 from tapewatch.sources.files import Folder
-from tapewatch.sources.stores import StateTable, write_all
+from tapewatch.sources.stores import BatchTable, StateTable, write_all
+
+log = logging.getLogger(__name__)
+
+_CLOCKS = "_clocks.json"
+
+
+@dataclass(frozen=True)
+class Partitions:
+    """The partitions of a stream, each in order by itself. The stream has come as far as the slowest of them.
+
+    One that is more than `idle_seconds` behind the fastest is taken to be idle and is not waited for. Until `count`
+    partitions have been heard from, the others are taken to stand where the stream began.
+    """
+
+    count: int | None = None
+    idle_seconds: int = 120
+
+    def reached(self, began: int, latest: list[int]) -> int:
+        positions = latest if self.count and len(latest) >= self.count else [began, *latest]
+        return min(position for position in positions if position >= max(latest) - self.idle_seconds * US_PER_SECOND)
 
 
 class HoldBack:
-    """Passes each row to `emit` once, when the latest `arrival` in the stream has reached the row's `due_at`.
+    """Passes each row to `emit` once, when the stream's `arrival` clock has reached the row's `due_at`.
 
     `emit` gets the rows and a step number. After a failure it gets the same rows under the same number again.
-    Micro-batch n is step 2n, which leaves the odd steps for `flush`.
+    Micro-batch n is step 2n, which leaves the odd steps for `flush`. A row whose group has been passed on already
+    is emitted all the same, with a warning, and a copy is kept in `stragglers`.
     """
 
     def __init__(
-        self, folder: Folder, schema: str, arrival: str, due_at: Column, emit: Callable[[DataFrame, int], None]
+        self,
+        folder: Folder,
+        schema: str,
+        arrival: str,
+        due_at: Column,
+        emit: Callable[[DataFrame, int], None],
+        partition: str | None = None,
+        partitions: Partitions = Partitions(count=1),
     ):
-        self._waiting = StateTable(folder, schema)
-        self._arrival = arrival
-        self._due_at = due_at
+        self.stragglers = BatchTable(folder / "stragglers", schema)
+        self._waiting = StateTable(folder / "waiting", schema)
+        self._arrival, self._due_at = F.unix_micros(arrival), F.unix_micros(due_at)
         self._emit = emit
+        self._partition = F.col(partition) if partition else F.lit("all")
+        self._partitions = partitions
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         step = 2 * batch_id
         waiting = self._waiting.read_latest(before=step)
-        rows = waiting.unionByName(batch.select(*waiting.columns))
-        now = rows.agg(F.unix_micros(F.max(self._arrival))).first()[0]
-        must_wait = F.coalesce(F.unix_micros(self._due_at) > F.lit(now), F.lit(False))
+        batch = batch.select(*waiting.columns)
+        clocks = self._advance(self._clocks(before=step), batch, step)
+        rows = waiting.unionByName(batch)
+        must_wait = F.coalesce(self._due_at > F.lit(clocks["closed"]), F.lit(False))
         write_all(
             rows.sparkSession,
             lambda: self._emit(rows.where(~must_wait), step),
-            lambda: self._waiting.write(rows.where(must_wait), step),
+            lambda: self._keep(rows.where(must_wait), clocks, step),
         )
 
     def flush(self) -> None:
         """Release all rows that still wait. Call it once the input has ended and the query has finished."""
         steps = self._waiting.numbers()
         if steps and steps[-1] % 2 == 0:
-            rows = self._waiting.read_batch(steps[-1])
-            self._emit(rows, steps[-1] + 1)
-            self._waiting.write(rows.limit(0), steps[-1] + 1)
+            rows, step = self._waiting.read_batch(steps[-1]), steps[-1] + 1
+            self._emit(rows, step)
+            self._keep(rows.limit(0), self._clocks(before=step), step)
 
     def waiting(self) -> DataFrame:
         return self._waiting.read_latest()
+
+    def _advance(self, clocks: dict, batch: DataFrame, step: int) -> dict:
+        """The clocks after a batch: where the stream `began`, each partition's `latest`, and what is `closed`."""
+        is_straggler = self._due_at <= F.lit(clocks["closed"])
+        figures = F.min(self._arrival), F.max(self._arrival), F.count_if(is_straggler)
+        heard = batch.groupBy(self._partition).agg(*figures).collect()
+        if not heard:
+            return clocks
+        partitions, firsts, lasts, stragglers = zip(*heard)
+        if sum(stragglers):
+            log.warning("%d rows came after their group was closed, and are judged without it", sum(stragglers))
+            self.stragglers.write(batch.where(is_straggler), step)
+        latest = dict(clocks["latest"])
+        for partition, last in zip(map(str, partitions), lasts):
+            latest[partition] = max(last, latest.get(partition, last))
+        began = clocks["began"] if clocks["latest"] else min(firsts)
+        reached = self._partitions.reached(began, list(latest.values()))
+        return {"began": began, "latest": latest, "closed": max(reached, clocks["closed"] or reached)}
+
+    def _clocks(self, before: int) -> dict:
+        version = self._waiting.latest_folder(before)
+        return json.loads(version.read_text(_CLOCKS)) if version else {"began": None, "latest": {}, "closed": None}
+
+    def _keep(self, rows: DataFrame, clocks: dict, step: int) -> None:
+        self._waiting.write(rows, step, seal=lambda draft: draft.write_text(_CLOCKS, json.dumps(clocks)))

@@ -1,21 +1,30 @@
-"""Starting streaming queries, and playing a recorded table to them."""
+"""Starting streaming queries, and playing recorded tables to them."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewatch.schemas import Layout
 from tapewatch.session import session_options
 from tapewatch.sources.files import Folder
-from tapewatch.sources.stores import BatchTable
+from tapewatch.sources.stores import BatchTable, replacing
 from tapewatch.sources.tables import read_table
+from tapewatch.sources.topics import FileTopic, Intake
 
 CHECKPOINT = "checkpoint"
-DEFAULT_LEGS = 2
+
+# The most rows of a recording that one micro-batch takes, unless the caller says otherwise.
+MAX_PER_TRIGGER = 5_000_000
+
+# The number under which a job stores what was still open when its input ended.
+FINAL_BATCH = 2**62
+
+_MAX_FILE_ROWS = 250_000
+_DRAINED = "_drained"
 
 # A query keeps the settings that were in force when it started.
 _STREAM_OPTIONS = {
@@ -33,13 +42,9 @@ _STREAM_OPTIONS = {
     "spark.sql.streaming.multipleWatermarkPolicy": "min",
 }
 
-_RENAMING_CHECKPOINT_MANAGER = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
-
 
 class Recording(NamedTuple):
-    """A table, and the timestamp column that says when each row arrived."""
+    """A table, and the timestamp column that says when each row arrived. Its first column breaks ties."""
 
     rows: DataFrame
     clock: str
@@ -48,27 +53,61 @@ class Recording(NamedTuple):
     def read(cls, spark: SparkSession, data_dir: str, layout: Layout) -> "Recording":
         return cls(read_table(spark, data_dir, layout), layout.clock)
 
-    def since(self, start: Column) -> "Recording":
-        """The recording from a start position on."""
-        return Recording(self.rows.where(F.col(self.clock) >= start), self.clock)
-
 
 class Inbox:
-    """A folder that a recording is delivered to in `legs` consecutive periods.
+    """Whole recordings as streams in order of arrival, of which a trigger takes at most `max_per_trigger` rows.
 
-    A table's files are in no particular order, so streaming them directly would not respect arrival times.
+    A table's files are in no particular order, so the rows are sorted once into files of bounded size, which are then
+    handed to `folder`. Several recordings share the files, so that their streams keep pace with each other; they
+    must have different clocks. A job's folder belongs to the recordings that it was first given.
     """
 
-    def __init__(self, folder: Folder, recording: Recording, legs: int):
-        if legs < 1:
-            raise ValueError(f"legs must be at least 1, got {legs}")
-        self._deliveries = BatchTable(folder / "inbox" / recording.clock, recording.rows.schema)
-        self._legs = [recording.rows.where(period) for period in _periods(recording, legs)]
-
-    def deliver(self, leg: int) -> DataFrame:
-        """Add a leg unless it is there already, and return the inbox as a stream."""
-        self._deliveries.write(self._legs[leg], leg)
-        return self._deliveries.read_stream()
+    def __init__(self, job_folder: Folder, *recordings: Recording, max_per_trigger: int, runs: int = 2):
+        self.folder = job_folder / "inbox"
+        self.files_per_trigger = files_per_trigger(max_per_trigger)
+        self._undelivered = job_folder / "undelivered"
+        self._recordings = recordings
+        self.runs = runs
+        self.folder.create()
+        if not self._undelivered.exists():
+            self._sort_into_files(max_per_trigger // self.files_per_trigger)
+
+    def deliveries(self) -> Iterator[int]:
+        """Hand over the files in `runs` parts. The caller runs its job after each, from the job's checkpoint."""
+        if _DRAINED in self.folder.names():
+            return
+        for run in range(self.runs):
+            waiting, delivered = self._undelivered.data_files(), len(self.folder.data_files())
+            due = math.ceil((len(waiting) + delivered) * (run + 1) / self.runs) - delivered
+            self._undelivered.hand_over(waiting[: max(due, 0)], self.folder)
+            yield run
+        self.folder.write_text(_DRAINED, "")
+
+    def streams(self) -> list[DataFrame]:
+        """One stream per recording, with the recording's schema."""
+        reader = self.folder.spark.readStream.option("maxFilesPerTrigger", self.files_per_trigger)
+        return [
+            reader.schema(rows.schema).parquet(self.folder.path).where(F.col(clock).isNotNull())
+            for rows, clock in self._recordings
+        ]
+
+    def _sort_into_files(self, file_rows: int) -> None:
+        rows = self._recordings[0].rows
+        for other in self._recordings[1:]:
+            rows = rows.unionByName(other.rows, allowMissingColumns=True)
+        order = [F.coalesce(*(recording.clock for recording in self._recordings)), rows.columns[0]]
+        # The ranges come from a sample. Aiming low leaves few that have to spill into a second file.
+        ranges = max(math.ceil(1.2 * rows.count() / file_rows), self.runs)
+        in_order = rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+        with replacing(self._undelivered) as draft:
+            in_order.write.option("maxRecordsPerFile", file_rows).mode("append").parquet(draft.path)
+
+
+def files_per_trigger(max_per_trigger: int) -> int:
+    """Over how many files, and so over how many tasks at least, a batch of that many rows is spread."""
+    if max_per_trigger < 1:
+        raise ValueError(f"max_per_trigger must be at least 1, got {max_per_trigger}")
+    return math.ceil(max_per_trigger / _MAX_FILE_ROWS)
 
 
 def start_query(writer: DataStreamWriter, folder: Folder, trigger_seconds: int | None) -> StreamingQuery:
@@ -77,7 +116,7 @@ def start_query(writer: DataStreamWriter, folder: Folder, trigger_seconds: int |
     It runs every `trigger_seconds`, or without them takes what input there is and stops.
     """
     trigger = {"processingTime": f"{trigger_seconds} seconds"} if trigger_seconds else {"availableNow": True}
-    with session_options(folder.spark, _STREAM_OPTIONS | _single_machine_options(folder)):
+    with session_options(folder.spark, _STREAM_OPTIONS):
         return writer.trigger(**trigger).start(checkpointLocation=(folder / CHECKPOINT).path)
 
 
@@ -90,39 +129,25 @@ def store_stateful_batch(table: BatchTable, batch: DataFrame, batch_id: int) ->
 
 
 def replay(
-    start: Callable[..., StreamingQuery], folder: Folder, *recordings: Recording, legs: int = DEFAULT_LEGS
+    start: Callable[..., StreamingQuery], folder: Folder, *recordings: Recording, max_per_trigger: int = MAX_PER_TRIGGER
 ) -> None:
-    """Play recordings to a job in order of arrival. `start` gets one stream per recording.
+    """Play recordings to a job in bounded batches. `start` gets one stream per recording.
 
-    The job stops after each leg and resumes from its checkpoint for the next. More legs mean smaller batches
-    and less state. An interrupted replay continues where it stopped when it is called again, so a
-    folder belongs to one recording and one number of legs.
+    The job is stopped halfway and resumed from its checkpoint. An interrupted replay continues where it stopped.
     """
-    inboxes = [Inbox(folder, recording, legs) for recording in recordings]
-    for leg in range(legs):
-        start(*(inbox.deliver(leg) for inbox in inboxes)).awaitTermination()
+    inbox = Inbox(folder, *recordings, max_per_trigger=max_per_trigger)
+    for _ in inbox.deliveries():
+        start(*inbox.streams()).awaitTermination()
 
 
-def _single_machine_options(folder: Folder) -> dict[str, str]:
-    context = folder.spark.sparkContext
-    if not (context.master.startswith("local") and folder.is_local):
-        return {}
-    partitions = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
-    return {
-        # Each partition has a state store of its own, and they are never coalesced.
-        "spark.sql.shuffle.partitions": str(min(partitions, context.defaultParallelism)),
-        # A local rename is atomic as it is. Hadoop's general way starts several processes for each one.
-        "spark.sql.streaming.checkpointFileManagerClass": _RENAMING_CHECKPOINT_MANAGER,
-    }
-
-
-def _periods(recording: Recording, legs: int) -> list[Column]:
-    """Conditions that cut a recording into consecutive periods, half of them before its mean arrival time.
-
-    Quantiles would balance them better, but estimated ones could differ when the replay is resumed.
-    """
-    clock, second = F.col(recording.clock), F.unix_seconds(recording.clock)
-    landmarks = recording.rows.agg(F.min(second), F.avg(second.cast("decimal(18,0)")), F.max(second)).first()
-    cuts = np.interp(np.arange(1, legs) / legs, [0, 0.5, 1], [float(mark or 0) for mark in landmarks])
-    reached = [F.lit(True), *(clock >= F.timestamp_seconds(F.lit(int(cut))) for cut in cuts), F.lit(False)]
-    return [reached[leg] & ~reached[leg + 1] for leg in range(legs)]
+def replay_topic(
+    start: Callable[[DataFrame], StreamingQuery],
+    folder: Folder,
+    messages: Recording,
+    position: str = "earliest",
+    max_per_trigger: int = MAX_PER_TRIGGER,
+) -> None:
+    """`replay` for recorded messages, which the job reads as a topic from a `position` as `Intake` defines it."""
+    inbox = Inbox(folder, messages, max_per_trigger=max_per_trigger)
+    for _ in inbox.deliveries():
+        start(FileTopic(inbox.folder).read_stream(Intake(position, inbox.files_per_trigger))).awaitTermination()

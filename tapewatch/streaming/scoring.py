@@ -4,11 +4,11 @@ import logging
 from datetime import UTC, datetime
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.functions.times import plus_seconds, slot_of
+from tapewatch.functions.times import plus_seconds, slot_of, utc_text
 from tapewatch.operators.conform import accepted, refused, with_reject_reason
 from tapewatch.operators.messages import decode_trades, signal_messages, why_unscorable
 from tapewatch.operators.scoring import as_risk_signals, as_signals, score_trades
@@ -16,10 +16,10 @@ from tapewatch.primitives.tasks import spread
 from tapewatch.schemas import RISK_SIGNALS, TRADE_MESSAGES
 from tapewatch.settings import DEFAULT_RULE, ScoringRule
 from tapewatch.sources.files import Folder
-from tapewatch.sources.scratch import cached, materialize, scratch_scope
+from tapewatch.sources.scratch import cached
 from tapewatch.sources.stores import BatchTable, write_all
 from tapewatch.sources.topics import Topic
-from tapewatch.streaming.hold_back import HoldBack
+from tapewatch.streaming.hold_back import HoldBack, Partitions
 from tapewatch.streaming.runner import start_query
 
 log = logging.getLogger(__name__)
@@ -40,10 +40,14 @@ def risk_signal_table(folder: Folder) -> BatchTable:
 class ScoringJob:
     """Scores each trade against the trades of its symbol and window that arrived in the same batch.
 
-    A batch is one slot of `batch_seconds` on the broker's clock. It is scored once a message arrives
-    `grace_seconds` after its end, so verdicts are the same however Spark cuts the stream. With `batch_seconds`
-    None nothing waits, and each micro-batch is scored as it comes. A late trade keeps its own window and is
-    compared only with those that came with it; nothing is dropped or revised.
+    A batch is one slot of `batch_seconds` on the broker's clock. It is scored once the slowest of the topic's
+    `partitions` is `grace_seconds` past its end, so verdicts are the same however Spark cuts the stream. Messages that
+    still come for it are scored among themselves and listed in `stragglers`. With `batch_seconds` None nothing waits,
+    and each micro-batch is scored as it comes. A late trade keeps its own window and is compared only with those
+    that came with it; nothing is dropped or revised.
+
+    Signals carry the time at which they were computed, or if `dated_by_batch` the end of their batch, which a
+    replay gives again.
 
     If an output fails, the others are still attempted. The query then stops without committing the batch, and
     a restart writes only what is missing.
@@ -57,6 +61,8 @@ class ScoringJob:
         rule: ScoringRule = DEFAULT_RULE,
         batch_seconds: int | None = BATCH_SECONDS,
         grace_seconds: int = 0,
+        partitions: Partitions = Partitions(),
+        dated_by_batch: bool = False,
     ):
         self.folder = folder
         self.unusable_messages = BatchTable(folder / "quarantine" / TRADE_MESSAGES.name)
@@ -64,12 +70,14 @@ class ScoringJob:
         self._signals = signals
         self._anomalies = anomalies
         self._rule = rule
-        if batch_seconds:
-            self._batch_start = slot_of("appended_at", batch_seconds)
-            due_at = plus_seconds(self._batch_start, batch_seconds + grace_seconds)
-        else:
-            self._batch_start = due_at = F.lit(None).cast("timestamp")
-        self._open_batches = HoldBack(folder / "waiting", TRADE_MESSAGES.ddl, "appended_at", due_at, self._score)
+        self._dated_by_batch = dated_by_batch and bool(batch_seconds)
+        self._batch_start = slot_of("appended_at", batch_seconds) if batch_seconds else F.lit(None).cast("timestamp")
+        self._batch_end = plus_seconds(self._batch_start, batch_seconds or 0)
+        due_at = plus_seconds(self._batch_end, grace_seconds)
+        self._open_batches = HoldBack(
+            folder, TRADE_MESSAGES.ddl, "appended_at", due_at, self._score, "topic_partition", partitions
+        )
+        self.stragglers = self._open_batches.stragglers
 
     def start(self, messages: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         return start_query(messages.writeStream.foreachBatch(self._open_batches.process), self.folder, trigger_seconds)
@@ -79,33 +87,32 @@ class ScoringJob:
         self._open_batches.flush()
 
     def _score(self, messages: DataFrame, step: int) -> None:
-        computed_at = F.lit(datetime.now(UTC))
+        computed_at = self._batch_end if self._dated_by_batch else F.lit(datetime.now(UTC))
         checked = decode_trades(spread(messages, "message_id")).withColumn("reject_reason", why_unscorable())
         # Only the quarantine needs a message's text once it is decoded.
         text = F.when(F.col("reject_reason").isNotNull(), F.col("message_value"))
-        with cached(checked.withColumn("message_value", text).drop("event_type", "ingested_at")) as decoded:
-            message_count, unusable_count = decoded.agg(F.count("*"), F.count("reject_reason")).first()
+        checked = checked.withColumns({"message_value": text, "batch_start": self._batch_start})
+        with cached(checked.drop("event_type", "ingested_at"), fill=False) as decoded:
+            trades = decoded.where(F.col("reject_reason").isNull())
             unusable = refused(decoded).select(*TRADE_MESSAGES.columns, "reject_reason")
-            trades = decoded.where(F.col("reject_reason").isNull()).withColumn("batch_start", self._batch_start)
-            scored = score_trades(trades, self._rule, within=["batch_start"])
-            anomaly_count, _, _ = write_all(
-                messages.sparkSession,
-                lambda: self._store_anomalies(as_risk_signals(scored, "message_id", computed_at), step),
-                lambda: self._signals.publish(signal_messages(as_signals(scored, computed_at)), step),
-                lambda: self.unusable_messages.write(unusable, step),
-            )
-        signal_count = message_count - unusable_count
-        log.info("step %d: %d trades, %d signals, %d anomalies", step, message_count, signal_count, anomaly_count)
-
-    def _store_anomalies(self, anomalies: DataFrame, step: int) -> int:
-        """Write the anomalies, if there are any, and return their number."""
-        with scratch_scope():
-            checked = materialize(with_reject_reason(anomalies, RISK_SIGNALS))
-            count = checked.count()
-            if count:
-                write_all(
-                    checked.sparkSession,
-                    lambda: self._anomalies.write(accepted(checked, RISK_SIGNALS), step),
-                    lambda: self.unstorable_anomalies.write(refused(checked), step),
-                )
-        return count
+            with cached(score_trades(trades, self._rule, within=["batch_start"]), fill=False) as scored:
+                tallies = _tally(scored, refused(decoded))
+                writes = [
+                    lambda: self._signals.publish(signal_messages(as_signals(scored, computed_at)), step),
+                    lambda: self.unusable_messages.write(unusable, step),
+                ]
+                if any(tally.anomalies for tally in tallies):
+                    anomalies = with_reject_reason(as_risk_signals(scored, "message_id", computed_at), RISK_SIGNALS)
+                    writes.append(lambda: self._anomalies.write(accepted(anomalies, RISK_SIGNALS), step))
+                    writes.append(lambda: self.unstorable_anomalies.write(refused(anomalies), step))
+                write_all(messages.sparkSession, *writes)
+        for batch, *counts, anomaly_count in tallies:
+            level = logging.WARNING if anomaly_count else logging.INFO
+            log.log(level, "batch %s: %d trades, %d signals, %d anomalies", batch or step // 2, *counts, anomaly_count)
+
+
+def _tally(scored: DataFrame, unusable: DataFrame) -> list[Row]:
+    """The messages, signals and anomalies of each batch in one step, in order."""
+    outcomes = scored.select("batch_start", "is_anomalous").union(unusable.select("batch_start", F.lit(None)))
+    counts = F.count("*"), F.count("is_anomalous"), F.count_if("is_anomalous").alias("anomalies")
+    return sorted(outcomes.groupBy(utc_text("batch_start")).agg(*counts).collect())

@@ -12,47 +12,51 @@ from tapewatch.functions.times import US_PER_SECOND, plus_seconds
 from tapewatch.schemas import SIGNAL_EVENTS, TRADE_EVENTS
 from tapewatch.settings import ALLOWED_LATENESS_SECONDS, CACHE_TTL_SECONDS
 from tapewatch.sources.files import Folder
-from tapewatch.streaming.runner import CHECKPOINT, start_query
+from tapewatch.sources.stores import BatchTable
+from tapewatch.streaming.runner import CHECKPOINT, FINAL_BATCH, start_query, store_stateful_batch
 from tapewatch.streaming.watermarks import timely_trades
 
 
 class SessionJob(ABC):
-    """Appends each symbol's sessions to its output once the watermark has closed them, and then forgets them."""
+    """Appends what each symbol's sessions show to `output` once the watermark has closed them, and forgets them."""
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, output: str):
         self.folder = folder
-        self._output = folder / "closed_sessions"
+        self.output = BatchTable(folder / output)
 
     @abstractmethod
-    def _measures(self) -> dict[str, tuple[str, Column]]:
-        """By name: `count`, `sum`, `min` or `max`, and its argument. No two may share both function and type."""
+    def _measures(self) -> dict[str, Column]:
+        """Aggregates by name. Each must be its own state: a count, a plain sum, a minimum or a maximum."""
 
     @abstractmethod
     def _sessions(self, stream: DataFrame) -> DataFrame:
         """The stream as `symbol` and the measures of each session."""
 
-    def start(self, stream: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
-        writer = self._sessions(stream).writeStream.format("parquet").option("path", self._output.path)
-        return start_query(writer, self.folder, trigger_seconds)
+    @abstractmethod
+    def _findings(self, sessions: DataFrame, are_open: bool) -> DataFrame:
+        """The output rows for closed sessions, or for all the open ones if the input ends now."""
 
-    def closed_sessions(self) -> DataFrame:
-        return self.folder.spark.read.parquet(self._output.path)
+    def start(self, stream: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
+        def store(closed: DataFrame, batch_id: int) -> None:
+            store_stateful_batch(self.output, self._findings(closed, are_open=False), batch_id)
 
-    def all_sessions(self) -> DataFrame:
-        """The closed sessions, and the open ones from the saved state. Read it while the query is stopped.
+        return start_query(self._sessions(stream).writeStream.foreachBatch(store), self.folder, trigger_seconds)
 
-        The state is only read, so the job can still resume. It names each measure after its function.
-        """
-        closed = self.closed_sessions()
+    def pending(self) -> DataFrame:
+        """What the open sessions would add to the output if the input ended now. The saved state is only read."""
         state = self.folder.spark.read.load((self.folder / CHECKPOINT).path, "statestore")
-        names = {(function, closed.schema[name].dataType): name for name, (function, _) in self._measures().items()}
-        saved = state.schema["value"].dataType
-        renamed = [StructField(names.get((part.name, part.dataType), part.name), part.dataType) for part in saved]
-        still_open = state.select(F.col("value").cast(StructType(renamed))).select("value.*")
-        return closed.unionByName(still_open.select(*closed.columns))
+        saved, measures = state.schema["value"].dataType, list(self._measures())
+        names = [*saved.names[: -len(measures)], *measures]
+        named = StructType([StructField(name, part.dataType) for name, part in zip(names, saved, strict=True)])
+        sessions = state.select(F.col("value").cast(named)).select("value.*").select("symbol", *measures)
+        return self._findings(sessions, are_open=True)
+
+    def finish(self) -> None:
+        """Complete the output of an input that has ended. The job must not be resumed."""
+        self.output.write(self.pending(), FINAL_BATCH)
 
     def _aggregate(self, rows: DataFrame, session: Column) -> DataFrame:
-        measures = (F.call_function(*measure).alias(name) for name, measure in self._measures().items())
+        measures = (measure.alias(name) for name, measure in self._measures().items())
         return rows.groupBy("symbol", session).agg(*measures).drop("session_window")
 
 
@@ -68,25 +72,25 @@ class TradeBurstJob(SessionJob):
         min_trades: int = 10,
         lateness_seconds: int = ALLOWED_LATENESS_SECONDS,
     ):
-        super().__init__(folder)
+        super().__init__(folder, "bursts")
         self._run = F.session_window("event_time", f"{max_pause_ms} milliseconds")
         self._is_burst = F.col("trade_count") >= min_trades
         self._lateness_seconds = lateness_seconds
 
-    def bursts(self) -> DataFrame:
-        return self.all_sessions().where(self._is_burst)
-
-    def _measures(self) -> dict[str, tuple[str, Column]]:
+    def _measures(self) -> dict[str, Column]:
         return {
-            "first_ms": ("min", F.col("trade_time_ms")),
-            "last_ms": ("max", F.col("trade_time_ms")),
-            "trade_count": ("count", F.lit(1)),
-            "sell_trades": ("sum", F.when(F.col("is_buyer_maker"), 1).otherwise(0)),
-            "notional": ("sum", turnover()),
+            "first_ms": F.min("trade_time_ms"),
+            "last_ms": F.max("trade_time_ms"),
+            "trade_count": F.count("*"),
+            "sell_trades": F.sum(F.when(F.col("is_buyer_maker"), 1).otherwise(0)),
+            "notional": F.sum(turnover()),
         }
 
     def _sessions(self, stream: DataFrame) -> DataFrame:
-        return self._aggregate(timely_trades(stream, self._lateness_seconds), self._run).where(self._is_burst)
+        return self._aggregate(timely_trades(stream, self._lateness_seconds), self._run)
+
+    def _findings(self, sessions: DataFrame, are_open: bool) -> DataFrame:
+        return sessions.where(self._is_burst)
 
 
 class CacheExpiryJob(SessionJob):
@@ -95,21 +99,12 @@ class CacheExpiryJob(SessionJob):
     INPUT = SIGNAL_EVENTS.only("symbol", "computed_at")
 
     def __init__(self, folder: Folder, ttl_seconds: int = CACHE_TTL_SECONDS, disorder_seconds: int = 1):
-        super().__init__(folder)
+        super().__init__(folder, "expiries")
         self._ttl_seconds = ttl_seconds
         self._disorder = f"{disorder_seconds} seconds"
 
-    def expiries(self) -> DataFrame:
-        """The spells that had run out by the time of the latest signal."""
-        spells = self.all_sessions()
-        expired_at = plus_seconds("last_refresh", self._ttl_seconds)
-        now = spells.agg(F.max("last_refresh")).scalar()
-        expired = spells.where(F.col("symbol").isNotNull() & (expired_at <= now))
-        return expired.select("symbol", expired_at.alias("expired_at"), "live_since", "refreshes")
-
-    def _measures(self) -> dict[str, tuple[str, Column]]:
-        clock = F.col("computed_at")
-        return {"live_since": ("min", clock), "last_refresh": ("max", clock), "refreshes": ("count", F.lit(1))}
+    def _measures(self) -> dict[str, Column]:
+        return {"live_since": F.min("computed_at"), "last_refresh": F.max("computed_at"), "refreshes": F.count("*")}
 
     def _sessions(self, stream: DataFrame) -> DataFrame:
         # Sessions that touch are merged, but a refresh exactly at the expiry comes too late.
@@ -117,3 +112,11 @@ class CacheExpiryJob(SessionJob):
         # Signals without a symbol stay as a group of their own, because they advance the clock.
         refreshes = stream.withColumn("symbol", F.upper("symbol")).withWatermark("computed_at", self._disorder)
         return self._aggregate(refreshes, spell)
+
+    def _findings(self, sessions: DataFrame, are_open: bool) -> DataFrame:
+        expired_at = plus_seconds("last_refresh", self._ttl_seconds)
+        if are_open:
+            # The latest signal, which is the clock, is always in an open spell.
+            sessions = sessions.where(expired_at <= sessions.agg(F.max("last_refresh")).scalar())
+        named = sessions.where(F.col("symbol").isNotNull())
+        return named.select("symbol", expired_at.alias("expired_at"), "live_since", "refreshes")

@@ -1,6 +1,8 @@
 """Matching the signal stream to the trade stream, to measure the time from arrival to verdict."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,7 +11,13 @@ from tapewatch.functions.times import micros_between, plus_seconds
 from tapewatch.operators.trades import TRADE_KEY
 from tapewatch.schemas import SIGNAL_EVENTS, TRADE_EVENTS
 from tapewatch.sources.files import Folder
-from tapewatch.streaming.runner import start_query
+from tapewatch.sources.scratch import cached
+from tapewatch.sources.stores import BatchTable
+from tapewatch.streaming.runner import FINAL_BATCH, start_query, store_stateful_batch
+
+_PAIR = """
+    signal_record_id bigint, trade_record_id bigint, symbol string, trade_id bigint, severity string, latency_us bigint
+"""
 
 
 class SignalLatencyJob:
@@ -24,14 +32,9 @@ class SignalLatencyJob:
 
     def __init__(self, folder: Folder, max_latency_seconds: int = 120, disorder_seconds: int = 1):
         self.folder = folder
-        self._output = folder / "latencies"
+        self.latencies = BatchTable(folder / "latencies", _PAIR)
         self._max_latency_seconds = max_latency_seconds
-        self._disorder = f"{disorder_seconds} seconds"
-
-    def oldest_match(self, signals: DataFrame) -> Column:
-        """Where to start the trade stream for recorded signals: no trade that arrived earlier can match one."""
-        first_signal = signals.agg(F.unix_micros(F.min("computed_at"))).first()[0]
-        return plus_seconds(F.timestamp_micros(F.lit(first_signal).cast("bigint")), -self._max_latency_seconds)
+        self._disorder_seconds = disorder_seconds
 
     def start(self, signals: DataFrame, trades: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         has_key = all_present(*TRADE_KEY)
@@ -60,18 +63,24 @@ class SignalLatencyJob:
         pairs = signals.join(trades, is_match, "left").select(
             "signal_record_id", "trade_record_id", *TRADE_KEY, "severity", latency
         )
-        writer = pairs.writeStream.format("parquet").option("path", self._output.path)
+        writer = pairs.writeStream.foreachBatch(partial(store_stateful_batch, self.latencies))
         return start_query(writer, self.folder, trigger_seconds)
 
-    def emitted(self) -> DataFrame:
-        return self.folder.spark.read.parquet(self._output.path)
+    def finish(self, signals: DataFrame, trades: DataFrame) -> None:
+        """Store the signals that still awaited a match when these inputs ended. The job must not be resumed.
 
-    def final_result(self, signals: DataFrame) -> DataFrame:
-        """For an input that has ended: all that was emitted, and those of its `signals` that still await a match."""
-        emitted = self.emitted()
-        delivered = signals.select(F.col("record_id").alias("signal_record_id"), *TRADE_KEY, "severity")
-        waiting = delivered.join(emitted, "signal_record_id", "left_anti").distinct()
-        return emitted.unionByName(waiting, allowMissingColumns=True)
+        An older signal must have been emitted, with or without a trade; if one was not, this fails.
+        """
+        ends = signals.agg(F.max("computed_at")), trades.where(all_present(*TRADE_KEY)).agg(F.max("ingested_at"))
+        delivered = signals.withColumnRenamed("record_id", "signal_record_id")
+        never_emitted = delivered.join(self.latencies.read(), "signal_record_id", "left_anti").distinct()
+        with cached(never_emitted, fill=False) as absent:
+            # The extra second allows for the watermark's coarser clock.
+            due_at = plus_seconds("computed_at", self._disorder_seconds + 1)
+            if lost := absent.where((due_at < ends[0].scalar()) & (due_at < ends[1].scalar())).count():
+                raise RuntimeError(f"{lost} signals are behind the watermark but were never emitted")
+            unmatched = absent.withColumns(dict.fromkeys(("trade_record_id", "latency_us"), F.lit(None).cast("bigint")))
+            self.latencies.write(unmatched.select(*self.latencies.schema.names), FINAL_BATCH)
 
     def _once(self, records: DataFrame, clock: str) -> DataFrame:
-        return records.withWatermark(clock, self._disorder).dropDuplicates(["record_id", clock])
+        return records.withWatermark(clock, f"{self._disorder_seconds} seconds").dropDuplicates(["record_id", clock])

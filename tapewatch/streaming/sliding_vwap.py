@@ -59,3 +59,4 @@ class SlidingVwapJob:
 
     def _upsert(self, changed: DataFrame, batch_id: int) -> None:
         store_stateful_batch(self._windows, changed, batch_id)
+        self._windows.compact(WINDOW_KEY, keys=WINDOW_KEY)

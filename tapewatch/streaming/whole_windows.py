@@ -33,7 +33,7 @@ class WholeWindowJob:
         closes_at = plus_seconds(
             slot_of_ms("trade_time_ms", rule.window_seconds), rule.window_seconds + lateness_seconds
         )
-        self.open_windows = HoldBack(folder / "waiting", self.INPUT.ddl, "ingested_at", closes_at, self._score)
+        self.open_windows = HoldBack(folder, self.INPUT.ddl, "ingested_at", closes_at, self._score)
 
     def start(self, trades: DataFrame, trigger_seconds: int | None = None) -> StreamingQuery:
         writer = trades.where(has_finite_figures()).writeStream.foreachBatch(self.open_windows.process)

@@ -8,8 +8,12 @@ import pyarrow as pa
 
 TOLERANCE = 1e-7
 
-# Columns that hold the time of the run, and that no definition can state.
-CLOCK_COLUMNS = {"score_stream_to_signal_topic": ["computed_at"], "score_stream_to_risk_signals": ["computed_at"]}
+# Columns that hold the time of the run or depend on the layout of files, and that no definition can state.
+UNSTATED_COLUMNS = {
+    "score_stream_to_signal_topic": ["computed_at"],
+    "score_stream_to_risk_signals": ["computed_at"],
+    "archive_compaction": ["files_before", "files_after"],
+}
 
 
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:

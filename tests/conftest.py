@@ -15,6 +15,10 @@ def spark():
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         # A zone with daylight saving and an odd offset exposes anything that depends on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
+        # A local rename is atomic as it is. Hadoop's general way starts several processes for each one.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
     }
     session = build_session("tapewatch-tests", "local[*]", options)
     session.sparkContext.setLogLevel("ERROR")
@@ -24,4 +28,6 @@ def spark():
 @pytest.fixture(scope="session")
 def test_data() -> Path:
     """The folder that holds the generated data sets sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

@@ -26,7 +26,7 @@ def frame(without=None, **changes):
 def test_a_wrapped_frame_becomes_a_keyed_message_with_all_twelve_fields(spark, tmp_path):
     wrapped = json.dumps({"stream": "btcusdt@trade", "data": {**TRADE, "b": 11}})
     data = write_tables(tmp_path, exchange_frames=[{"payload": wrapped, "received_at": at(1)}], watchlist=BITCOIN_ONLY)
-    jobs.ingest_frames_to_topic(spark, data, str(tmp_path / "out"), legs=1)
+    jobs.ingest_frames_to_topic(spark, data, str(tmp_path / "out"))
     [(key, value)] = values(spark.read.parquet(str(tmp_path / "out" / TRADE_TOPIC)), "message_key", "message_value")
     assert key == "BTCUSDT"
     assert json.loads(value) == {
@@ -80,6 +80,25 @@ def test_a_wrongly_typed_member_harms_no_other(spark):
     assert values(decoded, *fields) == [(True, "17", None, None, 3.0, None, None)]
 
 
+def test_numbers_in_text_members_keep_their_spelling_and_long_ones_harm_nothing(spark):
+    long_number = "9" * 1_200
+    texts = [
+        '{"symbol":12345678.90, "event_type" : 1.50, "trade_time_iso": -1E+2, "price": 1.50}',
+        f'{{"note": "x: {long_number}, \\" y", "other": [1, {long_number}], "symbol": {long_number}, "price": 2}}',
+        '{"symbol": "a\\"symbol\\":1.0", "event_type": true}',
+        '{"symbol": 01}',
+        f'{{{long_number}: 1}}',
+    ]
+    decoded = decode_trades(table(spark, TRADE_MESSAGES, [{"message_value": text} for text in texts]))
+    assert values(decoded, "message_id", "is_decoded", "symbol", "event_type", "trade_time_iso", "price") == [
+        (1, True, "12345678.90", "1.50", "-1E+2", 1.5),
+        (2, True, long_number, None, None, 2),
+        (3, True, 'a"symbol":1.0', "true", None, None),
+        (4, False, None, None, None, None),
+        (5, False, None, None, None, None),
+    ]
+
+
 def test_a_message_is_parsed_once_however_its_fields_are_used(spark, tmp_path):
     messages = read_table(spark, write_tables(tmp_path, trade_messages=[{}]), TRADE_MESSAGES)
     plan = physical_plan(decode_trades(messages).where("is_decoded AND price > 0 AND symbol = 'BTCUSDT'"))
@@ -91,9 +110,11 @@ def test_ingest_keeps_arrival_order_and_quarantines_only_malformed_frames(spark,
     frames += [{"payload": payload} for payload in ("pong", " ", frame(s="UNLISTED"))]
     data = write_tables(tmp_path, exchange_frames=frames, watchlist=BITCOIN_ONLY)
     output = Folder(spark, str(tmp_path / "out"))
-    jobs.ingest_frames_to_topic(spark, data, output.path, legs=1)
-    stored = FileTopic(output / TRADE_TOPIC).read_in_order(0)
-    assert values(stored, "key_position", "message_id") == [(place, 21 - place) for place in range(1, 21)]
+    jobs.ingest_frames_to_topic(spark, data, output.path)
+    topic = FileTopic(output / TRADE_TOPIC)
+    batches = [values(topic.read_in_order(batch), "key_position", "message_id") for batch in topic.batches.numbers()]
+    assert [message for batch in batches for _, message in batch] == list(range(20, 0, -1))
+    assert all([place for place, _ in batch] == list(range(1, len(batch) + 1)) for batch in batches)
     assert values(BatchTable(output / "dead_letters").read(), "payload", "reject_reason") == [("pong", "bad_json")]
 
 
@@ -107,7 +128,7 @@ def test_a_second_replay_of_dead_letters_publishes_nothing_twice(spark, tmp_path
         (2, 67500.5, TRADE["E"], True, False),
         (3, 67500.5, TRADE["T"], False, True),
     ]
-    still_refused = BatchTable(output / "unrecoverable").read_latest()
+    still_refused = spark.read.parquet(f"{output.path}/unrecoverable")
     assert values(still_refused, "frame_id", "reject_reason") == [(4, "bad_value")]
 
 
@@ -121,3 +142,17 @@ def test_a_second_run_of_the_whole_chain_adds_nothing(spark, tmp_path):
     assert values(alerts, "trade_id", "price_zscore", "fintrac_reportable") == [(10, pytest.approx(3.0151134), True)]
     counts = [spark.read.parquet(str(output / name)).count() for name in ("trades", "scored_trades", "dead_letters")]
     assert counts == [11, 11, 1]
+
+
+def test_a_later_run_of_the_whole_chain_scores_only_the_windows_of_new_trades(spark, tmp_path, monkeypatch):
+    def run(name, payloads):
+        frames = [{"payload": payload} for payload in payloads]
+        data = write_tables(tmp_path / name, exchange_frames=frames, watchlist=BITCOIN_ONLY)
+        return jobs.frames_to_alerts(spark, data, str(tmp_path / "out"))
+
+    run("first", [frame(t=number, p="100", T=30_000 * (number // 10)) for number in range(30)])
+    scored, score_trades = [], jobs.score_trades
+    monkeypatch.setattr(jobs, "score_trades", lambda trades, rule: scored.append(trades) or score_trades(trades, rule))
+    alerts = run("second", [frame(t=30, p="200", T=59_999), frame(t=0, p="900", T=60_000)])
+    assert values(alerts, "trade_id", "price_zscore") == [(30, pytest.approx(3.0151134))]
+    assert values(scored[-1], "trade_id") == [*range(10, 20), 30]

@@ -13,6 +13,7 @@ from tapewatch.sources.stores import BatchTable
 from tapewatch.sources.topics import FileTopic, Intake
 from tapewatch.streaming.alert_workflow import AlertWorkflowJob
 from tapewatch.streaming.dedup import DedupJob
+from tapewatch.streaming.hold_back import Partitions
 from tapewatch.streaming.running_baseline import RunningBaselineJob
 from tapewatch.streaming.scoring import ScoringJob, risk_signal_table
 from tapewatch.streaming.sessions import CacheExpiryJob, TradeBurstJob
@@ -23,6 +24,7 @@ from tapewatch.streaming.whole_windows import WholeWindowJob
 from tests.tables import at, ms, table, values
 
 ONE_OUTLIER = [100.0] * 10 + [200.0]
+ONE_PARTITION = Partitions(count=1)
 
 
 @pytest.fixture
@@ -46,8 +48,8 @@ def crash_after_writing(job, layout, rows, monkeypatch):
     """Run a batch that writes all of its outputs but fails before it is committed."""
     write = BatchTable.write
 
-    def write_then_fail(self, batch, number):
-        write(self, batch, number)
+    def write_then_fail(*arguments):
+        write(*arguments)
         raise OSError("made-up crash")
 
     stream = deliver(job.folder, layout, rows)
@@ -72,7 +74,7 @@ class TestScoring:
         return FileTopic(folder / "signals")
 
     def test_a_batch_waits_until_it_is_complete(self, folder, signals, caplog):
-        job = ScoringJob(folder, signals, risk_signal_table(folder))
+        job = ScoringJob(folder, signals, risk_signal_table(folder), partitions=ONE_PARTITION)
         messages = [message(number, number, price) for number, price in enumerate(ONE_OUTLIER)]
         run(job, TRADE_MESSAGES, messages[:6])
         assert signals.read().count() == 0
@@ -104,11 +106,15 @@ class TestScoring:
                 raise OSError("made-up outage")
 
         messages = [message(number, 0, price) for number, price in enumerate(ONE_OUTLIER)]
+        broken, mended = (
+            ScoringJob(folder, signals, anomalies, partitions=ONE_PARTITION)
+            for anomalies in (BrokenTable(), risk_signal_table(folder))
+        )
         with pytest.raises(StreamingQueryException, match="made-up outage"):
-            run(ScoringJob(folder, signals, BrokenTable()), TRADE_MESSAGES, [*messages, message(11, 30)])
+            run(broken, TRADE_MESSAGES, [*messages, message(11, 30)])
         assert signals.read().count() == 11
 
-        run(ScoringJob(folder, signals, risk_signal_table(folder)), TRADE_MESSAGES, [message(12, 60)])
+        run(mended, TRADE_MESSAGES, [message(12, 60)])
         assert values(signals.read(), "message_id") == list(range(12))
         assert values(risk_signal_table(folder).read(), "source_id") == [10]
 
@@ -120,6 +126,25 @@ class TestScoring:
         assert values(job.unstorable_anomalies.read(), "source_id", "reject_reason") == [(10, "null_value")]
         assert values(job.unusable_messages.read(), "reject_reason") == ["bad_time"]
 
+    @pytest.mark.parametrize(("files_per_trigger", "partitions"), [(None, None), (1, None), (1, 2)])
+    def test_a_lagging_partition_changes_no_verdict(self, folder, signals, files_per_trigger, partitions):
+        messages = [message(number, number, price) for number, price in enumerate(ONE_OUTLIER)]
+        deliver(folder, TRADE_MESSAGES, [*messages[:6], message(11, 65)])
+        deliver(folder, TRADE_MESSAGES, [{**late, "topic_partition": 1} for late in messages[6:]])
+        job = ScoringJob(folder, signals, risk_signal_table(folder), partitions=Partitions(partitions))
+        topic = FileTopic(folder / "inbox" / TRADE_MESSAGES.name)
+        job.start(topic.read_stream(Intake(max_per_trigger=files_per_trigger))).awaitTermination()
+        job.finish()
+        assert values(risk_signal_table(folder).read(), "source_id") == [10]
+
+    def test_an_idle_partition_is_not_waited_for_and_its_stragglers_are_reported(self, folder, signals, caplog):
+        job = ScoringJob(folder, signals, risk_signal_table(folder), partitions=Partitions(2, idle_seconds=60))
+        run(job, TRADE_MESSAGES, [{**message(1, 0), "topic_partition": 1}, message(2, 61)])
+        assert values(signals.read(), "message_id") == [1]
+        run(job, TRADE_MESSAGES, [{**message(3, 1), "topic_partition": 1}])
+        assert values(signals.read(), "message_id") == [1, 3] and values(job.stragglers.read(), "message_id") == [3]
+        assert "1 rows came after their group was closed" in caplog.text
+
     def test_start_position_and_intake(self, folder, signals):
         for number in range(3):
             deliver(folder, TRADE_MESSAGES, [message(number, 60 * number)])
@@ -161,20 +186,21 @@ def test_a_trade_dated_in_the_future_does_not_close_sliding_windows(folder, monk
 def test_a_late_trade_joins_two_runs_into_one_burst(folder):
     job = TradeBurstJob(folder, min_trades=3)
     run(job, TRADE_EVENTS, [trade(1, 0), trade(2, 4), trade(3, 6.001)])
-    assert job.bursts().count() == 0
+    assert job.pending().count() == 0
     run(job, TRADE_EVENTS, [trade(4, 2, arrival=602, is_buyer_maker=True)])
     burst = [(ms(0), ms(4), 3, 1, 300)]
-    assert values(job.bursts(), "first_ms", "last_ms", "trade_count", "sell_trades", "notional") == burst
-    assert job.closed_sessions().count() == 0
+    assert values(job.pending(), "first_ms", "last_ms", "trade_count", "sell_trades", "notional") == burst
+    assert job.output.read().count() == 0
     run(job, TRADE_EVENTS, [trade(5, 7_200)])
-    assert job.closed_sessions().count() == job.bursts().count() == 1
+    assert (job.output.read().count(), job.pending().count()) == (1, 0)
 
 
 def test_a_refresh_must_come_strictly_before_the_expiry(folder):
     job = CacheExpiryJob(folder)
     run(job, SIGNAL_EVENTS, [{"computed_at": at(0, 1)}, {"computed_at": at(300), "symbol": "btcusdt"}])
     run(job, SIGNAL_EVENTS, [{"computed_at": at(600)}, {"computed_at": at(900), "symbol": None}])
-    assert values(job.expiries(), "expired_at", "live_since", "refreshes") == [
+    job.finish()
+    assert values(folder.spark.read.parquet(job.output.folder.path), "expired_at", "live_since", "refreshes") == [
         (at(600), at(0, 1), 2),
         (at(900), at(600), 1),
     ]
@@ -216,17 +242,20 @@ def test_a_signal_waits_for_its_trade_until_none_can_come(folder):
 
     def run_both(signals, trades):
         job.start(deliver(folder, SIGNAL_EVENTS, signals), deliver(folder, TRADE_EVENTS, trades)).awaitTermination()
-        return values(job.emitted(), "signal_record_id", "trade_record_id", "latency_us")
+        return values(job.latencies.read(), "signal_record_id", "trade_record_id", "latency_us")
 
     signals = [{"record_id": number, "trade_id": 6 + number, "computed_at": at(120)} for number in (1, 2)]
     assert run_both(signals, [trade(5, -1, trade_id=7)]) == []
-    if_ended_now = job.final_result(table(folder.spark, SIGNAL_EVENTS, signals))
-    assert values(if_ended_now, "signal_record_id", "trade_record_id") == [(1, None), (2, None)]
-
     much_later = {"record_id": 3, "trade_id": 99, "computed_at": at(900)}
     emitted = run_both([*signals, much_later], [trade(6, 0, trade_id=7)] * 2 + [trade(9, 900)])
     assert emitted == [(1, 6, 120_000_000), (2, None, None)]
 
+    trades, never_streamed = table(folder.spark, TRADE_EVENTS, [trade(9, 900)]), {"record_id": 4}
+    with pytest.raises(RuntimeError, match="1 signals"):
+        job.finish(table(folder.spark, SIGNAL_EVENTS, [*signals, much_later, never_streamed]), trades)
+    job.finish(table(folder.spark, SIGNAL_EVENTS, [*signals, much_later]), trades)
+    assert values(job.latencies.read(), "signal_record_id", "trade_record_id") == [(1, 6), (2, None), (3, None)]
+
 
 def test_review_actions_apply_once_and_in_their_own_order(folder):
     job = AlertWorkflowJob(folder)
