@@ -86,7 +86,7 @@ def _detections(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         return F.get(F.lit(values).cast(f"array<{data_type}>"), number)
 
     # The Kelvin sign is the one letter beyond ASCII that would turn into a plain ASCII letter.
-    lowered = F.lower(F.replace(F.coalesce("text", F.lit("")), F.lit("K"), F.lit("ĸ")))
+    lowered = F.lower(F.replace(F.coalesce("text", F.lit("")), F.lit("\N{KELVIN SIGN}"), F.lit("\N{DEGREE SIGN}")))
     words = docs.select(document_key().alias("document"), F.regexp_extract_all(lowered, F.lit(_WORD), 0).alias("words"))
 
     gates: dict[str, list[int]] = {}

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tapewatch.llm.linking import link_buckets
 from tapewatch.llm.staging import document_key, lookup_side, spare_name, stage, stage_result
 from tapewatch.primitives.groups import join_summary
+from tapewatch.session import session_options
 
 _BITS = 64
 
@@ -29,10 +30,10 @@ _PUNCTUATION = f"[{_SIGNS}\\u2000-\\u206F]+"
 class LineSimilarity:
     """When two normalised lines are linked.
 
-    They must share a key, their signatures may differ in `max_bits` bits, and their edit distance may be `100 -
-    min_percent` percent of the longer one. Signatures within `sure_bits` always share a key, and those further apart
-    often do. A key is `key_blocks` of `sure_bits + key_blocks` blocks. The defaults give 10 keys of 26 bits, enough
-    for a billion distinct lines; 3 gives 20 of 32 bits and 4 gives 35 of 37.
+    They must share a key, their signatures may differ in `max_bits` bits, and their edit distance in words may be
+    `100 - min_percent` percent of the longer one. Signatures within `sure_bits` always share a key, and those further
+    apart often do. A key is `key_blocks` of `sure_bits + key_blocks` blocks. The defaults give 10 keys of 26 bits,
+    enough for a billion distinct lines; 3 gives 20 of 32 bits and 4 gives 35 of 37.
     """
 
     min_percent: int = 80
@@ -68,73 +69,41 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(),
 
 
 def line_signatures(docs: DataFrame) -> DataFrame:
-    """For every line with a word: its `place`, and the `line_hash`, `length` and `signature` of its normal form.
+    """The `place`, `line_hash` and `signature` of every line that has a word, as a staged table.
 
-    Each distinct word votes on every bit with its length in bytes, so that short, common words do not pull unrelated
-    lines together. The votes are added up in the task that read them, two bits to a long.
+    Narrow counters are twice as fast as wide ones. The few lines that are too long for them are counted again.
     """
     lines = docs.select(document_key().alias("document"), "text").select(
         "document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    normal = F.array_join("words", " ")
-    line = ["doc_id", "text_hash", "line_no", "line_hash", "length"]
-    # An inner explode would make Catalyst add a filter that normalises every line a second time.
-    votes = (
-        lines.withColumn("words", _normal_words(F.col("line")))
-        .withColumns({"line_hash": F.xxhash64(normal), "length": F.length(normal)})
-        .select(*line, F.explode_outer(F.array_distinct("words")).alias("word"))
-        .where(F.col("word").isNotNull())
-        .select(*line, F.xxhash64("word").alias("bits"), F.octet_length("word").cast("long").alias("weight"))
-    )
-    half = _BITS // 2
-    ayes = [F.shiftrightunsigned("bits", bit).bitwiseAND(1 + 2**half) * F.col("weight") for bit in range(half)]
-    tallies = votes.groupBy(*line).agg(
-        F.sum("weight").alias("weight"), *(F.sum(aye).alias(f"ayes_{bit}") for bit, aye in enumerate(ayes))
-    )
-    lower_bits = [F.col(f"ayes_{bit}").bitwiseAND(2**half - 1) for bit in range(half)]
-    upper_bits = [F.shiftright(f"ayes_{bit}", half) for bit in range(half)]
-    majorities = [(tally > F.shiftright("weight", 1)).cast("long") for tally in lower_bits + upper_bits]
-    signature = _any_bits([F.shiftleft(majority, bit) for bit, majority in enumerate(majorities)])
-    place = F.struct("doc_id", "text_hash", "line_no")
-    return tallies.select(place.alias("place"), "line_hash", "length", signature.alias("signature"))
+    signatures = stage(_simhash(lines, counter_bits=16))
+    too_long = signatures.where(F.col("signature").isNull())
+    if not too_long.count():
+        return signatures
+    recounted = _simhash(_lines_at(docs, too_long), counter_bits=32)
+    return signatures.dropna(subset="signature").union(stage(recounted))
 
 
-def within_edit_distance(pairs: DataFrame, min_percent: int) -> DataFrame:
-    """The rows whose arrays `left_words` and `right_words`, joined by spaces, have that edit similarity or more.
+def word_symbols(line: str) -> Column:
+    """A line with one character for each of its words, picked by a hash from over a million."""
 
-    The distance takes quadratic time, so it is computed only if replacing whole words is not cheap enough already,
-    and only for the part between the words that both lines begin and end with.
-    """
-    left, right = F.col("left_words"), F.col("right_words")
+    def code_point(word: Column) -> Column:
+        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(0x100000)) + 0x10000), 8, "0")
 
-    def spaced(words: Column) -> Column:
-        return F.concat_ws(" ", words, F.lit(""))
+    return F.decode(F.unhex(F.array_join(F.transform(F.array_remove(_words(line), ""), code_point), "")), "UTF-32")
 
-    def replacing(one: Column, other: Column) -> Column:
-        return F.when(one == other, 0).otherwise(F.greatest(F.length(one), F.length(other)) + 1)
 
-    def common_run(one: Column, other: Column) -> Column:
-        return F.array_position(F.array_append(F.zip_with(one, other, F.equal_null), False), False) - 1
-
-    def middle(words: Column) -> Column:
-        return spaced(F.slice(words, F.col("head") + 1, F.size(words) - F.col("head") - F.col("tail")))
-
-    longer = F.greatest(F.length(spaced(left)), F.length(spaced(right))).cast("long") - 1
-    room = F.least(F.size(left), F.size(right)) - F.col("head")
-    allowed, bound = F.col("allowed"), F.aggregate(F.zip_with(left, right, replacing), F.lit(0), lambda a, b: a + b)
-    return (
-        pairs.withColumn("allowed", F.floor(longer * (100 - min_percent) / 100).cast("int"))
-        .withColumn("head", common_run(left, right))
-        .withColumn("tail", F.least(common_run(F.reverse(left), F.reverse(right)), room))
-        .where((bound <= allowed) | (F.call_function("levenshtein", middle(left), middle(right), allowed) >= 0))
-        .drop("allowed", "head", "tail")
-    )
+def are_similar(one: Column, other: Column, min_percent: int) -> Column:
+    """Whether the edit distance of two strings leaves at least that percentage of the longer one."""
+    longer = F.greatest(F.length(one), F.length(other)).cast("long")
+    allowed = F.floor(longer * (100 - min_percent) / 100).cast("int")
+    return (one == other) | (F.call_function("levenshtein", one, other, allowed) >= 0)
 
 
 def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Exact repeats are settled first, so that a line counts once in the search however often it occurs."""
-    same_line = ["line_hash", "signature", "length"]
-    occurrences = stage(line_signatures(docs))
+    same_line = ["line_hash", "signature"]
+    occurrences = line_signatures(docs)
     lines = stage(occurrences.groupBy(*same_line).agg(F.min("place").alias("node"), F.count("*").alias("copies")))
     repeated = lookup_side(lines.where(F.col("copies") > 1))
     repeats = join_summary(occurrences, repeated, same_line).where(F.col("place") != F.col("node")).select("place")
@@ -147,37 +116,65 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity
     def are_close(one: Column, other: Column) -> Column:
         return F.bit_count(one.bitwiseXOR(other)) <= similarity.max_bits
 
-    def may_link(one: Column, other: Column) -> Column:
-        shorter, longer = F.least(one["length"], other["length"]), F.greatest(one["length"], other["length"])
-        return are_close(one["signature"], other["signature"]) & (100.0 * shorter >= similarity.min_percent * longer)
-
     keys = [F.xxhash64(F.lit(mask), F.col("signature").bitwiseAND(mask)) for mask in similarity.key_masks()]
-    keyed = lines.select(F.explode(F.array(*keys)).alias("bucket"), "node", "signature", F.col("length").cast("long"))
+    keyed = lines.select(F.explode(F.array(*keys)).alias("bucket"), "node", "signature")
     # Most keys have one line, and most of the others have two that met by chance, which their signatures show.
     is_open = (F.count("*") > 2) | ((F.count("*") == 2) & are_close(F.min("signature"), F.max("signature")))
     buckets = stage(keyed.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open").select("bucket"))
     entries = stage(keyed.join(lookup_side(buckets), "bucket", "left_semi"))
-    words = stage(_words_at(docs, stage(_by_document(entries.select(F.col("node").alias("place"))))))
+    wanted = _lines_at(docs, entries.select(F.col("node").alias("place")))
+    texts = stage(wanted.select(_place(), word_symbols("line").alias("symbols")))
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(words.toDF("left", "left_words"), "left").join(words.toDF("right", "right_words"), "right")
-        return within_edit_distance(pairs, similarity.min_percent).select("left", "right")
+        pairs = pairs.join(texts.toDF("left", "one"), "left").join(texts.toDF("right", "other"), "right")
+        return pairs.where(are_similar(F.col("one"), F.col("other"), similarity.min_percent)).select("left", "right")
+
+    return link_buckets(
+        entries.withColumn("unit", F.col("node")),
+        bounds={"first": F.min("node"), "signature": F.min("signature")},
+        may_link=lambda one, other: are_close(one["signature"], other["signature"]),
+        verify=verify,
+    )
 
-    bounds = {"first": F.min("node"), "signature": F.min("signature"), "length": F.min("length")}
-    return link_buckets(entries.withColumn("unit", F.col("node")), bounds, may_link, verify)
 
+def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
+    """The signatures of lines, or null for one whose votes do not fit the counters. 32 bits fit any line.
 
-def _words_at(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The place and the normalised words of each line in `wanted(document, line_nos)`."""
+    Each distinct word votes on every bit with half its bytes, so that short, common words do not pull unrelated
+    lines together. The votes are added up in the task that read them, several counters to a long.
+    """
+    line = ["doc_id", "text_hash", "line_no", "line_hash"]
+    weight = F.greatest(F.shiftright(F.octet_length("word"), 1), F.lit(1)).cast("long")
+    votes = (
+        lines.withColumn("line_hash", F.xxhash64("line"))
+        .select(*line, F.explode(F.array_distinct(_words("line"))).alias("word"))
+        .where(F.col("word") != "")
+        .select(*line, F.xxhash64("word").alias("bits"), weight.alias("weight"))
+    )
+    # Tally i has the counters of bits i, i + counter_bits and so on.
+    ones, capacity = sum(2**bit for bit in range(0, _BITS, counter_bits)), 2 ** (counter_bits - 1) - 1
+    ayes = [F.shiftrightunsigned("bits", bit).bitwiseAND(ones) * F.col("weight") for bit in range(counter_bits)]
+    # This much more carries into the top bit of exactly those counters that have a majority.
+    head_start = F.when(F.sum("weight") <= capacity, (capacity - F.shiftright(F.sum("weight"), 1)) * ones)
+    signature = F.lit(0)
+    for bit in range(counter_bits):
+        majorities = F.shiftrightunsigned(F.col(f"ayes_{bit}") + F.col("head_start"), counter_bits - 1).bitwiseAND(ones)
+        signature = signature.bitwiseOR(F.shiftleft(majorities, bit))
+    # The top bit of the highest counter is the sign, so this arithmetic has to wrap around.
+    with session_options(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
+        sums = (F.sum(aye).alias(f"ayes_{bit}") for bit, aye in enumerate(ayes))
+        tallies = votes.groupBy(*line).agg(head_start.alias("head_start"), *sums)
+        return tallies.select(_place(), "line_hash", signature.alias("signature"))
+
+
+def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
     return (
         docs.select(document_key().alias("document"), "text")
-        .join(lookup_side(wanted), "document")
+        .join(lookup_side(stage(_by_document(places))), "document")
         .select("document", "line_nos", F.split("text", "\n").alias("lines"))
         .select("document.*", "lines", F.explode("line_nos").alias("line_no"))
-        .select(
-            F.struct("doc_id", "text_hash", "line_no").alias("place"),
-            _normal_words(F.get("lines", "line_no")).alias("words"),
-        )
+        .select("doc_id", "text_hash", "line_no", F.get("lines", "line_no").alias("line"))
+        .distinct()
     )
 
 
@@ -186,14 +183,13 @@ def _by_document(places: DataFrame) -> DataFrame:
     return places.groupBy(document).agg(F.collect_set("place.line_no").alias("line_nos"))
 
 
-def _normal_words(line: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _PUNCTUATION, " "), " "), "")
+def _place() -> Column:
+    return F.struct("doc_id", "text_hash", "line_no").alias("place")
 
 
-def _any_bits(values: list[Column]) -> Column:
-    """The bitwise OR of many columns, as a balanced tree."""
-    middle = len(values) // 2
-    return _any_bits(values[:middle]).bitwiseOR(_any_bits(values[middle:])) if middle else values[0]
+def _words(line: str) -> Column:
+    """The words of a line in lower case, and empty strings where several spaces or signs stood together."""
+    return F.split(F.regexp_replace(F.lower(line), _PUNCTUATION, " "), " ")
 
 
 def _bit(position: int) -> int:
