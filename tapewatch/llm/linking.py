@@ -5,8 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.staging import stage
-from tapewatch.primitives.groups import join_summary
+from tapewatch.llm.staging import fits_broadcast, lookup_side, stage
 
 
 def link_buckets(
@@ -18,86 +17,92 @@ def link_buckets(
 ) -> DataFrame:
     """The components, as `connected_components` gives them, of all true links between nodes that share a bucket.
 
-    `entries` has `bucket`, `node`, and `unit`: the set of nodes that is verified together with this one. `bounds`
-    are aggregates over a unit's entries in a bucket, and `may_link` tells from two structs of them whether the units
-    can hold a link. `verify` turns pairs of units into the true links between their nodes, both as `left`, `right`.
+    `entries` is a staged table of `bucket`, `node` and, if sets of nodes are verified together, their `unit`. `bounds`
+    are aggregates over a unit's entries in a bucket, or plain columns if every node is a unit by itself. `may_link`
+    tells from two structs of them whether the units can hold a link, and `verify` turns pairs of units into the true
+    links between their nodes, both as `left`, `right`.
 
     Each unit is first verified against one leader of its bucket, the unit with the lowest bounds. That joins a
     family of any size in linear time. Then only the strays, the nodes outside the largest component of their bucket,
     meet the rest of it. Pairs within one component are never looked at, as they could not change the result.
     """
-    aggregates = [aggregate.alias(name) for name, aggregate in bounds.items()]
+    measures = [measure.alias(name) for name, measure in bounds.items()]
     own, other = F.col("own"), F.col("other")
 
     def verified(pairs: DataFrame) -> DataFrame:
         pairs = pairs.where((own["unit"] != other["unit"]) & may_link(own, other))
         return verify(pairs.select(own["unit"].alias("left"), other["unit"].alias("right")).distinct())
 
-    units = entries.groupBy("bucket", "unit").agg(*aggregates).select("bucket", F.struct(*bounds, "unit").alias("own"))
-    links = verified(join_summary(units, units.groupBy("bucket").agg(F.min(own).alias("other")), ["bucket"]))
+    has_units = "unit" in entries.columns
+    if has_units:
+        units = stage(entries.groupBy("bucket", "unit").agg(*measures))
+    else:
+        units = entries.select("bucket", F.col("node").alias("unit"), *measures)
+    units = units.select("bucket", F.struct(*bounds, "unit").alias("own"))
+    leaders = stage(units.groupBy("bucket").agg(F.min(own).alias("other")))
+    links = verified(units.join(lookup_side(leaders), "bucket"))
     components = connected_components(links if known_links is None else links.unionByName(known_links))
 
-    placed = entries.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    divided = (
-        placed.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.max(F.struct("count", "component"))["component"].alias("largest"), F.count("*").alias("components"))
-        .where(F.col("components") > 1)
+    so_far = lookup_side(components)
+    unsettled = _in_divided_buckets(entries, so_far)
+    if has_units:
+        sole_component = F.when(F.min("component") == F.max("component"), F.min("component")).alias("component")
+        unsettled = unsettled.groupBy("bucket", "unit", "is_stray").agg(*measures, sole_component)
+    else:
+        unsettled = unsettled.select("bucket", F.col("node").alias("unit"), "is_stray", *measures, "component")
+    unsettled = stage(unsettled.select("bucket", F.struct(*bounds, "unit", "is_stray", "component").alias("own")))
+    late_links = verified(
+        unsettled.where(own["is_stray"])
+        .join(unsettled.toDF("bucket", "other"), "bucket")
+        .where(~other["is_stray"] | (own["unit"] < other["unit"]))
+        .where(F.coalesce(own["component"] != other["component"], F.lit(True)))
     )
-    sole_component = F.when(F.min("component") == F.max("component"), F.min("component")).alias("component")
-    unsettled = stage(
-        join_summary(placed, divided, ["bucket"])
-        .groupBy("bucket", "unit", (F.col("component") != F.col("largest")).alias("is_stray"))
-        .agg(*aggregates, sole_component)
-    )
-    unit = F.struct(*bounds, "unit", "is_stray", "component")
-    late_links = stage(
-        verified(
-            unsettled.where("is_stray")
-            .select("bucket", unit.alias("own"))
-            .join(unsettled.select("bucket", unit.alias("other")), "bucket")
-            .where(~other["is_stray"] | (own["unit"] < other["unit"]))
-            .where(F.coalesce(own["component"] != other["component"], F.lit(True)))
-        )
-    )
-    if late_links.isEmpty():
-        return components
-    return connected_components(late_links.unionByName(components.toDF("left", "right")))
+    merges = connected_components(_relabel(late_links, so_far, "left", "right"))
+    return stage(_relabel(components, lookup_side(merges), "component").union(merges))
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, its smallest node, for each node of `links(left, right)` that is not that smallest.
 
-    Nodes may be of any ordered type. Large-star and small-star steps alternate until only stars are left (Kiveris and
-    others, SoCC 2014), which takes about log n rounds. No node's neighbours are ever gathered in one place.
+    Nodes may be of any ordered type. In each pass every node hooks onto its lowest neighbour, pointer doubling takes
+    it to the root of that tree, and the links between trees are left for the next pass. Two passes at least halve the
+    trees of a component. No node's neighbours are ever gathered in one place.
     """
+    edges = stage(_downward(links))
+    # No table below has more rows than the edges, so one measurement covers them all.
+    as_lookup = F.broadcast if fits_broadcast(edges) else lambda table: table
+    components = edges.limit(0)
+    while edges.count():
+        roots = _flatten(stage(edges.groupBy("node").agg(F.min("component").alias("component"))), as_lookup)
+        components = stage(_relabel(components, as_lookup(roots), "component").union(roots))
+        edges = stage(_downward(_relabel(edges.toDF("left", "right"), as_lookup(roots), "left", "right")))
+    return components
+
+
+def _downward(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("component"))
-    edges = stage(edges.where(F.col("node") != F.col("component")).distinct())
-    while not _are_stars(edges):
-        edges = stage(_large_star(_small_star(edges)).distinct())
-    return edges
-
-
-def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("component").alias("lowest"))
+    return edges.where(F.col("node") != F.col("component"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Every node keeps the edge to its lowest neighbour, and hands its other lower neighbours over to that one."""
-    moved = F.when(F.col("component") == F.col("lowest"), F.col("node")).otherwise(F.col("component"))
-    with_lowest = join_summary(edges, _lowest_neighbours(edges), ["node"])
-    return with_lowest.select(moved.alias("node"), F.col("lowest").alias("component"))
+def _flatten(parents: DataFrame, as_lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Point every node of a forest at its root."""
+    while parents.join(as_lookup(parents.toDF("component", "above")), "component", "left_semi").count():
+        parents = stage(_relabel(parents, as_lookup(parents), "component"))
+    return parents
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Every node hands its higher neighbours over to its lowest one."""
-    with_lowest = join_summary(edges, _lowest_neighbours(edges).toDF("component", "lowest"), ["component"], "left")
-    return with_lowest.select("node", F.coalesce("lowest", "component").alias("component"))
+def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in the given columns by their components."""
+    for column in columns:
+        joined = rows.join(components.toDF("_node", "_component"), F.col(column) == F.col("_node"), "left")
+        rows = joined.withColumn(column, F.coalesce("_component", column)).drop("_node", "_component")
+    return rows
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("component", "node")).alias("is_higher", "end"))
-    degrees = ends.groupBy("end").agg(F.max("is_higher").alias("has_lower"), F.count("*").alias("degree"))
-    return degrees.where((F.col("has_lower") == 1) & (F.col("degree") > 1)).count() == 0
+def _in_divided_buckets(entries: DataFrame, components: DataFrame) -> DataFrame:
+    """The entries of the buckets that hold several components, with their `component` and `is_stray`."""
+    placed = _relabel(entries.withColumn("component", F.col("node")), components, "component")
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    buckets = placed.groupBy("bucket", "component").count().groupBy("bucket").agg(largest, F.count("*").alias("parts"))
+    divided = stage(buckets.where(F.col("parts") > 1).drop("parts"))
+    return placed.join(lookup_side(divided), "bucket").withColumn("is_stray", F.col("component") != F.col("largest"))

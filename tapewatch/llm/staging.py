@@ -31,16 +31,21 @@ def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFra
 
 
 def lookup_side(staged: DataFrame) -> DataFrame:
-    """Measure a staged table and mark it for broadcast if it is small, which spares the texts a shuffle.
+    """Mark a staged table for broadcast if it is small, which spares the other side of a join its shuffle.
 
-    A larger one is joined by shuffling. The table may hold numbers, structs of them and arrays of either.
+    A larger one is joined by shuffling, and adaptive execution then splits the partitions of hot keys.
     """
+    return F.broadcast(staged) if fits_broadcast(staged) else staged
+
+
+def fits_broadcast(staged: DataFrame) -> bool:
+    """Measure a staged table, which may hold numbers, structs of them and arrays of either."""
     row_bytes = F.lit(_fixed_bytes(staged.schema))
     for field in staged.schema:
         if isinstance(field.dataType, ArrayType):
             row_bytes += _fixed_bytes(field.dataType.elementType) * F.zeroifnull(F.array_size(field.name)).cast("long")
     limit = int(staged.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(staged) if (staged.agg(F.sum(row_bytes)).first()[0] or 0) <= limit else staged
+    return (staged.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
 
 
 def document_key() -> Column:
