@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.linking import link_buckets
 from tapewatch.llm.staging import document_key, lookup_side, spare_name, stage, stage_result
-from tapewatch.primitives.groups import join_summary
 from tapewatch.session import session_options
 
 _BITS = 64
 
-# Latin-1 signs and controls, and general punctuation. Java tests a list of characters much faster than a category.
+# Updating an aggregate costs more than the votes of one word, so several words vote in each row.
+_WORDS_PER_ROW = 8
+
+# Latin-1 signs and controls, and general punctuation, whose characters all begin with one byte in UTF-8.
 _SIGNS = "".join(f"\\x{code:02X}" for code in range(0x100) if not chr(code).isalnum() and code != 0x20)
-_PUNCTUATION = f"[{_SIGNS}\\u2000-\\u206F]+"
+_WIDE_SIGNS, _WIDE_SIGN_OPENING = r"\u2000-\u206F", b"\xe2"
 
 
 @dataclass(frozen=True)
@@ -105,21 +107,21 @@ def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     same_line = ["line_hash", "signature"]
     occurrences = line_signatures(docs)
     lines = stage(occurrences.groupBy(*same_line).agg(F.min("place").alias("node"), F.count("*").alias("copies")))
-    repeated = lookup_side(lines.where(F.col("copies") > 1))
-    repeats = join_summary(occurrences, repeated, same_line).where(F.col("place") != F.col("node")).select("place")
+    repeated = lookup_side(lines.where(F.col("copies") > 1).drop("copies"))
+    repeats = occurrences.join(repeated, same_line).where(F.col("place") != F.col("node")).select("place")
     return _by_document(repeats.union(_similar_lines(docs, lines, similarity).select("node")))
 
 
 def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The components of the distinct lines, each named by the place of its first occurrence."""
 
-    def are_close(one: Column, other: Column) -> Column:
-        return F.bit_count(one.bitwiseXOR(other)) <= similarity.max_bits
+    def are_few(differing_bits: Column) -> Column:
+        return F.bit_count(differing_bits) <= similarity.max_bits
 
     keys = [F.xxhash64(F.lit(mask), F.col("signature").bitwiseAND(mask)) for mask in similarity.key_masks()]
     keyed = lines.select(F.explode(F.array(*keys)).alias("bucket"), "node", "signature")
     # Most keys have one line, and most of the others have two that met by chance, which their signatures show.
-    is_open = (F.count("*") > 2) | ((F.count("*") == 2) & are_close(F.min("signature"), F.max("signature")))
+    is_open = (F.count("*") > 2) | ((F.count("*") == 2) & are_few(F.bit_xor("signature")))
     buckets = stage(keyed.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open").select("bucket"))
     entries = stage(keyed.join(lookup_side(buckets), "bucket", "left_semi"))
     wanted = _lines_at(docs, entries.select(F.col("node").alias("place")))
@@ -130,9 +132,9 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity
         return pairs.where(are_similar(F.col("one"), F.col("other"), similarity.min_percent)).select("left", "right")
 
     return link_buckets(
-        entries.withColumn("unit", F.col("node")),
-        bounds={"first": F.min("node"), "signature": F.min("signature")},
-        may_link=lambda one, other: are_close(one["signature"], other["signature"]),
+        entries,
+        bounds={"doc_id": F.col("node.doc_id"), "signature": F.col("signature")},
+        may_link=lambda one, other: are_few(one["signature"].bitwiseXOR(other["signature"])),
         verify=verify,
     )
 
@@ -143,19 +145,27 @@ def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
     Each distinct word votes on every bit with half its bytes, so that short, common words do not pull unrelated
     lines together. The votes are added up in the task that read them, several counters to a long.
     """
-    line = ["doc_id", "text_hash", "line_no", "line_hash"]
-    weight = F.greatest(F.shiftright(F.octet_length("word"), 1), F.lit(1)).cast("long")
+    line, voters = ["doc_id", "text_hash", "line_no", "line_hash"], range(_WORDS_PER_ROW)
+    ballots = {}
+    for voter in voters:
+        word = F.coalesce(F.get("words", F.col("first") + voter), F.lit(""))
+        size = F.octet_length(word).cast("long")
+        ballots[f"bits_{voter}"] = F.xxhash64(word)
+        ballots[f"weight_{voter}"] = F.greatest(F.shiftright(size, 1), F.least(size, F.lit(1)))
     votes = (
-        lines.withColumn("line_hash", F.xxhash64("line"))
-        .select(*line, F.explode(F.array_distinct(_words("line"))).alias("word"))
-        .where(F.col("word") != "")
-        .select(*line, F.xxhash64("word").alias("bits"), weight.alias("weight"))
+        lines.withColumns({"line_hash": F.xxhash64("line"), "words": F.array_distinct(_words("line"))})
+        .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(_WORDS_PER_ROW))))
+        .withColumns(ballots)
     )
+    total = F.sum(sum(F.col(f"weight_{voter}") for voter in voters))
     # Tally i has the counters of bits i, i + counter_bits and so on.
     ones, capacity = sum(2**bit for bit in range(0, _BITS, counter_bits)), 2 ** (counter_bits - 1) - 1
-    ayes = [F.shiftrightunsigned("bits", bit).bitwiseAND(ones) * F.col("weight") for bit in range(counter_bits)]
+    ayes = [
+        F.expr(" + ".join(f"(shiftrightunsigned(bits_{voter}, {bit}) & {ones}) * weight_{voter}" for voter in voters))
+        for bit in range(counter_bits)
+    ]
     # This much more carries into the top bit of exactly those counters that have a majority.
-    head_start = F.when(F.sum("weight") <= capacity, (capacity - F.shiftright(F.sum("weight"), 1)) * ones)
+    head_start = F.when(total <= capacity, (capacity - F.shiftright(total, 1)) * ones)
     signature = F.lit(0)
     for bit in range(counter_bits):
         majorities = F.shiftrightunsigned(F.col(f"ayes_{bit}") + F.col("head_start"), counter_bits - 1).bitwiseAND(ones)
@@ -163,8 +173,8 @@ def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
     # The top bit of the highest counter is the sign, so this arithmetic has to wrap around.
     with session_options(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
         sums = (F.sum(aye).alias(f"ayes_{bit}") for bit, aye in enumerate(ayes))
-        tallies = votes.groupBy(*line).agg(head_start.alias("head_start"), *sums)
-        return tallies.select(_place(), "line_hash", signature.alias("signature"))
+        tallies = votes.groupBy(*line).agg(total.alias("total"), head_start.alias("head_start"), *sums)
+        return tallies.where(F.col("total") > 0).select(_place(), "line_hash", signature.alias("signature"))
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -188,8 +198,13 @@ def _place() -> Column:
 
 
 def _words(line: str) -> Column:
-    """The words of a line in lower case, and empty strings where several spaces or signs stood together."""
-    return F.split(F.regexp_replace(F.lower(line), _PUNCTUATION, " "), " ")
+    """The words of a line in lower case, and empty strings where several spaces or signs stood together.
+
+    Java tests a list of Latin-1 characters much faster than a wider class, so only lines that need it get that one.
+    """
+    has_wide_signs = F.contains(F.col(line).cast("binary"), F.lit(_WIDE_SIGN_OPENING))
+    narrowed = F.when(has_wide_signs, F.regexp_replace(line, f"[{_WIDE_SIGNS}]", " ")).otherwise(F.col(line))
+    return F.split(F.regexp_replace(F.lower(narrowed), f"[{_SIGNS}]", " "), " ")
 
 
 def _bit(position: int) -> int:
