@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm.staging import fits_broadcast, lookup_side, stage
 
+_STEPS_PER_ROUND = 3
+
 
 def link_buckets(
     entries: DataFrame,
@@ -71,12 +73,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = stage(_downward(links))
     # No table below has more rows than the edges, so one measurement covers them all.
     as_lookup = F.broadcast if fits_broadcast(edges) else lambda table: table
-    components = edges.limit(0)
+    components = None
     while edges.count():
         roots = _flatten(stage(edges.groupBy("node").agg(F.min("component").alias("component"))), as_lookup)
-        components = stage(_relabel(components, as_lookup(roots), "component").union(roots))
+        components = stage(_relabel(components, as_lookup(roots), "component").union(roots)) if components else roots
         edges = stage(_downward(_relabel(edges.toDF("left", "right"), as_lookup(roots), "left", "right")))
-    return components
+    return components or edges
 
 
 def _downward(links: DataFrame) -> DataFrame:
@@ -85,10 +87,14 @@ def _downward(links: DataFrame) -> DataFrame:
 
 
 def _flatten(parents: DataFrame, as_lookup: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Point every node of a forest at its root."""
-    while parents.join(as_lookup(parents.toDF("component", "above")), "component", "left_semi").count():
-        parents = stage(_relabel(parents, as_lookup(parents), "component"))
-    return parents
+    """Point every node of a forest at its root. It is flat once the last of a round's steps moves no node."""
+    while True:
+        lookup = as_lookup(parents)
+        climbed = _relabel(parents, lookup, *["component"] * (_STEPS_PER_ROUND - 1))
+        climbed = stage(_relabel(climbed.withColumn("before", F.col("component")), lookup, "component"))
+        parents = climbed.drop("before")
+        if not climbed.where(F.col("before") != F.col("component")).count():
+            return parents
 
 
 def _relabel(rows: DataFrame, components: DataFrame, *columns: str) -> DataFrame:
