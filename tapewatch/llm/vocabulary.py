@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 from tapewatch.llm.batches import raw_bytes
 
 # How many fragments a worker remembers, and how much text it searches for distinct ones at a time.
-REMEMBERED_FRAGMENTS = 2**19
+REMEMBERED_FRAGMENTS = 2**18
 FRAGMENT_SLICE_BYTES = 2**21
 
 # The splitting rules under which `Fragments` is known to cut only between pre-tokens.
