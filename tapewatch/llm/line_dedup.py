@@ -61,9 +61,11 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(),
     document, line_nos, lines = spare_name(), spare_name(), spare_name()
     is_changed = F.col(line_nos).isNotNull()
     kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos), lambda no: F.get(lines, no))
+    # As a plain column, the split would be copied into `kept` and run once per line by a caller's filter on the text.
+    split_once = F.explode(F.array(F.when(is_changed, F.split("text", "\n"))))
     return (
         docs.join(lookup_side(removed.toDF(document, line_nos)), document_key() == F.col(document), "left")
-        .withColumn(lines, F.when(is_changed, F.split("text", "\n")))
+        .withColumn(lines, split_once)
         .withColumn("text", F.when(is_changed, F.array_join(kept, "\n")).otherwise(F.col("text")))
         .withColumn(output, F.zeroifnull(F.array_size(line_nos)))
         .drop(document, line_nos, lines)

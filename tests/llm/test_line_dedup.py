@@ -102,6 +102,12 @@ def test_odd_rows(spark):
     assert set(values(cleaned, *CLASHING_NAMES)) == {CLASHING_NAMES}
 
 
+def test_a_filter_on_the_result_does_not_split_a_text_once_per_line(spark):
+    cleaned = dedup_lines(documents(spark, [(1, "one\ntwo\none"), (2, "two")])).where(F.col("text") != "")
+    assert values(cleaned, "doc_id", "text") == [(1, "one\ntwo")]
+    assert cleaned._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
