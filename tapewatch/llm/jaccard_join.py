@@ -129,7 +129,11 @@ def _link_sets(texts: DataFrame, sets: DataFrame, resemblance: Resemblance) -> D
         return reaches(F.least(one["rest"], other["rest"]), one["size"], other["size"], resemblance.min_percent)
 
     def verify(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(groups.toDF("left", "queries"), "left").join(groups.toDF("right", "group"), "right")
+        # Most groups are in no pair, and their tokens need no shuffle.
+        pairs = stage(pairs)
+        paired = lookup_side(pairs.select(F.explode(F.array("left", "right")).alias("unit")))
+        wanted = groups.join(paired, "unit", "left_semi")
+        pairs = pairs.join(wanted.toDF("left", "queries"), "left").join(wanted.toDF("right", "group"), "right")
         return _open_groups(pairs, resemblance.min_percent)
 
     with_itself = groups.where(F.size("group.documents") > 1).withColumn("queries", F.col("group"))
