@@ -3,6 +3,9 @@
 A few words make a text toxic, and a cosine over all its words would find texts on the same topic instead. So the
 TF-IDF vectors are taken over the terms that the labels show to lean toxic. A term is a word or a word's first
 bytes, which lets inflected forms that were never labelled find their relatives.
+
+A cosine ignores how much of the text it rests on: one stray word in a long text points the same way as several in a
+short one. So the vote is calibrated together with the number of those words and the length of the text.
 """
 
 from dataclasses import dataclass, replace
@@ -18,20 +21,20 @@ from tapewatch.llm.batches import inverse_document_frequencies, share, text_func
 from tapewatch.llm.block_max import BlockMaxIndex
 from tapewatch.llm.staging import spare_name, stage
 from tapewatch.llm.training import labelled_sample
-from tapewatch.llm.words import bare_words
+from tapewatch.llm.words import Words, bare_words
 from tapewatch.primitives.groups import first_per_key
 from tapewatch.sources.scratch import scratch_scope
 
 _STEM_BYTES = 4
 
-# A term leans toxic if it triples the odds and passes a G-test at p = 0.0001.
-_MIN_ODDS_RATIO = 3.0
-_MIN_G_STATISTIC = 15.1
+# A term leans toxic if it multiplies the odds by six and passes a G-test at p = 0.000001, as so many are tested.
+_MIN_ODDS_RATIO = 6.0
+_MIN_G_STATISTIC = 23.9
 
 # The weight of a standing vote for "not toxic", so that a few distant neighbours decide little.
 _DOUBT = 0.25
 
-_EVIDENCE = "array<struct<doc_id: long, label: int, cosine: double>>"
+_FINDINGS = "evidence array<struct<doc_id: long, label: int, cosine: double>>, n_leaning long, n_words long"
 
 
 @dataclass(frozen=True)
@@ -43,29 +46,34 @@ class TermSpace:
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """TF-IDF vectors of length 1: the offsets of the texts, and term numbers with their weights."""
-        text_numbers, terms = _find_terms(self.terms, texts)
+        return self.weigh(*_find_terms(self.terms, texts), len(texts))
+
+    def weigh(self, text_numbers: np.ndarray, terms: np.ndarray, n_texts: int) -> tuple[np.ndarray, ...]:
+        """`vectors` from the text and the term of every occurrence."""
         cells, counts = tally(text_numbers << 32 | terms)
         text_numbers, terms = cells >> 32, cells & 0xFFFFFFFF
         weights = (1 + np.log(counts)) * self.idf[terms]
         weights /= np.sqrt(np.bincount(text_numbers, weights**2))[text_numbers]
-        return np.searchsorted(text_numbers, np.arange(len(texts) + 1)), terms, weights
+        return np.searchsorted(text_numbers, np.arange(n_texts + 1)), terms, weights
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The indexed examples, and the line that turns the toxic share of a vote into log-odds."""
+    """The indexed examples, and the plane that turns the measures of a vote into log-odds."""
 
     space: TermSpace
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
-    slope: float = 0.0
+    slopes: tuple[float, ...] = (0.0, 0.0, 0.0, 0.0)
     intercept: float = 0.0
 
-    def evidence(self, texts: pa.Array) -> pa.Array:
-        """The nearest examples of each text, nearest first."""
-        offsets, terms, weights = self.space.vectors(texts)
+    def findings(self, texts: pa.Array) -> pa.Array:
+        """The nearest examples of each text, nearest first, how many of its words lean toxic, and how many it has."""
+        words = bare_words(texts)
+        places, terms = _term_places(self.space.terms, words)
+        offsets, terms, weights = self.space.weigh(_texts_of(places, words), terms, len(texts))
         nothing = np.empty(0, np.int64), np.empty(0)
         found = [
             self.index.nearest(terms[first:end], weights[first:end], self.neighbours) if first < end else nothing
@@ -74,7 +82,9 @@ class ToxicityModel:
         rows, cosines = map(np.concatenate, zip(*found))
         fields = {"doc_id": self.doc_ids[rows], "label": self.labels[rows], "cosine": cosines}
         examples = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        return pa.ListArray.from_arrays(offsets_of([len(rows) for rows, _ in found]).astype(np.int32), examples)
+        evidence = pa.ListArray.from_arrays(offsets_of([len(rows) for rows, _ in found]).astype(np.int32), examples)
+        n_leaning = np.bincount(_texts_of(np.unique(places), words), minlength=len(texts))
+        return pa.StructArray.from_arrays([evidence, n_leaning, words.counts], ["evidence", "n_leaning", "n_words"])
 
 
 def fit_toxicity_model(
@@ -100,15 +110,17 @@ def fit_toxicity_model(
         idf = inverse_document_frequencies(docs, lambda texts: _find_terms(terms, texts), len(terms))
         model = _index_examples(examples, TermSpace(terms, idf), neighbours)
 
-        others = F.filter("evidence", lambda example: example["doc_id"] != F.col("doc_id"))
+        others = F.filter("findings.evidence", lambda example: example["doc_id"] != F.col("doc_id"))
+        measures = _measures(F.col("findings").withField("evidence", F.slice(others, 1, neighbours)))
         votes = (
-            examples.withColumn("evidence", _evidence(examples, replace(model, neighbours=neighbours + 1)))
-            .select(_toxic_share(F.slice(others, 1, neighbours)).alias("share"), "label")
+            examples.withColumn("findings", _findings(examples, replace(model, neighbours=neighbours + 1)))
+            .withColumns(measures)
+            .select(*measures, "label")
             .toArrow()
-            .sort_by([("share", "ascending"), ("label", "ascending")])
+            .sort_by([(name, "ascending") for name in (*measures, "label")])
         )
-    slope, intercept = _platt_scaling(votes["share"].to_numpy(), votes["label"].to_numpy())
-    return replace(model, slope=slope, intercept=intercept)
+    *slopes, intercept = _platt_scaling([votes[name].to_numpy() for name in measures], votes["label"].to_numpy())
+    return replace(model, slopes=tuple(slopes), intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -118,15 +130,26 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     voice. Ties go to the example that is first in the index. Every row is scored by its text alone. Other columns
     pass through, except that those named like the two results are replaced.
     """
-    evidence = spare_name()
-    log_odds = model.slope * _toxic_share(F.col(evidence)) + model.intercept
-    results = {"score": 1 / (1 + F.exp(-log_odds)), "evidence": F.col(evidence)}
-    return docs.withColumn(evidence, _evidence(docs, model)).withColumns(results).drop(evidence)
+    findings = spare_name()
+    measures = _measures(F.col(findings)).values()
+    log_odds = model.intercept + sum(slope * measure for slope, measure in zip(model.slopes, measures))
+    results = {"score": 1 / (1 + F.exp(-log_odds)), "evidence": F.col(findings)["evidence"]}
+    return docs.withColumn(findings, _findings(docs, model)).withColumns(results).drop(findings)
 
 
-def _evidence(docs: DataFrame, model: ToxicityModel) -> Column:
+def _findings(docs: DataFrame, model: ToxicityModel) -> Column:
     shared = share(docs.sparkSession, model)
-    return text_function(lambda texts: shared.value.evidence(texts), _EVIDENCE)("text")
+    return text_function(lambda texts: shared.value.findings(texts), _FINDINGS)("text")
+
+
+def _measures(findings: Column) -> dict[str, Column]:
+    """What a score is calibrated on. The length only qualifies leaning words, so without any it is left out."""
+    return {
+        "share": _toxic_share(findings["evidence"]),
+        "log_leaning": F.log1p(findings["n_leaning"]),
+        "log_words": F.when(findings["n_leaning"] > 0, F.log1p(findings["n_words"])).otherwise(0.0),
+        "has_leaning": (findings["n_leaning"] > 0).cast("double"),
+    }
 
 
 def _toxic_share(evidence: Column) -> Column:
@@ -183,37 +206,48 @@ def _index_examples(examples: DataFrame, space: TermSpace, neighbours: int) -> T
     return ToxicityModel(space, index, indexed["doc_id"].to_numpy(), indexed["label"].to_numpy(), neighbours)
 
 
-def _platt_scaling(shares: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of a logistic regression on softened labels, by damped Newton steps."""
+def _platt_scaling(measures: list[np.ndarray], labels: np.ndarray) -> list[float]:
+    """The slopes and the intercept of a logistic regression on softened labels, by damped Newton steps."""
     n_toxic = labels.sum()
     targets = np.where(labels == 1, (n_toxic + 1) / (n_toxic + 2), 1 / (len(labels) - n_toxic + 2))
-    inputs, line = np.column_stack([shares, np.ones(len(shares))]), np.zeros(2)
+    inputs, line = np.column_stack([*measures, np.ones(len(labels))]), np.zeros(len(measures) + 1)
     for _ in range(100):
         predicted = sigmoid(inputs @ line)
-        curvature = inputs.T @ (inputs * (predicted * (1 - predicted))[:, None]) + 1e-6 * np.eye(2)
+        curvature = inputs.T @ (inputs * (predicted * (1 - predicted))[:, None]) + 1e-6 * np.eye(len(line))
         step = np.linalg.solve(curvature, inputs.T @ (targets - predicted))
         line += step / max(1, np.abs(step).max())
-    return float(line[0]), float(line[1])
+    return line.tolist()
 
 
-def _all_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word followed by that of its stem, and the offsets of the texts."""
-    words = bare_words(texts)
-    return np.column_stack([words.hashes, words.stems(_STEM_BYTES)]).ravel().view(np.int64), 2 * words.offsets
+def _all_terms(words: Words) -> np.ndarray:
+    """The hash of every word followed by that of its stem."""
+    return np.column_stack([words.hashes, words.stems(_STEM_BYTES)]).ravel().view(np.int64)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
-    hashes, offsets = _all_terms(texts)
-    return pa.array([tally(terms)[0] for terms in np.split(hashes, offsets[1:-1])], pa.list_(pa.int64()))
+    words = bare_words(texts)
+    by_text = np.split(_all_terms(words), 2 * words.offsets[1:-1])
+    return pa.array([tally(terms)[0] for terms in by_text], pa.list_(pa.int64()))
 
 
 def _find_terms(terms: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The text and the term number of every occurrence of one of `terms`."""
-    hashes, offsets = _all_terms(texts)
+    words = bare_words(texts)
+    places, numbers = _term_places(terms, words)
+    return _texts_of(places, words), numbers
+
+
+def _term_places(terms: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The position of the word and the term number of every occurrence of one of `terms`."""
+    hashes = _all_terms(words)
     # Few words are terms, and a table of the last 16 bits turns the others away faster than a search does.
     suspects = np.flatnonzero(np.isin(hashes & 0xFFFF, terms & 0xFFFF, kind="table"))
     numbers = positions_in(terms, hashes[suspects])
-    return np.searchsorted(offsets, suspects[numbers >= 0], side="right") - 1, numbers[numbers >= 0]
+    return suspects[numbers >= 0] // 2, numbers[numbers >= 0]
+
+
+def _texts_of(places: np.ndarray, words: Words) -> np.ndarray:
+    return np.searchsorted(words.offsets, places, side="right") - 1
 
 
 def _lowest_shingles(texts: pa.Array) -> pa.Array:
