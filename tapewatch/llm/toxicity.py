@@ -25,7 +25,8 @@ from tapewatch.llm.words import Words, bare_words
 from tapewatch.primitives.groups import first_per_key
 from tapewatch.sources.scratch import scratch_scope
 
-_STEM_BYTES = 4
+_STEM_BYTES = (4, 7)
+_TERMS_PER_WORD = 1 + len(_STEM_BYTES)
 
 # A term leans toxic if it multiplies the odds by six and passes a G-test at p = 0.000001, as so many are tested.
 _MIN_ODDS_RATIO = 6.0
@@ -220,13 +221,14 @@ def _platt_scaling(measures: list[np.ndarray], labels: np.ndarray) -> list[float
 
 
 def _all_terms(words: Words) -> np.ndarray:
-    """The hash of every word followed by that of its stem."""
-    return np.column_stack([words.hashes, words.stems(_STEM_BYTES)]).ravel().view(np.int64)
+    """The hash of every word followed by those of its stems, with 0 for a stem that is longer than the word."""
+    stems = (words.stems(stem_bytes) * (words.lengths >= stem_bytes) for stem_bytes in _STEM_BYTES)
+    return np.column_stack([words.hashes, *stems]).ravel().view(np.int64)
 
 
 def _distinct_terms(texts: pa.Array) -> pa.Array:
     words = bare_words(texts)
-    by_text = np.split(_all_terms(words), 2 * words.offsets[1:-1])
+    by_text = np.split(_all_terms(words), _TERMS_PER_WORD * words.offsets[1:-1])
     return pa.array([tally(terms)[0] for terms in by_text], pa.list_(pa.int64()))
 
 
@@ -243,7 +245,7 @@ def _term_places(terms: np.ndarray, words: Words) -> tuple[np.ndarray, np.ndarra
     # Few words are terms, and a table of the last 16 bits turns the others away faster than a search does.
     suspects = np.flatnonzero(np.isin(hashes & 0xFFFF, terms & 0xFFFF, kind="table"))
     numbers = positions_in(terms, hashes[suspects])
-    return suspects[numbers >= 0] // 2, numbers[numbers >= 0]
+    return suspects[numbers >= 0] // _TERMS_PER_WORD, numbers[numbers >= 0]
 
 
 def _texts_of(places: np.ndarray, words: Words) -> np.ndarray:
