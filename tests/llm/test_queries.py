@@ -74,6 +74,15 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, test_data,
     assert ((judged["score"] - judged["label"]) ** 2).mean() < 0.01
 
 
+def test_held_out_toxicity_is_found_wherever_the_text_is_not_junk(spark, test_data):
+    # Junk can carry a toxic label without holding a toxic word.
+    labels = pq.read_table(test_data / "sf0.1" / "labels.parquet").to_pandas()
+    scored = queries.toxicity_scores(spark, str(test_data / "sf0.1")).toArrow().to_pandas()
+    judged = scored[scored["held_out"]].merge(labels[labels["quality"] == 1], on="doc_id")
+    assert ((judged["predicted"] == judged["toxic"]).groupby(judged["toxic"]).mean() > 0.98).all()
+    assert ((judged["score"] - judged["toxic"]) ** 2).mean() < 0.005
+
+
 def test_exactly_the_documents_with_a_benchmark_item_are_flagged(spark, data):
     leaks = verbatim_leaks(data, column(f"{data}/documents.parquet", "text"))
     assert leaks and set(values(queries.benchmark_contamination(spark, data).where("contaminated"), "doc_id")) == leaks
