@@ -130,15 +130,15 @@ def ewma_bands(
         return _blend(state, _weighted_state(F.lit(weight), as_double(window["close_price"])))
 
     first_close = as_double(F.col("windows")[0]["close_price"])
-    history = Window.partitionBy("symbol").orderBy("block")
-    earlier_effects = F.collect_list("effect").over(history.rowsBetween(Window.unboundedPreceding, -1))
-    windows = (
+    blocks = (
         window_summary(archive, window_seconds)
         .groupBy("symbol", block.alias("block"))
         .agg(F.sort_array(F.collect_list(F.struct("window_start", "close_price"))).alias("windows"))
         .withColumn("effect", F.aggregate("windows", _weighted_state(F.lit(0.0), first_close), add_close))
-        .withColumns({"earlier": earlier_effects, "origin": F.first(first_close).over(history)})
-        .withColumn("start", F.aggregate("earlier", _weighted_state(F.lit(1.0), F.col("origin")), _blend))
+        .withColumn("first_close", first_close)
+    )
+    windows = (
+        join_summary(blocks, _starting_states(blocks), ["symbol", "block"])
         .select("symbol", "block", "start", F.posexplode("windows").alias("index", "window"))
         .select("symbol", "block", "start", "index", "window.*")
     )
@@ -164,6 +164,22 @@ def ewma_bands(
     )
 
 
+def _starting_states(blocks: DataFrame) -> DataFrame:
+    """The `start` of every block, from one fold per symbol. Only the effects meet there, never the windows."""
+
+    def add_block(states: Column, block: Column) -> Column:
+        return F.array_append(states, _blend(F.element_at(states, -1), block["effect"]))
+
+    origin = _weighted_state(F.lit(1.0), F.col("history")[0]["first_close"])
+    states = F.aggregate("history", F.array(origin), add_block)
+    starts = F.arrays_zip(F.col("history.block").alias("block"), F.slice(states, 1, F.size("history")).alias("start"))
+    return (
+        blocks.groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(F.struct("block", "first_close", "effect"))).alias("history"))
+        .select("symbol", F.inline(starts))
+    )
+
+
 def _weighted_state(weight: Column, mean: Column, variance: Column | float = 0.0) -> Column:
     return F.struct(weight.alias("weight"), mean.alias("mean"), F.lit(variance).alias("variance"))
 
