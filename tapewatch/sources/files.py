@@ -26,6 +26,11 @@ class Folder:
     def name(self) -> str:
         return self._location.getName()
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with what only this session knows spelled out: the default file system and the working folder."""
+        return self._file_system.makeQualified(self._location).toString()
+
     @property
     def parent(self) -> "Folder":
         return Folder(self.spark, self._file_system.makeQualified(self._location).getParent().toString())
