@@ -4,10 +4,10 @@ A payload passes between the JVM, Python and storage only in chunks, so a record
 memory of a task. Each chunk that is read carries the SHA-256 of the payload up to its end; that of the last chunk
 is the payload's digest, and nothing has to be put back together to get it.
 
-The archives are opened by the tasks through `pyarrow.fs`, so their URIs must be ones that it knows.
+The archives are opened by the tasks through `pyarrow.fs`, so they must be on a kind of storage that it knows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import UTC, datetime
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tapewatch.llm.staging import lookup_side, stage
-from tapewatch.llm.warc_files import read_file, write_files
+from tapewatch.llm.warc_files import read_file, whole_records, write_files
 from tapewatch.primitives.groups import join_summary
 from tapewatch.sources.files import Folder
 
@@ -27,7 +27,7 @@ CHUNK_BYTES = 2**20
 
 _ARCHIVES = "archive string, n_records long, n_bytes long"
 _CHUNKS = """
-    archive string, record_no long, record_id string, headers map<string, string>, http_head string,
+    archive string, record_no long, record_id string, headers map<string, string>, http_head string, raw_head binary,
     chunk_no long, is_last boolean, data binary, bytes_so_far long, digest_so_far string
 """
 _BATCH_BYTES = 2**22
@@ -78,14 +78,6 @@ def write_archives(
     A file ends with the record that takes it past `file_bytes`. File names are unique to the call, so nothing in the
     folder is overwritten, while a task that is retried replaces its own files. No records give no files.
     """
-    Folder(records.sparkSession, folder).create()
-    stem, schema = f"{folder.rstrip('/')}/{uuid4().hex[:12]}", _arrow_schema(_ARCHIVES)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = ((data.as_py(), is_last.as_py()) for batch in batches for data, is_last in zip(*batch.columns))
-        files = write_files(chunks, f"{stem}-{TaskContext.get().partitionId():06}", file_bytes, gzip_level)
-        yield pa.RecordBatch.from_pylist(files, schema)
-
     # Chunk 0 is the head, and the payload follows from chunk 1 on.
     chunk_no, last = F.col("chunk_no"), F.ceil(F.length("payload") / chunk_bytes).cast("int")
     piece = F.substr("payload", (chunk_no - 1) * chunk_bytes + 1, F.lit(chunk_bytes))
@@ -93,14 +85,28 @@ def write_archives(
         F.when(chunk_no == 0, F.col("head").cast("binary")).otherwise(piece).alias("data"),
         (chunk_no == last).alias("is_last"),
     )
-    return stage(chunks.mapInArrow(write, _ARCHIVES))
+    return _write_partitions(chunks, folder, file_bytes, gzip_level)
+
+
+def write_chunks(chunks: DataFrame, folder: str, file_bytes: int = 10**9, gzip_level: int = 3) -> DataFrame:
+    """Copy the records of a chunk table into new archives, byte for byte, and list them as `write_archives` does.
+
+    This filters or repacks archives whose records would not fit a row. The chunks may come in any order: they are
+    shuffled by record and streamed from a sort. Repeated chunks count once, and other columns and chunks with a null
+    place, data or mark are ignored. A record that then lacks a chunk fails the job with its place.
+    """
+    record = ["archive", "record_no"]
+    pieces = chunks.select(*record, "chunk_no", F.concat("raw_head", "data").alias("data"), "is_last").dropna()
+    in_order = pieces.repartition(*record).sortWithinPartitions(*record, "chunk_no")
+    return _write_partitions(in_order, folder, file_bytes, gzip_level, whole_records)
 
 
 def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The chunk table of the files in `archives(archive)`, each read by a task of its own.
 
     `headers` has the WARC fields with names in lower case. `data` is payload only: an HTTP head is split off, and
-    its encodings are left as stored. A null or repeated path is ignored. A damaged file fails the job with its name.
+    its encodings are left as stored. A record's first chunk has both heads unchanged in `raw_head`. A null or repeated
+    path is ignored. A damaged file fails the job with its name.
     """
     schema = _arrow_schema(_CHUNKS)
 
@@ -109,7 +115,7 @@ def read_chunks(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFram
         for archive in (archive for batch in batches for archive in batch["archive"].to_pylist()):
             for chunk in read_file(archive, chunk_bytes):
                 rows.append(chunk)
-                size += len(chunk["data"]) + len(chunk["http_head"])
+                size += len(chunk["data"]) + len(chunk["http_head"]) + len(chunk["raw_head"])
                 if size >= _BATCH_BYTES or len(rows) >= _BATCH_ROWS:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
@@ -150,6 +156,22 @@ def record_index(chunks: DataFrame) -> DataFrame:
     return records.where(~is_revisit).unionByName(resolved, allowMissingColumns=True).drop("original_id")
 
 
+def _write_partitions(
+    pieces: DataFrame, folder: str, file_bytes: int, gzip_level: int, as_chunks: Callable[[Iterator], Iterator] = iter
+) -> DataFrame:
+    """Stream each partition into files of its own. `as_chunks` turns its rows into `(data, ends_record)`."""
+    target = Folder(pieces.sparkSession, folder)
+    target.create()
+    stem, schema = f"{target.qualified_path.removeprefix('file:')}/{uuid4().hex[:12]}", _arrow_schema(_ARCHIVES)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
+        files = write_files(as_chunks(rows), f"{stem}-{TaskContext.get().partitionId():06}", file_bytes, gzip_level)
+        yield pa.RecordBatch.from_pylist(files, schema)
+
+    return stage(pieces.mapInArrow(write, _ARCHIVES))
+
+
 def _head(first_line: str, fields: dict[str, Column | str]) -> Column:
     """Header lines and the empty line after them. A field that is null is left out."""
     lines = [F.concat(F.lit(f"{name}: "), F.lit(value).cast("string")) for name, value in fields.items()]

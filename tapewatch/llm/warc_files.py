@@ -6,6 +6,7 @@ import zlib
 from collections.abc import Iterator
 from itertools import count
 from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 from pyarrow.fs import FileSystem
@@ -14,13 +15,42 @@ _RECORD_END = b"\r\n\r\n"
 _MAX_HEAD_BYTES = 2**24
 _GZIP_MEMBER = 16 + zlib.MAX_WBITS
 
+# Hadoop's schemes that Arrow knows by another name.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
+
+def arrow_location(path: str) -> str:
+    """An absolute path as Spark writes it, where nothing is escaped, in the form that `pyarrow.fs` reads."""
+    scheme, has_host, rest = path.partition("://")
+    if not has_host:
+        return path.removeprefix("file:")
+    host, _, inside = rest.partition("/")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}://{host}/{quote(inside)}"
+
+
+def whole_records(rows: Iterator[tuple[str, int, int, bytes, bool]]) -> Iterator[tuple[bytes, bool]]:
+    """The chunks to write for sorted `(archive, record_no, chunk_no, data, is_last)`, each once and none missing."""
+    previous = awaited = None
+    for archive, record_no, chunk_no, data, is_last in rows:
+        place = archive, record_no, chunk_no
+        if place == previous:
+            continue
+        awaited = awaited or (archive, record_no, 0)
+        if place != awaited:
+            break
+        yield data, is_last
+        previous, awaited = place, None if is_last else (archive, record_no, chunk_no + 1)
+    if awaited:
+        archive, record_no, chunk_no = awaited
+        raise ValueError(f"chunk {chunk_no} of record {record_no} of {archive} is missing")
+
 
 def write_files(chunks: Iterator[tuple[bytes, bool]], stem: str, file_bytes: int, level: int) -> list[dict]:
     """Write `(data, ends_record)` chunks to `<stem>-N.warc.gz`, one gzip member per record, and describe the files.
 
     The files get their names only when all are complete, so an attempt that is lost leaves no partial archive.
     """
-    store, stem_path = FileSystem.from_uri(stem)
+    store, stem_path = FileSystem.from_uri(arrow_location(stem))
     folder = stem_path.rpartition("/")[0]
     drafts = {}
     chunk = next(chunks, None)
@@ -47,7 +77,7 @@ def write_files(chunks: Iterator[tuple[bytes, bool]], stem: str, file_bytes: int
 
 def read_file(archive: str, chunk_bytes: int) -> Iterator[dict]:
     """The chunks of all records of a plain or compressed file. An empty payload has one empty chunk."""
-    store, path = FileSystem.from_uri(archive)
+    store, path = FileSystem.from_uri(arrow_location(archive))
     with io.BufferedReader(store.open_input_stream(path), 2**16) as file:
         try:
             for record_no in count():
@@ -62,7 +92,8 @@ def read_file(archive: str, chunk_bytes: int) -> Iterator[dict]:
 
 
 def _record_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
-    headers = _parse_headers(_read_head(file, _MAX_HEAD_BYTES))
+    warc_head = _read_head(file, _MAX_HEAD_BYTES)
+    headers = _parse_headers(warc_head)
     block_bytes = int(headers["content-length"])
     has_http = headers.get("content-type", "").startswith("application/http")
     http_head = _read_head(file, min(block_bytes, _MAX_HEAD_BYTES)) if has_http else b""
@@ -80,6 +111,7 @@ def _record_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
             "record_id": headers.get("warc-record-id"),
             "headers": headers,
             "http_head": http_head.decode("latin-1"),
+            "raw_head": b"" if chunk_no else warc_head + http_head,
             "chunk_no": chunk_no,
             "is_last": so_far == payload_bytes,
             "data": data,

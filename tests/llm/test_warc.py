@@ -1,6 +1,7 @@
 """The pages and the damaged archives are made up for the test."""
 
 import gzip
+import os
 import tracemalloc
 from datetime import UTC, datetime
 from hashlib import sha256
@@ -10,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewatch.llm import warc
-from tapewatch.llm.warc_files import read_file, write_files
+from tapewatch.llm.warc_files import arrow_location, read_file, whole_records, write_files
 from tests.tables import values
 
 PAGES = "page_id long, url string, html string"
@@ -80,6 +81,41 @@ def test_the_file_format_and_the_digest_of_each_chunk(spark, tmp_path):
     ]
 
 
+def test_chosen_records_are_copied_byte_for_byte_from_shuffled_and_repeated_chunks(spark, tmp_path):
+    def record(kind, payload):
+        fields = f"WARC-Type: {kind}\r\nWARC-Concurrent-To: <urn:a>\r\nWARC-Concurrent-To: <urn:b>"
+        return f"WARC/1.0\r\n{fields}\r\nContent-Length: {len(payload)}\r\n\r\n".encode() + payload + b"\r\n\r\n"
+
+    kept = [record("resource", bytes(range(256)) * 40), record("resource", b"")]
+    (tmp_path / "in.warc").write_bytes(kept[0] + record("request", b"GET") + kept[1])
+    chunks = warc.read_chunks(spark.range(1).select(F.lit(f"file:{tmp_path}/in.warc").alias("archive")), 100)
+    chosen = chunks.where("headers['warc-type'] = 'resource'").withColumn("head", F.lit("stale"))
+    odd = chosen.union(chosen).union(chosen.withColumn("data", F.lit(None).cast("binary")))
+    copies = warc.write_chunks(odd.repartition(5, "chunk_no"), str(tmp_path / "out"), file_bytes=1)
+    assert sorted(gzip.decompress(Path(path).read_bytes()) for path in values(copies, "archive")) == sorted(kept)
+    assert warc.write_chunks(chunks.limit(0), str(tmp_path / "none")).count() == 0
+
+
+@pytest.mark.parametrize("missing", range(6))
+def test_a_record_that_lacks_a_chunk_is_refused(missing):
+    rows = [("a.warc", record_no, chunk_no, b"x", chunk_no == 2) for record_no in range(2) for chunk_no in range(3)]
+    with pytest.raises(ValueError, match=f"chunk {missing % 3} of record {missing // 3} of a.warc"):
+        list(whole_records(iter(rows[:missing] + rows[missing + 1 :])))
+
+
+@pytest.mark.parametrize("spell", [os.path.relpath, "file://{}".format])
+def test_a_folder_means_what_it_means_to_spark(spark, tmp_path, spell):
+    folder = tmp_path / "crawl 100% é"
+    records = warc.page_records(spark.createDataFrame([(1, "http://a.invalid/", "abc")], PAGES))
+    archives = warc.write_archives(records, spell(folder))
+    assert values(warc.read_chunks(archives), "data") == [b"abc"] and len(list(folder.iterdir())) == 1
+
+
+def test_remote_paths_are_spelled_for_arrow():
+    assert arrow_location("s3a://bucket/a b/c%.warc") == "s3://bucket/a%20b/c%25.warc"
+    assert arrow_location("hdfs://host.invalid:8020/a.warc") == "hdfs://host.invalid:8020/a.warc"
+
+
 def test_no_pages(spark, tmp_path):
     archives = warc.write_archives(warc.page_records(spark.createDataFrame([], PAGES)), str(tmp_path))
     assert warc.record_index(warc.read_chunks(archives)).count() == 0 and not list(tmp_path.iterdir())
