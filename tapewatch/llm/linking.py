@@ -16,6 +16,7 @@ def link_buckets(
     may_link: Callable[[Column, Column], Column],
     verify: Callable[[DataFrame], DataFrame],
     known_links: DataFrame | None = None,
+    tile_units: int = 2**11,
 ) -> DataFrame:
     """The components, as `connected_components` gives them, of all true links between nodes that share a bucket.
 
@@ -26,7 +27,8 @@ def link_buckets(
 
     Each unit is first verified against one leader of its bucket, the unit with the lowest bounds. That joins a
     family of any size in linear time. Then only the strays, the nodes outside the largest component of their bucket,
-    meet the rest of it. Pairs within one component are never looked at, as they could not change the result.
+    meet the rest of it, in tiles of about `tile_units` a side. Pairs within one component are never verified, as they
+    could not change the result.
     """
     measures = [measure.alias(name) for name, measure in bounds.items()]
     own, other = F.col("own"), F.col("other")
@@ -54,8 +56,7 @@ def link_buckets(
         unsettled = unsettled.select("bucket", F.col("node").alias("unit"), "is_stray", *measures, "component")
     unsettled = stage(unsettled.select("bucket", F.struct(*bounds, "unit", "is_stray", "component").alias("own")))
     late_links = verified(
-        unsettled.where(own["is_stray"])
-        .join(unsettled.toDF("bucket", "other"), "bucket")
+        stray_meetings(unsettled, tile_units)
         .where(~other["is_stray"] | (own["unit"] < other["unit"]))
         .where(F.coalesce(own["component"] != other["component"], F.lit(True)))
     )
@@ -63,6 +64,27 @@ def link_buckets(
     return stage(_relabel(components, lookup_side(merges), "component").union(merges))
 
 
+def stray_meetings(unsettled: DataFrame, tile_units: int) -> DataFrame:
+    """Each stray of a staged table of `bucket` and `own(unit, is_stray)` beside every `other` unit of its bucket.
+
+    A bucket is cut into tiles, by strays one way and by all its units the other, and each meeting lies in one tile.
+    Adaptive execution goes by bytes, so it would leave a bucket that is small to store but slow to compare in one task.
+    """
+    sides = {"rows": F.count_if("own.is_stray"), "columns": F.count("*")}
+    grids = unsettled.groupBy("bucket").agg(*(F.ceil(count / tile_units).alias(side) for side, count in sides.items()))
+    large = lookup_side(stage(grids.where(F.col("columns") > 1)))
+    sized = unsettled.join(large, "bucket", "left").fillna(1, list(sides))
+
+    def dealt(units: DataFrame, into: str, across: str) -> DataFrame:
+        units = units.withColumn(into, F.pmod(F.xxhash64("own.unit"), F.col(into)))
+        return units.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
+
+    tile, tasks = ["bucket", *sides], int(unsettled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strays = dealt(sized.where("own.is_stray"), "rows", "columns")
+    others = dealt(sized, "columns", "rows").withColumnRenamed("own", "other")
+    return strays.repartition(tasks, *tile).join(others.repartition(tasks, *tile), tile).select("own", "other")
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `component`, its smallest node, for each node of `links(left, right)` that is not that smallest.
 

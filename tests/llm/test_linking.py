@@ -1,8 +1,9 @@
+from collections import Counter
 from random import Random
 
 from pyspark.sql import functions as F
 
-from tapewatch.llm.linking import connected_components, link_buckets
+from tapewatch.llm.linking import connected_components, link_buckets, stray_meetings
 from tests.llm.corpus import smallest_reachable
 from tests.tables import values
 
@@ -29,3 +30,24 @@ def test_a_large_family_is_linked_without_comparing_all_its_pairs(spark):
     components = link_buckets(entries, {"first": F.min("node")}, lambda one, other: F.lit(True), verify)
     assert values(components.groupBy("component").count(), "component", "count") == [(1, 4_998)]
     assert sum(compared) < 3 * 5_000
+
+
+def test_a_hot_bucket_is_shared_among_tasks_and_every_stray_meets_every_unit_once(spark):
+    own = F.struct(F.col("id").alias("unit"), (F.col("id") % 3 == 0).alias("is_stray")).alias("own")
+    unsettled = spark.range(303).select((F.col("id") >= 300).cast("long").alias("bucket"), own)
+    meetings = stray_meetings(unsettled, tile_units=16).select("own.unit", "other.unit", F.spark_partition_id())
+    met = values(meetings.toDF("stray", "unit", "task"), "stray", "unit", "task")
+    buckets = range(300), range(300, 303)
+    assert [row[:2] for row in met] == [(stray, unit) for units in buckets for stray in units[::3] for unit in units]
+    assert max(Counter(task for *_, task in met).values()) < len(met) / 2
+
+
+def test_links_among_strays_are_found_across_tiles(spark):
+    # Nothing links to the leader, so every link is found among the strays.
+    entries = spark.range(41).select(F.col("id").alias("node"), F.lit(1).alias("bucket"))
+
+    def verify(pairs):
+        return pairs.where("least(left, right) > 0 AND abs(left - right) = 20")
+
+    components = link_buckets(entries, {"first": F.col("node")}, lambda one, other: F.lit(True), verify, tile_units=4)
+    assert values(components, "node", "component") == [(node, node - 20) for node in range(21, 41)]
