@@ -1,27 +1,27 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus, in built-in expressions only.
 
-A line is normalised to its words in lower case and reduced to a 64-bit SimHash. The bits are cut into blocks, and
-every choice of a few blocks is a join key: two signatures that differ in few bits leave some choice untouched (Manku,
-Jain and Das Sarma, WWW 2007). Lines that share a key are linked if their edit similarity is high enough, and of each
-connected group of lines only the first occurrence stays.
+A line is normalised to its words in lower case and cut into overlapping runs of a few words. An edit spoils only the
+runs that it touches. So if all lines rank their runs alike, and each takes one run more as its join keys than the
+allowed edits can spoil, two similar lines always share a key (Xiao, Wang and Lin, VLDB 2008). Lines that share a key
+are linked if their edit similarity is high enough, and of each connected group only the first occurrence stays.
 
-Signatures and places are shuffled; the words of a line are fetched only if it has a possible partner.
+Keys and places are shuffled; the words of a line are fetched only if it has a possible partner.
 """
 
 from dataclasses import dataclass
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.llm.linking import link_buckets
 from tapewatch.llm.staging import document_key, lookup_side, spare_name, stage, stage_result
-from tapewatch.session import session_options
 
-_BITS = 64
+# Shorter runs need fewer keys, but far more unrelated lines share them.
+_RUN_WORDS = 3
 
-# Updating an aggregate costs more than the votes of one word, so several words vote in each row.
-_WORDS_PER_ROW = 8
+# The keys of a large corpus are shuffled in a few slices, one after the other, so that they take less disk at once.
+_WORDS_PER_SLICE, _MAX_SLICES = 2**25, 4
 
 # Latin-1 signs and controls, and general punctuation, whose characters all begin with one byte in UTF-8.
 _SIGNS = "".join(f"\\x{code:02X}" for code in range(0x100) if not chr(code).isalnum() and code != 0x20)
@@ -30,24 +30,13 @@ _WIDE_SIGNS, _WIDE_SIGN_OPENING = r"\u2000-\u206F", b"\xe2"
 
 @dataclass(frozen=True)
 class LineSimilarity:
-    """When two normalised lines are linked.
-
-    They must share a key, their signatures may differ in `max_bits` bits, and their edit distance in words may be
-    `100 - min_percent` percent of the longer one. Signatures within `sure_bits` always share a key, and those further
-    apart often do. A key is `key_blocks` of `sure_bits + key_blocks` blocks. The defaults give 10 keys of 26 bits,
-    enough for a billion distinct lines; 3 gives 20 of 32 bits and 4 gives 35 of 37.
-    """
+    """Two normalised lines are linked if their edit distance in words leaves `min_percent` of the longer one."""
 
     min_percent: int = 80
-    sure_bits: int = 3
-    max_bits: int = 10
-    key_blocks: int = 2
 
-    def key_masks(self) -> list[int]:
-        """For each key, the bits that it covers, as a signed long."""
-        n_blocks = self.sure_bits + self.key_blocks
-        blocks = [sum(_bit(bit) for bit in range(first, _BITS, n_blocks)) for first in range(n_blocks)]
-        return [sum(chosen) for chosen in combinations(blocks, self.key_blocks)]
+    def __post_init__(self) -> None:
+        if not 0 < self.min_percent <= 100:
+            raise ValueError("min_percent must be from 1 to 100")
 
 
 def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), output: str = "n_removed") -> DataFrame:
@@ -72,20 +61,19 @@ def dedup_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(),
     )
 
 
-def line_signatures(docs: DataFrame) -> DataFrame:
-    """The `place`, `line_hash` and `signature` of every line that has a word, as a staged table.
-
-    Narrow counters are twice as fast as wide ones. The few lines that are too long for them are counted again.
-    """
+def line_keys(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
+    """The `line_id`, `place`, `line_hash`, `n_words` and `keys` of every line that has a word, as a staged table."""
     lines = docs.select(document_key().alias("document"), "text").select(
         "document.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
-    signatures = stage(_simhash(lines, counter_bits=16))
-    too_long = signatures.where(F.col("signature").isNull())
-    if not too_long.count():
-        return signatures
-    recounted = _simhash(_lines_at(docs, too_long), counter_bits=32)
-    return signatures.dropna(subset="signature").union(stage(recounted))
+    keyed = lines.withColumn("words", F.array_remove(_words("line"), "")).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        _place(),
+        F.struct(F.xxhash64("words").alias("high"), F.hash("words").alias("low")).alias("line_hash"),
+        F.size("words").cast("long").alias("n_words"),
+        _keys("words", similarity.min_percent).alias("keys"),
+    )
+    return stage(keyed).where(F.col("n_words") > 0)
 
 
 def word_symbols(line: str) -> Column:
@@ -106,28 +94,35 @@ def are_similar(one: Column, other: Column, min_percent: int) -> Column:
 
 def _removed_lines(docs: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """Exact repeats are settled first, so that a line counts once in the search however often it occurs."""
-    same_line = ["line_hash", "signature"]
-    occurrences = line_signatures(docs)
-    lines = stage(occurrences.groupBy(*same_line).agg(F.min("place").alias("node"), F.count("*").alias("copies")))
-    repeated = lookup_side(lines.where(F.col("copies") > 1).drop("copies"))
-    repeats = occurrences.join(repeated, same_line).where(F.col("place") != F.col("node")).select("place")
-    return _by_document(repeats.union(_similar_lines(docs, lines, similarity).select("node")))
+    occurrences = line_keys(docs, similarity)
+    copies = occurrences.groupBy("line_hash").agg(F.min("place").alias("first"), F.count("*").alias("copies"))
+    repeated = lookup_side(stage(copies.where(F.col("copies") > 1).drop("copies")))
+    occurrences = occurrences.join(repeated, "line_hash", "left").withColumnRenamed("place", "node")
+    is_first = F.col("first").isNull() | (F.col("node") == F.col("first"))
+    similar = _similar_lines(docs, occurrences.where(is_first), similarity)
+    return _by_document(occurrences.where(~is_first).select("node").union(similar.select("node")).toDF("place"))
 
 
 def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity) -> DataFrame:
     """The components of the distinct lines, each named by the place of its first occurrence."""
 
-    def are_few(differing_bits: Column) -> Column:
-        return F.bit_count(differing_bits) <= similarity.max_bits
+    def lengths_fit(one: Column, other: Column) -> Column:
+        lengths = one["n_words"], other["n_words"]
+        return F.least(*lengths) * 100 >= F.greatest(*lengths) * similarity.min_percent
+
+    sized = stage(lines.select("line_id", F.struct("node", "n_words").alias("line")))
+    slices = min((sized.agg(F.sum("line.n_words")).first()[0] or 0) // _WORDS_PER_SLICE + 1, _MAX_SLICES)
+    keyed = lines.select(F.explode("keys").alias("bucket"), "line_id")
+    shared = [_shared_keys(keyed.where(F.pmod("bucket", F.lit(slices)) == number)) for number in range(slices)]
+    couples, crowded = (reduce(DataFrame.union, parts) for parts in zip(*shared))
 
-    keys = [F.xxhash64(F.lit(mask), F.col("signature").bitwiseAND(mask)) for mask in similarity.key_masks()]
-    keyed = lines.select(F.explode(F.array(*keys)).alias("bucket"), "node", "signature")
-    # Most keys have one line, and most of the others have two that met by chance, which their signatures show.
-    is_open = (F.count("*") > 2) | ((F.count("*") == 2) & are_few(F.bit_xor("signature")))
-    buckets = stage(keyed.groupBy("bucket").agg(is_open.alias("is_open")).where("is_open").select("bucket"))
-    entries = stage(keyed.join(lookup_side(buckets), "bucket", "left_semi"))
-    wanted = _lines_at(docs, entries.select(F.col("node").alias("place")))
-    texts = stage(wanted.select(_place(), word_symbols("line").alias("symbols")))
+    couples = couples.distinct().join(sized.toDF("left", "one"), "left").join(sized.toDF("right", "other"), "right")
+    couples = couples.where(lengths_fit(F.col("one"), F.col("other"))).select("one.node", "other.node")
+    couples = stage(couples.toDF("left", "right"))
+    entries = stage(crowded.join(sized, "line_id").select("bucket", "line.*").distinct())
+
+    places = entries.select("node").union(couples.select(F.explode(F.array("left", "right")))).toDF("place")
+    texts = stage(_lines_at(docs, places).select(_place(), word_symbols("line").alias("symbols")))
 
     def verify(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(texts.toDF("left", "one"), "left").join(texts.toDF("right", "other"), "right")
@@ -135,48 +130,46 @@ def _similar_lines(docs: DataFrame, lines: DataFrame, similarity: LineSimilarity
 
     return link_buckets(
         entries,
-        bounds={"doc_id": F.col("node.doc_id"), "signature": F.col("signature")},
-        may_link=lambda one, other: are_few(one["signature"].bitwiseXOR(other["signature"])),
+        bounds={"doc_id": F.col("node.doc_id"), "n_words": F.col("n_words")},
+        may_link=lengths_fit,
         verify=verify,
+        known_links=verify(couples),
     )
 
 
-def _simhash(lines: DataFrame, counter_bits: int) -> DataFrame:
-    """The signatures of lines, or null for one whose votes do not fit the counters. 32 bits fit any line.
+def _shared_keys(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `left` and `right` line of each key that has two, and the rows of the keys that have more.
 
-    Each distinct word votes on every bit with half its bytes, so that short, common words do not pull unrelated
-    lines together. The votes are added up in the task that read them, several counters to a long.
+    Most shared keys have two lines, and the count can name those itself.
     """
-    line, voters = ["doc_id", "text_hash", "line_no", "line_hash"], range(_WORDS_PER_ROW)
-    ballots = {}
-    for voter in voters:
-        word = F.coalesce(F.get("words", F.col("first") + voter), F.lit(""))
-        size = F.octet_length(word).cast("long")
-        ballots[f"bits_{voter}"] = F.xxhash64(word)
-        ballots[f"weight_{voter}"] = F.greatest(F.shiftright(size, 1), F.least(size, F.lit(1)))
-    votes = (
-        lines.withColumns({"line_hash": F.xxhash64("line"), "words": F.array_distinct(_words("line"))})
-        .withColumn("first", F.explode(F.sequence(F.lit(0), F.size("words") - 1, F.lit(_WORDS_PER_ROW))))
-        .withColumns(ballots)
-    )
-    total = F.sum(sum(F.col(f"weight_{voter}") for voter in voters))
-    # Tally i has the counters of bits i, i + counter_bits and so on.
-    ones, capacity = sum(2**bit for bit in range(0, _BITS, counter_bits)), 2 ** (counter_bits - 1) - 1
-    ayes = [
-        F.expr(" + ".join(f"(shiftrightunsigned(bits_{voter}, {bit}) & {ones}) * weight_{voter}" for voter in voters))
-        for bit in range(counter_bits)
-    ]
-    # This much more carries into the top bit of exactly those counters that have a majority.
-    head_start = F.when(total <= capacity, (capacity - F.shiftright(total, 1)) * ones)
-    signature = F.lit(0)
-    for bit in range(counter_bits):
-        majorities = F.shiftrightunsigned(F.col(f"ayes_{bit}") + F.col("head_start"), counter_bits - 1).bitwiseAND(ones)
-        signature = signature.bitwiseOR(F.shiftleft(majorities, bit))
-    # The top bit of the highest counter is the sign, so this arithmetic has to wrap around.
-    with session_options(lines.sparkSession, {"spark.sql.ansi.enabled": "false"}):
-        sums = (F.sum(aye).alias(f"ayes_{bit}") for bit, aye in enumerate(ayes))
-        tallies = votes.groupBy(*line).agg(total.alias("total"), head_start.alias("head_start"), *sums)
-        return tallies.where(F.col("total") > 0).select(_place(), "line_hash", signature.alias("signature"))
+    ends = F.min("line_id").alias("left"), F.max("line_id").alias("right")
+    buckets = stage(keyed.groupBy("bucket").agg(F.count("*").alias("size"), *ends).where(F.col("size") > 1))
+    crowded = lookup_side(buckets.where(F.col("size") > 2).select("bucket"))
+    couples = buckets.where(F.col("size") == 2).select("left", "right")
+    return couples, stage(keyed.join(crowded, "bucket", "left_semi"))
+
+
+def _keys(words: str, min_percent: int) -> Column:
+    """Hashes of the longest runs of a line, which tend to be its rarest. Runs reach over both ends of the line."""
+    slack, n_words = 100 - min_percent, F.size(words).cast("long")
+    # Edits that may come closer together than a run is wide could spoil every run.
+    width = min(_RUN_WORDS, 100 // max(slack, 1))
+
+    def run_ending_at(last: Column) -> Column:
+        return F.concat_ws(" ", *(F.get(words, last - back) for back in range(width)))
+
+    def ranked_hash(run: Column) -> Column:
+        rank = -F.least(F.octet_length(run), F.lit(127)).cast("long")
+        return F.shiftleft(rank, 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(run), 8))
+
+    edits = F.floor(n_words * slack / 100)
+    spoilt = edits * width
+    if slack:
+        # A longer partner is allowed one more edit, but each word that it adds spoils one run less than other edits.
+        added = F.ceil((edits + 1) * 100 / slack) - n_words
+        spoilt = F.greatest(spoilt, F.when(added <= edits + 1, spoilt + width - added))
+    runs = F.transform(F.sequence(F.lit(0), F.size(words) + width - 2), run_ending_at)
+    return F.array_distinct(F.slice(F.sort_array(F.transform(runs, ranked_hash)), 1, (spoilt + 1).cast("int")))
 
 
 def _lines_at(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -207,7 +200,3 @@ def _words(line: str) -> Column:
     has_wide_signs = F.contains(F.col(line).cast("binary"), F.lit(_WIDE_SIGN_OPENING))
     narrowed = F.when(has_wide_signs, F.regexp_replace(line, f"[{_WIDE_SIGNS}]", " ")).otherwise(F.col(line))
     return F.split(F.regexp_replace(F.lower(narrowed), f"[{_SIGNS}]", " "), " ")
-
-
-def _bit(position: int) -> int:
-    return -(2**position) if position == _BITS - 1 else 2**position

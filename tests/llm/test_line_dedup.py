@@ -1,31 +1,21 @@
 import re
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
-from tapewatch.llm.line_dedup import LineSimilarity, are_similar, dedup_lines, line_signatures, word_symbols
+from tapewatch.llm.line_dedup import LineSimilarity, are_similar, dedup_lines, line_keys, word_symbols
 from tapewatch.primitives.groups import MAX_BROADCAST_BYTES
 from tapewatch.session import session_options
 from tests.llm.corpus import CLASHING_NAMES, documents, edited, prose, smallest_reachable
 from tests.tables import values
 
-SIMILARITY = LineSimilarity()
-
 
 def normal_words(line):
     return re.findall(r"[^\W_]+", line.lower())
 
 
-def simhash(line):
-    distinct = {word.encode() for word in normal_words(line)}
-    votes = [(xxhash.xxh64_intdigest(word, 42), max(len(word) // 2, 1)) for word in distinct]
-    total = sum(weight for _, weight in votes)
-    return sum((2 * sum(weight for bits, weight in votes if bits >> bit & 1) > total) << bit for bit in range(64))
-
-
 def edit_distance(one, other):
     row = list(range(len(other) + 1))
     for number, word in enumerate(one, start=1):
@@ -42,15 +32,9 @@ def is_similar(one, other):
 
 def brute_force(texts):
     lines = {(doc, no): line for doc, text in enumerate(texts) for no, line in enumerate(text.split("\n"))}
-    signatures = {place: simhash(line) for place, line in lines.items() if normal_words(line)}
-    masks = SIMILARITY.key_masks()
-
-    def is_linked(one, other):
-        differing = signatures[one] ^ signatures[other]
-        is_candidate = differing.bit_count() <= SIMILARITY.max_bits and any(not differing & mask for mask in masks)
-        return is_candidate and is_similar(lines[one], lines[other])
-
-    firsts = smallest_reachable(lines, (pair for pair in combinations(signatures, 2) if is_linked(*pair)))
+    worded = [place for place, line in lines.items() if normal_words(line)]
+    links = ((one, other) for one, other in combinations(worded, 2) if is_similar(lines[one], lines[other]))
+    firsts = smallest_reachable(lines, links)
     return [
         "\n".join(line for no, line in enumerate(text.split("\n")) if firsts[doc, no] == (doc, no))
         for doc, text in enumerate(texts)
@@ -112,19 +96,39 @@ def test_no_documents(spark):
     assert dedup_lines(documents(spark, [])).count() == 0
 
 
-def test_signatures_are_right_when_narrow_counters_overflow(spark):
-    short, long = "ein Stück Text, with ünicode", prose(Random(3), 30_000)
-    repeated = spark.range(20_000).select(F.lit(3).cast("long"), F.lit(short))
-    signatures = line_signatures(documents(spark, [(1, short), (2, long)]).union(repeated))
-    found = [signature % 2**64 for _, signature in values(signatures, "place.doc_id", "signature")]
-    assert found == [simhash(short), simhash(long), simhash(short)]
-
-
-@pytest.mark.parametrize("key_blocks", [1, 2, 3, 4])
-def test_signatures_within_the_sure_bits_always_share_a_key(key_blocks):
-    masks = LineSimilarity(key_blocks=key_blocks).key_masks()
-    for flipped in combinations(range(64), 3):
-        assert any(not sum(1 << bit for bit in flipped) & mask for mask in masks)
+def test_every_line_with_a_fifth_of_its_words_changed_is_removed_also_in_slices(spark, monkeypatch):
+    monkeypatch.setattr("tapewatch.llm.line_dedup._WORDS_PER_SLICE", 15_000)
+    random = Random(5)
+    lines = [prose(random, length) for length in range(5, 205)]
+    copies = [edited(random, line, len(line.split()) // 5) for line in lines]
+    cleaned = dedup_lines(documents(spark, enumerate(lines + copies)))
+    assert [text for _, text in values(cleaned, "doc_id", "text")] == lines + [""] * len(copies)
+
+
+def test_keys_are_right_for_very_long_lines_and_many_equal_rows(spark):
+    short, long = "ein Stück Text, with ünicode", " ".join(f"w{number}" for number in range(30_000))
+    repeated = spark.range(20_000).select(F.lit(3).cast("long"), F.lit(short.upper()))
+    keys = line_keys(documents(spark, [(1, short), (2, long)]).union(repeated), LineSimilarity())
+    found = [keys for _, keys in values(keys.select("place.doc_id", "keys").distinct(), "doc_id", "keys")]
+    assert list(map(len, found)) == [4, 18_001, 4] and found[0] == found[2]
+
+
+@pytest.mark.parametrize(("min_percent", "max_words"), [(40, 4), (60, 7), (67, 8), (80, 12), (90, 12), (100, 4)])
+def test_similar_lines_always_share_a_key(spark, min_percent, max_words):
+    random, texts = Random(6), []
+    for length in range(1, max_words + 1):
+        line = [f"{length}w{place}" + "o" * random.randrange(9) for place in range(length)]
+        variants = {tuple(line)}
+        for edits in range(1, length * (100 - min_percent) // min_percent + 1):
+            # The new word is long, so that the runs which it spoils are the first to become keys.
+            changes = product(list(variants), range(length + edits), [(1, 1), (0, 1), (1, 0)])
+            variants |= {(*old[:at], *["x" * 30] * added, *old[at + cut :]) for old, at, (cut, added) in changes}
+        allowed = {other: max(length, len(other)) * (100 - min_percent) // 100 for other in variants}
+        similar = sorted(other for other in variants if edit_distance(line, other) <= allowed[other])
+        texts.append("\n".join(map(" ".join, [line, *similar])))
+    lines = line_keys(documents(spark, enumerate(texts)), LineSimilarity(min_percent)).select("place.*", "keys")
+    pairs = lines.join(lines.where("line_no = 0").select("doc_id", F.col("keys").alias("own")), "doc_id")
+    assert pairs.where(F.arrays_overlap("keys", "own")).count() == sum(text.count("\n") + 1 for text in texts)
 
 
 def test_edit_similarity_counts_words_and_includes_the_threshold(spark):
