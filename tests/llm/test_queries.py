@@ -2,6 +2,7 @@
 
 import re
 from hashlib import sha256
+from random import Random
 from zlib import crc32
 
 import numpy as np
@@ -14,7 +15,7 @@ import corpus_pipeline
 from tapewatch.llm import queries
 from tapewatch.llm.vocabulary import tokenizer_path
 from tests.compare import assert_same_table, run_sql
-from tests.llm.corpus import documents
+from tests.llm.corpus import documents, edited, prose
 from tests.tables import values
 
 
@@ -119,6 +120,17 @@ def test_a_stage_keeps_a_clean_document_among_odd_rows(spark, data, stage):
     assert result.dtypes == docs.dtypes or stage is corpus_pipeline.tokenize
 
 
+def test_near_copies_lose_their_edited_lines_in_the_line_stage(spark, data):
+    # The texts and their edits are made up for the test.
+    random = Random(1)
+    originals = [[prose(random, length) for length in (12, 25, 57, 90)] for _ in range(20)]
+    copies = [[edited(random, line, len(line.split()) // 8) for line in lines] for lines in originals]
+    copies[0].append("a line of its own")
+    texts = ["\n".join(lines) for lines in originals + copies]
+    kept = dict(corpus_pipeline.STAGES)["line_dedup"](spark, documents(spark, enumerate(texts)), data)
+    assert values(kept, "doc_id", "text") == [*enumerate(texts[:20]), (20, "a line of its own")]
+
+
 def test_the_pipeline_on_empty_tables(spark, data, tmp_path):
     for name in ("documents", "labels", "benchmark"):
         pq.write_table(pq.read_table(f"{data}/{name}.parquet").slice(0, 0), tmp_path / f"{name}.parquet")
