@@ -20,6 +20,8 @@ _NARROWEST, _WIDEST = min(_WINDOWS), max(_WINDOWS)
 _WORDS_AT_ONCE = 2**14
 _OVERSAMPLING = 10
 
+_Hits = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass
 class SparseRows:
@@ -100,41 +102,60 @@ class LatentSearch:
     Windows are folded into the space by adding up the vectors of their words. The space holds only part of a vector,
     so a product in it is divided by the part of the passage that it holds and by the window's length outside it. That
     estimates the TF-IDF cosine. The length is taken as if no word came twice, which can only add candidates.
+
+    A word that only echoes the one before it counts for the passages that have an echo themselves. For the others it
+    is left out, or a run of one word would resemble every passage that holds the word.
     """
 
-    def __init__(self, weighting: TfIdf, space: np.ndarray, passages: SparseRows, lengths: np.ndarray):
+    def __init__(
+        self, weighting: TfIdf, space: np.ndarray, passages: SparseRows, lengths: np.ndarray, has_echo: np.ndarray
+    ):
         self._weighting = weighting
         term_vectors = space.T * weighting.idf[weighting.terms, None]
         self._term_vectors = np.vstack([term_vectors, np.zeros(len(space))]).astype(np.float32, order="C")
         latent = np.stack([passages.times(axis) for axis in space])
         targets = (latent / np.maximum((latent**2).sum(axis=0), 1e-6)).astype(np.float32)
         window_of_passage = np.searchsorted(list(_WINDOWS.values()), lengths)
-        numbers = [np.flatnonzero(window_of_passage == window) for window in range(len(_WINDOWS))]
-        self._searches = [(width, chosen, targets[:, chosen]) for width, chosen in zip(_WINDOWS, numbers)]
+        self._searches = []
+        for is_of_kind in (~has_echo, has_echo):
+            numbers = [np.flatnonzero(is_of_kind & (window_of_passage == window)) for window in range(len(_WINDOWS))]
+            self._searches.append([(width, chosen, targets[:, chosen]) for width, chosen in zip(_WINDOWS, numbers)])
 
     def candidates(self, words: Words, min_cosine: float) -> Iterator[tuple[int, int, int, int, float]]:
         """The text, first word and width of every window that reaches the cosine, with the passage and the cosine."""
-        # Blanks after each text make its windows the same wherever it stands. A word that only echoes is blank too.
+        # Blanks after each text make its windows the same wherever it stands.
         stride = _WIDEST // 2
         text_starts = offsets_of((words.counts + 2 * stride - 1) // stride * stride)
         slots = np.full(text_starts[-1] + stride, TERM_SLOTS)
         slots[ranges(text_starts[:-1], words.counts)] = term_slots(words)
-        slots[1:][slots[1:] == slots[:-1]] = TERM_SLOTS
+        is_echo = np.append(False, slots[1:] == slots[:-1]) & (slots != TERM_SLOTS)
 
         for first in range(0, text_starts[-1], _WORDS_AT_ONCE):
-            stretch = slots[first : first + _WORDS_AT_ONCE + stride]
-            for width, starts, passages, cosines in self._search(stretch, min_cosine):
+            stretch = slice(first, first + _WORDS_AT_ONCE + stride)
+            for width, starts, passages, cosines in self._search(slots[stretch], is_echo[stretch], min_cosine):
                 texts = np.searchsorted(text_starts, first + starts, side="right") - 1
                 starts = first + starts - text_starts[texts]
                 found = (column[starts < words.counts[texts]].tolist() for column in (texts, starts, passages, cosines))
                 yield from ((text, start, width, passage, cosine) for text, start, passage, cosine in zip(*found))
 
-    def _search(self, slots: np.ndarray, min_cosine: float) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-        """A window is the sum of its halves, and every other window is a half of one twice as wide."""
-        halves = slots.reshape(-1, _NARROWEST // 2).T
+    def _search(self, slots: np.ndarray, is_echo: np.ndarray, min_cosine: float) -> Iterator[_Hits]:
+        """Search without the echoes and then with them, for which only the halves that have one are folded again."""
+        halves, is_echo = (column.reshape(-1, _NARROWEST // 2).T for column in (slots, is_echo))
+        plain, echoing = self._searches
+        vectors, squares = self._fold(np.where(is_echo, TERM_SLOTS, halves))
+        yield from self._search_windows(vectors, squares, plain, min_cosine)
+        changed = is_echo.any(axis=0)
+        vectors[changed], squares[changed] = self._fold(halves[:, changed])
+        yield from self._search_windows(vectors, squares, echoing, min_cosine)
+
+    def _fold(self, halves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         vectors = self._term_vectors.take(self._weighting.column_of_slot[halves], axis=0).sum(axis=0)
-        squares = (self._weighting.idf[halves] ** 2).sum(axis=0)
-        for width, passages, targets in self._searches:
+        return vectors, (self._weighting.idf[halves] ** 2).sum(axis=0)
+
+    @staticmethod
+    def _search_windows(vectors: np.ndarray, squares: np.ndarray, searches: list, min_cosine: float) -> Iterator[_Hits]:
+        """A window is the sum of its halves, and every other window is a half of one twice as wide."""
+        for width, passages, targets in searches:
             vectors, squares = vectors[:-1] + vectors[1:], squares[:-1] + squares[1:]
             own = slice(2 * _WORDS_AT_ONCE // width)
             cosines = vectors[own] @ targets
