@@ -2,10 +2,20 @@ import re
 from itertools import combinations, product
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tapewatch.llm.line_dedup import LineSimilarity, are_similar, dedup_lines, line_keys, word_symbols
+from tapewatch.llm.line_dedup import (
+    LineSimilarity,
+    are_similar,
+    dedup_lines,
+    line_keys,
+    line_sketches,
+    may_be_similar,
+    word_symbols,
+)
+from tapewatch.llm.linking import link_buckets
 from tapewatch.primitives.groups import MAX_BROADCAST_BYTES
 from tapewatch.session import session_options
 from tests.llm.corpus import CLASHING_NAMES, documents, edited, prose, smallest_reachable
@@ -139,3 +149,49 @@ def test_edit_similarity_counts_words_and_includes_the_threshold(spark):
     verdicts = rows.withColumn("similar", are_similar(word_symbols("a"), word_symbols("b"), 80))
     found = [similar for _, similar in values(verdicts, "id", "similar")]
     assert found == [is_similar(*pair) for pair in pairs] and found[-3:] == [True, False, True]
+
+
+def test_lines_that_only_quote_the_same_passage_are_not_paired_and_the_keys_are_released(spark, tmp_path, monkeypatch):
+    random, paired, stored_columns = Random(7), [], set()
+    passage = " ".join(f"{'long' * 4}{number}" for number in range(15))
+    lines = [f"{prose(random, 20)} {passage} {prose(random, 25)}" for _ in range(200)]
+    copies = [edited(random, line, 12) for line in lines[:10]]
+
+    def counting(entries, bounds, may_link, verify, known_links):
+        def count_and_verify(pairs):
+            paired.append(pairs.count())
+            return verify(pairs)
+
+        stored_columns.update(*(pq.read_schema(file).names for file in tmp_path.rglob("*.parquet")))
+        return link_buckets(entries, bounds, may_link, count_and_verify, known_links)
+
+    monkeypatch.setattr("tapewatch.llm.line_dedup.link_buckets", counting)
+    monkeypatch.setattr("tapewatch.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    cleaned = dedup_lines(documents(spark, enumerate(lines + copies)))
+    assert [text for _, text in values(cleaned, "doc_id", "text")] == lines + [""] * len(copies)
+    assert sum(paired) < len(lines)
+    assert "bucket" in stored_columns and "keys" not in stored_columns
+
+
+def test_sketches_admit_every_pair_at_the_threshold(spark):
+    random, texts = Random(8), []
+    for length in range(5, 400, 5):
+        line, fifth = prose(random, length).split(), length // 5
+        variants = line, line[fifth:], prose(random, fifth).split() + line[fifth:], line + ["new"] * (length // 4)
+        texts.append("\n".join(map(" ".join, variants)))
+    lines = line_sketches(line_keys(documents(spark, enumerate(texts)), LineSimilarity()))
+    lines = lines.select("place.*", F.struct("n_words", "sketch").alias("one"))
+    pairs = lines.join(lines.where("line_no = 0").select("doc_id", F.col("one").alias("other")), "doc_id")
+    assert pairs.where(may_be_similar(F.col("one"), F.col("other"), 80)).count() == 4 * len(texts)
+
+
+def test_families_stay_whole_when_crowded_keys_and_pairs_are_sliced(spark, monkeypatch):
+    for name, value in {"_WORDS_PER_SLICE": 1_000, "_ENTRIES_PER_SLICE": 1, "_WORDS_PER_ENTRY": 3}.items():
+        monkeypatch.setattr(f"tapewatch.llm.line_dedup.{name}", value)
+    random = Random(9)
+    lines = [prose(random, 20) for _ in range(4)]
+    for _ in range(60):
+        lines.append(edited(random, lines[-4], 1))
+    random.shuffle(lines)
+    cleaned = dedup_lines(documents(spark, enumerate(lines)))
+    assert [text for _, text in values(cleaned, "doc_id", "text")] == brute_force(lines)
