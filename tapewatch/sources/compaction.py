@@ -6,6 +6,7 @@ to `_superseded`, and take its place. Readers fall back on the waiting folder, s
 
 import math
 from collections.abc import Sequence
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StringType, StructField, StructType
 
 from tapewatch.sources.files import Folder
-from tapewatch.sources.stores import PERIOD, AppendTable, supersede
+from tapewatch.sources.stores import PERIOD, AppendTable, supersede, write_all
 from tapewatch.sources.tables import COMPACTED
 
 DEFAULT_FILE_BYTES = 512 * 2**20
 
+# A row takes many times its stored size in a sort, so a large file is put together from pieces that are sorted apart.
+_ROWS_PER_SORT = 1_000_000
+
 # Names the files that a period had when it was last compacted.
 _SETTLED = "_settled"
 
@@ -33,12 +37,16 @@ def compact(table: AppendTable, order: Sequence[str], file_bytes: int = DEFAULT_
     if not due:
         return []
     old = _read_periods(table, table.folder, due)
-    files = math.ceil(sum((table.folder / name).size() for name in due) / file_bytes)
+    files = max(math.ceil(sum((table.folder / name).size() for name in due) / file_bytes), 1)
+    ranges = max(math.ceil(old.count() / _ROWS_PER_SORT), files)
     draft = table.folder / f"_staging-{uuid4().hex}"
     draft.create_own()
     try:
-        in_order = old.repartitionByRange(max(files, 1), PERIOD, *order).sortWithinPartitions(PERIOD, *order)
-        in_order.write.partitionBy(PERIOD).mode("append").parquet(draft.path)
+        pieces = draft / "_pieces" if ranges > files else draft
+        in_order = old.repartitionByRange(ranges, PERIOD, *order).sortWithinPartitions(PERIOD, *order)
+        in_order.write.partitionBy(PERIOD).mode("append").parquet(pieces.path)
+        if ranges > files:
+            _assemble(pieces, draft, table.schema, file_bytes)
         rewritten = sorted(set(due) & set(draft.names()))
         if _totals(old) != (_totals(_read_periods(table, draft, rewritten)) if rewritten else set()):
             raise RuntimeError(f"the compacted files of {table.folder.path} do not add up to the old ones")
@@ -54,6 +62,40 @@ def compact(table: AppendTable, order: Sequence[str], file_bytes: int = DEFAULT_
     return rewritten
 
 
+def _assemble(pieces: Folder, draft: Folder, schema: StructType, file_bytes: int) -> None:
+    """Join each period's sorted pieces, in order, into files in `draft`. Their rows only stream through a task."""
+    spark = draft.spark
+
+    def join(period: str, names: list[str]) -> None:
+        files = [pieces / period / name for name in names]
+        if len(files) > 1:
+            joined = draft / f"_joined-{uuid4().hex}"
+            rows = reduce(DataFrame.union, (spark.read.schema(schema).parquet(file.path) for file in files))
+            rows.coalesce(1).write.option("maxRecordsPerFile", 0).parquet(joined.path)
+            files = [joined / name for name in joined.data_files()]
+        files[0].move_to(draft / period / names[0])
+
+    joins = [
+        partial(join, period, names) for period in pieces.data_files() for names in _runs(pieces / period, file_bytes)
+    ]
+    cores = spark.sparkContext.defaultParallelism
+    for first in range(0, len(joins), cores):
+        write_all(spark, *joins[first : first + cores])
+
+
+def _runs(period: Folder, file_bytes: int) -> list[list[str]]:
+    """The files of a period in order, cut into runs that each fit `file_bytes` or are a single file."""
+    runs, room = [], 0
+    for name in period.data_files():
+        size = (period / name).size()
+        if size > room:
+            runs.append([])
+            room = file_bytes
+        runs[-1].append(name)
+        room -= size
+    return runs
+
+
 def _read_periods(table: AppendTable, folder: Folder, names: Sequence[str]) -> DataFrame:
     schema = StructType([*table.schema, StructField(PERIOD, StringType())])
     reader = folder.spark.read.schema(schema).option("basePath", folder.path)

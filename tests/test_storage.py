@@ -214,6 +214,21 @@ class TestArchive:
         store.append(RAW_TRADES, table(spark, RAW_TRADES, [{"id": 99, "trade_time_ms": ms(DAY)}]))
         assert store.compact_archive() == ["period=2025-03-10"]
 
+    def test_a_file_larger_than_one_sort_is_joined_from_sorted_pieces(self, store, tmp_path, monkeypatch):
+        before, assemble, sorted_rows = values(store.read(RAW_TRADES), *RAW_TRADES.columns), compaction._assemble, []
+
+        def measure_and_assemble(*arguments):
+            sorted_rows.extend(pq.read_metadata(file).num_rows for file in tmp_path.rglob("_pieces/*/*.parquet"))
+            assemble(*arguments)
+
+        monkeypatch.setattr(compaction, "_ROWS_PER_SORT", 4)
+        monkeypatch.setattr(compaction, "_assemble", measure_and_assemble)
+        store.compact_archive()
+        assert sum(sorted_rows) == len(before) and max(sorted_rows) <= 5
+        files = self.files(tmp_path, "symbol", "trade_time_ms")
+        assert len(files) == 3 and all(rows == sorted(rows) for rows in files)
+        assert values(store.read(RAW_TRADES), *RAW_TRADES.columns) == before
+
     @pytest.mark.parametrize("moves", [1, 2])
     def test_an_interrupted_compaction_loses_and_repeats_nothing(self, spark, store, monkeypatch, moves):
         move_to, made = Folder.move_to, []
