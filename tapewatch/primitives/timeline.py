@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tapewatch.functions.times import slot_number
-from tapewatch.primitives.groups import broadcast_if_small, join_summary
+from tapewatch.primitives.groups import broadcast_if_small
 from tapewatch.primitives.measures import Measure, greatest
 from tapewatch.primitives.ordered import accumulate
 from tapewatch.sources.scratch import materialize
@@ -29,11 +29,23 @@ def as_of(probes: DataFrame, events: DataFrame, keys: Sequence[str], time: str,
 
 
 def within_reach(events: DataFrame, probes: DataFrame, keys: Sequence[str], time: str, span: int) -> DataFrame:
-    """Drop the events of slots that no probe's period touches. It saves work where probes are sparse."""
-    slot = slot_number(time, span)
-    touched = probes.select(*keys, F.explode(F.array(slot - 1, slot)).alias("_slot")).distinct()
-    slotted = events.withColumn("_slot", slot)
-    return join_summary(slotted, broadcast_if_small(touched), [*keys, "_slot"], "left_semi").drop("_slot")
+    """Drop the events of slots that no probe's period touches. It saves work where probes are sparse.
+
+    Every task may hold all touched slots, so they are packed: a page is a hash and one bit for each of 64 slots.
+    Pages that share a hash only keep more events.
+    """
+
+    def page(slot: Column) -> Column:
+        return F.xxhash64(*keys, F.shiftright(slot, 6))
+
+    def bit(slot: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))
+
+    own, touched = slot_number(time, span), F.col("_slot")
+    slots = probes.select(*keys, F.explode(F.array(own - 1, own)).alias("_slot"))
+    pages = materialize(slots.groupBy(page(touched).alias("_page")).agg(F.bit_or(bit(touched)).alias("_slots")))
+    is_touched = (page(own) == F.col("_page")) & (bit(own).bitwiseAND(F.col("_slots")) != 0)
+    return events.join(broadcast_if_small(pages), is_touched, "left_semi")
 
 
 def with_predecessor(rows: DataFrame, keys: Sequence[str], order: Sequence[str], span: int) -> DataFrame:

@@ -18,7 +18,7 @@ from tapewatch.primitives.groups import (
 )
 from tapewatch.primitives.measures import greatest, least, total
 from tapewatch.primitives.ordered import accumulate, exact_quantiles, number_rows
-from tapewatch.primitives.timeline import as_of, trailing_top, trailing_totals
+from tapewatch.primitives.timeline import as_of, trailing_top, trailing_totals, within_reach
 from tapewatch.session import session_options
 from tests.tables import physical_plan, values
 
@@ -81,6 +81,19 @@ def test_as_of(spark, events, any_group_limit):
     )
 
 
+def test_within_reach_keeps_the_touched_slots_and_holds_many_in_few_bytes(spark):
+    def ticks(key, *times):
+        return spark.range(*times).select(F.lit(key).cast("string").alias("key"), F.col("id").alias("time"))
+
+    probes = ticks("hot", -3_000, 3_000, 6).union(ticks(None, 1))
+    events = ticks("hot", -3_000, 2_998).union(ticks("cold", 9)).union(ticks(None, 9))
+    with session_options(spark, {MAX_BROADCAST_BYTES: "2000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = within_reach(events, probes, ["key"], "time", 2)
+        assert "BroadcastHashJoin" in physical_plan(kept)
+    touched = [("hot", time) for time in range(-3_000, 2_998) if time // 2 % 3 != 1]
+    assert values(kept, "key", "time") == [*touched, (None, 0), (None, 1)]
+
+
 def in_period(key, time, span):
     return [event for event in EVENTS if event[0] == key and time - span < event[1] <= time]
 
