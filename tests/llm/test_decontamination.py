@@ -57,6 +57,20 @@ def test_the_search_recalls_what_comparing_every_text_with_every_item_finds(spar
     assert sum(item_id in found[doc_id] for doc_id, item_id in expected) >= 0.9 * len(expected)
 
 
+def test_every_document_counts_in_the_latent_space(spark, monkeypatch):
+    fits = []
+
+    def recording(*arguments, **options):
+        fits.append(randomized_svd(*arguments, **options))
+        return fits[-1]
+
+    monkeypatch.setattr("tapewatch.llm.decontamination.randomized_svd", recording)
+    docs = documents(spark, enumerate(["velmora"] * 7 + ["harbour"] * 2_993))
+    flag_contamination(docs, spark.createDataFrame([(1, "velmora")], ITEMS))
+    # The item weighs 1, and so do all documents together.
+    assert [list(singular_values**2) for singular_values, _ in fits] == [[pytest.approx(1 + 7 / 3_000, abs=1e-6)]]
+
+
 def test_a_loose_paraphrase_counts_only_with_the_answer(spark):
     question = "which river flows through the old harbour town of Velmora before reaching the northern glacier lakes"
     loose = "name the river flowing through the ancient harbour town of Velmora and into the northern glacier area"
