@@ -67,7 +67,8 @@ class HoldBack:
         waiting = self._waiting.read_latest(before=step)
         batch = batch.select(*waiting.columns)
         clocks = self._advance(self._clocks(before=step), batch, step)
-        rows = waiting.unionByName(batch)
+        # A union belongs to the session of its first part, and only the batch's has the query's settings.
+        rows = batch.unionByName(waiting)
         must_wait = F.coalesce(self._due_at > F.lit(clocks["closed"]), F.lit(False))
         write_all(
             rows.sparkSession,
