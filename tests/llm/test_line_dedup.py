@@ -15,7 +15,7 @@ from tapewatch.llm.line_dedup import (
     may_be_similar,
     word_symbols,
 )
-from tapewatch.llm.linking import link_buckets
+from tapewatch.llm.linking import link_buckets, stray_meetings
 from tapewatch.primitives.groups import MAX_BROADCAST_BYTES
 from tapewatch.session import session_options
 from tests.llm.corpus import CLASHING_NAMES, documents, edited, prose, smallest_reachable
@@ -195,3 +195,55 @@ def test_families_stay_whole_when_crowded_keys_and_pairs_are_sliced(spark, monke
     random.shuffle(lines)
     cleaned = dedup_lines(documents(spark, enumerate(lines)))
     assert [text for _, text in values(cleaned, "doc_id", "text")] == brute_force(lines)
+
+
+def test_many_lines_that_quote_one_passage_do_not_all_meet(spark, monkeypatch):
+    # The texts are made up for the test.
+    random, meetings = Random(10), []
+    passage = prose(random, 40)
+    quoting = [f"{prose(random, 20)} {passage} {prose(random, 20)}" for _ in range(1_200)]
+    family = [f"own{number} {prose(random, 8)} {passage}" for number in range(150)]
+    family += [f"{passage} {prose(random, 8)} own{number}" for number in range(150)] + [passage]
+    copies = [edited(random, line, 16) for line in quoting[:10]]
+
+    def counting(unsettled, tile_units):
+        met = stray_meetings(unsettled, tile_units)
+        meetings.append(met.count())
+        return met
+
+    monkeypatch.setattr("tapewatch.llm.linking.stray_meetings", counting)
+    cleaned = dedup_lines(documents(spark, enumerate(quoting + family + copies)))
+    assert [text for _, text in values(cleaned, "doc_id", "text")] == quoting + family[:1] + [""] * 310
+    assert sum(meetings) < 50 * len(quoting)
+
+
+def test_dividing_buckets_loses_no_link_also_in_slices(spark, monkeypatch):
+    for name, value in {"_MAX_BUCKET_LINES": 2, "_ENTRIES_PER_SLICE": 2_000}.items():
+        monkeypatch.setattr(f"tapewatch.llm.line_dedup.{name}", value)
+    monkeypatch.setattr("tapewatch.llm.line_buckets._LONG_LINE_WORDS", 8)
+    monkeypatch.setattr("tapewatch.llm.line_buckets._LINES_PER_COMMON_WORD", 4)
+    # The texts are made up for the test. Their lengths lie around the edge of a band, and many repeat a word.
+    random = Random(11)
+    passage, echo = prose(random, 12), "la " * 13
+    lines = [f" {passage} ".join(prose(random, random.randint(1, 4)) for _ in range(2)) for _ in range(70)]
+    lines += [echo + prose(random, random.randint(2, 7)) for _ in range(30)]
+    lines += [edited(random, line, random.randint(2, 4)) for line in lines[::2]]
+    random.shuffle(lines)
+    expected = brute_force(lines)
+    assert [text for _, text in values(dedup_lines(documents(spark, enumerate(lines))), "doc_id", "text")] == expected
+    assert 30 < expected.count("") < 120
+
+
+def test_sketches_tell_long_lines_and_lines_of_repeated_words_apart(spark):
+    # The texts, also the stuttering ones, are made up for the test.
+    random = Random(12)
+    lines = [prose(random, 700) for _ in range(10)]
+    for repeats in [12] * 10 + [200] * 2:
+        lines.append(" ".join(word for word in prose(random, 10).split() for _ in range(repeats)))
+    texts = [f"{line}\n{edited(random, line, len(line.split()) // 5)}" for line in lines]
+    sketched = line_sketches(line_keys(documents(spark, enumerate(texts)), LineSimilarity()))
+    sketched = sketched.select("place.doc_id", F.struct("n_words", "sketch").alias("one"))
+    pairs = sketched.crossJoin(sketched.toDF("other_id", "other"))
+    admitted = pairs.where(may_be_similar(F.col("one"), F.col("other"), 80))
+    assert admitted.where("doc_id = other_id").count() == 4 * len(texts)
+    assert admitted.where("doc_id != other_id AND doc_id < 20").count() == 0

@@ -51,3 +51,10 @@ def test_links_among_strays_are_found_across_tiles(spark):
 
     components = link_buckets(entries, {"first": F.col("node")}, lambda one, other: F.lit(True), verify, tile_units=4)
     assert values(components, "node", "component") == [(node, node - 20) for node in range(21, 41)]
+
+
+def test_a_lone_bucket_that_would_fit_one_tile_is_shared_among_tasks(spark):
+    own = F.struct(F.col("id").alias("unit"), (F.col("id") > 0).alias("is_stray")).alias("own")
+    meetings = stray_meetings(spark.range(400).select(F.lit(1).alias("bucket"), own), tile_units=2_048)
+    by_task = values(meetings.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(by_task) == 399 * 400 and max(by_task) < sum(by_task) / 2
