@@ -217,6 +217,23 @@ def test_many_lines_that_quote_one_passage_do_not_all_meet(spark, monkeypatch):
     assert sum(meetings) < 50 * len(quoting)
 
 
+def test_lines_of_a_hot_bucket_that_share_rare_words_by_chance_are_not_linked_up(spark, monkeypatch):
+    # The texts are made up for the test. Each of their own words stands in about two lines.
+    random, linked = Random(13), []
+    passage = " ".join(f"{'long' * 3}{number}" for number in range(20))
+    quoting = [" ".join([passage, *(f"w{word}" for word in random.sample(range(24_000), 40))]) for _ in range(1_200)]
+    copies = [" ".join(line.split()[:50]) for line in quoting[:10]]
+
+    def counting(entries, bounds, may_link, verify, known_links):
+        linked.append(entries.select("node").distinct().count())
+        return link_buckets(entries, bounds, may_link, verify, known_links)
+
+    monkeypatch.setattr("tapewatch.llm.line_dedup.link_buckets", counting)
+    cleaned = dedup_lines(documents(spark, enumerate(quoting + copies)))
+    assert [text for _, text in values(cleaned, "doc_id", "text")] == quoting + [""] * len(copies)
+    assert sum(linked) == 2 * len(copies)
+
+
 def test_dividing_buckets_loses_no_link_also_in_slices(spark, monkeypatch):
     for name, value in {"_MAX_BUCKET_LINES": 2, "_ENTRIES_PER_SLICE": 2_000}.items():
         monkeypatch.setattr(f"tapewatch.llm.line_dedup.{name}", value)
