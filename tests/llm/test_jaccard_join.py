@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tapewatch.llm.batches import SLICE_BYTES, text_slices
 from tapewatch.llm.jaccard_join import Resemblance, drop_near_duplicates, jaccard_components
 from tapewatch.llm.token_groups import TokenGroup, spanning_links
 from tapewatch.primitives.groups import MAX_BROADCAST_BYTES
@@ -75,6 +76,22 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert kept.columns == ["doc_id", "text", *CLASHING_NAMES]
 
 
+def test_workers_get_long_texts_about_one_slice_at_a_time(spark, monkeypatch):
+    batches, oversized = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def measuring(texts, slice_bytes=SLICE_BYTES):
+        batches.add(1)
+        oversized.add(int(texts.nbytes > 2 * SLICE_BYTES))
+        return text_slices(texts, slice_bytes)
+
+    for module in ("batches", "jaccard_join"):
+        monkeypatch.setattr(f"tapewatch.llm.{module}.text_slices", measuring)
+    # The texts are made up for the test.
+    texts = [f"text {number % 399} {'x' * 30_000}" for number in range(400)]
+    assert values(drop_near_duplicates(documents(spark, enumerate(texts))), "doc_id") == list(range(399))
+    assert oversized.value == 0 and batches.value > 20
+
+
 def test_no_documents(spark):
     assert jaccard_components(documents(spark, [])).count() == 0
 
