@@ -264,3 +264,20 @@ def test_sketches_tell_long_lines_and_lines_of_repeated_words_apart(spark):
     admitted = pairs.where(may_be_similar(F.col("one"), F.col("other"), 80))
     assert admitted.where("doc_id = other_id").count() == 4 * len(texts)
     assert admitted.where("doc_id != other_id AND doc_id < 20").count() == 0
+
+
+def test_lines_that_share_a_passage_but_differ_widely_in_length_are_not_sketched(spark, monkeypatch):
+    # The texts are made up for the test.
+    sketched = []
+    passages = [" ".join(f"passage{number}word{place}" for place in range(20)) for number in range(50)]
+    quoting = [" ".join([text, *(f"q{no}w{place}" for place in range(30))]) for no, text in enumerate(passages)]
+    copies = [f"{passage} and five more words here" for passage in passages[:5]]
+
+    def counting(lines):
+        sketched.append(lines.count())
+        return line_sketches(lines)
+
+    monkeypatch.setattr("tapewatch.llm.line_dedup.line_sketches", counting)
+    cleaned = dedup_lines(documents(spark, enumerate(passages + quoting + copies)))
+    assert [text for _, text in values(cleaned, "doc_id", "text")] == passages + quoting + [""] * len(copies)
+    assert sum(sketched) == 2 * len(copies)
